@@ -20,7 +20,7 @@ RECORD = rf"(?!\r?\n|\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 FIELD_AND_COMMA = rf"({_ANY_FIELD}),"
 QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)'
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def split_records(text: Column) -> Column:
@@ -30,10 +30,12 @@ def split_records(text: Column) -> Column:
 
 
 def has_open_quote(record: Column) -> Column:
+    """Whether the record ends inside a quoted field."""
     return ~record.rlike(CLOSED_RECORD)
 
 
 def count_fields(record: Column) -> Column:
+    """The number of fields; without quotes, counting the commas is enough."""
     commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
     return F.when(record.contains('"'), F.size(_written_fields(record))).otherwise(commas + 1)
 

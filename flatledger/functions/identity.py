@@ -5,13 +5,28 @@ from pyspark.sql import functions as F
 
 from flatledger.schemas import RAW_COLUMNS
 
+SEPARATOR = "|"
+
 
 def row_hash() -> Column:
     """MD5 of the raw values joined by ``|``, null as empty.
 
     It is taken before any typing, so ``44`` and ``44.0`` are different rows.
     """
-    return F.md5(F.array_join(F.array(*RAW_COLUMNS), "|", ""))
+    return F.md5(F.concat_ws(SEPARATOR, *null_as_empty().values()))
+
+
+def null_as_empty() -> dict[str, Column]:
+    """The raw columns as the hash sees them."""
+    return {name: F.expr(f"coalesce({name}, '')") for name in RAW_COLUMNS}
+
+
+def may_share_hash() -> Column:
+    """Whether a different raw row can join to the same text: by a null, empty or ``|`` value."""
+    tests = (
+        f"{name} IS NULL OR {name} = '' OR contains({name}, '{SEPARATOR}')" for name in RAW_COLUMNS
+    )
+    return F.expr(" OR ".join(tests))
 
 
 def unique_id() -> Column:

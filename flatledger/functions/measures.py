@@ -34,30 +34,66 @@ def price_tier(price: Column) -> Column:
     return F.coalesce(*tiers, F.lit(TOP_PRICE_TIER))
 
 
+def sale_bands() -> dict[str, Column]:
+    """A sale's lease band and price tier, for ``withColumns``."""
+    return {
+        "lease_value_category": lease_band(lease_in_years()),
+        "price_tier": price_tier(F.col("resale_price")),
+    }
+
+
 def price_per_sqm(price: Column, area: Column) -> Column:
     """Price over area, to the cent; null for a zero area."""
     return F.round(F.try_divide(price.cast("double"), area), 2)
 
 
+def is_usable_area(area: Column) -> Column:
+    """Finite and above zero. Spark sorts NaN above infinity, so that is left out too."""
+    return (area > 0) & (area < float("inf"))
+
+
 def log_unit_price() -> Column:
     """ln(price / area), finite even where the quotient itself is not."""
     return F.log("resale_price") - F.log("floor_area_sqm")
 
 
+def clamped(value: Column, low: float, high: float) -> Column:
+    """The nearest value within the bounds; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def finite_exp(exponent: Column) -> Column:
+    """``exp``, kept from overflowing to infinity or underflowing to zero."""
+    return F.exp(clamped(exponent, -700, 700))
+
+
 def price_totals() -> list[Column]:
-    """Aggregates from which a mean price follows. The sum is exact, so order plays no part."""
+    """Aggregates from which a mean price follows, and which can be added up further.
+
+    The sum is a double: it cannot overflow, and adds whole dollars exactly up to 9e15.
+    """
     return [
         F.count("*").alias("sales"),
         F.count("resale_price").alias("priced_sales"),
-        F.sum("resale_price").alias("total_price"),
+        F.sum(F.col("resale_price").cast("double")).alias("price_sum"),
     ]
 
 
 def merged_price_totals() -> list[Column]:
     """Aggregates that add up rows made by :func:`price_totals`."""
-    return [F.sum(name).alias(name) for name in ("sales", "priced_sales", "total_price")]
+    return sums("sales", "priced_sales", "price_sum")
 
 
-def mean_price(total: str = "total_price", count: str = "priced_sales") -> Column:
+def mean_price(total: str = "price_sum", count: str = "priced_sales") -> Column:
     """The mean of a stored total and count; null without any price."""
-    return F.try_divide(F.col(total).cast("double"), F.col(count))
+    return F.try_divide(F.col(total), F.col(count))
+
+
+def sums(*columns: str) -> list[Column]:
+    """Aggregates that add up columns under their own names."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
+def zeros_for_nulls(*columns: str) -> dict[str, Column]:
+    """Counts that an outer join left null, as 0, for ``withColumns``."""
+    return {name: F.coalesce(name, F.lit(0)) for name in columns}

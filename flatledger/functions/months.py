@@ -6,17 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def month_number(day: Column | str) -> Column:
+def month_index(day: Column | str) -> Column:
     """Months since January of year 0."""
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def month_number_of(day: date) -> int:
+def month_index_of(day: date) -> int:
+    """:func:`month_index` of a Python date."""
     return day.year * 12 + day.month - 1
 
 
 def month_start(number: Column) -> Column:
-    """The first day of the month with this :func:`month_number`."""
+    """The first day of the month with this :func:`month_index`."""
     return F.make_date(F.floor(number / 12).cast("int"), (number % 12 + 1).cast("int"), F.lit(1))
 
 

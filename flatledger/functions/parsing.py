@@ -49,10 +49,12 @@ def read_price(text: Column) -> Column:
 
 
 def lower_storey(storey_range: Column) -> Column:
+    """The number at the very start."""
     return _first_number(storey_range, LOWER_STOREY)
 
 
 def upper_storey(storey_range: Column) -> Column:
+    """The first number after ``TO ``."""
     return _first_number(storey_range, UPPER_STOREY)
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.operators.joins import join_lookup, join_summary
-from flatledger.sources.workspace import checkpointed
+from flatledger.operators.joins import join_lookup
+from flatledger.sources.workspace import Measured, measured
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Measured:
     """``node`` and ``component`` for each node that ``links`` (``a``, ``b``) join to another.
 
     In each pass every node takes the name of the first node among itself and its neighbours,
@@ -15,27 +15,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     a constant factor, so even a long path needs only a logarithmic number of them. A component
     is named after one of its nodes, the same one for the same links.
     """
-    links = _distinct_links(links)
-    renamings: list[DataFrame] = []
-    while not renamings or not links.isEmpty():
-        names = checkpointed(_first_neighbours(links, shuffle=len(renamings)))
+    remaining = _distinct_links(links)
+    renamings: list[Measured] = []
+    while remaining.count or not renamings:
+        names = measured(_first_neighbours(remaining.rows, shuffle=len(renamings)))
         renamings.append(names)
+        renamed = remaining.rows
         for end in ("a", "b"):
-            links = join_lookup(links, names.toDF(end, "name"), [end], "inner")
-            links = links.drop(end).withColumnRenamed("name", end)
-        links = _distinct_links(links)
+            renamed = join_lookup(renamed, names.renamed(end, "name"), [end], "inner")
+            renamed = renamed.drop(end).withColumnRenamed("name", end)
+        remaining = _distinct_links(renamed)
 
-    components = renamings.pop().toDF("node", "component")
+    components = renamings.pop()
     for names in reversed(renamings):
-        components = join_summary(names, components.toDF("name", "component"), ["name"]).select(
-            "node", F.coalesce("component", "name").alias("component")
-        )
-    return components
+        followed = join_lookup(names.rows, components.renamed("name", "component"), ["name"])
+        components = measured(followed.selectExpr("node", "coalesce(component, name) AS name"))
+    return components.renamed("node", "component")
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
+def _distinct_links(links: DataFrame) -> Measured:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed(ordered.where("a != b").distinct())
+    return measured(ordered.where("a != b").distinct())
 
 
 def _first_neighbours(links: DataFrame, shuffle: int) -> DataFrame:

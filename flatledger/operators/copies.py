@@ -1,127 +1,112 @@
-"""Number the equal rows of a snapshot, and follow their counts from snapshot to snapshot."""
+"""Number the copies of equal rows, however many there are.
+
+Equal rows are counted before the shuffle and written out again after it, so a row with a billion
+copies travels as one row per task. No window ever runs over the copies themselves.
+"""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger import settings
-from flatledger.functions.identity import row_hash
+from flatledger.functions.identity import may_share_hash, row_hash
 from flatledger.operators.projection import computed_once
-from flatledger.operators.skew import hot_key_test
 from flatledger.schemas import RAW_COLUMNS
 
-# Rows of one hash can still differ, by null against empty text or by where a '|' sits.
+# The order in which different rows with one hash are numbered.
 _LEADING = ("month", "town", "block", "street_name")
 COPY_ORDER = (*_LEADING, *(name for name in RAW_COLUMNS if name not in _LEADING))
 
-MAX_SNAPSHOTS_IN_ONE_PASS = 32
+RANGE_COLUMNS = (*RAW_COLUMNS, "row_md5sum", "first_counter", "last_counter")
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
-    """Add ``row_md5sum``, and ``row_counter``, which numbers the rows of a hash from 1.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
-    With a ``snapshot_date`` column, each snapshot is numbered on its own and only the earliest
-    row of each hash and number is kept. That equals loading the snapshots one after the other,
-    at the cost of a single shuffle.
 
-    Rows with very many copies do not take part in that shuffle: they are counted where they are
-    read, and written out again by many tasks.
+def numbered_copies(histories: DataFrame, since: int = 0) -> DataFrame:
+    """One raw row per ``row_md5sum`` and ``row_counter`` that any snapshot holds.
+
+    ``histories`` has each distinct raw row with its ``history``, an array of its number of copies
+    in each snapshot. The result equals loading the snapshots one after the other, less what the
+    first ``since`` of them hold, and takes a single pass.
     """
-    hashed = computed_once(rows, row_md5sum=row_hash())
-    is_hot = hot_key_test(hashed, ["row_md5sum"])
-    ordinary = hashed if is_hot is None else hashed.where(~is_hot)
-    numbered = counter_ranges(ordinary.withColumn("copies", F.lit(1))).select(
-        *hashed.columns, F.col("last_counter").alias("row_counter")
-    )
-    if is_hot is None:
-        return numbered
-    counted = count_copies(hashed.where(is_hot))
-    return numbered.unionByName(expand_counters(counter_ranges(counted)).drop("copies"))
+    is_long = F.array_max("history") > settings.hot_key_rows(histories.sparkSession)
+    unusual, usual = _split(histories, may_share_hash() | is_long)
+    numbered = _one_row_per_counter(_own_ranges(usual, since))
+    return numbered.unionByName(expand_counters(_shared_ranges(unusual, since)))
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def counter_ranges(histories: DataFrame) -> DataFrame:
+    """:func:`numbered_copies` in short: raw rows with ``first_counter`` and ``last_counter``."""
+    unusual, usual = _split(histories, may_share_hash())
+    return _own_ranges(usual, since=0).unionByName(_shared_ranges(unusual, since=0))
 
 
-def counter_ranges(counted: DataFrame, start: Column | None = None) -> DataFrame:
-    """Give counted rows the numbers ``first_counter`` to ``last_counter`` of their hash.
+def unseen_ranges(counted: DataFrame, snapshot: str, arrival: Sequence[str]) -> DataFrame:
+    """Give counted rows the ``first_counter`` and ``last_counter`` that they add to their hash.
 
-    Numbering continues after ``start``. With a ``snapshot_date`` column, the numbers that an
-    earlier snapshot reached are left out, and so are rows that keep none.
+    Within each ``snapshot``, the copies of a ``row_md5sum`` are numbered from 1. Numbers that an
+    earlier row in the order of ``arrival`` has reached are left out, as are rows that keep none.
     """
-    day = ["snapshot_date"] if "snapshot_date" in counted.columns else []
-    in_snapshot = Window.partitionBy("row_md5sum", *day).orderBy(*COPY_ORDER)
+    order = [*arrival, *COPY_ORDER]
+    in_snapshot = Window.partitionBy("row_md5sum", snapshot).orderBy(*order)
+    in_hash = Window.partitionBy("row_md5sum").orderBy(*order)
     last = F.sum("copies").over(in_snapshot.rowsBetween(Window.unboundedPreceding, 0))
-    ranged = counted.repartition("row_md5sum").withColumn(
-        "last_counter", last if start is None else last + start
+    reached = F.max("last_counter").over(in_hash.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        counted.repartition("row_md5sum")
+        .withColumn("last_counter", last)
+        .withColumn("first_counter", F.greatest(F.expr("last_counter - copies"), reached) + 1)
+        .where("first_counter <= last_counter")
     )
-    taken = F.col("last_counter") - F.col("copies")
-    if day:
-        in_order = Window.partitionBy("row_md5sum").orderBy(*day, *COPY_ORDER)
-        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        taken = F.greatest(taken, F.max("last_counter").over(before))
-    return ranged.withColumn("first_counter", taken + 1).where("first_counter <= last_counter")
 
 
 def expand_counters(ranges: DataFrame) -> DataFrame:
-    """One row per ``row_counter`` from ``first_counter`` to ``last_counter``.
+    """One row per ``row_counter`` from ``first_counter`` to ``last_counter``."""
+    piece = settings.hot_key_rows(ranges.sparkSession)
+    long, short = _split(ranges, F.expr("last_counter - first_counter") >= piece)
+    return _one_row_per_counter(short.unionByName(_dealt_out(long)))
 
-    Long ranges are first cut into pieces and dealt out over the cluster.
-    """
-    spark = ranges.sparkSession
-    piece = settings.hot_key_rows(spark)
-    first, last = F.col("first_counter"), F.col("last_counter")
-    is_long = last - first >= piece
-    pieces = (
-        ranges.where(is_long)
-        .withColumn("first_counter", F.explode(F.sequence(first, last, F.lit(piece))))
-        .withColumn("last_counter", F.least(last, first + (piece - 1)))
-        .repartition(settings.shuffle_partitions(spark), "row_md5sum", "first_counter")
-    )
-    return (
-        ranges.where(~is_long & (first <= last))
-        .unionByName(pieces)
-        .withColumn("row_counter", F.explode(F.sequence(first, last)))
-        .drop("first_counter", "last_counter")
-    )
 
+def _split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that meet a condition and the others, both read from the same shuffle."""
+    marked = computed_once(rows, chosen=condition)
+    return marked.where("chosen").drop("chosen"), marked.where("NOT chosen").drop("chosen")
 
-def copies_by_snapshot(archive: DataFrame, keys: Sequence[str], days: Sequence[date]) -> DataFrame:
-    """One row per key with its ``history``: an array of its row count on each of ``days``."""
-    if len(days) <= MAX_SNAPSHOTS_IN_ONE_PASS:
-        counts = ", ".join(f"count_if(snapshot_date = DATE'{day}')" for day in days)
-        return archive.groupBy(*keys).agg(
-            F.expr(f"CAST(array({counts}) AS array<bigint>) AS history")
-        )
-    by_day = (
-        count_copies(archive.select(*keys, "snapshot_date"))
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "copies"))).alias("held"))
-    )
-    history = F.transform(day_list(days), lambda day: F.coalesce(F.col("held")[day], F.lit(0)))
-    return by_day.select(*keys, history.alias("history"))
 
+def _own_ranges(histories: DataFrame, since: int) -> DataFrame:
+    """A row that has its hash to itself takes the numbers up to its highest count."""
+    known = F.coalesce(F.array_max(F.slice("history", 1, since)), F.lit(0))
+    bounds = {"first_counter": known + 1, "last_counter": F.array_max("history")}
+    ranges = histories.withColumns({"row_md5sum": row_hash(), **bounds})
+    return ranges.where("first_counter <= last_counter").selectExpr(*RANGE_COLUMNS)
 
-def snapshot_steps(histories: DataFrame, days: Sequence[date]) -> DataFrame:
-    """One row per key and snapshot, ``step`` counting the snapshots from 0.
 
-    ``copies`` is the count in that snapshot, ``previous_copies`` that in the one before, and
-    ``most_copies`` the highest in any earlier one.
-    """
-    step = F.col("step")
-    return histories.select("*", F.posexplode("history").alias("step", "copies")).withColumns(
-        {
-            "snapshot_date": F.get(day_list(days), step),
-            "previous_copies": F.coalesce(F.get("history", step - 1), F.lit(0)),
-            "most_copies": F.coalesce(F.array_max(F.slice("history", 1, step)), F.lit(0)),
-        }
+def _shared_ranges(histories: DataFrame, since: int) -> DataFrame:
+    counted = (
+        histories.withColumn("row_md5sum", row_hash())
+        .selectExpr("*", "posexplode(history) AS (step, copies)")
+        .where("copies > 0")
+    )
+    ranges = unseen_ranges(counted, snapshot="step", arrival=["step"])
+    return ranges.where(F.col("step") >= since).selectExpr(*RANGE_COLUMNS)
+
+
+def _dealt_out(ranges: DataFrame) -> DataFrame:
+    """Cut ranges into pieces and spread those over the cluster."""
+    spark = ranges.sparkSession
+    piece = settings.hot_key_rows(spark)
+    first, last = F.col("first_counter"), F.col("last_counter")
+    return (
+        ranges.withColumn("first_counter", F.explode(F.sequence(first, last, F.lit(piece))))
+        .withColumn("last_counter", F.least(last, first + (piece - 1)))
+        .repartition(settings.shuffle_partitions(spark))
     )
 
 
-def day_list(days: Sequence[date]) -> Column:
-    """The days as an array literal."""
-    literals = ", ".join(f"DATE'{day}'" for day in days)
-    return F.expr(f"CAST(array({literals}) AS array<date>)")
+def _one_row_per_counter(ranges: DataFrame) -> DataFrame:
+    counters = F.explode(F.sequence("first_counter", "last_counter"))
+    return ranges.withColumn("row_counter", counters).drop("first_counter", "last_counter")

@@ -2,64 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
 
-from flatledger import settings
 from flatledger.operators.skew import hot_key_test
-from flatledger.sources.workspace import checkpointed
-
-BYTES_PER_FIELD = 16
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, long texts and arrays included, against the broadcast setting."""
-    terms = [str(BYTES_PER_FIELD * len(table.columns))] + [
-        f"coalesce(octet_length(CAST({field.name} AS string)), 0)"
-        for field in table.schema
-        if not isinstance(field.dataType, NumericType | DateType)
-    ]
-    size = table.selectExpr(f"sum({' + '.join(terms)})").collect()[0][0]
-    return (size or 0) <= settings.broadcast_bytes(table.sparkSession)
+from flatledger.sources.workspace import Measured, measured
 
 
 def join_lookup(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, however skewed, to a stored table with few rows per key.
+    """Join ``rows``, however skewed, to a table with few rows per key.
 
-    A small lookup is broadcast. A large one is joined by a shuffle, except for the hot keys of
-    ``rows``: their rows stay where they are and meet a broadcast of just those keys' entries.
+    The lookup is computed once and measured. A small one is broadcast. A large one is joined by
+    a shuffle, except for the hot keys of ``rows``: their rows stay where they are and meet a
+    broadcast of just those keys' entries. In that case ``rows`` is read more than once.
     """
 
-    def join(left: DataFrame, right: DataFrame, small: bool) -> DataFrame:
-        right = F.broadcast(right) if small else right.hint("merge")
-        return _join_on(left, right, keys, how, nulls_match)
+    def join(left: DataFrame, right: Measured) -> DataFrame:
+        hinted = F.broadcast(right.rows) if right.fits_broadcast else right.rows.hint("merge")
+        return _join_on(left, hinted, keys, how, nulls_match)
 
-    small = fits_broadcast(lookup)
-    is_hot = None if small or rows.isStreaming else hot_key_test(rows, keys)
+    if not isinstance(lookup, Measured):
+        lookup = measured(lookup)
+    is_hot = None if lookup.fits_broadcast else hot_key_test(rows, keys)
     if is_hot is None:
-        return join(rows, lookup, small)
-    key_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    hot_entries = lookup.withColumns(key_types).where(is_hot)
-    hot = join(rows.where(is_hot), hot_entries, fits_broadcast(hot_entries))
-    return join(rows.where(~is_hot), lookup, False).unionByName(hot)
-
-
-def join_summary(
-    rows: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    nulls_match: bool = False,
-) -> DataFrame:
-    """:func:`join_lookup` for a table that is costly to compute, which is then done only once."""
-    return join_lookup(rows, checkpointed(summary), keys, how, nulls_match)
+        return join(rows, lookup)
+    key_types = {key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys}
+    hot_entries = measured(lookup.rows.withColumns(key_types).where(is_hot))
+    return join(rows.where(~is_hot), lookup).unionByName(join(rows.where(is_hot), hot_entries))
 
 
 def _join_on(
@@ -70,38 +45,3 @@ def _join_on(
     renamed = {key: f"matched_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
-
-
-def overlap_join(
-    left: DataFrame, right: DataFrame, left_bounds: tuple[str, str], right_bounds: tuple[str, str]
-) -> DataFrame:
-    """The pairs of rows whose closed ranges of non-negative integers overlap, by an equi-join.
-
-    On a grid with cells longer than both ranges, each touches at most two cells. A pair is met
-    on the finest such grid, in the cell where the overlap begins, and so exactly once.
-    """
-    left_low, left_high = map(F.col, left_bounds)
-    right_low, right_high = map(F.col, right_bounds)
-    level, cell = F.col("level"), F.col("cell")
-    pairs = _grid_cells(left, left_low, left_high).join(
-        _grid_cells(right, right_low, right_high).hint("merge"), ["level", "cell"]
-    )
-    start = F.greatest(left_low, right_low)
-    return pairs.where(
-        (start <= F.least(left_high, right_high))
-        & (level == F.greatest(_grid_level(left_low, left_high), _grid_level(right_low, right_high)))
-        & (cell == F.call_function("shiftright", start, level))
-    ).drop("level", "cell")
-
-
-def _grid_level(low: Column, high: Column) -> Column:
-    return F.least(F.length(F.bin(high - low)), F.lit(63))
-
-
-def _grid_cells(ranges: DataFrame, low: Column, high: Column) -> DataFrame:
-    ends = [F.call_function("shiftright", bound, F.col("level")) for bound in (low, high)]
-    return (
-        ranges.where(low <= high)
-        .withColumn("level", F.explode(F.sequence(_grid_level(low, high), F.lit(63))))
-        .withColumn("cell", F.explode(F.array_distinct(F.array(*ends))))
-    )

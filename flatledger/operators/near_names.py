@@ -11,8 +11,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.operators.joins import join_summary
-from flatledger.sources.workspace import checkpointed
+from flatledger.operators.joins import join_lookup
+from flatledger.sources.workspace import checkpointed, measured
 
 MAX_EDITS = 2
 SEGMENTS = 4
@@ -23,42 +23,42 @@ def comparable_name(text: Column | str) -> Column:
     return F.trim(F.upper(text))
 
 
-def near_pairs(names: DataFrame, known: DataFrame) -> DataFrame:
-    """``name``, ``known_name`` and their ``distance``, for all pairs within two edits.
+def near_matches(names: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs of rows whose ``name`` is within two edits, with their ``distance``.
 
-    Both tables have a column ``name``; ``known`` is a list of limited size to match against.
+    ``known`` is the list to match against. A pair comes once for each signature it shares.
     """
     probes = _signatures(names, [], range(-MAX_EDITS, MAX_EDITS + 1))
     index = _signatures(known, []).withColumnRenamed("name", "known_name")
-    distance = F.levenshtein("name", "known_name", MAX_EDITS)
     return (
-        probes.join(index.hint("merge"), "signature")
-        .select("name", "known_name", distance.alias("distance"))
+        join_lookup(probes, index, ["signature"], "inner")
+        .withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
         .where("distance >= 0")
-        .distinct()
+        .drop("signature")
     )
 
 
 def near_links(names: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys``, ``name`` and ``other``: enough links to connect all near names of a group.
+    """Links ``a``, ``b`` between nodes: enough of them to connect all near names of a group.
 
-    ``names`` holds distinct rows of ``keys`` and ``name``. Where so many names share a signature
-    that comparing them would cost more than listing their edits, they are linked by those.
+    ``names`` holds ``keys``, ``name`` and the ``node`` that bears the name; it is read more than
+    once. Where so many names share a signature that comparing them would cost more than listing
+    their edits, they are linked by those, so the work per name is bounded by its length alone.
     """
-    names = checkpointed(names)
     index = _signatures(names, keys)
     probes = _signatures(names, keys, range(MAX_EDITS + 1))
-    crowded = checkpointed(
+    crowded = measured(
         index.groupBy("signature")
         .agg(F.count("*").alias("names"), F.max(F.length("name")).cast("bigint").alias("length"))
         .where("names > (length + 1) * (length + 1)")
         .select("signature")
     )
-    if crowded.isEmpty():
+    if not crowded.count:
         return _compared_links(probes, index, keys)
-    sparse = [join_summary(side, crowded, ["signature"], "left_anti") for side in (probes, index)]
-    in_crowds = join_summary(probes, crowded, ["signature"], "left_semi").drop("signature")
-    return _compared_links(*sparse, keys).unionByName(_pattern_links(in_crowds.distinct(), keys))
+    sparse = [join_lookup(side, crowded, ["signature"], "left_anti") for side in (probes, index)]
+    in_crowds = join_lookup(probes, crowded, ["signature"], "left_semi").drop("signature")
+    by_pattern = _pattern_links(checkpointed(in_crowds.distinct()), keys)
+    return _compared_links(*sparse, keys).unionByName(by_pattern)
 
 
 def _layouts(growths: Sequence[int] | None) -> list[tuple[int, int, int, int]]:
@@ -80,6 +80,7 @@ def _layouts(growths: Sequence[int] | None) -> list[tuple[int, int, int, int]]:
 def _signatures(
     names: DataFrame, keys: Sequence[str], growths: Sequence[int] | None = None
 ) -> DataFrame:
+    """Each name once per layout, with a hash of its group and of the text that stays unedited."""
     layouts = ", ".join(f"struct{layout}" for layout in _layouts(growths))
     size = "(length(name) - growth)"
 
@@ -91,44 +92,44 @@ def _signatures(
     end = f"right(name, {size} - {cut('second + 1')})"
     signature = ", ".join([*keys, size, "first", "second", start, middle, end])
     return (
-        names.selectExpr(*keys, "name", f"inline(array({layouts})) AS (first, second, growth, shift)")
+        names.selectExpr("*", f"inline(array({layouts})) AS (first, second, growth, shift)")
         .where(f"{size} >= 0")
-        .selectExpr(*keys, "name", f"xxhash64({signature}) AS signature")
+        .selectExpr(*names.columns, f"xxhash64({signature}) AS signature")
     )
 
 
 def _compared_links(probes: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
-    others = index.withColumnRenamed("name", "other").hint("merge")
+    others = index.selectExpr(*keys, "signature", "name AS other_name", "node AS b").hint("merge")
     return (
         probes.join(others, [*keys, "signature"])
-        .where((F.col("name") != F.col("other")) & (F.levenshtein("name", "other", MAX_EDITS) >= 0))
-        .select(*keys, "name", "other")
+        .where(f"node != b AND levenshtein(name, other_name, {MAX_EDITS}) >= 0")
+        .selectExpr("node AS a", "b")
     )
 
 
 def _pattern_links(names: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Link each name to the first one that it shares a pattern with.
+    """Link each node to the first one that it shares a pattern with.
 
     A pattern is a name with two wildcards, each put in place of a character or between two.
     Names are within two edits exactly if they share one, so no comparison is needed.
     """
-    pattern = ["rest", "wildcard_1", "wildcard_2"]
-    patterns = (
-        names.selectExpr(*keys, "name", "explode(sequence(0, length(name))) AS wildcard_1")
-        .selectExpr("*", "explode(array(0, 1)) AS replaced_1")
-        .where("wildcard_1 + replaced_1 <= length(name)")
-        .selectExpr("*", "left(name, wildcard_1) || substr(name, wildcard_1 + replaced_1 + 1) AS kept")
-        .selectExpr("*", "explode(sequence(wildcard_1, length(kept))) AS wildcard_2")
-        .selectExpr("*", "explode(array(0, 1)) AS replaced_2")
-        .where("wildcard_2 + replaced_2 <= length(kept)")
-        .selectExpr("*", "left(kept, wildcard_2) || substr(kept, wildcard_2 + replaced_2 + 1) AS rest")
-        .select(*keys, "name", *pattern)
-    )
+    patterns = _with_wildcard(_with_wildcard(names, "first", start="0"), "second", start="first")
+    pattern = [*keys, "name", "first", "second"]
     shared = (
-        patterns.groupBy(*keys, *pattern)
-        .agg(F.min("name").alias("other"), F.max("name").alias("last"))
-        .where("other != last")
+        patterns.groupBy(*pattern)
+        .agg(F.min("node").alias("b"), F.max("node").alias("last"))
+        .where("b != last")
         .drop("last")
     )
-    linked = join_summary(patterns, shared, [*keys, *pattern], "inner")
-    return linked.where("name != other").select(*keys, "name", "other").distinct()
+    return join_lookup(patterns, shared, pattern, "inner").selectExpr("node AS a", "b")
+
+
+def _with_wildcard(names: DataFrame, place: str, start: str) -> DataFrame:
+    """Every way to put a wildcard from ``start`` on: its ``place``, and the rest of the name."""
+    return (
+        names.selectExpr("*", f"explode(sequence({start}, length(name))) AS {place}")
+        .selectExpr("*", "explode(array(0, 1)) AS replaced")
+        .where(f"{place} + replaced <= length(name)")
+        .withColumn("name", F.expr(f"left(name, {place}) || substr(name, {place} + replaced + 1)"))
+        .drop("replaced")
+    )

@@ -8,9 +8,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from flatledger.operators.running import running_aggregates
+from flatledger.operators.running import Aggregates, running_aggregates
+from flatledger.sources.workspace import measured
 
+MEDIAN = {"median_price": 0.5}
 QUARTILES = {"q1": 0.25, "median_price": 0.5, "q3": 0.75}
 
 
@@ -23,32 +26,51 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group: its ``size``, ``lowest`` and ``highest`` value, and named quantiles.
 
-    Quantile p lies at position p * (size - 1) of the sorted non-null values, counted from 0 and
-    interpolated linearly. With ``weight``, a row stands for that many equal rows.
+    Null values are left out. With ``weight``, a row stands for that many equal rows.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("copies"))
-    )
-    ranked = running_aggregates(
-        counts, keys, value, {"reached": (F.sum, "copies")}, totals={"size": "copies"}
-    )
+    ranked = ranked_values(rows.where(F.col(value).isNotNull()), keys, [value], weight)
     return ranked.groupBy(*keys, "size").agg(
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
-        *(_quantile(value, share).alias(name) for name, share in quantiles.items()),
+        *(quantile(ranked, value, share).alias(name) for name, share in quantiles.items()),
     )
 
 
-def _quantile(value: str, share: float) -> Column:
+def ranked_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    weight: str | None = None,
+    totals: Aggregates | None = None,
+) -> DataFrame:
+    """One row per group and distinct ``values``, placed in the group's ascending order.
+
+    ``copies`` counts the rows with these values, ``reached`` those up to and including them, and
+    ``size`` all of the group. ``totals`` adds further aggregates over the whole group.
+    """
+    copies = F.sum(weight) if weight else F.count("*")
+    counts = measured(rows.groupBy(*keys, *values).agg(copies.alias("copies")))
+    summed = (F.sum, "copies")
+    return running_aggregates(
+        counts, keys, values, {"reached": summed}, {"size": summed, **(totals or {})}
+    )
+
+
+def quantile(ranked: DataFrame, value: str, share: float) -> Column:
+    """An aggregate over a group of :func:`ranked_values`: a quantile of the first of its values.
+
+    It lies at position share * (size - 1), counted from 0 and interpolated linearly.
+    """
     position = f"({share}D * (size - 1))"
     below = f"min(IF(reached > floor({position}), {value}, NULL))"
     above = f"min(IF(reached > ceil({position}), {value}, NULL))"
     fraction = f"({position} - floor({position}))"
-    # Midpoints are added in the value's own type, so that equal medians of decimals stay equal.
-    return F.expr(
-        f"""CASE WHEN {below} = {above} THEN double({below})
-                 WHEN {fraction} = 0.5 THEN double({below} + {above}) / 2
-                 ELSE double({below}) + {fraction} * (double({above}) - double({below})) END"""
-    )
+    between = f"double({below}) + {fraction} * (double({above}) - double({below}))"
+
+    kind = ranked.schema[value].dataType
+    if isinstance(kind, DecimalType):
+        # Midpoints of decimals are added exactly, so that equal medians are equal doubles.
+        narrower = f"decimal({kind.precision - 1}, {kind.scale})"
+        exact_sum = f"try_cast({below} AS {narrower}) + try_cast({above} AS {narrower})"
+        between = f"coalesce(IF({fraction} = 0.5, double({exact_sum}) / 2, NULL), {between})"
+    return F.expr(f"IF({below} = {above}, double({below}), {between})")

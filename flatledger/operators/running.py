@@ -2,95 +2,81 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.operators.skew import hot_key_test
-from flatledger.sources.workspace import checkpointed
+from flatledger.sources.workspace import Measured, checkpointed
 
-Aggregate = tuple[Callable[[str], Column], str]
-
-SLICES_PER_PARTITION = 4
-MAX_SLICES = 8192
+Aggregates = Mapping[str, tuple[Callable[[str], Column], str]]
 
 
 def running_aggregates(
-    rows: DataFrame,
+    rows: DataFrame | Measured,
     keys: Sequence[str],
-    order: str,
-    running: Mapping[str, Aggregate],
-    totals: Mapping[str, str] | None = None,
+    order: Sequence[str | Column],
+    running: Aggregates,
+    totals: Aggregates | None = None,
 ) -> DataFrame:
-    """Add aggregates over the rows of the group whose ``order`` is at most the row's own.
+    """Add aggregates over the group's rows up to each row in ``order``, and over all of them.
 
-    ``running`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and a column of its
-    own; ``totals`` maps new columns to one of the summed columns, added over the whole group.
-    ``order`` is a non-null number. Rows that tie on it stay together, so aggregate them first.
+    ``running`` and ``totals`` map each new column to ``F.sum``, ``F.min`` or ``F.max`` and the
+    column to apply it to; no column may serve two running aggregates. Rows that tie in ``order``
+    count together and stay together, so keep ties few. ``rows`` is read more than once.
 
-    Hot groups are cut into slices of ``order``. Each slice gets one leading row that stands for
-    all slices before it, after which a window over the slice alone gives the exact result.
+    Ordinary groups are plain windows. Hot groups are cut into consecutive slices. Each slice
+    gets one leading row that stands for all slices before it, after which a window over the
+    slice alone gives the exact result.
     """
     totals = totals or {}
-    rows = checkpointed(rows)
     is_hot = hot_key_test(rows, keys)
+    table = rows.rows if isinstance(rows, Measured) else rows
     if is_hot is None:
-        group = Window.partitionBy(*keys)
-        return rows.withColumns(
-            {name: merge(column).over(group.orderBy(order)) for name, (merge, column) in running.items()}
-            | {name: F.sum(column).over(group) for name, column in totals.items()}
-        )
+        return _windowed(table, keys, order, running, totals)
 
-    slice_number = _slice_number(rows.where(is_hot), order)
-    sliced = rows.withColumn("slice", F.when(is_hot, slice_number).otherwise(0))
-    leading = _leading_rows(sliced.where(is_hot), keys, running, totals)
-    part = Window.partitionBy(*keys, "slice")
-    return (
-        sliced.unionByName(leading, allowMissingColumns=True)
-        .withColumns(
-            {name: merge(column).over(part.orderBy(order)) for name, (merge, column) in running.items()}
-            | {
-                name: F.coalesce(F.max(name).over(part), F.sum(column).over(part))
-                for name, column in totals.items()
-            }
-        )
-        .where(F.col(order).isNotNull())
-        .drop("slice")
+    # The checkpoint fixes the slices, whose bounds come from a random sample.
+    sliced = checkpointed(
+        table.where(is_hot)
+        .repartitionByRange(settings.shuffle_partitions(table.sparkSession), *keys, *order)
+        .withColumn("slice", F.spark_partition_id())
     )
+    led = sliced.unionByName(_leading_rows(sliced, keys, running, totals), allowMissingColumns=True)
+    carried_totals = {name: (F.max, name) for name in totals}
+    hot = _windowed(led, [*keys, "slice"], [F.desc("leads"), *order], running, carried_totals)
+    ordinary = _windowed(table.where(~is_hot), keys, order, running, totals)
+    return ordinary.unionByName(hot.where("leads IS NULL").drop("slice", "leads"))
 
 
-def _slice_number(rows: DataFrame, order: str) -> Column:
-    """The number of cuts at or below ``order``, for cuts that divide ``rows`` about evenly."""
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * settings.shuffle_partitions(rows.sparkSession))
-    value = F.col(order).cast("double")
-    shares = [index / slices for index in range(1, slices)]
-    cuts = sorted(set(rows.select(value.alias("value")).approxQuantile("value", shares, 0.25 / slices)))
+def _windowed(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    running: Aggregates,
+    totals: Aggregates,
+) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(_over(running, so_far) | _over(totals, whole))
 
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        below = f"CAST({order} AS double) < CAST('{cuts[middle]!r}' AS double)"
-        return f"IF({below}, {search(low, middle)}, {search(middle + 1, high)})"
 
-    return F.expr(search(0, len(cuts)))
+def _over(aggregates: Aggregates, window: WindowSpec) -> dict[str, Column]:
+    return {name: merge(column).over(window) for name, (merge, column) in aggregates.items()}
 
 
 def _leading_rows(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    running: Mapping[str, Aggregate],
-    totals: Mapping[str, str],
+    sliced: DataFrame, keys: Sequence[str], running: Aggregates, totals: Aggregates
 ) -> DataFrame:
     """One row per slice, holding the aggregates of the earlier slices and the group's totals."""
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     per_slice = sliced.groupBy(*keys, "slice").agg(
-        *(merge(column).alias(column) for merge, column in running.values())
+        *(merge(column).alias(name) for name, (merge, column) in {**running, **totals}.items())
     )
     return per_slice.select(
         *keys,
         "slice",
-        *(merge(column).over(earlier).alias(column) for merge, column in running.values()),
-        *(F.sum(column).over(group).alias(name) for name, column in totals.items()),
+        F.lit(True).alias("leads"),
+        *(merge(name).over(earlier).alias(column) for name, (merge, column) in running.items()),
+        *(merge(name).over(group).alias(name) for name, (merge, _) in totals.items()),
     )

@@ -6,24 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger import settings
+from flatledger.sources.workspace import Measured
 
 MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame | Measured, keys: Sequence[str]) -> Column | None:
     """A condition that holds for all rows of the hot keys, or None if no key is hot.
 
     The keys are found in a sample. They only decide which of two exact ways a row takes, so a
     miss costs balance and never a row. Beyond ``MAX_HOT_KEYS`` the hottest are taken, which
     leaves no other key with more than that fraction of the table.
+
+    In a measured table, a key must also hold half of what an average task gets.
     """
-    threshold = settings.hot_key_rows(rows.sparkSession)
+    table = rows.rows if isinstance(rows, Measured) else rows
+    threshold = settings.hot_key_rows(table.sparkSession)
+    if isinstance(rows, Measured):
+        if rows.count < threshold:
+            return None
+        rows_per_task = rows.count // settings.shuffle_partitions(table.sparkSession)
+        threshold = max(threshold, rows_per_task // 2)
+
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    fingerprint = F.xxhash64(*keys)
+    fingerprint = f"xxhash64({', '.join(keys)})"
     hot = (
-        rows.sample(fraction=fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        table.sample(fraction=fraction, seed=0)
+        .groupBy(F.expr(f"{fingerprint} AS fingerprint"))
         .count()
         .where(F.col("count") >= threshold * fraction)
         .orderBy(F.desc("count"), "fingerprint")
@@ -33,4 +43,4 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if not hot:
         return None
     literals = ", ".join(f"{row.fingerprint}L" for row in hot)
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({literals})")
+    return F.expr(f"{fingerprint} IN ({literals})")

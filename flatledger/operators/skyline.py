@@ -6,49 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators.running import running_aggregates
-from flatledger.sources.workspace import checkpointed
+from flatledger.sources.workspace import Measured, measured
 
 
 def skyline(points: DataFrame, keys: Sequence[str], cost: str, size: str, term: str) -> DataFrame:
     """Keep the points for which no other has at most their cost and at least their size and term.
 
-    ``points`` has one row per non-null keys, size and term; ``term`` is a non-negative integer.
+    ``points`` has one row per keys, size and term; ``term`` is a non-negative integer.
 
-    Among points of equal term, a running minimum of cost from large to small sizes decides. A
-    longer term shares its leading bits with a shorter one and then has a 1 where that has a 0.
-    So each bit gives groups in which the 1s challenge the 0s by the same running minimum, and a
-    point takes part in one such group per bit.
+    Among points of equal size, or of equal term, a running minimum of cost decides, and that
+    leaves few. A longer term shares its leading bits with a shorter one and then has a 1 where
+    that has a 0. So each bit gives groups in which the 1s challenge the 0s by the same running
+    minimum, and a point takes part in one such group per bit.
     """
-    columns = points.columns
-    points = points.withColumn("size_descending", -F.col(size))
-    standing = F.struct(cost, "size_descending")
-    contenders = checkpointed(
-        running_aggregates(
-            points.withColumn("standing", standing),
-            [*keys, term],
-            "size_descending",
-            {"best": (F.min, "standing")},
-        )
-        .where("best = standing")
-        .drop("best", "standing")
-    )
+    best_of_size = _unbeaten(measured(points), [*keys, size], cost, term)
+    contenders = _unbeaten(best_of_size, [*keys, term], cost, size).rows
 
-    longest = contenders.agg(F.max(term)).collect()[0][0] or 0
+    longest = contenders.agg(F.max(term)).first()[0] or 0
     bits = F.sequence(F.lit(0), F.lit(max(longest.bit_length() - 1, 0)))
-    challenges = F.getbit(F.col(term), F.col("bit")) == 1
     matches = contenders.withColumn("bit", F.explode(bits)).withColumns(
         {
             "leading_bits": F.call_function("shiftright", F.col(term), F.col("bit") + 1),
-            "challenge": F.when(challenges, F.col(cost)),
+            "challenge": F.when(F.getbit(term, "bit") == 1, F.col(cost)),
         }
     )
     decided = running_aggregates(
-        matches, [*keys, "bit", "leading_bits"], "size_descending", {"best": (F.min, "challenge")}
+        matches, [*keys, "bit", "leading_bits"], [F.desc(size)], {"best": (F.min, "challenge")}
     )
     loses = F.col("challenge").isNull() & (F.col("best") <= F.col(cost))
     return (
-        decided.groupBy(*columns)
+        decided.groupBy(*points.columns)
         .agg(F.count_if(loses).alias("losses"))
         .where("losses = 0")
         .drop("losses")
     )
+
+
+def _unbeaten(points: Measured, keys: Sequence[str], cost: str, merit: str) -> Measured:
+    """The points that cost less than all of their group that have more of ``merit``."""
+    standing = points.rows.withColumn("standing", F.struct(cost, -F.col(merit)))
+    ranked = running_aggregates(standing, keys, [F.desc(merit)], {"best": (F.min, "standing")})
+    return measured(ranked.where("best = standing").drop("best", "standing"))

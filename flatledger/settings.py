@@ -19,7 +19,7 @@ def run_day(spark: SparkSession) -> date:
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
+    return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -28,4 +28,5 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a hot key is spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

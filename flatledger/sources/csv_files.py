@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatledger import settings
 from flatledger.functions import csv_text
 from flatledger.operators.projection import computed_once
 
@@ -34,21 +35,29 @@ USABLE = "ok"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``: ``file_name`` and its UTF-8 ``content``."""
-    files = spark.read.format("binaryFile").load(str(path))
-    return files.select(F.col("path").alias("file_name"), F.col("content").cast("string"))
+    """One row per file under ``path``: ``file_name``, UTF-8 ``content`` and partition columns.
+
+    Spark passes over files of zero bytes.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .load(str(path))
+        .withColumn("content", F.col("content").cast("string"))
+        .withColumnRenamed("path", "file_name")
+        .drop("length", "modificationTime")
+    )
 
 
 def inspect_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each file's ``content`` by a verdict and what is needed to read it.
+    """Add to each file a verdict on its ``content``, and what is needed to read it.
 
     ``status`` is the first that applies of ``empty``, ``open_quote``, ``missing_column``,
     ``surplus_field`` and ``ok``. ``missing_columns`` names the absent columns. Usable files have
-    counts of ``records`` and ``short_records``, their ``data_records``, and the ``positions`` of
-    the wanted columns.
+    counts of ``records`` and ``short_records``, the ``positions`` of the wanted columns, and
+    their ``data_records`` in place of the content.
     """
     lines, header, widths = F.col("lines"), F.col("header"), F.col("widths")
-    wanted = F.array(*map(F.lit, columns))
+    wanted = F.lit(list(columns))
     absent = F.array_except(wanted, header)
     status = (
         F.when(F.size(lines) == 0, "empty")
@@ -57,11 +66,12 @@ def inspect_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .when(F.array_max(widths) > F.size(header), "surplus_field")
         .otherwise(USABLE)
     )
-    split = computed_once(files, lines=csv_text.split_records(F.col("content"))).drop("content")
-    measured = computed_once(
-        split,
+    judged = computed_once(
+        files,
+        lines=csv_text.split_records(F.col("content")),
         header=csv_text.split_fields(F.get(lines, 0)),
         widths=F.transform(lines, csv_text.count_fields),
+        status=status,
     )
     usable = F.col("status") == USABLE
     short = F.filter(widths, lambda width: width < F.size(header))
@@ -69,27 +79,42 @@ def inspect_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         "missing_columns": F.when(F.col("status") == "missing_column", absent).otherwise(F.array()),
         "records": F.when(usable, F.size(lines) - 1).cast("bigint"),
         "short_records": F.when(usable, F.size(short)).cast("bigint"),
-        "data_records": F.when(usable, F.slice(lines, 2, F.size(lines))),
         "positions": F.transform(wanted, lambda name: F.array_position(header, name).cast("int")),
+        "data_records": F.when(usable, F.slice(lines, 2, F.size(lines))),
+        "content": F.when(~usable, F.col("content")),
     }
-    judged = computed_once(measured, status=status)
     return judged.withColumns(verdict).drop("lines", "header", "widths")
 
 
+def unusable_files(inspected: DataFrame) -> DataFrame:
+    """The files that give no rows, with their content and the reason."""
+    unusable = inspected.where(F.col("status") != USABLE)
+    return unusable.drop("records", "short_records", "positions", "data_records")
+
+
 def file_rows(
     inspected: DataFrame,
     columns: Sequence[str],
     keep: Sequence[str] = (),
     missing_values: Sequence[str] = MISSING_VALUES,
 ) -> DataFrame:
-    """The records of the usable files as text columns, after the file's columns in ``keep``."""
-    records = inspected.select(*keep, "positions", F.explode("data_records").alias("record"))
-    split = computed_once(records, fields=csv_text.split_fields(F.col("record")))
-    picked = F.transform("positions", lambda position: F.try_element_at("fields", position))
-    values = F.transform(picked, lambda value: _unless_missing(value, missing_values))
-    return computed_once(split, texts=values).selectExpr(
-        *keep, *(f"texts[{index}] AS {name}" for index, name in enumerate(columns))
+    """The records of the usable files as text columns, after the file's columns in ``keep``.
+
+    ``inspected`` is read twice, because the records of long files are dealt out to many tasks.
+    """
+    spark = inspected.sparkSession
+    records = inspected.select("*", F.posexplode("data_records").alias("line", "record"))
+    is_long = F.col("records") > settings.hot_key_rows(spark)
+    wanted = [*keep, "positions", "line", "record"]
+    dealt = records.where(is_long).select(*wanted)
+    dealt = dealt.repartition(settings.shuffle_partitions(spark), "line")
+    balanced = records.where(~is_long).select(*wanted).unionByName(dealt)
+
+    texts = computed_once(balanced, fields=csv_text.split_fields(F.col("record"))).selectExpr(
+        *keep,
+        *(f"get(fields, positions[{index}] - 1) AS {name}" for index, name in enumerate(columns)),
     )
+    return _with_missing_as_null(texts, columns, missing_values)
 
 
 def read_large_csv(
@@ -104,9 +129,7 @@ def read_large_csv(
     reader = spark.read.options(
         header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multiline
     )
-    return reader.csv(str(path)).select(
-        *(_unless_missing(F.col(name), MISSING_VALUES).alias(name) for name in columns)
-    )
+    return _with_missing_as_null(reader.csv(str(path)).select(*columns), columns, MISSING_VALUES)
 
 
 def read_typed_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
@@ -115,15 +138,19 @@ def read_typed_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> D
     An unusable file, or a value that does not fit its type, fails the read.
     """
     inspected = inspect_files(read_files(spark, path), list(columns))
-    unusable = inspected.where(F.col("status") != USABLE).select("file_name", "status").first()
-    if unusable:
-        raise ValueError(f"{unusable.file_name} cannot be read: {unusable.status}")
-    texts = file_rows(inspected, list(columns), missing_values=[""])
+    failure = F.raise_error(F.concat_ws(" cannot be read: ", "file_name", "status"))
+    records = F.when(F.col("status") == USABLE, F.col("records")).otherwise(failure)
+    texts = file_rows(computed_once(inspected, records=records), list(columns), missing_values=[""])
     return texts.select(*(_strict_cast(name, kind) for name, kind in columns.items()))
 
 
-def _unless_missing(value: Column, missing_values: Sequence[str]) -> Column:
-    return F.when(~value.isin(*missing_values), value)
+def _with_missing_as_null(
+    texts: DataFrame, columns: Sequence[str], missing_values: Sequence[str]
+) -> DataFrame:
+    spellings = ", ".join(f"'{value}'" for value in missing_values)
+    return texts.withColumns(
+        {name: F.expr(f"IF({name} IN ({spellings}), NULL, {name})") for name in columns}
+    )
 
 
 def _strict_cast(name: str, data_type: str) -> Column:

@@ -5,23 +5,24 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def child(folder: str, *names: str) -> str:
+    """A path inside a folder, which may be a URI."""
     return posixpath.join(str(folder), *names)
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
 
 
 def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
-    """The names in a folder with their times in seconds; empty if the folder is absent."""
+    """The names in a folder, with their times in seconds."""
     file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return {}
     return {
         status.getPath().getName(): status.getModificationTime() / 1000
         for status in file_system.listStatus(path)
@@ -30,8 +31,9 @@ def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
 
 def names_after(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """What follows ``prefix`` in the folder's names that start with it, in ascending order."""
-    names = modification_times(spark, folder)
-    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    file_system, pattern = _resolve(spark, child(folder, f"{prefix}*"))
+    found = file_system.globStatus(pattern)
+    return sorted(status.getPath().getName().removeprefix(prefix) for status in found)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -60,3 +62,9 @@ def temporary_path(spark: SparkSession, prefix: str) -> Iterator[str]:
     finally:
         file_system, path = _resolve(spark, name)
         file_system.delete(path, True)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    return hadoop_path.getFileSystem(configuration), hadoop_path

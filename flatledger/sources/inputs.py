@@ -1,51 +1,73 @@
-"""The input tables of a data folder, one Parquet file or folder each."""
+"""The input tables of a data folder, one Parquet file or folder each, read with declared types."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatledger import schemas
-from flatledger.sources.folders import child
+from flatledger.sources import folders
+from flatledger.sources.csv_files import read_files
 
 
-def read_declared(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, columns: dict[str, str], checked: bool = False
+) -> DataFrame:
     """The declared columns of a Parquet table, by name.
 
-    Handing the schema to the reader would fill a missing column with nulls; this fails instead.
+    Spark fills a column that the files lack with nulls. With ``checked`` the read fails instead,
+    which every job that stores row identities asks for: a wrong identity would stay for good.
     """
-    table = spark.read.parquet(str(path))
-    missing = [name for name in columns if name not in table.columns]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return table.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
+    if checked:
+        present = spark.read.parquet(path).columns
+        if missing := [name for name in columns if name not in present]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schemas.ddl(columns)).parquet(path).selectExpr(*columns)
 
 
-def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_snapshot(spark: SparkSession, data_dir: str, checked: bool = False) -> DataFrame:
     """Today's whole register, as text."""
-    return read_declared(spark, child(data_dir, "resale_snapshot.parquet"), schemas.SNAPSHOT)
+    path = folders.child(data_dir, "resale_snapshot.parquet")
+    return read_table(spark, path, schemas.SNAPSHOT, checked)
 
 
-def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_archive(spark: SparkSession, data_dir: str, checked: bool = False) -> DataFrame:
     """Earlier snapshots; the rows of one ``snapshot_date`` are one whole register."""
-    return read_declared(spark, child(data_dir, "resale_archive.parquet"), schemas.ARCHIVE)
+    path = folders.child(data_dir, "resale_archive.parquet")
+    return read_table(spark, path, schemas.ARCHIVE, checked)
 
 
 def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downloaded CSV files, one row each."""
-    return read_declared(spark, child(data_dir, "resale_downloads.parquet"), schemas.DOWNLOADS)
+    """The downloaded CSV files, one row each.
+
+    They are either packed into a table, or lie in ``resale_downloads/snapshot_date=<day>/``.
+    Loose files also have a ``file_name``, and their ``file_id`` is its hash.
+    """
+    packed = folders.child(data_dir, "resale_downloads.parquet")
+    if folders.exists(spark, packed):
+        return read_table(spark, packed, schemas.DOWNLOADS)
+    return read_files(spark, folders.child(data_dir, "resale_downloads")).select(
+        F.xxhash64("file_name").alias("file_id"),
+        "file_name",
+        F.col("snapshot_date").cast("date"),
+        "content",
+    )
 
 
 def read_town_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, child(data_dir, "town_lookup.parquet"), schemas.TOWN_LOOKUP)
+    """The hand-kept list of towns."""
+    return read_table(spark, folders.child(data_dir, "town_lookup.parquet"), schemas.TOWN_LOOKUP)
 
 
 def read_storey_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, child(data_dir, "storey_lookup.parquet"), schemas.STOREY_LOOKUP)
+    """The hand-kept list of storey bands."""
+    path = folders.child(data_dir, "storey_lookup.parquet")
+    return read_table(spark, path, schemas.STOREY_LOOKUP)
 
 
 def read_enquiries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers' questions about what a flat costs."""
-    return read_declared(spark, child(data_dir, "price_enquiries.parquet"), schemas.ENQUIRIES)
+    return read_table(spark, folders.child(data_dir, "price_enquiries.parquet"), schemas.ENQUIRIES)
 
 
 def snapshot_days(table: DataFrame) -> list[date]:

@@ -2,31 +2,49 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatledger.schemas import ddl
 from flatledger.sources import folders
-from flatledger.sources.workspace import target_folder
+from flatledger.sources.inputs import read_table
+from flatledger.sources.workspace import shared_folder
 
+EMPTY_LOAD = "none"
 
-def replace_table(rows: DataFrame, target: str | None, name: str) -> DataFrame:
-    """Write the table ``name`` in the folder ``target`` anew, and return it as stored."""
-    spark = rows.sparkSession
-    path = folders.child(target_folder(spark, target), name)
-    rows.write.mode("overwrite").option("compression", "snappy").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
+@dataclass(frozen=True)
+class Store:
+    """The folder in which a job keeps its tables, each in a folder of its own."""
 
-def in_date_order(rows: DataFrame) -> DataFrame:
-    """Sort by ``date``, so that each written file covers few months and filters skip the rest.
+    spark: SparkSession
+    folder: str
 
-    There are few distinct dates. The tie-breaker lets one busy month, or one row with very many
-    copies, span several tasks, and it is the same when a lost task is run again.
-    """
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return rows.withColumn("spread", spread).orderBy("date", "spread").drop("spread")
+    @classmethod
+    def at(cls, spark: SparkSession, target: str | None) -> "Store":
+        """The store in ``target``, or else a new one in the cluster's shared folder."""
+        if target is None:
+            target = folders.child(shared_folder(spark), f"flatledger-{uuid4().hex}")
+        return cls(spark, str(target))
+
+    def path(self, *names: str) -> str:
+        """Where a table lies."""
+        return folders.child(self.folder, *names)
+
+    def has(self, *names: str) -> bool:
+        """Whether a table, or a file in one, is there."""
+        return folders.exists(self.spark, self.path(*names))
+
+    def read(self, name: str, columns: dict[str, str]) -> DataFrame:
+        """A stored table."""
+        return read_table(self.spark, self.path(name), columns)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a table anew, and return it as stored."""
+        _writer(rows).mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        return self.read(name, dict(rows.dtypes))
 
 
 @dataclass(frozen=True)
@@ -41,28 +59,42 @@ class LoadedTable:
     path: str
     columns: dict[str, str]
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return folders.exists(self.spark, self.path)
+
+    def create_if_absent(self) -> None:
+        """Store the schema, so that any Parquet reader can open the table before its first row."""
+        if not self.exists():
+            self.append(no_rows(self.spark, self.columns), EMPTY_LOAD)
+
     def loads(self) -> list[str]:
-        return folders.names_after(self.spark, self.path, "load=")
+        """The labels of the stored loads, oldest first."""
+        labels = folders.names_after(self.spark, self.path, "load=")
+        return [label for label in labels if label != EMPTY_LOAD]
 
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all that are stored now."""
+        return self.read_labelled(loads).drop("load")
+
+    def read_labelled(self, loads: Sequence[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, with each row's ``load``."""
+        columns = {**self.columns, "load": "string"}
         paths = [self._folder(load) for load in (self.loads() if loads is None else loads)]
         if not paths:
-            return self.no_rows()
-        return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
-
-    def no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return no_rows(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*paths)
 
-    def append(self, rows: DataFrame, load: str, keep_empty: bool = False) -> int:
-        """Add a load and return its size. A label that is stored already adds nothing."""
-        if load in self.loads():
+    def append(self, rows: DataFrame, load: str) -> int:
+        """Add a load and return its size. No rows, or a label already stored, change nothing."""
+        if folders.exists(self.spark, self._folder(load)):
             return 0
+        written = Observation()
+        counted = rows.selectExpr(*self.columns).observe(written, F.count("*").alias("rows"))
         with folders.temporary_path(self.spark, f"{self.path}.incoming-") as incoming:
-            rows.select(*self.columns).write.option("compression", "snappy").parquet(incoming)
-            size = self.spark.read.schema(ddl(self.columns)).parquet(incoming).count()
-            if size or keep_empty:
+            _writer(counted).parquet(incoming)
+            size = written.get["rows"]
+            if size or load == EMPTY_LOAD:
                 self.publish(incoming, load)
         return size
 
@@ -73,8 +105,7 @@ class LoadedTable:
     def replace(self, rows: DataFrame, load: str) -> None:
         """Replace the whole table by a single load."""
         labelled = rows.select(*self.columns, F.lit(load).alias("load"))
-        writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.option("compression", "snappy").partitionBy("load").parquet(self.path)
+        _writer(labelled).mode("overwrite").partitionBy("load").parquet(self.path)
 
     def _folder(self, load: str) -> str:
         return folders.child(self.path, f"load={load}")
@@ -97,24 +128,32 @@ class UpdatedTable:
         return self._current()[0]
 
     def read(self) -> DataFrame:
+        """The current version. It stays readable until the next update but one."""
         version, folder, _ = self._current()
         if not version:
-            return LoadedTable(self.spark, self.path, self.columns).no_rows()
-        return self.spark.read.schema(ddl(self.columns)).parquet(folder)
+            return no_rows(self.spark, self.columns)
+        return read_table(self.spark, folder, self.columns)
 
     def update(self, rows: DataFrame, version: str) -> None:
         """Make ``rows`` the table's content, unless this or a later version is stored."""
-        current, _, spare = self._current()
-        if version > current:
-            rows.select(*self.columns).write.mode("overwrite").parquet(spare)
-            folders.touch(self.spark, folders.child(spare, f"_version-{version}"))
+        if version > self.version():
+            self._write(rows, version)
 
     def upsert(self, changed: DataFrame, keys: Sequence[str], version: str) -> None:
-        """Insert ``changed``, replacing stored rows with the same keys; null equals null."""
-        stored = self.read()
-        same_keys = [stored[key].eqNullSafe(changed[key]) for key in keys]
-        unchanged = stored.join(changed, same_keys, "left_anti")
-        self.update(unchanged.unionByName(changed.select(*self.columns)), version)
+        """Insert ``changed``, replacing stored rows with the same keys; null equals null.
+
+        Repeating the current version does no harm and is carried out, because a stream with
+        state must have each of its batches read to the end.
+        """
+        if version >= self.version():
+            old, new = self.read().withColumn("age", F.lit(1)), changed.withColumn("age", F.lit(0))
+            nth = F.row_number().over(Window.partitionBy(*keys).orderBy("age"))
+            self._write(new.unionByName(old).withColumn("nth", nth).where("nth = 1"), version)
+
+    def _write(self, rows: DataFrame, version: str) -> None:
+        _, _, spare = self._current()
+        _writer(rows.selectExpr(*self.columns)).mode("overwrite").parquet(spare)
+        folders.touch(self.spark, folders.child(spare, f"_version-{version}"))
 
     def _current(self) -> tuple[str, str, str]:
         """The current version, its folder, and the other folder."""
@@ -124,3 +163,27 @@ class UpdatedTable:
         ]
         (_, spare), (version, folder) = sorted(marked)
         return version, folder, spare
+
+
+def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins to it cost nothing."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
+def in_date_order(rows: DataFrame) -> DataFrame:
+    """Sort by ``date``, so that each written file covers few months and filters skip the rest.
+
+    There are few distinct dates. Breaking ties by the partition that a row comes from lets a
+    busy month span several tasks, and gives the same answer when a lost task is run again.
+    """
+    return (
+        rows.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange("date", "origin")
+        .drop("origin")
+        .sortWithinPartitions("date")
+    )
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(compression="snappy", partitionOverwriteMode="static")

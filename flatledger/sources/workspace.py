@@ -1,13 +1,16 @@
-"""The folder that all executors share, for checkpoints and for output without a named target."""
+"""Intermediate results, kept in the folder that all executors share so that they outlive any."""
 
 import tempfile
-from uuid import uuid4
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from flatledger.sources.folders import child
+from flatledger import settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+BYTES_PER_FIELD = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,12 +26,48 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def target_folder(spark: SparkSession, target: str | None) -> str:
-    """``target``, or else a new folder in the shared one."""
-    return str(target) if target else child(shared_folder(spark), f"flatledger-{uuid4().hex}")
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once, into the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A checkpointed table and its size, on which the choice of a plan can safely rest."""
+
+    rows: DataFrame
+    count: int
+    size_in_bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether every executor can be given the whole table."""
+        return self.size_in_bytes <= settings.broadcast_bytes(self.rows.sparkSession)
+
+    def renamed(self, *columns: str) -> "Measured":
+        """The same table under other column names."""
+        return replace(self, rows=self.rows.toDF(*columns))
+
+    def part(self, rows: DataFrame) -> "Measured":
+        """A selection from this table. It is measured anew only if the whole is too large."""
+        return replace(self, rows=rows) if self.fits_broadcast else measured(rows)
+
+
+def measured(rows: DataFrame) -> Measured:
+    """Checkpoint ``rows``, and take their size on the way instead of in a pass of its own."""
+    size = Observation()
+    stored = checkpointed(
+        rows.observe(size, F.count("*").alias("rows"), F.sum(_row_bytes(rows)).alias("bytes"))
+    )
+    figures = size.get
+    return Measured(stored, figures["rows"], figures["bytes"] or 0)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    terms = [str(BYTES_PER_FIELD * len(rows.columns))] + [
+        f"coalesce(octet_length(CAST({field.name} AS string)), 0)"
+        for field in rows.schema
+        if not isinstance(field.dataType, NumericType | DateType | BooleanType)
+    ]
+    return F.expr(" + ".join(terms))
