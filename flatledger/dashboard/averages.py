@@ -73,6 +73,13 @@ def price_by_remaining_lease_year(
     return price_by(spark, data_dir, ["flat_type", "remaining_lease_years"], selection)
 
 
+def price_by_remaining_lease_text(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Average price by the lease left as published within each flat type: the finest tooltip."""
+    return price_by(spark, data_dir, ["flat_type", "remaining_lease"], selection)
+
+
 def price_by_flat_type_year_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average price by flat type with one column per year of the calendar, and one for all."""
     years = range(settings.CALENDAR_START.year, settings.run_day(spark).year + 1)
@@ -116,7 +123,7 @@ def price_by_flat_type_region_town(
 def price_drilldown(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """All levels of the location chart at once. ``level`` tells a subtotal from an unknown place."""
+    """All levels of the location chart at once; ``level`` tells subtotals from unknown places."""
     level = F.get(F.lit(["town", "region", "all"]), F.bit_count(F.grouping_id()))
     totals = selected_totals(spark, data_dir, ["region", "town"], selection)
     return merged_averages(totals.rollup("region", "town"), level.alias("level")).select(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.sales import calendar_sales
@@ -21,19 +21,28 @@ class Selection:
 
     def sales(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Today's sales of the chosen years and flat types; both filters reach the scan."""
-        snapshot = _among(read_snapshot(spark, data_dir), "flat_type", self.flat_types)
+        snapshot = _among(read_snapshot(spark, data_dir), F.col("flat_type"), self.flat_types)
         if not self.years:
             return calendar_sales(snapshot)
-        first_day, last_day = date(min(self.years), 1, 1), date(max(self.years), 12, 31)
-        return _among(calendar_sales(snapshot, first_day, last_day), "year", self.years)
+        return _among(calendar_sales(snapshot, *self._span()), F.col("year"), self.years)
+
+    def fact_rows(self, fact: DataFrame) -> DataFrame:
+        """The same of a fact table, whose files of other years are skipped."""
+        if self.years:
+            fact = _among(fact, F.year("date"), self.years)
+            fact = fact.where(F.col("date").between(*self._span()))
+        return _among(fact, F.col("flat_type"), self.flat_types)
 
     def in_regions(self, located: DataFrame) -> DataFrame:
         """The rows whose ``region`` was chosen."""
-        return _among(located, "region", self.regions)
+        return _among(located, F.col("region"), self.regions)
+
+    def _span(self) -> tuple[date, date]:
+        return date(min(self.years), 1, 1), date(max(self.years), 12, 31)
 
 
 EVERYTHING = Selection()
 
 
-def _among(rows: DataFrame, column: str, chosen: Sequence) -> DataFrame:
-    return rows.where(F.col(column).isin(*chosen)) if chosen else rows
+def _among(rows: DataFrame, value: Column, chosen: Sequence) -> DataFrame:
+    return rows.where(value.isin(*chosen)) if chosen else rows

@@ -56,7 +56,7 @@ def enquiry_budget_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enquiry_affordable_towns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed towns whose recent median for the wanted flat type fits the budget, dearest first."""
+    """The listed towns whose recent median for the flat type fits the budget, dearest first."""
     enquiries = having(read_dated_enquiries(spark, data_dir), "budget")
     sales = not_too_old(read_priced_sales(spark, data_dir), enquiries)
     listed = join_lookup(sales, listed_towns(read_town_lookup(spark, data_dir)), ["town"], "inner")

@@ -69,14 +69,15 @@ def _nearest(questions: DataFrame, placed: Measured, count: int, reach: int) ->
     shelves = placed.rows.where("step = 1").selectExpr(
         *MARKET, *SALE, "place", f"place div {reach} AS shelf"
     )
-    own_shelf = f"wanted_place div {reach}"
-    probes = questions.selectExpr("*", f"explode(sequence({own_shelf} - 1, {own_shelf} + 1)) AS shelf")
+    own_shelf = F.expr(f"wanted_place div {reach}")
+    probes = questions.withColumn("shelf", F.explode(F.sequence(own_shelf - 1, own_shelf + 1)))
 
     offset = F.col("place") - F.col("wanted_place")
     distance = F.abs(F.col("floor_area_sqm") - F.col("wanted_area"))
     nearest_first = Window.partitionBy("enquiry_id").orderBy("distance", *_preference())
     in_view = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     at_edge = F.when(offset.isin(1 - reach, reach), F.col("distance"))
+    is_settled = F.isnull("edge") | (F.col("edge") > F.max("distance").over(in_view))
     return (
         join_lookup(probes, placed.part(shelves), [*MARKET, "shelf"], "inner")
         .where(offset.between(1 - reach, reach))
@@ -88,5 +89,5 @@ def _nearest(questions: DataFrame, placed: Measured, count: int, reach: int) ->
             }
         )
         .where(F.col("rank") <= count)
-        .withColumn("is_settled", F.isnull("edge") | (F.col("edge") > F.max("distance").over(in_view)))
+        .withColumn("is_settled", is_settled)
     )

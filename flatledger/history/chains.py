@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatledger.functions.identity import null_as_empty, row_hash
+from flatledger.functions.identity import may_share_hash, null_as_empty, row_hash
 from flatledger.operators.components import connected_components
 from flatledger.operators.joins import join_lookup
 from flatledger.schemas import RAW_COLUMNS
@@ -31,11 +31,13 @@ def _passing_versions(archive: DataFrame) -> DataFrame:
     Nothing can precede or follow those, and they are nearly all.
     """
     first_day, last_day = archive.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    is_passing = (F.col("first_seen") > F.lit(first_day)) | (F.col("last_seen") < F.lit(last_day))
     same_hash = Window.partitionBy("row_md5sum")
     return (
         archive.withColumns(null_as_empty())
         .groupBy(*RAW_COLUMNS)
         .agg(F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"))
+        .where(is_passing | may_share_hash())
         .withColumn("row_md5sum", row_hash())
         .withColumns(
             {
@@ -43,7 +45,7 @@ def _passing_versions(archive: DataFrame) -> DataFrame:
                 "last_seen": F.max("last_seen").over(same_hash),
             }
         )
-        .where((F.col("first_seen") > F.lit(first_day)) | (F.col("last_seen") < F.lit(last_day)))
+        .where(is_passing)
     )
 
 

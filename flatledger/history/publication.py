@@ -1,11 +1,13 @@
 """When each row of the main table was published, and whether it still is."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatledger import settings
 from flatledger.functions.identity import row_hash, unique_id
+from flatledger.ingest.merging import main_table, merge_snapshots
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.operators.copies import expand_counters
 from flatledger.sources.inputs import read_archive
@@ -19,6 +21,9 @@ STATUS = {
     "snapshots_seen": "bigint",
     "is_published": "boolean",
 }
+ROW_VALIDITY = "row_validity"
+VALIDITY = {"unique_id": "string", "valid_from": "date", "valid_to": "date"}
+DEFAULT_LOOK_BACK = timedelta(days=60)
 
 
 def apply_snapshot(status: UpdatedTable, snapshot: DataFrame, day: date) -> None:
@@ -60,7 +65,7 @@ def upsert_publication_status(
 
 def validity_periods(snapshots: Snapshots) -> DataFrame:
     """One row per id and unbroken run of snapshots that hold it; ``valid_to`` is exclusive."""
-    counters = snapshots.histories(["row_md5sum"]).withColumns(
+    counters = snapshots.hash_histories().withColumns(
         {"first_counter": F.lit(1), "last_counter": F.array_max("history")}
     )
     starts = (
@@ -68,17 +73,21 @@ def validity_periods(snapshots: Snapshots) -> DataFrame:
         .selectExpr("*", "posexplode(history) AS (step, copies)")
         .where("copies >= row_counter AND coalesce(get(history, step - 1), 0) < row_counter")
     )
-    gaps = "transform(history, (held, later) -> IF(later > step AND held < row_counter, later, NULL))"
+    gaps = F.transform(
+        "history",
+        lambda held, later: F.when((later > F.col("step")) & (held < F.col("row_counter")), later),
+    )
     return starts.select(
         unique_id().alias("unique_id"),
         snapshots.day_at(F.col("step")).alias("valid_from"),
-        snapshots.day_at(F.array_min(F.expr(gaps))).alias("valid_to"),
+        snapshots.day_at(F.array_min(gaps)).alias("valid_to"),
     )
 
 
 def published_on(main_rows: DataFrame, periods: DataFrame, day: date) -> DataFrame:
     """The register as it stood on a past day, from the main table and its validity periods."""
-    valid = periods.where((F.col("valid_from") <= day) & ~(F.col("valid_to") <= day).eqNullSafe(True))
+    has_not_ended = F.isnull("valid_to") | (F.col("valid_to") > day)
+    valid = periods.where((F.col("valid_from") <= day) & has_not_ended)
     return main_rows.join(valid, "unique_id", "left_semi")
 
 
@@ -87,4 +96,23 @@ def row_validity_history(
 ) -> DataFrame:
     """Store the periods in which each row was published, to read the register as of any day."""
     periods = validity_periods(Snapshots.of(read_archive(spark, data_dir, checked=True)))
-    return Store.at(spark, target).replace("row_validity", periods)
+    return Store.at(spark, target).replace(ROW_VALIDITY, periods)
+
+
+def register_as_of(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None
+) -> DataFrame:
+    """The typed rows that were published on a past day, by default 60 days before the run day.
+
+    They come from the main table and the validity periods, so a report can be reproduced without
+    that day's snapshot. A target that lacks either table first gets it from the archive.
+    """
+    store = Store.at(spark, target)
+    main = main_table(store)
+    with single_run(spark, store.folder):
+        if not main.loads():
+            merge_snapshots(main, Snapshots.of(read_archive(spark, data_dir, checked=True)))
+        if not store.has(ROW_VALIDITY):
+            row_validity_history(spark, data_dir, store.folder)
+    day = day or settings.run_day(spark) - DEFAULT_LOOK_BACK
+    return published_on(main.read(), store.read(ROW_VALIDITY, VALIDITY), day)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flatledger.functions.measures import mean_price, price_totals, sums, zeros_for_nulls
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.operators.copies import counter_ranges
+from flatledger.operators.projection import computed_once
 from flatledger.sales import calendar_sales
 from flatledger.sources.inputs import read_archive, read_snapshot
 
@@ -52,9 +53,11 @@ def stale_row_price_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the withdrawn and superseded rows in the main table move the average prices."""
     snapshot = read_snapshot(spark, data_dir)
     histories = Snapshots.of(read_archive(spark, data_dir)).followed_by(snapshot).histories()
+    # Pushed into only one branch of the ranges, the filter on months would double their shuffle.
+    ranges = computed_once(counter_ranges(histories), month=F.col("month"))
     stored_rows = F.expr("last_counter - first_counter + 1")
     main = (
-        calendar_sales(counter_ranges(histories))
+        calendar_sales(ranges)
         .groupBy("year", "flat_type")
         .agg(
             F.sum(stored_rows).alias("main_sales"),

@@ -31,15 +31,21 @@ def inspected_downloads(files: DataFrame) -> Iterator[DataFrame]:
 
 def land_day(downloads: DataFrame, store: Store, day: date) -> int:
     """Replace a day's landed snapshot and its list of unusable files; return the rows saved."""
-    saved, refused = Observation(), Observation()
-    count = F.count("*").alias("count")
+    refused = Observation()
     files = downloads.where(F.col("snapshot_date") == day).drop("snapshot_date")
     with inspected_downloads(files) as inspected:
-        rows = file_rows(inspected, RAW_COLUMNS)
-        store.replace(_of_day(SET_ASIDE, day), unusable_files(inspected).observe(refused, count))
-        store.replace(_of_day(LANDING, day), rows.observe(saved, count))
+        unusable = unusable_files(inspected).observe(refused, F.count("*").alias("count"))
+        store.replace(_of_day(SET_ASIDE, day), unusable)
+        saved = land_rows(file_rows(inspected, RAW_COLUMNS), store, day)
     if refused.get["count"]:
-        log.info("%s: %d files set aside in %s", day, refused.get["count"], store.path(SET_ASIDE))
+        log.warning("%s: %d unusable files are in %s", day, refused.get["count"], SET_ASIDE)
+    return saved
+
+
+def land_rows(rows: DataFrame, store: Store, day: date) -> int:
+    """Replace a day's landed snapshot by these raw rows, and return their number."""
+    saved = Observation()
+    store.replace(_of_day(LANDING, day), rows.observe(saved, F.count("*").alias("count")))
     log.info("%s: landed %d rows", day, saved.get["count"])
     return saved.get["count"]
 

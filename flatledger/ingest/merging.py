@@ -17,10 +17,12 @@ from flatledger.sources.tables import LoadedTable, Store
 
 log = logging.getLogger(__name__)
 
+MAIN_TABLE = "main"
+
 
 def main_table(store: Store) -> LoadedTable:
     """The main table of a store."""
-    return LoadedTable(store.spark, store.path("main"), MAIN)
+    return LoadedTable(store.spark, store.path(MAIN_TABLE), MAIN)
 
 
 def merge(main: LoadedTable, staged: DataFrame, day: date) -> int:
@@ -30,7 +32,7 @@ def merge(main: LoadedTable, staged: DataFrame, day: date) -> int:
     """
     main.create_if_absent()
     unseen = staged.join(main.read().select("unique_id").hint("merge"), "unique_id", "left_anti")
-    inserted = main.append(unseen, _next_load(main, day))
+    inserted = main.append(unseen, next_load(main, day))
     log.info("%s: inserted %d rows into %s", day, inserted, main.path)
     return inserted
 
@@ -73,7 +75,7 @@ def backfill_snapshot_archive(
     main = main_table(store)
     archive = Snapshots.of(read_archive(spark, data_dir, checked=True))
     with single_run(spark, store.folder):
-        load = _next_load(main, max(archive.days, default=settings.run_day(spark)))
+        load = next_load(main, max(archive.days, default=settings.run_day(spark)))
         main.replace(as_main_rows(numbered_copies(archive.histories())), load)
     return load_audit(archive)
 
@@ -81,7 +83,7 @@ def backfill_snapshot_archive(
 def load_audit(snapshots: Snapshots) -> DataFrame:
     """What loading each snapshot does. Many ``rows_dropped`` betray one that was cut short."""
     per_day = (
-        snapshots.steps(snapshots.histories(["row_md5sum"]))
+        snapshots.steps(snapshots.hash_histories())
         .groupBy("snapshot_date")
         .agg(
             F.sum("copies").alias("rows_read"),
@@ -101,7 +103,7 @@ def rows_per_load_day(main: LoadedTable) -> DataFrame:
     return main.read_labelled().groupBy(day).agg(F.count("*").alias("rows_inserted"))
 
 
-def _next_load(main: LoadedTable, day: date) -> str:
+def next_load(main: LoadedTable, day: date) -> str:
     """A label after all stored ones, also for a day that is loaded late or a second time."""
     last = max((int(label.partition("-")[0]) for label in main.loads()), default=0)
     return f"{last + 1:06d}-{day}"

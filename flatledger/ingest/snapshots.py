@@ -51,19 +51,22 @@ class Snapshots:
         """One row per key with its ``history``: an array of its row count in each snapshot.
 
         Most rows recur in every snapshot, so all later work is done once instead of once a day.
-        Besides the raw columns, ``row_md5sum`` may serve as the key.
         """
-        rows = self.rows.withColumn("row_md5sum", row_hash()) if "row_md5sum" in keys else self.rows
         if len(self.days) <= MAX_COUNTERS_PER_ROW:
             counts = ", ".join(f"count_if(snapshot_date = DATE'{day}')" for day in self.days)
             history = F.expr(f"CAST(array({counts}) AS array<bigint>)")
-            return rows.groupBy(*keys).agg(history.alias("history"))
+            return self.rows.groupBy(*keys).agg(history.alias("history"))
 
         held = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "copies")))
-        by_day = count_copies(rows.select(*keys, "snapshot_date"))
+        by_day = count_copies(self.rows.select(*keys, "snapshot_date"))
         history = F.transform(self._day_list(), lambda day: F.zeroifnull(F.col("held")[day]))
         return by_day.groupBy(*keys).agg(held.alias("held")).select(*keys, history.alias("history"))
 
+    def hash_histories(self) -> DataFrame:
+        """The :meth:`histories` by ``row_md5sum``."""
+        hashed = self.rows.withColumn("row_md5sum", row_hash())
+        return Snapshots(hashed, self.days).histories(["row_md5sum"])
+
     def steps(self, histories: DataFrame) -> DataFrame:
         """One row per key and snapshot, with its ``step`` and ``snapshot_date``.
 

@@ -16,7 +16,7 @@ from flatledger.operators.joins import join_lookup
 from flatledger.operators.projection import computed_once
 from flatledger.operators.running import running_aggregates
 from flatledger.quality.spellings import spelling_clusters
-from flatledger.sales import having
+from flatledger.sales import having, read_sales
 from flatledger.schemas import ADDRESS
 from flatledger.sources.workspace import checkpointed
 from flatledger.warehouse.clean import read_identified_sales
@@ -27,19 +27,17 @@ KIND = (*ADDRESS, "flat_type", "storey_band", "floor_area_sqm")
 SALE = ("unique_id", "date", "resale_price")
 
 
-def link_sales(sales: DataFrame) -> DataFrame:
+def link_sales(sales: DataFrame, spellings: DataFrame) -> DataFrame:
     """Each sale with its flat's standard description, ``flat_id`` and place in its history.
 
-    A sale that lacks part of the description stays, without a flat.
+    A sale that lacks part of the description stays, without a flat. ``spellings`` holds the
+    addresses and storey ranges of the same sales. It needs no ids, and is read several times.
     """
-    sales = checkpointed(
-        sales.select(*SALE, "sale_month", *ADDRESS, "flat_type", "storey_range", "floor_area_sqm")
-    )
-    with_address = join_lookup(sales, standard_addresses(sales), ADDRESS)
+    with_address = join_lookup(sales, standard_addresses(spellings), ADDRESS, keys_from=spellings)
     area = F.col("floor_area_sqm")
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in KIND))
     described = checkpointed(
-        join_lookup(with_address, standard_bands(sales), ["storey_range"])
+        join_lookup(with_address, standard_bands(spellings), ["storey_range"], keys_from=spellings)
         .select(
             *SALE,
             "sale_month",
@@ -100,27 +98,31 @@ def standard_bands(sales: DataFrame) -> DataFrame:
     ranges = having(count_copies(sales.select("storey_range")).withColumns(bounds), "low")
     widths = ranges.groupBy(F.expr("high - low + 1 AS width")).agg(F.sum("copies").alias("sales"))
     usual_width = widths.select(F.max(F.struct("sales", "width"))["width"]).scalar()
+    band = F.expr("printf('%02d TO %02d', below + 1, below + width)")
     return (
         ranges.withColumn("width", usual_width)
         .withColumn("below", F.expr("floor(((low + high) / 2 - 1) / width) * width"))
-        .selectExpr("storey_range", "printf('%02d TO %02d', below + 1, below + width) AS storey_band")
+        .select("storey_range", band.alias("storey_band"))
     )
 
 
 def link_sales_to_flats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sale of the calendar its likely flat, and so each flat an ownership history."""
-    return link_sales(read_identified_sales(spark, data_dir))
+    return link_sales(read_identified_sales(spark, data_dir), read_sales(spark, data_dir))
 
 
 def _dealt_to_flats(sales: DataFrame) -> DataFrame:
     within_holding = Window.partitionBy("kind").orderBy("sale_month")
     within_holding = within_holding.rangeBetween(1 - MIN_MONTHS_HELD, 0)
-    flats = (
-        count_copies(sales.select("kind", "sale_month"))
-        .withColumn("owners", F.sum("copies").over(within_holding))
-        .groupBy("kind")
-        .agg(F.max("owners").alias("like_flats"))
+    recent_buyers = count_copies(sales.select("kind", "sale_month")).select(
+        "kind", F.sum("copies").over(within_holding).alias("recent_buyers")
+    )
+    turns = running_aggregates(
+        sales.withColumn("one", F.lit(1)).unionByName(recent_buyers, allowMissingColumns=True),
+        ["kind"],
+        ["sale_month", "unique_id"],
+        running={"turn": (F.sum, "one")},
+        totals={"like_flats": (F.max, "recent_buyers")},
     )
-    counted = checkpointed(join_lookup(sales, flats, ["kind"], "inner").withColumn("one", F.lit(1)))
-    turns = running_aggregates(counted, ["kind"], ["sale_month", "unique_id"], {"turn": (F.sum, "one")})
-    return turns.withColumn("flat_id", F.expr("concat(kind, '-', (turn - 1) % like_flats + 1)"))
+    flat_id = F.expr("concat(kind, '-', (turn - 1) % like_flats + 1)")
+    return having(turns, "one").withColumn("flat_id", flat_id)

@@ -25,6 +25,7 @@ def mix_adjusted_price_index(
     def in_base_year(column: str) -> Column:
         return F.sum(F.when(F.year("quarter_start") == base_year, F.col(column))).over(stratum)
 
+    price_index = 100 * F.sum(F.col("weight") * mean_price()) / F.sum("base_value")
     return (
         having(read_priced_sales(spark, data_dir), "town", "flat_type")
         .groupBy("town", "flat_type", F.trunc("date", "quarter").alias("quarter_start"))
@@ -35,7 +36,7 @@ def mix_adjusted_price_index(
         .agg(
             F.count("*").alias("strata"),
             F.sum("sales").alias("sales"),
-            (100 * F.sum(F.col("weight") * mean_price()) / F.sum("base_value")).alias("price_index"),
+            price_index.alias("price_index"),
         )
     )
 

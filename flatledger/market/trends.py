@@ -41,7 +41,8 @@ def monthly_town_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of the median price of each town and flat type, over one year and since the first."""
-    medians = exact_quantiles(read_priced_sales(spark, data_dir), PEER_GROUP, "resale_price", MEDIAN)
+    sales = read_priced_sales(spark, data_dir)
+    medians = exact_quantiles(sales, PEER_GROUP, "resale_price", MEDIAN)
     median = F.col("median_price")
     by_year = Window.partitionBy("town", "flat_type").orderBy("year")
     return medians.select(

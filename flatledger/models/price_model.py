@@ -1,33 +1,53 @@
 """A hedonic model of the price per square metre.
 
-A linear regression on its logarithm takes in town, flat type, design, size, storey, lease and a
-trend that bends once a year. What the regression leaves unexplained is then averaged per street
-and per block. Those two grow with the data, so they stay tables and are joined to the flats.
+A linear formula for its logarithm takes in size, storey, lease and a trend with a few bends. What
+the formula leaves unexplained is averaged per town, street and block, each leaning on the one
+before where it has few sales, and each town drifts from the common trend at its own rate. Places
+grow with the data, so they stay tables and are joined to the flats.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.functions.measures import clamped, finite_exp, lease_in_years, log_unit_price, sums
 from flatledger.operators.joins import join_lookup
+from flatledger.operators.projection import split_rows
+from flatledger.operators.regression import Term, fit_within_groups
 from flatledger.sales import having
 from flatledger.schemas import ADDRESS
 from flatledger.sources.tables import Store
-from flatledger.sources.workspace import checkpointed
+from flatledger.sources.workspace import Measured, checkpointed, measured
 
-CATEGORIES = ("town", "flat_type", "flat_model")
-CATEGORY_SLOTS = 512
-RIDGE = 1e-4
-# A street or block is pulled towards zero as if it had this many more sales with no deviation.
+# Years before the last sale at which the trend may bend, and for how long it runs on after it.
+TREND_BENDS = (2, 4, 6)
+TREND_REACH = 1
+RIDGE = 0.1
+# A place is pulled towards the wider one as if it had this many more sales at that one's level.
 PRIOR_SALES = 2
+# The same for a town's drift, in sales times squared years.
+PRIOR_SPAN = 50
 # Unit prices beyond this factor from the median are taken for typing errors and not learned from.
 PLAUSIBLE_FACTOR = 4
 
+PLACES = {"town": ADDRESS[:1], "street": ADDRESS[:2], "block": ADDRESS}
+FORMULA = {
+    "level": "double",
+    "last_month": "int",
+    "terms": "array<struct<name:string,mean:double,weight:double>>",
+}
+# Per block: its number of sales, the sums of their errors and times, and the sums of products of
+# both around the block's own means.
+BLOCKS = {
+    **dict.fromkeys(ADDRESS, "string"),
+    "sales": "bigint",
+    **dict.fromkeys(["error", "time", "error_error", "error_time", "time_time"], "double"),
+}
+
 
 def as_flats(sales: DataFrame) -> DataFrame:
     """Add the ``storey`` and ``lease`` by which the model knows a sold flat."""
@@ -36,121 +56,124 @@ def as_flats(sales: DataFrame) -> DataFrame:
     return sales.withColumns({"storey": storey, "lease": lease_in_years()})
 
 
+@dataclass(frozen=True)
+class Formula:
+    """The part of the log unit price that does not depend on the place."""
+
+    level: float
+    last_month: int
+    terms: Sequence[Term]
+
+    def apply(self, flats: DataFrame) -> DataFrame:
+        """Add its value as ``explained``. A missing property counts as an average one."""
+        parts = (F.zeroifnull(weight * (F.col(name) - mean)) for name, mean, weight in self.terms)
+        explained = sum(parts, F.lit(self.level))
+        return flats.withColumns(_inputs(self.last_month)).withColumn("explained", explained)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row with the columns of ``FORMULA``."""
+        terms = F.array(*(F.struct(*map(F.lit, term)) for term in self.terms))
+        return spark.range(1, numPartitions=1).select(
+            F.lit(self.level).alias("level"),
+            F.lit(self.last_month).alias("last_month"),
+            terms.cast(FORMULA["terms"]).alias("terms"),
+        )
+
+
 @dataclass(frozen=True)
 class PriceModel:
     """Predicts prices of flats, any of whose properties may be missing or never seen before.
 
-    A flat has the columns of the address and ``CATEGORIES``, ``floor_area_sqm``, ``storey``,
-    ``lease`` in years, and ``sale_month``. ``ranges`` is one row with the spread of the numbers
-    in training. A model that has seen no sale has no regression, and predicts a dollar per square
-    metre.
+    A flat has the columns of the address, ``floor_area_sqm``, ``storey``, ``lease`` in years and
+    ``sale_month``. A model that has seen no sale predicts a dollar per square metre.
     """
 
-    ranges: DataFrame
-    regression: LinearRegressionModel | None
+    formula: Formula
     blocks: DataFrame
 
     @classmethod
     def fit(cls, flats: DataFrame) -> "PriceModel":
-        """Learn from flats with a ``resale_price`` and an area above zero."""
-        known = dict.fromkeys([*ADDRESS, *CATEGORIES, "floor_area_sqm", "storey", "lease"])
-        flats = checkpointed(flats.select(*known, "sale_month", log_unit_price().alias("label")))
-        ranges = checkpointed(_ranges(flats))
-        seen = ranges.first()
-
-        regression = None
-        if seen.label:
-            q1, median, q3 = seen.label
-            reach = max(math.log(PLAUSIBLE_FACTOR), 3 * (q3 - q1))
-            flats = flats.where(F.col("label").between(median - reach, median + reach))
-            regression = LinearRegression(solver="normal", regParam=RIDGE).fit(_encoded(flats, seen))
-        blocks = (
-            _with_regression(having(flats, *ADDRESS), regression, seen)
-            .groupBy(*ADDRESS)
-            .agg(F.count("*").alias("learned"), F.sum(F.expr("label - prediction")).alias("excess"))
+        """Learn from flats with a ``flat_type``, and a ``resale_price`` and area above zero."""
+        flats = flats.withColumn("label", log_unit_price())
+        quartiles = F.percentile_approx("label", [0.25, 0.5, 0.75], accuracy=100)
+        quartiles, last_month = flats.agg(quartiles, F.zeroifnull(F.max("sale_month"))).first()
+        q1, median, q3 = quartiles or (0.0, 0.0, 0.0)
+        reach = max(math.log(PLAUSIBLE_FACTOR), 3 * (q3 - q1))
+        plausible, _ = split_rows(flats, F.abs(F.col("label") - median) <= reach)
+
+        complete, _ = split_rows(plausible, F.expr("storey IS NOT NULL AND lease IS NOT NULL"))
+        inputs = _inputs(last_month)
+        terms = fit_within_groups(
+            complete.withColumns(inputs), ["town", "flat_type"], list(inputs), "label", RIDGE
         )
-        return cls(ranges, regression, checkpointed(blocks))
+        formula = Formula(median, last_month, terms)
+        return cls(formula, checkpointed(_block_errors(formula.apply(having(plausible, "town")))))
 
     def predict(self, flats: DataFrame) -> DataFrame:
         """Add ``predicted_price``: finite and above zero for every flat with such an area."""
-        street = ["town", "street_name"]
-        streets = (
-            self.blocks.groupBy(*street)
-            .agg(*sums("learned", "excess"))
-            .selectExpr(*street, f"excess / (learned + {PRIOR_SALES}) AS street_effect")
-        )
-        located = join_lookup(join_lookup(flats, self.blocks, ADDRESS), streets, street)
-        block_effect = F.expr(f"(excess - learned * street_effect) / (learned + {PRIOR_SALES})")
+        located, effect = flats, F.lit(0.0)
+        drift = F.zeroifnull("of_town.drift")
+        for place, keys in PLACES.items():
+            located = join_lookup(located, self._places[place], keys, keys_from=flats)
+            seen = F.col(f"of_{place}")
+            own = F.zeroifnull(seen.error - drift * seen.time)
+            effect = (own + PRIOR_SALES * effect) / (F.zeroifnull(seen.sales) + PRIOR_SALES)
         log_price = (
-            F.log("floor_area_sqm")
-            + F.col("prediction")
-            + F.zeroifnull("street_effect")
-            + F.zeroifnull(block_effect)
-        )
-        return _with_regression(located, self.regression, self.ranges.first()).select(
-            *flats.columns, finite_exp(log_price).alias("predicted_price")
+            F.log("floor_area_sqm") + F.col("explained") + effect + drift * F.zeroifnull("time")
         )
+        predicted = finite_exp(log_price).alias("predicted_price")
+        return self.formula.apply(located).select(*flats.columns, predicted)
+
+    def noise(self) -> float:
+        """The standard deviation of the log price among like sales of one block."""
+        variance = F.expr("try_divide(sum(error_error), sum(sales - 1))")
+        return math.sqrt(max(self.blocks.agg(F.zeroifnull(variance)).first()[0], 0))
 
     def save(self, store: Store) -> None:
         """Replace the model kept in a store."""
         store.replace("price_model/blocks", self.blocks)
-        if self.regression:
-            self.regression.write().overwrite().save(store.path("price_model/regression"))
-        store.replace("price_model/ranges", self.ranges)
+        store.replace("price_model/formula", self.formula.as_table(store.spark))
 
     @classmethod
     def load(cls, store: Store) -> "PriceModel":
         """The model kept in a store."""
-        ranges = store.spark.read.parquet(store.path("price_model/ranges"))
-        regression = None
-        if ranges.first().label:
-            regression = LinearRegressionModel.load(store.path("price_model/regression"))
-        return cls(ranges, regression, store.spark.read.parquet(store.path("price_model/blocks")))
+        level, last_month, terms = store.read("price_model/formula", FORMULA).first()
+        formula = Formula(level, last_month, [Term(*term) for term in terms])
+        return cls(formula, store.read("price_model/blocks", BLOCKS))
+
+    @cached_property
+    def _places(self) -> dict[str, Measured]:
+        seen = F.expr(
+            f"""struct(sum(sales) AS sales, sum(error) AS error, sum(time) AS time,
+                       sum(error_time) / (sum(time_time) + {PRIOR_SPAN}) AS drift)"""
+        )
+        return {
+            place: measured(self.blocks.groupBy(*keys).agg(seen.alias(f"of_{place}")))
+            for place, keys in PLACES.items()
+        }
 
 
-def _numbers() -> dict[str, Column]:
+def _inputs(last_month: int) -> dict[str, Column]:
+    """The numbers that enter the formula, each held within what a real flat can have."""
+    lease = clamped(F.col("lease").cast("double"), 1, 99)
+    time = clamped((F.col("sale_month") - last_month) / 12, -100, TREND_REACH)
     return {
-        "log_area": F.log("floor_area_sqm"),
-        "height": F.col("storey").cast("double"),
-        "lease_years": F.col("lease").cast("double"),
-        "log_lease": F.log1p("lease"),
+        "log_area": F.log(clamped(F.col("floor_area_sqm"), 10, 1000)),
+        "height": clamped(F.col("storey").cast("double"), 1, 100),
+        "lease_years": lease,
+        "log_lease": F.log(lease),
+        "time": time,
+        **{f"time_from_{years}": clamped(time, -years, TREND_REACH) for years in TREND_BENDS},
     }
 
 
-def _ranges(flats: DataFrame) -> DataFrame:
-    """Quartiles of the label, the months covered, and (low, median, high) of each number."""
-    return flats.agg(
-        F.percentile_approx("label", [0.25, 0.5, 0.75]).alias("label"),
-        F.min("sale_month").alias("first_month"),
-        F.max("sale_month").alias("last_month"),
-        *(
-            F.percentile_approx(number, [0.001, 0.5, 0.999]).alias(name)
-            for name, number in _numbers().items()
-        ),
+def _block_errors(explained: DataFrame) -> DataFrame:
+    products = (
+        F.expr(f"sum({one} * {other}) - sum({one}) * avg({other}) AS {one}_{other}")
+        for one, other in (("error", "error"), ("error", "time"), ("time", "time"))
+    )
+    return (
+        explained.withColumn("error", F.col("label") - F.col("explained"))
+        .groupBy(*ADDRESS)
+        .agg(F.count("*").alias("sales"), *sums("error", "time"), *products)
     )
-
-
-def _encoded(flats: DataFrame, seen: Row) -> DataFrame:
-    """Add the ``features`` vector. Numbers are held within the range that training has seen."""
-    numbers = {}
-    for name, number in _numbers().items():
-        low, median, high = seen[name] or (0.0, 0.0, 0.0)
-        numbers[name] = clamped(F.coalesce(number, F.lit(median)), low, high)
-
-    # One ramp per year, counted back from the last sale; the latest runs on for a year more.
-    years_ahead = (F.col("sale_month") - seen.last_month) / 12
-    for back in range((seen.last_month - seen.first_month) // 12 + 1):
-        ramp = clamped(years_ahead + back + 1, 0, 1 if back else 2)
-        numbers[f"trend_{back}"] = F.zeroifnull(ramp)
-
-    hasher = FeatureHasher(inputCols=CATEGORIES, outputCol="categories", numFeatures=CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features")
-    return assembler.transform(hasher.transform(flats.withColumns(numbers)))
-
-
-def _with_regression(
-    flats: DataFrame, regression: LinearRegressionModel | None, seen: Row
-) -> DataFrame:
-    if regression is None:
-        return flats.withColumn("prediction", F.lit(0.0))
-    return regression.transform(_encoded(flats, seen))

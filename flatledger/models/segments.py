@@ -11,13 +11,18 @@ from flatledger.sales import having, read_unit_priced_sales
 from flatledger.schemas import ADDRESS
 from flatledger.sources.workspace import measured
 
-TRAITS = {"unit_price": "unit_price", "area": "floor_area_sqm", "lease_start": "lease_commence_date"}
+TRAITS = {
+    "unit_price": "unit_price",
+    "area": "floor_area_sqm",
+    "lease_start": "lease_commence_date",
+}
 
 
 def block_traits(sales: DataFrame) -> DataFrame:
     """Per address, the exact medians of ``unit_price``, ``area`` and ``lease_start``."""
     values = [F.col(source).cast("double").alias(name) for name, source in TRAITS.items()]
-    cells = having(sales, *ADDRESS, "lease_commence_date").unpivot(ADDRESS, values, "trait", "value")
+    complete = having(sales, *ADDRESS, "lease_commence_date")
+    cells = complete.unpivot(ADDRESS, values, "trait", "value")
     medians = exact_quantiles(cells, [*ADDRESS, "trait"], "value", {"median": 0.5})
     return medians.groupBy(*ADDRESS).agg(
         *(F.max(F.when(F.col("trait") == name, F.col("median"))).alias(name) for name in TRAITS)
@@ -33,12 +38,12 @@ def block_market_segments(
         return blocks.rows.withColumn("segment", F.lit(0))
 
     axes = [F.log(clamped(F.col("unit_price"), 1e-300, 1e300)), F.log("area"), F.col("lease_start")]
-    scales = blocks.rows.select(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    scales = blocks.rows.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     scaled = [(axis - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, scales)]
     points = blocks.rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points)
     price_levels = [centre[0] for centre in model.clusterCenters()]
     by_price = sorted(range(len(price_levels)), key=price_levels.__getitem__)
-    segment = F.array_position(F.lit(by_price), F.col("prediction")) - 1
-    return model.transform(points).select(*blocks.rows.columns, segment.cast("int").alias("segment"))
+    segment = F.array_position(F.lit(by_price), F.col("prediction")).cast("int") - 1
+    return model.transform(points).select(*blocks.rows.columns, segment.alias("segment"))

@@ -1,17 +1,17 @@
 """Score each sale by how badly its price, area, storey and lease fit, to choose which to check."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatledger.functions.identity import row_hash
 from flatledger.functions.measures import clamped
 from flatledger.models.price_model import PriceModel, as_flats
 from flatledger.operators.joins import join_lookup
-from flatledger.sales import unit_priced
+from flatledger.sales import calendar_sales, having, unit_priced
 from flatledger.schemas import ADDRESS
-from flatledger.sources.workspace import checkpointed
-from flatledger.warehouse.clean import read_identified_sales
+from flatledger.sources.inputs import read_snapshot
 
 MIN_PEERS = 5
 MAX_DEVIATION = 50
@@ -21,34 +21,35 @@ QUARTILE_RANGE_OF_NORMAL = 1.349
 # The least spread assumed among peers, who often agree exactly: in logarithms, storeys and years.
 LEAST_SPREAD = {"price": 0.02, "area": 0.05, "storey": 4.0, "lease": 1.0}
 
-SHOWN = ("unique_id", "date", *ADDRESS, "flat_type", "storey_range", "remaining_lease")
+SHOWN = ("row_md5sum", "date", *ADDRESS, "flat_type", "storey_range", "remaining_lease")
 
 
 def score_sales(sales: DataFrame) -> DataFrame:
-    """Four deviations per sale, in robust standard deviations, and their combined ``score``.
+    """Four deviations of each sale from the others, and their combined ``score``.
 
     The area is compared within the flat type, the storey and the year in which the lease ends
-    within the block. The price is compared with the ``expected_price`` of such a flat at that
-    place and time. ``main_reason`` names the largest deviation. A value that is missing or has
-    too few peers gives no deviation; one that is zero or negative gives the largest possible.
+    within the block, the price with the ``expected_price`` of such a flat at that place and time.
+    Deviations count standard deviations, and ``main_reason`` names the largest. A value that is
+    missing or has too few peers gives none; one that is zero or negative gives the largest.
     """
-    flats = checkpointed(as_flats(sales))
-    lease_end = F.col("sale_month") / 12 + F.col("lease")
-    by_block = _with_deviations(flats, flats, ADDRESS, {"storey": F.col("storey"), "lease": lease_end})
-    by_type = _with_deviations(by_block, flats, ["flat_type"], {"area": _log("floor_area_sqm")})
+    peers = as_flats(sales)
+    model = PriceModel.fit(unit_priced(peers))
+    flats = _with_deviations(peers, peers, ["flat_type"], area=_log("floor_area_sqm"))
 
     # A mistyped area would make a sound price look wrong too, so the usual area stands in for it.
+    stated_area = F.col("floor_area_sqm")
     is_sound = F.abs(F.zeroifnull("area_deviation")) < MISTYPED_AREA_DEVIATION
-    likely_area = F.coalesce(F.when(is_sound, F.col("floor_area_sqm")), F.exp("usual_area"))
-    likely = by_type.withColumns({"stated_area": F.col("floor_area_sqm"), "floor_area_sqm": likely_area})
-    valued = checkpointed(
-        PriceModel.fit(unit_priced(flats)).predict(likely).withColumn("year", F.year("date"))
-    )
+    likely_area = F.coalesce(F.when(is_sound, stated_area), F.exp("usual_area"))
+    flats = flats.withColumns({"stated_area": stated_area, "floor_area_sqm": likely_area})
     surcharge = _log("resale_price") - F.log("predicted_price")
-    scored = _with_deviations(valued, valued, ["year"], {"price": surcharge})
+    valued = model.predict(flats).withColumn(
+        "price_deviation", _deviation("price", surcharge, F.lit(model.noise()))
+    )
+    lease_end = F.col("sale_month") / 12 + F.col("lease")
+    scored = _with_deviations(valued, peers, ADDRESS, storey=F.col("storey"), lease=lease_end)
 
     sizes = {name: F.abs(F.zeroifnull(f"{name}_deviation")) for name in LEAST_SPREAD}
-    largest = F.greatest(*(F.struct(size, F.lit(name).alias("name")) for name, size in sizes.items()))
+    reasons = (F.struct(size, F.lit(name).alias("name")) for name, size in sizes.items())
     score = F.sqrt(sum(size * size for size in sizes.values()))
     return scored.select(
         *SHOWN,
@@ -57,13 +58,17 @@ def score_sales(sales: DataFrame) -> DataFrame:
         F.col("predicted_price").alias("expected_price"),
         *(f"{name}_deviation" for name in LEAST_SPREAD),
         score.alias("score"),
-        F.when(score > 0, largest["name"]).alias("main_reason"),
+        F.when(score > 0, F.greatest(*reasons)["name"]).alias("main_reason"),
     )
 
 
 def suspicious_sale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every sale of the calendar for oddity; above about 6, a sale deserves a look."""
-    return score_sales(read_identified_sales(spark, data_dir))
+    """Score every sale of the calendar for oddity; above about 6, a sale deserves a look.
+
+    ``row_md5sum`` leads to the sale and its copies in the main table.
+    """
+    hashed = read_snapshot(spark, data_dir).withColumn("row_md5sum", row_hash())
+    return score_sales(calendar_sales(hashed))
 
 
 def _log(column: str) -> Column:
@@ -71,17 +76,23 @@ def _log(column: str) -> Column:
     return F.when(F.col(column) <= 0, -700.0).otherwise(F.log(column))
 
 
+def _deviation(name: str, gap: Column, spread: Column) -> Column:
+    spread = F.greatest(spread, F.lit(LEAST_SPREAD[name]))
+    return clamped(gap / spread, -MAX_DEVIATION, MAX_DEVIATION)
+
+
 def _with_deviations(
-    rows: DataFrame, peers: DataFrame, keys: Sequence[str], values: Mapping[str, Column]
+    rows: DataFrame, peers: DataFrame, keys: Sequence[str], **values: Column
 ) -> DataFrame:
     """Add ``usual_<name>``, the peers' median of each value, and ``<name>_deviation`` from it."""
     quartiles, added = [], {}
     for name, value in values.items():
-        estimate = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy=200)
-        quartiles.append(F.when(F.count(value) >= MIN_PEERS, estimate).alias(f"{name}_quartiles"))
+        estimate = F.percentile_approx(name, [0.25, 0.5, 0.75], accuracy=200)
+        quartiles.append(F.when(F.count(name) >= MIN_PEERS, estimate).alias(f"{name}_quartiles"))
         q1, median, q3 = (F.col(f"{name}_quartiles")[index] for index in range(3))
-        spread = F.greatest((q3 - q1) / QUARTILE_RANGE_OF_NORMAL, F.lit(LEAST_SPREAD[name]))
+        spread = (q3 - q1) / QUARTILE_RANGE_OF_NORMAL
         added[f"usual_{name}"] = median
-        added[f"{name}_deviation"] = clamped((value - median) / spread, -MAX_DEVIATION, MAX_DEVIATION)
-    joined = join_lookup(rows, peers.groupBy(*keys).agg(*quartiles), keys)
-    return joined.withColumns(added).drop(*(f"{name}_quartiles" for name in values))
+        added[f"{name}_deviation"] = _deviation(name, value - median, spread)
+    usual = having(peers, *keys).withColumns(values).groupBy(*keys).agg(*quartiles)
+    joined = join_lookup(rows, usual, keys, keys_from=peers).withColumns(added)
+    return joined.drop(*(f"{name}_quartiles" for name in values))

@@ -15,6 +15,7 @@ from flatledger.sales import calendar_sales, read_unit_priced_sales, unit_priced
 from flatledger.schemas import ADDRESS
 from flatledger.sources.inputs import read_snapshot
 from flatledger.sources.tables import Store
+from flatledger.sources.workspace import measured
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +62,8 @@ def resale_price_range_model(
     model = PriceModel.fit(past.where(~is_kept_back))
 
     log_error = F.log("resale_price") - F.log("predicted_price")
-    errors = model.predict(past.where(is_kept_back)).agg(F.percentile_approx(log_error, RANGE_SHARES))
-    below, above = errors.first()[0] or (0.0, 0.0)
+    trial = model.predict(past.where(is_kept_back))
+    below, above = trial.agg(F.percentile_approx(log_error, RANGE_SHARES)).first()[0] or (0.0, 0.0)
     ranged = model.predict(current).select(
         *SALE,
         finite_exp(F.log("predicted_price") + below).alias("low_price"),
@@ -90,11 +91,10 @@ def enquiry_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     An enquiry without a date, town, flat type or usable area gets no estimate.
     """
     model = PriceModel.fit(as_flats(read_unit_priced_sales(spark, data_dir)))
-    unknown = F.lit(None).cast("string")
     flats = (
         read_dated_enquiries(spark, data_dir)
         .withColumnsRenamed({"asked_month": "sale_month", "remaining_lease_years": "lease"})
-        .withColumns({"block": unknown, "flat_model": unknown})
+        .withColumn("block", F.lit(None).cast("string"))
     )
     is_clear = is_usable_area(F.col("floor_area_sqm")) & F.expr(
         "asked_on IS NOT NULL AND town IS NOT NULL AND flat_type IS NOT NULL"
@@ -113,10 +113,14 @@ def _past_and_current(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def _with_baseline(scored: DataFrame, past: DataFrame, shares: list[float]) -> DataFrame:
     """Add ``baseline``: percentiles of the flat type's past prices, or else of all past prices."""
-    percentiles = F.percentile_approx(F.col("resale_price").cast("double"), shares)
-    by_type = past.groupBy("flat_type").agg(percentiles.alias("baseline"))
-    overall = past.agg(percentiles).scalar()
-    return join_lookup(scored, by_type, ["flat_type"]).withColumn(
+    percentiles = F.percentile_approx("price", shares, accuracy=1000).alias("baseline")
+    baselines = measured(
+        past.select("flat_type", F.col("resale_price").cast("double").alias("price"))
+        .rollup("flat_type")
+        .agg(percentiles, F.grouping_id().alias("is_overall"))
+    )
+    overall = baselines.rows.where("is_overall = 1").select("baseline").scalar()
+    return join_lookup(scored, baselines, ["flat_type"]).withColumn(
         "baseline", F.coalesce("baseline", overall)
     )
 

@@ -28,7 +28,7 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     values = rows.select(*keys, F.col(value).cast("double").alias("value"))
     counts = measured(count_copies(values))
-    is_hot = hot_key_test(counts, keys)
+    is_hot = hot_key_test(counts.rows, keys)
     if is_hot is None:
         states = _clip_in_arrays(counts.rows, keys)
     else:
@@ -57,7 +57,7 @@ def _clip_in_arrays(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.filter("entries", lambda entry: entry.value.between(state.low, state.high)),
             F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)"),
             _add_to_moments,
-            lambda moments: _next_state(state, moments.n, moments.mean, moments.squares / moments.n),
+            lambda kept: _next_state(state, kept.n, kept.mean, kept.squares / kept.n),
         )
         return F.when(state.settled, state).otherwise(advanced)
 

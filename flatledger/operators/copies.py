@@ -6,12 +6,12 @@ copies travels as one row per task. No window ever runs over the copies themselv
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.functions.identity import may_share_hash, row_hash
-from flatledger.operators.projection import computed_once
+from flatledger.operators.projection import split_rows
 from flatledger.schemas import RAW_COLUMNS
 
 # The order in which different rows with one hash are numbered.
@@ -34,14 +34,14 @@ def numbered_copies(histories: DataFrame, since: int = 0) -> DataFrame:
     first ``since`` of them hold, and takes a single pass.
     """
     is_long = F.array_max("history") > settings.hot_key_rows(histories.sparkSession)
-    unusual, usual = _split(histories, may_share_hash() | is_long)
+    unusual, usual = split_rows(histories, may_share_hash() | is_long)
     numbered = _one_row_per_counter(_own_ranges(usual, since))
     return numbered.unionByName(expand_counters(_shared_ranges(unusual, since)))
 
 
 def counter_ranges(histories: DataFrame) -> DataFrame:
     """:func:`numbered_copies` in short: raw rows with ``first_counter`` and ``last_counter``."""
-    unusual, usual = _split(histories, may_share_hash())
+    unusual, usual = split_rows(histories, may_share_hash())
     return _own_ranges(usual, since=0).unionByName(_shared_ranges(unusual, since=0))
 
 
@@ -67,16 +67,10 @@ def unseen_ranges(counted: DataFrame, snapshot: str, arrival: Sequence[str]) ->
 def expand_counters(ranges: DataFrame) -> DataFrame:
     """One row per ``row_counter`` from ``first_counter`` to ``last_counter``."""
     piece = settings.hot_key_rows(ranges.sparkSession)
-    long, short = _split(ranges, F.expr("last_counter - first_counter") >= piece)
+    long, short = split_rows(ranges, F.expr("last_counter - first_counter") >= piece)
     return _one_row_per_counter(short.unionByName(_dealt_out(long)))
 
 
-def _split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows that meet a condition and the others, both read from the same shuffle."""
-    marked = computed_once(rows, chosen=condition)
-    return marked.where("chosen").drop("chosen"), marked.where("NOT chosen").drop("chosen")
-
-
 def _own_ranges(histories: DataFrame, since: int) -> DataFrame:
     """A row that has its hash to itself takes the numbers up to its highest count."""
     known = F.coalesce(F.array_max(F.slice("history", 1, since)), F.lit(0))

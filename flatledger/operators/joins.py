@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatledger import settings
 from flatledger.operators.skew import hot_key_test
 from flatledger.sources.workspace import Measured, measured
 
@@ -15,26 +16,30 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a table with few rows per key.
 
     The lookup is computed once and measured. A small one is broadcast. A large one is joined by
-    a shuffle, except for the hot keys of ``rows``: their rows stay where they are and meet a
-    broadcast of just those keys' entries. In that case ``rows`` is read more than once.
+    a shuffle in which the hot keys are salted: their rows go to many tasks, and their entries to
+    all of these. Finding those keys takes a pass over ``rows``, or over ``keys_from`` where a
+    cheaper table has the same keys. ``how`` is ``inner`` or one of the left joins.
     """
-
-    def join(left: DataFrame, right: Measured) -> DataFrame:
-        hinted = F.broadcast(right.rows) if right.fits_broadcast else right.rows.hint("merge")
-        return _join_on(left, hinted, keys, how, nulls_match)
-
     if not isinstance(lookup, Measured):
         lookup = measured(lookup)
-    is_hot = None if lookup.fits_broadcast else hot_key_test(rows, keys)
+    sampled = rows if keys_from is None else keys_from
+    is_hot = None if lookup.fits_broadcast else hot_key_test(sampled, keys)
     if is_hot is None:
-        return join(rows, lookup)
-    key_types = {key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys}
-    hot_entries = measured(lookup.rows.withColumns(key_types).where(is_hot))
-    return join(rows.where(~is_hot), lookup).unionByName(join(rows.where(is_hot), hot_entries))
+        return _join_on(rows, lookup.for_join(), keys, how, nulls_match)
+
+    pieces = F.when(is_hot, settings.shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # Unlike a random number, the partition is the same when a lost task is run again.
+    salted = rows.withColumn("salt", F.spark_partition_id() % pieces)
+    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    entries = lookup.rows.withColumns(same_types).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), pieces - 1))
+    )
+    return _join_on(salted, entries.hint("merge"), [*keys, "salt"], how, nulls_match).drop("salt")
 
 
 def _join_on(

@@ -48,7 +48,7 @@ def join_first_level(rows: DataFrame, summary: DataFrame, levels: Levels) -> Dat
         entries = stored.rows.where(F.col("level") == name).select(
             *keys, F.struct("level", *figures).alias(f"by_{name}")
         )
-        joined = join_lookup(joined, stored.part(entries), keys)
+        joined = join_lookup(joined, stored.part(entries), keys, keys_from=rows)
     first = F.coalesce(*(f"by_{name}" for name in levels))
     return joined.select(
         *rows.columns,

@@ -14,3 +14,13 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     for name, column in columns.items():
         rows = rows.withColumn(name, F.explode(F.array(column)))
     return rows
+
+
+def split_rows(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows that meet a condition, and all others.
+
+    The condition is not pushed down. Its columns are thus computed once, and both parts read
+    the output of the same shuffle.
+    """
+    marked = computed_once(rows, chosen=condition.eqNullSafe(True))
+    return marked.where("chosen").drop("chosen"), marked.where("NOT chosen").drop("chosen")

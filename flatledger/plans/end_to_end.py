@@ -1,15 +1,21 @@
-"""The whole way in one run: downloaded files, main table, warehouse, dashboard summary."""
+"""The whole way in one run, from the published inputs to what is asked of the warehouse."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.dashboard.averages import merged_averages, totals_by_location
+from flatledger.dashboard.selection import EVERYTHING, Selection
+from flatledger.dashboard.star import star_price_by
 from flatledger.plans.daily import daily_ingest
 from flatledger.plans.refresh import refresh_warehouse
+from flatledger.quality.integrity import integrity_checks
 from flatledger.sources.tables import Store
-from flatledger.warehouse.clean import CLEAN_VIEW
+from flatledger.warehouse.catalog import open_warehouse
+from flatledger.warehouse.clean import CLEAN_VIEW, clean_transactions_view
 from flatledger.warehouse.dimensions import DIM_DATE, DIM_STOREY, DIM_TOWN
+from flatledger.warehouse.fact import FACT_TABLE
 
 
 def downloads_to_dashboard(
@@ -37,3 +43,37 @@ def warehouse_summary(published: dict[str, DataFrame]) -> DataFrame:
         .join(published[DIM_STOREY], "storey_range_min", "left")
     )
     return merged_averages(totals.groupBy("year", "flat_type", "region", "town"))
+
+
+def star_schema_prices(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    keys: Sequence[str] = ("year", "region", "town", "storey_category"),
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
+    """Average prices from the stored fact table, with names looked up through its keys.
+
+    A target that has no warehouse yet first gets one from today's snapshot.
+    """
+    return star_price_by(_warehouse(spark, data_dir, target), keys, selection)
+
+
+def warehouse_integrity_checks(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Test the stored warehouse for repeated, missing and dangling keys.
+
+    A target that has no warehouse yet first gets one from today's snapshot.
+    """
+    return integrity_checks(_warehouse(spark, data_dir, target))
+
+
+def _warehouse(spark: SparkSession, data_dir: str, target: str | None) -> dict[str, DataFrame]:
+    store = Store.at(spark, target)
+    if store.has(FACT_TABLE):
+        return open_warehouse(spark, store.folder)
+    clean_transactions_view(spark, data_dir, store.folder)
+    return refresh_warehouse(
+        spark, store.folder, store.folder, settings.run_day(spark), lookup_dir=data_dir
+    )

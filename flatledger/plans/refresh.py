@@ -40,8 +40,8 @@ def refresh_warehouse(
     """Publish the cleaned view, the dimensions and the fact table; return them by name.
 
     ``source`` holds the main table, and the two lookups unless ``lookup_dir`` does. A failure
-    ends the run, so nothing is built on a model that failed. ``incremental`` is for days on
-    which the lookups have not changed.
+    ends the run, so nothing is built on a model that failed. ``incremental`` only adds to the
+    fact table, and raises :class:`FullRefreshNeeded` where that would not be enough.
     """
     main = main_table(Store.at(spark, source))
     if not main.exists():
@@ -54,6 +54,9 @@ def refresh_warehouse(
             dimensions.DIM_STOREY: dimensions.storey_dimension(lookups.storeys),
             dimensions.DIM_TOWN: dimensions.town_dimension(lookups.towns),
         }
+        if incremental and fact_table(store).loads():
+            _require_same_lookups(store, built)
+            _covered(fact_table(store), main.loads(), run_day)
         published = {name: store.replace(name, rows) for name, rows in built.items()}
         published[CLEAN_VIEW] = publish_clean_view(main.read(), strict)
 
@@ -82,13 +85,9 @@ def extend_fact(
     reached a new month, since they may hold sales that were dated ahead.
     """
     loads = main.loads()
-    covered_load, covered_day = _coverage(fact)
-    old = [load for load in loads if load <= covered_load]
-    if run_day < covered_day or _last(old) != covered_load:
-        raise FullRefreshNeeded("the run day has moved back, or the main table was rebuilt")
-
+    old, covered_day = _covered(fact, loads, run_day)
     clean = clean_transactions(main.read(loads[len(old) :]), strict)
-    if run_day.replace(day=1) > covered_day:
+    if old and run_day.replace(day=1) > covered_day:
         dated_ahead = clean_transactions(main.read(old), strict).where(F.col("date") > covered_day)
         clean = clean.unionByName(dated_ahead)
     return fact.append(fact_rows(clean, keys, run_day, strict), _label(loads, run_day))
@@ -147,10 +146,22 @@ def _label(main_loads: list[str], run_day: date) -> str:
     return f"{_last(main_loads)}_{run_day}"
 
 
-def _coverage(fact: LoadedTable) -> tuple[str, date]:
-    covered = (label.split("_") for label in fact.loads() or [_label([], date.min)])
-    main_load, day = max(covered)
-    return main_load, date.fromisoformat(day)
+def _covered(fact: LoadedTable, main_loads: list[str], run_day: date) -> tuple[list[str], date]:
+    """The loads of the main table that the fact table holds, and the day up to which it does."""
+    last_load, day = max(label.split("_") for label in fact.loads() or [_label([], date.min)])
+    loads = [load for load in main_loads if load <= last_load]
+    if _last(loads) != last_load:
+        raise FullRefreshNeeded("the main table was rebuilt")
+    if run_day.isoformat() < day:
+        raise FullRefreshNeeded(f"the fact table reaches beyond the run day, to {day}")
+    return loads, date.fromisoformat(day)
+
+
+def _require_same_lookups(store: Store, built: dict[str, DataFrame]) -> None:
+    for name in (dimensions.DIM_STOREY, dimensions.DIM_TOWN):
+        new, stored = built[name], store.read(name, dict(built[name].dtypes))
+        if not new.exceptAll(stored).union(stored.exceptAll(new)).isEmpty():
+            raise FullRefreshNeeded(f"{name} has changed")
 
 
 def _control_figures(name: str, table: DataFrame) -> DataFrame:

@@ -56,8 +56,8 @@ def daily_ingest_restart(
         if day == days[-1]:
             for attempt in (StopsAfterStaging, StopsWhileWriting, DailyRun):
                 with suppress(Stopped):
-                    attempt(downloads, store, day).run()
-        DailyRun(downloads, store, day).run()
+                    attempt(data_dir, store, day).run()
+        DailyRun(data_dir, store, day).run()
 
     landed = landed_archive(store).groupBy("snapshot_date").agg(F.count("*").alias("rows_landed"))
     # The window holds one row per day.

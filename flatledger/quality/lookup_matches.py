@@ -19,7 +19,7 @@ from flatledger.warehouse.dimensions import listed_towns, storey_dimension, town
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row and dollar on the way to the fact table: dropped, kept or multiplied."""
+    """Account for each row and dollar on the way to the fact table: dropped, kept or multiplied."""
     date = F.col("date")
     dropped_as = (
         F.when(date.isNull(), "no_month")
@@ -105,7 +105,7 @@ def unmatched_town_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storey_band_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlisted storey ranges: the bands that they are filed under, and those they really overlap."""
+    """Unlisted storey ranges: the bands that they are filed under, and those that they overlap."""
     bands = storey_dimension(read_storey_lookup(spark, data_dir))
     text = F.col("storey_range")
     bounds = {"storey_range_min": lower_storey(text), "storey_range_max": upper_storey(text)}

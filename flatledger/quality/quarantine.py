@@ -17,8 +17,10 @@ from flatledger.warehouse.dimensions import storey_dimension
 log = logging.getLogger(__name__)
 
 
-def with_reasons(snapshot: DataFrame, town_lookup: DataFrame, storey_lookup: DataFrame) -> DataFrame:
-    """The raw rows with ``reasons``: the names of all checks that they fail."""
+def sound_and_failing(
+    snapshot: DataFrame, town_lookup: DataFrame, storey_lookup: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The raw rows that pass every check, and the others with the ``reasons`` why they do not."""
     towns = town_lookup.selectExpr("town", "true AS town_is_listed").distinct()
     storeys = storey_dimension(storey_lookup)
     storeys = storeys.selectExpr("storey_range_min", "true AS storey_is_listed").distinct()
@@ -26,35 +28,38 @@ def with_reasons(snapshot: DataFrame, town_lookup: DataFrame, storey_lookup: Dat
     rows = join_lookup(rows, storeys, ["storey_range_min"])
 
     failed = [F.when(fails, reason) for reason, fails in _checks(snapshot.sparkSession).items()]
-    reasons = F.array_remove(F.split(F.concat_ws(",", *failed), ","), "")
-    return computed_once(rows, reasons=reasons).selectExpr(*RAW_COLUMNS, "reasons")
+    checked = computed_once(rows, failed=F.concat_ws(",", *failed))
+    return (
+        checked.where("failed = ''").selectExpr(*RAW_COLUMNS),
+        checked.where("failed != ''").selectExpr(*RAW_COLUMNS, "split(failed, ',') AS reasons"),
+    )
 
 
 def quarantine_invalid_rows(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Split today's snapshot into ``sound_rows`` and ``quarantined_rows``; return the latter."""
-    checked = with_reasons(
+    sound, failing = sound_and_failing(
         read_snapshot(spark, data_dir),
         read_town_lookup(spark, data_dir),
         read_storey_lookup(spark, data_dir),
     )
     per_reason = Observation()
     counts = [F.count_if(F.array_contains("reasons", name)).alias(name) for name in _checks(spark)]
-    failing = checked.where(F.size("reasons") > 0).observe(per_reason, *counts)
 
     store = Store.at(spark, target)
-    store.replace("sound_rows", checked.where(F.size("reasons") == 0).drop("reasons"))
-    quarantined = store.replace("quarantined_rows", failing)
+    store.replace("sound_rows", sound)
+    quarantined = store.replace("quarantined_rows", failing.observe(per_reason, *counts))
     log.info("quarantined rows per reason: %s", per_reason.get)
     return quarantined
 
 
 def _checks(spark: SparkSession) -> dict[str, Column]:
     numbers = typed_numbers()
+    in_calendar = F.col("date").between(settings.CALENDAR_START, settings.run_day(spark))
     return {
         "bad_month": F.isnull("date"),
-        "outside_calendar": ~F.col("date").between(settings.CALENDAR_START, settings.run_day(spark)),
+        "outside_calendar": ~in_calendar,
         "unknown_town": F.isnull("town_is_listed"),
         "unknown_storey": F.isnull("storey_is_listed"),
         "bad_area": F.zeroifnull(numbers["floor_area_sqm"]) <= 0,

@@ -20,7 +20,8 @@ DONOR_LEVELS = {
 
 def block_lease_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks whose sales name several years for the start of the lease, and the usual one."""
-    rows = computed_once(read_snapshot(spark, data_dir), year=read_year(F.col("lease_commence_date")))
+    year = read_year(F.col("lease_commence_date"))
+    rows = computed_once(read_snapshot(spark, data_dir), year=year)
     return (
         count_copies(having(rows.select(*ADDRESS, "year"), *ADDRESS, "year"))
         .groupBy(*ADDRESS)

@@ -39,10 +39,13 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
     Spark passes over files of zero bytes.
     """
+    return as_text_files(spark.read.format("binaryFile").load(str(path)))
+
+
+def as_text_files(binary_files: DataFrame) -> DataFrame:
+    """What Spark's ``binaryFile`` source gives, in the shape of :func:`read_files`."""
     return (
-        spark.read.format("binaryFile")
-        .load(str(path))
-        .withColumn("content", F.col("content").cast("string"))
+        binary_files.withColumn("content", F.col("content").cast("string"))
         .withColumnRenamed("path", "file_name")
         .drop("length", "modificationTime")
     )
@@ -138,9 +141,10 @@ def read_typed_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> D
     An unusable file, or a value that does not fit its type, fails the read.
     """
     inspected = inspect_files(read_files(spark, path), list(columns))
-    failure = F.raise_error(F.concat_ws(" cannot be read: ", "file_name", "status"))
-    records = F.when(F.col("status") == USABLE, F.col("records")).otherwise(failure)
-    texts = file_rows(computed_once(inspected, records=records), list(columns), missing_values=[""])
+    (status,) = inspected.agg(F.min_by("status", F.col("status") == USABLE)).first()
+    if status != USABLE:
+        raise ValueError(f"{path} cannot be read: {status or 'empty'}")
+    texts = file_rows(inspected, list(columns), missing_values=[""])
     return texts.select(*(_strict_cast(name, kind) for name, kind in columns.items()))
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from flatledger import schemas
 from flatledger.sources import folders
-from flatledger.sources.csv_files import read_files
+from flatledger.sources.csv_files import read_files, read_large_csv
+
+LOOSE_DOWNLOADS = "resale_downloads"
 
 
 def read_table(
@@ -46,7 +48,12 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = folders.child(data_dir, "resale_downloads.parquet")
     if folders.exists(spark, packed):
         return read_table(spark, packed, schemas.DOWNLOADS)
-    return read_files(spark, folders.child(data_dir, "resale_downloads")).select(
+    return as_downloads(read_files(spark, folders.child(data_dir, LOOSE_DOWNLOADS)))
+
+
+def as_downloads(files: DataFrame) -> DataFrame:
+    """Files from ``snapshot_date=<day>`` folders, in the shape of the packed table."""
+    return files.select(
         F.xxhash64("file_name").alias("file_id"),
         "file_name",
         F.col("snapshot_date").cast("date"),
@@ -54,6 +61,12 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_large_downloads(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    """The raw rows of one day's loose files, each file read by as many tasks as it takes."""
+    path = folders.child(data_dir, LOOSE_DOWNLOADS, f"snapshot_date={day}")
+    return read_large_csv(spark, path, schemas.RAW_COLUMNS)
+
+
 def read_town_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept list of towns."""
     return read_table(spark, folders.child(data_dir, "town_lookup.parquet"), schemas.TOWN_LOOKUP)

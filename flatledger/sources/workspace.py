@@ -45,6 +45,10 @@ class Measured:
         """Whether every executor can be given the whole table."""
         return self.size_in_bytes <= settings.broadcast_bytes(self.rows.sparkSession)
 
+    def for_join(self) -> DataFrame:
+        """The rows with the join strategy that their size allows."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows.hint("merge")
+
     def renamed(self, *columns: str) -> "Measured":
         """The same table under other column names."""
         return replace(self, rows=self.rows.toDF(*columns))

@@ -8,13 +8,17 @@ small data; no job runs them.
 from importlib.resources import files
 
 
+def with_common(query: str) -> str:
+    """A complete statement from a query that uses the common subqueries."""
+    common = (files("flatledger") / "common.sql").read_text("utf-8")
+    return f"{common}SELECT * FROM (\n{query}\n)"
+
+
 def equivalent_sql() -> dict[str, str]:
     """One complete statement for each job whose result SQL can state, by the job's name."""
-    library = files("flatledger")
-    common = (library / "common.sql").read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{common}SELECT * FROM (\n{file.read_text('utf-8')})"
-        for package in library.iterdir()
+        file.name.removesuffix(".sql"): with_common(file.read_text("utf-8"))
+        for package in files("flatledger").iterdir()
         if (package / "sql").is_dir()
         for file in (package / "sql").iterdir()
     }

@@ -8,9 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flatledger.schemas import ddl
 from flatledger.sources import folders
+from flatledger.sources.csv_files import as_text_files
+from flatledger.sources.inputs import as_downloads
 from flatledger.sources.tables import Store
 
 DELIVERIES = 3
+DATED_FILES = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+    "snapshot_date": "date",
+}
 
 
 def read_arrivals(spark: SparkSession, inbox: str, columns: dict[str, str]) -> DataFrame:
@@ -18,6 +27,12 @@ def read_arrivals(spark: SparkSession, inbox: str, columns: dict[str, str]) -> D
     return spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True).parquet(inbox)
 
 
+def read_arriving_downloads(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the CSV files that appear in ``snapshot_date=<day>`` folders of ``inbox``."""
+    files = spark.readStream.format("binaryFile").schema(ddl(DATED_FILES)).load(inbox)
+    return as_downloads(as_text_files(files))
+
+
 def for_each_batch(
     stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:

@@ -70,11 +70,13 @@ def going_rates(sales: DataFrame) -> Measured:
 def append_quotes(enquiries: DataFrame, store: Store, rates: Measured) -> DataStreamWriter:
     """Answer arriving enquiries with :func:`quotes` at the :func:`going_rates`."""
     area = F.col("floor_area_sqm")
-    quote = F.when(is_usable_area(area), F.col("avg_unit_price") * area)
+    answer = {
+        "sales": F.zeroifnull("sales"),
+        "quote": F.when(is_usable_area(area), F.col("avg_unit_price") * area),
+    }
 
     def append(batch: DataFrame, label: str) -> None:
-        rated = join_lookup(batch, rates, RATE_KEYS)
-        quotes(store).append(rated.withColumns({"sales": F.zeroifnull("sales"), "quote": quote}), label)
+        quotes(store).append(join_lookup(batch, rates, RATE_KEYS).withColumns(answer), label)
 
     questions = with_asked_month(enquiries).select("enquiry_id", *RATE_KEYS, area)
     return for_each_batch(questions, store, "quotes", append)
@@ -91,7 +93,7 @@ def stream_fact_rows(spark: SparkSession, data_dir: str, target: str | None = No
 def stream_enquiry_quotes(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream the enquiries, and quote each a price from the town's recent price per square metre."""
+    """Stream the enquiries, and quote each a price at its town's recent rate per square metre."""
     store = Store.at(spark, target)
     job = partial(append_quotes, rates=going_rates(read_unit_priced_sales(spark, data_dir)))
     replay(read_enquiries(spark, data_dir), store, "quotes", job)

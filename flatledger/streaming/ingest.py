@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flatledger import settings
 from flatledger.functions.identity import row_hash
 from flatledger.functions.measures import sums
 from flatledger.functions.parsing import read_price
 from flatledger.ingest.landing import inspected_downloads
-from flatledger.ingest.merging import main_table, merge
+from flatledger.ingest.merging import main_table, next_load
+from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import as_main_rows
-from flatledger.operators.copies import count_copies, expand_counters, unseen_ranges
-from flatledger.operators.joins import join_lookup
+from flatledger.operators.copies import counter_ranges, expand_counters
 from flatledger.schemas import ARCHIVE, PRICE_TYPE, RAW_COLUMNS
 from flatledger.sources.csv_files import USABLE, file_rows, unusable_files
-from flatledger.sources.inputs import read_archive, read_downloads
+from flatledger.sources.inputs import read_archive, read_downloads, snapshot_days
 from flatledger.sources.lock import single_run
 from flatledger.sources.tables import LoadedTable, Store, UpdatedTable
-from flatledger.sources.workspace import measured
+from flatledger.sources.workspace import Measured, measured
 from flatledger.streaming.batches import for_each_batch, replay
 
 TALLY = {
@@ -28,7 +27,7 @@ TALLY = {
     "rows_landed": "bigint",
     "total_price": PRICE_TYPE,
 }
-COPY_COUNTS = {"row_md5sum": "string", "snapshot_date": "date", "copies": "bigint"}
+ARRIVED_HASHES = {"row_md5sum": "string", "snapshot_date": "date"}
 
 
 def landing_tally(store: Store) -> UpdatedTable:
@@ -66,24 +65,24 @@ def land_files(files: DataFrame, store: Store) -> DataStreamWriter:
 def merge_arrivals(rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the main table up to date from rows of snapshots that arrive mixed and in pieces.
 
-    A copy's number depends on how many came before it in its own snapshot. Those counts are kept
-    in the table ``copy_counts``, since they grow with the register and would swamp a state store.
+    Whether a copy is new depends on how many came before it in its own snapshot. The hashes seen
+    are kept in ``arrived_hashes``, since they grow with the register and would swamp a state
+    store. Only those of the batch's own days are read back.
     """
-    counts = LoadedTable(store.spark, store.path("copy_counts"), COPY_COUNTS)
+    main = main_table(store)
+    seen = LoadedTable(store.spark, store.path("arrived_hashes"), ARRIVED_HASHES)
 
     def insert(batch: DataFrame, label: str) -> None:
-        arrived = measured(count_copies(batch).withColumn("row_md5sum", row_hash()))
-        earlier = counts.read([load for load in counts.loads() if load < label])
-        if arrived.fits_broadcast:
-            earlier = join_lookup(earlier, arrived, ["row_md5sum"], "left_semi")
-        counted = arrived.rows.withColumn("is_new", F.lit(True)).unionByName(
-            earlier.withColumn("is_new", F.lit(False)), allowMissingColumns=True
-        )
-        ranges = unseen_ranges(counted, "snapshot_date", arrival=["is_new", "snapshot_date"])
-        unseen = as_main_rows(expand_counters(ranges.where("is_new")))
+        hashed = batch.withColumn("row_md5sum", row_hash())
+        seen.append(hashed, label)
+        if label not in seen.loads():
+            return
+        days = snapshot_days(seen.read([label]))
+        so_far = Snapshots(seen.read().where(F.col("snapshot_date").isin(days)), days)
         with single_run(store.spark, store.folder):
-            merge(main_table(store), unseen, settings.run_day(store.spark))
-        counts.append(arrived.rows, label)
+            unseen = _filling(measured(_shortfalls(so_far, main.read())), Snapshots(hashed, days))
+            main.create_if_absent()
+            main.append(unseen, next_load(main, days[-1]))
 
     return for_each_batch(rows, store, "main", insert)
 
@@ -104,3 +103,32 @@ def stream_merge_snapshots(
     store = Store.at(spark, target)
     replay(read_archive(spark, data_dir, checked=True), store, "main", merge_arrivals)
     return main_table(store).read().select("unique_id", "row_md5sum", "row_counter")
+
+
+def _shortfalls(so_far: Snapshots, main_rows: DataFrame) -> DataFrame:
+    """The hashes of which some snapshot ``held`` more copies than are ``stored``."""
+    held = so_far.histories(["row_md5sum"]).selectExpr("row_md5sum", "array_max(history) AS held")
+    return (
+        held.unionByName(main_rows.select("row_md5sum", "row_counter"), allowMissingColumns=True)
+        .groupBy("row_md5sum")
+        .agg(F.max("held").alias("held"), F.count("row_counter").alias("stored"))
+        .where("held > stored")
+    )
+
+
+def _filling(shortfalls: Measured, batch: Snapshots) -> DataFrame:
+    """Main rows that make up the shortfalls: the batch's own, numbered on from those stored."""
+    rows = batch.rows
+    if shortfalls.fits_broadcast:
+        rows = rows.join(shortfalls.for_join(), "row_md5sum", "left_semi")
+    renumbered = {
+        "first_counter": F.expr("stored + first_counter"),
+        "last_counter": F.expr("least(stored + last_counter, held)"),
+    }
+    ranges = (
+        counter_ranges(Snapshots(rows, batch.days).histories())
+        .join(shortfalls.for_join(), "row_md5sum")
+        .withColumns(renumbered)
+        .where("first_counter <= last_counter")
+    )
+    return as_main_rows(expand_counters(ranges))

@@ -72,9 +72,10 @@ def track_block_prices(rows: DataFrame, store: Store) -> DataStreamWriter:
         "resale_price AS record_price",
         "date AS record_date",
     )
+    dearest_then_earliest = F.struct(-F.col("record_price"), "record_date")
     record = [
         F.max("record_price").alias("record_price"),
-        F.min_by("record_date", F.struct(-F.col("record_price"), "record_date")).alias("record_date"),
+        F.min_by("record_date", dearest_then_earliest).alias("record_date"),
     ]
     latest = [
         F.max_by(name, "latest_date").alias(name)

@@ -14,6 +14,8 @@ from flatledger.sources.tables import Store
 DIM_DATE = "dim_date"
 DIM_STOREY = "dim_storey"
 DIM_TOWN = "dim_town"
+# The column by which the fact table refers to each dimension.
+DIMENSION_KEYS = {DIM_DATE: "date", DIM_STOREY: "storey_id", DIM_TOWN: "town_id"}
 
 
 def date_dimension(spark: SparkSession, run_day: date | None) -> DataFrame:

@@ -35,7 +35,7 @@ class DimensionKeys:
     def attach(self, sales: DataFrame) -> DataFrame:
         """Add ``town_id`` and ``storey_id``: null without a match, one row each for several."""
         with_town = join_lookup(sales, self._towns, ["town"])
-        return join_lookup(with_town, self._storeys, ["storey_range_min"])
+        return join_lookup(with_town, self._storeys, ["storey_range_min"], keys_from=sales)
 
 
 def fact_table(store: Store) -> LoadedTable:
@@ -54,13 +54,13 @@ def fact_rows(
     area = F.col("floor_area_sqm")
     if strict:
         failure = F.raise_error(F.concat(F.lit("zero floor area in "), "unique_id"))
-        area = F.when(area == 0, failure).otherwise(area)
+        sales = sales.withColumn("floor_area_sqm", F.when(area == 0, failure).otherwise(area))
     derived = {
         "transaction_id": F.col("unique_id"),
         "price_per_sqm": price_per_sqm(F.col("resale_price"), area),
         **sale_bands(),
     }
-    return in_date_order(keys.attach(sales).withColumns(derived).selectExpr(*FACT))
+    return in_date_order(keys.attach(sales)).withColumns(derived).selectExpr(*FACT)
 
 
 def build_fact_transactions(

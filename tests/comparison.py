@@ -4,8 +4,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from flatledger.sql import with_common
+
 INPUT_TABLES = (
     "resale_snapshot",
     "resale_archive",
@@ -26,6 +29,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(data_dir: str, statement: str, **results: pa.Table) -> pd.DataFrame:
+    """The answer to a query on the input tables, the common subqueries and jobs' results."""
+    database = connect(data_dir)
+    for name, result in results.items():
+        database.register(name, result)
+    return database.sql(with_common(statement)).df(date_as_object=True)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order. Only doubles may differ, by rounding."""
     left, right = duckdb.from_arrow(actual), duckdb.from_arrow(expected)
