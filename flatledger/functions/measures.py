@@ -59,7 +59,7 @@ def log_unit_price() -> Column:
 
 def clamped(value: Column, low: float, high: float) -> Column:
     """The nearest value within the bounds; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
 def finite_exp(exponent: Column) -> Column:

@@ -1,7 +1,8 @@
 """Read dates and numbers out of published text. Text that does not fit its rule gives null.
 
 Spark's casts accept more than the register means (``NaN``, ``93d``, ``2021-03-15``), so each
-cast stands behind a pattern. The results are the same with ANSI mode on or off.
+cast stands behind a pattern. The usual spelling is tried first, by a cheaper test that gives the
+same value. The results are the same with ANSI mode on or off.
 """
 
 from pyspark.sql import Column
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from flatledger.schemas import PRICE_TYPE
 
 # Whole values; only ASCII white space around them is ignored.
-_DIGITS_WITH_POINT = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
 MONTH = r"\A\s*+(?!0000)\d{4}-(?:0?[1-9]|1[0-2])\s*+\z"
 INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
-PLAIN_NUMBER = rf"\A\s*+{_DIGITS_WITH_POINT}\s*+\z"
-NUMBER = rf"\A\s*+{_DIGITS_WITH_POINT}(?:[eE][+-]?\d++)?\s*+\z"
+NUMBER = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+
+# The usual spellings of a number, and of what follows the year in a month.
+BARE_DIGITS = r"\A\d{1,15}\z"
+MONTH_ENDINGS = [f"-{number:02d}" for number in range(1, 13)]
 
 # Numbers inside texts such as '09 TO 12' and '61 years 04 months'.
 LOWER_STOREY = r"\A\d++"
@@ -25,13 +28,15 @@ LEASE_MONTHS = r"(?<!\d)\d++(?= month)"
 
 def read_month(text: Column) -> Column:
     """The first day of a month written as ``2021-03`` or ``2021-3``."""
-    return F.when(text.rlike(MONTH), text.cast("date"))
+    is_usual = (text >= "1") & F.substr(text, F.lit(5)).isin(MONTH_ENDINGS)
+    return F.when(is_usual | text.rlike(MONTH), text.try_cast("date"))
 
 
 def read_area(text: Column) -> Column:
     """A finite double."""
     value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER) & (F.abs(value) < float("inf")), value)
+    is_finite_number = text.rlike(NUMBER) & (F.abs(value) < float("inf"))
+    return F.when(text.rlike(BARE_DIGITS) | is_finite_number, value)
 
 
 def read_year(text: Column) -> Column:
@@ -41,11 +46,11 @@ def read_year(text: Column) -> Column:
 
 def read_price(text: Column) -> Column:
     """A decimal(38,9), rounded half away from zero; null if too large for it."""
-    value = text.try_cast(PRICE_TYPE)
+    whole = text.try_cast("bigint").cast(PRICE_TYPE)
     # Rounding 1e-999999999 as a decimal would first spell out all its zeros.
     rounds_to_zero = F.abs(text.try_cast("double")) < 1e-10
-    with_exponent = F.when(rounds_to_zero, F.lit(0).cast(PRICE_TYPE)).otherwise(value)
-    return F.when(text.rlike(PLAIN_NUMBER), value).when(text.rlike(NUMBER), with_exponent)
+    rounded = F.when(rounds_to_zero, "0").otherwise(text).try_cast(PRICE_TYPE)
+    return F.when(text.rlike(BARE_DIGITS), whole).when(text.rlike(NUMBER), rounded)
 
 
 def lower_storey(storey_range: Column) -> Column:

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger import settings
@@ -82,7 +82,7 @@ def backfill_snapshot_archive(
 
 def load_audit(snapshots: Snapshots) -> DataFrame:
     """What loading each snapshot does. Many ``rows_dropped`` betray one that was cut short."""
-    per_day = (
+    return (
         snapshots.steps(snapshots.hash_histories())
         .groupBy("snapshot_date")
         .agg(
@@ -90,11 +90,9 @@ def load_audit(snapshots: Snapshots) -> DataFrame:
             F.sum("new_copies").alias("rows_inserted"),
             F.sum(F.expr("copies - new_copies")).alias("rows_known"),
             F.sum(F.expr("greatest(previous_copies - copies, 0)")).alias("rows_dropped"),
+            F.sum(F.expr("array_max(slice(history, 1, step + 1))")).alias("main_rows"),
         )
     )
-    # The window holds one row per snapshot.
-    main_rows = F.sum("rows_inserted").over(Window.orderBy("snapshot_date"))
-    return per_day.withColumn("main_rows", main_rows)
 
 
 def rows_per_load_day(main: LoadedTable) -> DataFrame:

@@ -112,17 +112,19 @@ class PriceModel:
     def predict(self, flats: DataFrame) -> DataFrame:
         """Add ``predicted_price``: finite and above zero for every flat with such an area."""
         located, effect = flats, F.lit(0.0)
-        drift = F.zeroifnull("of_town.drift")
+        drift = F.zeroifnull("drift")
         for place, keys in PLACES.items():
             located = join_lookup(located, self._places[place], keys, keys_from=flats)
-            seen = F.col(f"of_{place}")
-            own = F.zeroifnull(seen.error - drift * seen.time)
-            effect = (own + PRIOR_SALES * effect) / (F.zeroifnull(seen.sales) + PRIOR_SALES)
+            own = F.zeroifnull(F.col(f"{place}_error") - drift * F.col(f"{place}_time"))
+            effect = (own + PRIOR_SALES * effect) / (F.zeroifnull(f"{place}_sales") + PRIOR_SALES)
         log_price = (
             F.log("floor_area_sqm") + F.col("explained") + effect + drift * F.zeroifnull("time")
         )
-        predicted = finite_exp(log_price).alias("predicted_price")
-        return self.formula.apply(located).select(*flats.columns, predicted)
+        return (
+            self.formula.apply(located)
+            .withColumn("log_price", log_price)
+            .select(*flats.columns, finite_exp(F.col("log_price")).alias("predicted_price"))
+        )
 
     def noise(self) -> float:
         """The standard deviation of the log price among like sales of one block."""
@@ -143,14 +145,14 @@ class PriceModel:
 
     @cached_property
     def _places(self) -> dict[str, Measured]:
-        seen = F.expr(
-            f"""struct(sum(sales) AS sales, sum(error) AS error, sum(time) AS time,
-                       sum(error_time) / (sum(time_time) + {PRIOR_SPAN}) AS drift)"""
-        )
-        return {
-            place: measured(self.blocks.groupBy(*keys).agg(seen.alias(f"of_{place}")))
-            for place, keys in PLACES.items()
-        }
+        """The sums of the blocks for each kind of place, and for towns also their ``drift``."""
+        places = {}
+        for place, keys in PLACES.items():
+            totals = [F.sum(name).alias(f"{place}_{name}") for name in ("sales", "error", "time")]
+            if place == "town":
+                totals.append(F.expr(f"sum(error_time) / (sum(time_time) + {PRIOR_SPAN}) AS drift"))
+            places[place] = measured(self.blocks.groupBy(*keys).agg(*totals))
+        return places
 
 
 def _inputs(last_month: int) -> dict[str, Column]:
@@ -163,7 +165,7 @@ def _inputs(last_month: int) -> dict[str, Column]:
         "lease_years": lease,
         "log_lease": F.log(lease),
         "time": time,
-        **{f"time_from_{years}": clamped(time, -years, TREND_REACH) for years in TREND_BENDS},
+        **{f"time_from_{years}": F.greatest(time, F.lit(-years)) for years in TREND_BENDS},
     }
 
 

@@ -51,14 +51,14 @@ def score_sales(sales: DataFrame) -> DataFrame:
     sizes = {name: F.abs(F.zeroifnull(f"{name}_deviation")) for name in LEAST_SPREAD}
     reasons = (F.struct(size, F.lit(name).alias("name")) for name, size in sizes.items())
     score = F.sqrt(sum(size * size for size in sizes.values()))
-    return scored.select(
+    return scored.withColumn("score", score).select(
         *SHOWN,
         F.col("stated_area").alias("floor_area_sqm"),
         "resale_price",
         F.col("predicted_price").alias("expected_price"),
         *(f"{name}_deviation" for name in LEAST_SPREAD),
-        score.alias("score"),
-        F.when(score > 0, F.greatest(*reasons)["name"]).alias("main_reason"),
+        "score",
+        F.when(F.col("score") > 0, F.greatest(*reasons)["name"]).alias("main_reason"),
     )
 
 

@@ -4,18 +4,27 @@ Recovery rests on how the file system renames and lists folders, so the drill is
 against any new kind of storage before real loads go there.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.functions.measures import zeros_for_nulls
 from flatledger.ingest.landing import landed_archive
 from flatledger.ingest.merging import main_table, rows_per_load_day
 from flatledger.plans.daily import DailyRun
+from flatledger.schemas import ddl
 from flatledger.sources.inputs import read_downloads, snapshot_days
 from flatledger.sources.tables import LoadedTable, Store
 
+FIGURES = {
+    "snapshot_date": "date",
+    "rows_landed": "bigint",
+    "rows_inserted": "bigint",
+    "main_rows": "bigint",
+}
+
 
 class Stopped(BaseException):
     """Ends a run from outside, as a signal would; no step is retried."""
@@ -50,23 +59,33 @@ def daily_ingest_restart(
     The figures per day must be those of an undisturbed run.
     """
     store = Store.at(spark, target)
-    downloads = read_downloads(spark, data_dir)
-    days = snapshot_days(downloads)
+    days = snapshot_days(read_downloads(spark, data_dir))
     for day in days:
         if day == days[-1]:
             for attempt in (StopsAfterStaging, StopsWhileWriting, DailyRun):
                 with suppress(Stopped):
                     attempt(data_dir, store, day).run()
         DailyRun(data_dir, store, day).run()
+    return stored_figures(store, days)
+
 
+def stored_figures(store: Store, days: Sequence[date]) -> DataFrame:
+    """For each day: the rows landed, the rows inserted, and the size of the main table then."""
     landed = landed_archive(store).groupBy("snapshot_date").agg(F.count("*").alias("rows_landed"))
-    # The window holds one row per day.
-    main_rows = F.sum("rows_inserted").over(Window.orderBy("snapshot_date"))
-    return (
-        downloads.select("snapshot_date")
-        .distinct()
-        .join(landed, "snapshot_date", "left")
-        .join(rows_per_load_day(main_table(store)), "snapshot_date", "left")
-        .withColumns(zeros_for_nulls("rows_landed", "rows_inserted"))
-        .withColumn("main_rows", main_rows)
+    counts = landed.unionByName(rows_per_load_day(main_table(store)), allowMissingColumns=True)
+
+    def total(column: str, chosen: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(chosen, F.col(column))))
+
+    stored_on = F.col("snapshot_date")
+    figures = (
+        F.struct(
+            F.lit(day),
+            total("rows_landed", stored_on == day),
+            total("rows_inserted", stored_on == day),
+            total("rows_inserted", stored_on <= day),
+        )
+        for day in days
     )
+    per_day = F.array(*figures).cast(f"array<struct<{ddl(FIGURES)}>>")
+    return counts.agg(per_day.alias("per_day")).select(F.inline("per_day"))

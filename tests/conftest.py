@@ -1,20 +1,33 @@
-"""A Spark session, and the data folders that the tests share."""
+"""A Spark session, the data folders that the tests share, and the results of jobs on them."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from flatledger.jobs import all_jobs
 from flatledger.session import build_session
 from flatledger.sources.tables import Store
+from tests.cases import CASES
 from tests.samples import AS_IF_HUGE, odd_tables, write_data
 
 TEST_CONF = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "6g",
-    # The jobs are too short here for the optimizing compiler to pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+    # With these two, the many sessions share the code that Spark generates.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
+JOBS_AT_ONCE = 3
+
+
+def session_with(spark, conf):
+    session = spark.newSession()
+    for name, value in conf.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -32,10 +45,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def huge(spark):
     """A session that takes the ways meant for hot keys and large tables, even on a few rows."""
-    session = spark.newSession()
-    for name, value in AS_IF_HUGE.items():
-        session.conf.set(name, value)
-    return session
+    return session_with(spark, AS_IF_HUGE)
 
 
 @pytest.fixture(params=["spark", "huge"])
@@ -72,3 +82,41 @@ def odd_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_data(tmp_path_factory.mktemp("empty"), towns=[], storeys=[])
+
+
+@pytest.fixture
+def data_dir(case, request):
+    """The data folder of the test's case."""
+    return request.getfixturevalue(CASES[case][0])
+
+
+@pytest.fixture
+def result(job, case, background_runs):
+    """What the test's job returns in the test's case, as an Arrow table."""
+    return background_runs[job, case].result()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_runs(spark, request):
+    """Start the jobs of all selected tests. One small job alone would leave most cores idle."""
+    jobs = all_jobs()
+
+    def run(job, data_dir, conf):
+        return jobs[job](session_with(spark, conf), data_dir).toArrow()
+
+    tests = [test.callspec.params for test in request.session.items if takes_result(test)]
+    pool, futures = ThreadPoolExecutor(JOBS_AT_ONCE), {}
+    for job, case in dict.fromkeys((test["job"], test["case"]) for test in tests):
+        data, conf = CASES[case]
+        futures[job, case] = pool.submit(run, job, request.getfixturevalue(data), conf)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+def takes_result(test):
+    return "result" in test.fixturenames
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that wait for the background come last."""
+    items.sort(key=takes_result)

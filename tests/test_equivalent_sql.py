@@ -1,47 +1,22 @@
 """Each job returns what its SQL says: on ordinary, odd and empty tables, small or as if huge."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from flatledger.jobs import all_jobs
 from flatledger.sql import equivalent_sql
+from tests.cases import on_data
 from tests.comparison import assert_same_rows, connect
-from tests.samples import AS_IF_HUGE
 
-JOBS = all_jobs()
 STATEMENTS = equivalent_sql()
-CASES = {
-    "ordinary": ("small_data", {}),
-    "odd": ("odd_data", {}),
-    "huge": ("odd_data", AS_IF_HUGE),
-    "empty": ("empty_data", {}),
-}
-JOBS_AT_ONCE = 6
-
-
-@pytest.fixture(scope="module")
-def results(spark, request):
-    """The futures of all selected tests. Jobs on small data mostly wait, so several run at once."""
 
-    def run(job, data_dir, conf):
-        session = spark.newSession()
-        for name, value in conf.items():
-            session.conf.set(name, value)
-        return JOBS[job](session, data_dir).toArrow()
 
-    pool, futures = ThreadPoolExecutor(JOBS_AT_ONCE), {}
-    for test in request.session.items:
-        if test.module is request.module:
-            job, case = test.callspec.params["job"], test.callspec.params["case"]
-            data, conf = CASES[case]
-            futures[job, case] = pool.submit(run, job, request.getfixturevalue(data), conf)
-    yield futures
-    pool.shutdown(cancel_futures=True)
+@on_data("small", "odd", "huge", "empty")
+@pytest.mark.parametrize("job", sorted(STATEMENTS))
+def test_job_equals_its_sql(job, result, data_dir):
+    assert_same_rows(result, connect(data_dir).sql(STATEMENTS[job]).to_arrow_table())
 
 
-@pytest.mark.parametrize("case", CASES)
-@pytest.mark.parametrize("job", sorted(STATEMENTS))
-def test_job_equals_its_sql(job, case, results, request):
-    database = connect(request.getfixturevalue(CASES[case][0]))
-    assert_same_rows(results[job, case].result(), database.sql(STATEMENTS[job]).to_arrow_table())
+@on_data("empty")
+@pytest.mark.parametrize("job", sorted(all_jobs().keys() - STATEMENTS.keys()))
+def test_a_job_without_sql_gives_no_rows_for_none(result):
+    assert result.num_rows == 0

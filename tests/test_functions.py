@@ -22,7 +22,7 @@ READINGS = {
         "2021-03": date(2021, 3, 1),
         "2021-3": date(2021, 3, 1),
         " 2021-12\t": date(2021, 12, 1),
-        **unreadable("2021-13", "2021-00", "0000-01"),
+        **unreadable("2021-13", "2021-00", "0000-01", "year-01", "20 1-01", "+202-01"),
         **unreadable("2021-03-15", "03/2021", "2021", "2021-3\xa0"),
     },
     parsing.read_area: {

@@ -10,27 +10,19 @@ import pytest
 from flatledger.market.flats import link_sales_to_flats
 from flatledger.market.indices import repeat_sales_price_index
 from flatledger.market.sample import stratified_sales_sample
-from flatledger.market.sketches import (
-    approx_active_blocks,
-    approx_busiest_streets,
-    approx_price_percentiles,
-)
+from flatledger.market.sketches import approx_busiest_streets
 from flatledger.market.streets import time_adjusted_street_prices
-from flatledger.quality.spellings import street_spelling_clusters
 from tests.brute_force import connected_sets, edit_distance
+from tests.cases import of_job, on_data
 from tests.comparison import assert_same_rows, query
 from tests.samples import sale, write_data
 
 
-@pytest.fixture(params=[("spark", "medium_data"), ("huge", "odd_data")], ids=["ordinary", "odd"])
-def case(request):
-    """A session and a data folder."""
-    return tuple(map(request.getfixturevalue, request.param))
-
-
-def test_the_repeat_sales_index_equals_a_fit_over_all_pairs(case):
+@of_job("repeat_sales_price_index")
+@on_data("medium", "huge")
+def test_the_repeat_sales_index_equals_a_fit_over_all_pairs(result, data_dir):
     pairs = query(
-        case[1],
+        data_dir,
         """SELECT lag(quarter) OVER flat AS earlier, quarter AS later,
                   ln(mean / lag(mean) OVER flat) AS growth
            FROM (SELECT town, street_name, block, flat_type, storey_range, area,
@@ -45,15 +37,17 @@ def test_the_repeat_sales_index_equals_a_fit_over_all_pairs(case):
     design = np.array([1.0 * (pairs.later == day) - (pairs.earlier == day) for day in quarters]).T
     effects = np.linalg.lstsq(design[:, 1:], pairs.growth)[0]
 
-    index = repeat_sales_price_index(*case).orderBy("quarter_start").toPandas()
+    index = result.sort_by("quarter_start").to_pandas()
     assert list(index.quarter_start) == quarters
     assert list(index.pairs) == list(abs(design).sum(axis=0))
     assert list(index.price_index) == pytest.approx(100 * np.exp([0, *effects]))
 
 
-def test_street_levels_equal_a_fit_over_all_sales(case):
+@of_job("time_adjusted_street_prices")
+@on_data("medium", "huge")
+def test_street_levels_equal_a_fit_over_all_sales(result, data_dir):
     sales = query(
-        case[1],
+        data_dir,
         """SELECT town || '/' || street_name AS street, date, ln(unit_price) AS value
            FROM unit_priced_sales WHERE street IS NOT NULL""",
     )
@@ -62,7 +56,7 @@ def test_street_levels_equal_a_fit_over_all_sales(case):
     levels, effects = np.split(fit, [streets.shape[1]])
     expected = dict(zip(streets.columns, np.exp(levels + (months @ effects).mean())))
 
-    rows = time_adjusted_street_prices(*case).collect()
+    rows = result.to_pandas().itertuples()
     found = {f"{row.town}/{row.street_name}": row.adjusted_unit_price for row in rows}
     assert found == pytest.approx(expected)
 
@@ -77,9 +71,11 @@ def test_fits_keep_apart_what_no_sale_connects(spark, tmp_path):
     assert dict(index.collect()) == pytest.approx({date(2018, 1, 1): 100, date(2019, 1, 1): 400})
 
 
-def test_spelling_clusters_equal_those_from_all_pairs(case):
+@of_job("street_spelling_clusters")
+@on_data("medium", "huge")
+def test_spelling_clusters_equal_those_from_all_pairs(result, data_dir):
     spellings = query(
-        case[1],
+        data_dir,
         """SELECT town, street_name, count(*) AS sales, list_distinct(list(block)) AS blocks
            FROM resale_snapshot WHERE town || street_name IS NOT NULL GROUP BY ALL""",
     )
@@ -96,14 +92,14 @@ def test_spelling_clusters_equal_those_from_all_pairs(case):
         for cluster in connected_sets(links)
         for town, fewer, name in cluster
     ]
-    assert sorted(street_spelling_clusters(*case).collect()) == sorted(expected)
+    assert sorted(result.to_pandas().itertuples(index=False)) == sorted(expected)
 
 
-@pytest.mark.parametrize("data", ["large_data", "odd_data"])
-def test_percentile_sketches_are_within_two_percent_in_rank(spark, request, data):
-    data = request.getfixturevalue(data)
+@of_job("approx_price_percentiles")
+@on_data("large", "odd")
+def test_percentile_sketches_are_within_two_percent_in_rank(result, data_dir):
     groups = query(
-        data,
+        data_dir,
         """SELECT sales, len(prices) AS size, unnest([0.1, 0.5, 0.9]) AS share,
                   unnest([len([p FOR p IN prices IF p < q]) FOR q IN [p10, p50, p90]]) AS below,
                   unnest([len([p FOR p IN prices IF p <= q]) FOR q IN [p10, p50, p90]]) AS reached
@@ -111,7 +107,7 @@ def test_percentile_sketches_are_within_two_percent_in_rank(spark, request, data
                  FROM priced_sales GROUP BY town, flat_type, ROLLUP (year)) e
            FULL JOIN result r ON (e.town, e.flat_type, e.year)
                IS NOT DISTINCT FROM (r.town, r.flat_type, r.year)""",
-        result=approx_price_percentiles(spark, data).toArrow(),
+        result=result,
     )
     assert groups.sales.equals(groups["size"])
     assert (groups.below <= (groups.share + 0.02) * groups.sales + 1).all()
@@ -119,18 +115,18 @@ def test_percentile_sketches_are_within_two_percent_in_rank(spark, request, data
     assert ((groups.reached > 0) & (groups.below < groups.sales)).all()
 
 
-@pytest.mark.parametrize("data", ["large_data", "odd_data"])
-def test_block_counts_are_within_five_percent(spark, request, data):
-    data = request.getfixturevalue(data)
+@of_job("approx_active_blocks")
+@on_data("large", "odd")
+def test_block_counts_are_within_five_percent(result, data_dir):
     groups = query(
-        data,
+        data_dir,
         """SELECT r.*, true_sales, true_blocks
            FROM (SELECT town, year, count(*) AS true_sales,
                         count(DISTINCT (town, street_name, block)) AS true_blocks
                  FROM sales WHERE town || street_name || block IS NOT NULL
                  GROUP BY CUBE (town, year)) e
            FULL JOIN result r ON (e.town, e.year) IS NOT DISTINCT FROM (r.town, r.year)""",
-        result=approx_active_blocks(spark, data).toArrow(),
+        result=result,
     )
     assert groups.sales.equals(groups.true_sales)
     assert list(groups.blocks) == pytest.approx(list(groups.true_blocks), rel=0.05, abs=2)
@@ -147,21 +143,22 @@ def test_busy_streets_stand_out_among_more_streets_than_are_tracked(spark, tmp_p
     assert estimates == pytest.approx({"HIGH STREET": 3000, "MILL LANE": 300}, abs=0.005 * 12_420)
 
 
-def test_the_sample_holds_real_sales_with_their_stratum_weights(case):
-    sample = stratified_sales_sample(*case, per_stratum=10).toArrow()
+@of_job("stratified_sales_sample")
+@on_data("large", "huge")
+def test_the_sample_holds_real_sales_with_their_stratum_weights(result, data_dir):
     strays = query(
-        case[1],
+        data_dir,
         """SELECT * EXCLUDE (weight) FROM result EXCEPT ALL
            SELECT year, town, flat_type, date, street_name, block, storey_range, price
            FROM priced_sales""",
-        result=sample,
+        result=result,
     )
     misweighted = query(
-        case[1],
-        """SELECT year, town, flat_type, least(count(*), 10) AS drawn, count(*) / drawn
+        data_dir,
+        """SELECT year, town, flat_type, least(count(*), 50) AS drawn, count(*) / drawn
            FROM priced_sales GROUP BY year, town, flat_type
            EXCEPT SELECT year, town, flat_type, count(*), weight FROM result GROUP BY ALL""",
-        result=sample,
+        result=result,
     )
     assert strays.empty and misweighted.empty
 
@@ -172,9 +169,8 @@ def test_the_sample_depends_on_the_seed_alone_and_keeps_the_mean(spark, huge, me
     with pytest.raises(AssertionError):
         assert_same_rows(stratified_sales_sample(spark, medium_data, seed=1).toArrow(), sample)
     mean = query(medium_data, "SELECT avg(price) FROM priced_sales").iloc[0, 0]
-    assert np.average(sample.to_pandas().resale_price.astype(float), weights=sample["weight"]) == (
-        pytest.approx(mean, rel=0.02)
-    )
+    estimate = np.average(sample["resale_price"].cast("double"), weights=sample["weight"])
+    assert estimate == pytest.approx(mean, rel=0.02)
 
 
 def test_every_sale_has_the_same_chance_of_being_drawn(spark, tmp_path):
@@ -212,8 +208,10 @@ def test_sales_of_one_flat_are_linked_across_spellings(either, tmp_path):
     assert rows[8].flat_id is None
 
 
-def test_linking_keeps_every_sale_and_no_flat_sells_twice_in_a_year(case):
-    linked = link_sales_to_flats(*case).toPandas()
+@of_job("link_sales_to_flats")
+@on_data("medium", "huge")
+def test_linking_keeps_every_sale_and_no_flat_sells_twice_in_a_year(result, data_dir):
+    linked = result.to_pandas()
     assert linked.unique_id.is_unique
-    assert len(linked) == len(query(case[1], "SELECT date FROM sales"))
+    assert len(linked) == len(query(data_dir, "SELECT date FROM sales"))
     assert linked.months_held.min() >= 12

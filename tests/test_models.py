@@ -5,15 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from flatledger.jobs import all_jobs
-from flatledger.models.forecast import town_price_forecast
-from flatledger.models.segments import block_market_segments
 from flatledger.models.suspicion import suspicious_sale_scores
-from flatledger.models.valuation import (
-    enquiry_price_estimates,
-    resale_price_model,
-    resale_price_range_model,
-)
-from flatledger.sql import equivalent_sql, with_common
+from flatledger.models.valuation import resale_price_model, resale_price_range_model
+from flatledger.sql import with_common
+from tests.cases import of_job, on_data
 from tests.comparison import assert_same_rows, connect, query
 from tests.samples import write_data
 
@@ -60,94 +55,110 @@ def test_price_ranges_hold_four_in_five_and_are_narrow(spark, medium_data, store
 @pytest.mark.parametrize(
     ("job", "predicted"),
     [
-        (resale_price_model, "predicted_price"),
-        (resale_price_range_model, "high_price"),
-        (town_price_forecast, "forecast_unit_price"),
+        ("resale_price_model", "predicted_price"),
+        ("resale_price_range_model", "high_price"),
+        ("town_price_forecast", "forecast_unit_price"),
     ],
 )
-def test_this_years_prices_influence_no_prediction(spark, small_data, tmp_path, job, predicted):
-    prices = set(query(small_data, "SELECT resale_price FROM priced_sales").resale_price)
-    months = set(query(small_data, "SELECT month FROM sales WHERE year = 2025").month)
-    rows = read_rows(small_data, "resale_snapshot")
+@on_data("small")
+def test_this_years_prices_influence_nothing(spark, job, predicted, result, data_dir, tmp_path):
+    prices = set(query(data_dir, "SELECT resale_price FROM priced_sales").resale_price)
+    months = set(query(data_dir, "SELECT month FROM sales WHERE year = 2025").month)
+    rows = read_rows(data_dir, "resale_snapshot")
     for row in rows:
         if row["month"] in months and row["resale_price"] in prices:
             row["resale_price"] = "987654"
-    changed = write_data(tmp_path, rows, towns=read_rows(small_data, "town_lookup"))
-    before, after = (job(spark, data).select(predicted).toArrow() for data in (small_data, changed))
-    assert_same_rows(after, before)
-
-
-def test_every_odd_sale_gets_a_price_and_a_range(either, odd_data):
-    expected = len(query(odd_data, "SELECT date FROM unit_priced_sales WHERE year = 2025"))
-    prices = resale_price_model(either, odd_data).toPandas()
-    ranges = resale_price_range_model(either, odd_data).toPandas()
-    assert len(prices) == len(ranges) == expected
-    assert is_price(prices.predicted_price).all() and is_price(ranges.low_price).all()
-    assert is_price(ranges.high_price - ranges.low_price).all()
+    changed = write_data(tmp_path, rows, towns=read_rows(data_dir, "town_lookup"))
+    after = all_jobs()[job](spark, changed).select(predicted).toArrow()
+    assert_same_rows(after, result.select([predicted]))
 
 
-def test_enquiry_estimates_are_near_the_going_rate(spark, medium_data):
+@pytest.mark.parametrize(
+    ("job", "predicted"),
+    [
+        ("resale_price_model", ["predicted_price"]),
+        ("resale_price_range_model", ["low_price", "high_price"]),
+    ],
+)
+@on_data("odd", "huge")
+def test_every_odd_sale_of_this_year_gets_its_prediction(predicted, result, data_dir):
+    sales = """
+        SELECT date, town, street_name, block, flat_type, storey_range, area AS floor_area_sqm,
+               price AS resale_price
+        FROM unit_priced_sales WHERE year = 2025"""
+    expected = connect(data_dir).sql(with_common(sales)).to_arrow_table()
+    assert_same_rows(result.drop(predicted), expected)
+    assert is_price(np.diff(result.select(predicted).to_pandas(), prepend=0)).all()
+
+
+@of_job("enquiry_price_estimates")
+@on_data("medium")
+def test_enquiry_estimates_are_near_the_going_rate(result, data_dir):
     ratios = query(
-        medium_data,
+        data_dir,
         """SELECT estimated_price / (e.floor_area_sqm * median(unit_price)) AS ratio
            FROM result JOIN enquiries e USING (enquiry_id)
            JOIN unit_priced_sales USING (town, flat_type)
            WHERE year = year(asked_on) AND estimated_price IS NOT NULL
            GROUP BY enquiry_id, estimated_price, e.floor_area_sqm HAVING count(*) >= 20""",
-        result=enquiry_price_estimates(spark, medium_data).toArrow(),
+        result=result,
     ).ratio
     assert len(ratios) > 100
     assert ratios.between(0.7, 1.3).mean() >= 0.85
 
 
-def test_exactly_the_clear_enquiries_get_an_estimate(either, odd_data):
+@of_job("enquiry_price_estimates")
+@on_data("odd", "huge")
+def test_exactly_the_clear_enquiries_get_an_estimate(result, data_dir):
     enquiries = query(
-        odd_data,
+        data_dir,
         """SELECT estimated_price,
                   (asked_on IS NOT NULL AND town IS NOT NULL AND flat_type IS NOT NULL
                    AND isfinite(floor_area_sqm) AND floor_area_sqm > 0) IS TRUE AS is_clear
            FROM enquiries JOIN result USING (enquiry_id)""",
-        result=enquiry_price_estimates(either, odd_data).toArrow(),
+        result=result,
     )
-    assert len(enquiries) == len(read_rows(odd_data, "price_enquiries"))
+    assert len(enquiries) == len(read_rows(data_dir, "price_enquiries"))
     assert is_price(enquiries.estimated_price[enquiries.is_clear]).all()
     assert enquiries.estimated_price[~enquiries.is_clear].isna().all()
 
 
-def test_the_forecast_beats_repeating_last_year(spark, large_data):
+@of_job("town_price_forecast")
+@on_data("large")
+def test_the_forecast_beats_repeating_last_year(result, data_dir):
     months = query(
-        large_data,
+        data_dir,
         """FROM result JOIN (SELECT town, median(unit_price) AS last_year FROM unit_priced_sales
                              WHERE year = 2024 GROUP BY ALL) USING (town)
            WHERE sales >= 30""",
-        result=town_price_forecast(spark, large_data).toArrow(),
+        result=result,
     )
     error = (months.forecast_unit_price / months.actual_unit_price - 1).abs().mean()
     assert error < 0.8 * (months.last_year / months.actual_unit_price - 1).abs().mean()
 
 
-def test_the_forecast_stands_beside_the_actual_medians(either, odd_data):
-    forecast = town_price_forecast(either, odd_data).toArrow()
+@of_job("town_price_forecast")
+@on_data("odd", "huge")
+def test_the_forecast_stands_beside_the_actual_medians(result, data_dir):
     actual = """
         SELECT town, date, count(unit_price) AS sales, median(unit_price) AS actual_unit_price
         FROM (SELECT DISTINCT town, make_date(2025, unnest(range(1, 7)), 1) AS date
               FROM unit_priced_sales JOIN towns USING (town) WHERE year = 2024)
         LEFT JOIN unit_priced_sales USING (town, date) GROUP BY ALL"""
-    expected = connect(odd_data).sql(with_common(actual)).to_arrow_table()
-    assert_same_rows(forecast.drop("forecast_unit_price"), expected)
-    assert is_price(forecast["forecast_unit_price"].to_numpy()).all()
+    expected = connect(data_dir).sql(with_common(actual)).to_arrow_table()
+    assert_same_rows(result.drop("forecast_unit_price"), expected)
+    assert is_price(result["forecast_unit_price"].to_numpy()).all()
 
 
-@pytest.mark.parametrize("data", ["medium_data", "odd_data"])
-def test_segments_are_tight_groups_of_block_medians(spark, request, data):
-    data = request.getfixturevalue(data)
-    result = block_market_segments(spark, data).toArrow()
+@of_job("block_market_segments")
+@on_data("small", "medium", "odd")
+def test_segments_are_tight_groups_of_block_medians(result, data_dir):
     medians = """
         SELECT town, street_name, block, median(unit_price) AS unit_price, median(area) AS area,
                median(lease_start) AS lease_start
         FROM unit_priced_sales WHERE town || street_name || block || lease_start IS NOT NULL
         GROUP BY ALL"""
-    expected = connect(data).sql(with_common(medians)).to_arrow_table()
+    expected = connect(data_dir).sql(with_common(medians)).to_arrow_table()
     assert_same_rows(result.drop("segment"), expected)
 
     blocks = result.to_pandas()
@@ -188,12 +199,9 @@ def test_planted_errors_get_the_highest_scores_for_the_right_reason(spark, mediu
     assert found.score.min() > 6 > scores.score.quantile(0.98)
 
 
-def test_every_odd_sale_gets_a_finite_score(either, odd_data):
-    scores = suspicious_sale_scores(either, odd_data).toPandas().score
-    assert len(scores) == len(query(odd_data, "SELECT date FROM sales"))
+@of_job("suspicious_sale_scores")
+@on_data("odd", "huge")
+def test_every_odd_sale_gets_a_finite_score(result, data_dir):
+    scores = result["score"].to_numpy()
+    assert len(scores) == len(query(data_dir, "SELECT date FROM sales"))
     assert np.isfinite(scores).all()
-
-
-@pytest.mark.parametrize("name", sorted(all_jobs().keys() - equivalent_sql().keys()))
-def test_a_job_without_sql_gives_no_rows_for_none(spark, empty_data, name):
-    assert all_jobs()[name](spark, empty_data).collect() == []
