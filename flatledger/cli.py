@@ -12,13 +12,11 @@ from flatledger import settings
 from flatledger.dashboard.selection import EVERYTHING, Selection
 from flatledger.dashboard.star import star_price_by
 from flatledger.jobs import JOB_PACKAGES, all_jobs, jobs_in
+from flatledger.plans.continuous import ingest_arrivals
 from flatledger.plans.daily import ingest_day
 from flatledger.plans.refresh import FullRefreshNeeded, refresh_warehouse
 from flatledger.session import build_session
 from flatledger.sources.lock import RunInProgress
-from flatledger.sources.tables import Store
-from flatledger.streaming.batches import read_arriving_downloads
-from flatledger.streaming.ingest import land_files
 from flatledger.warehouse.catalog import open_warehouse
 
 
@@ -35,17 +33,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _ingest(options: Namespace) -> None:
     """Load the run day's downloads into the main table."""
-    spark = _session(options)
-    ingest_day(spark, options.data, options.target, settings.run_day(spark), options.large_files)
+    spark, target = _session(options), options.target or options.data
+    ingest_day(spark, options.data, target, settings.run_day(spark), options.large_files)
+
+
+def _watch(options: Namespace) -> None:
+    """Load downloads into the main table as they appear, each exactly once."""
+    ingest_arrivals(_session(options), options.data, options.target or options.data, options.every)
 
 
 def _refresh(options: Namespace) -> None:
     """Build the dimensions and the fact table from the main table."""
-    spark = _session(options)
+    spark, target = _session(options), options.target or options.data
     refresh_warehouse(
         spark,
-        options.source or options.target,
-        options.target,
+        options.source or target,
+        target,
         settings.run_day(spark),
         lookup_dir=options.data,
         incremental=options.incremental,
@@ -55,25 +58,17 @@ def _refresh(options: Namespace) -> None:
 
 def _prices(options: Namespace) -> None:
     """Show average prices from the warehouse, by any of its columns."""
-    tables = open_warehouse(_session(options), options.target)
+    tables = open_warehouse(_session(options), options.data)
     _deliver(star_price_by(tables, options.by, _selection(options)).orderBy(*options.by), options)
 
 
 def _sql(options: Namespace) -> None:
     """Run a Spark SQL statement on the tables of the warehouse."""
     spark = _session(options)
-    open_warehouse(spark, options.target)
+    open_warehouse(spark, options.data)
     _deliver(spark.sql(options.statement), options)
 
 
-def _watch(options: Namespace) -> None:
-    """Land CSV files as they appear in an inbox, each exactly once."""
-    spark = _session(options)
-    files = read_arriving_downloads(spark, options.inbox)
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    land_files(files, Store.at(spark, options.target)).trigger(**trigger).start().awaitTermination()
-
-
 def _run(options: Namespace) -> None:
     """Run any job by name."""
     job = all_jobs()[options.job]
@@ -98,8 +93,10 @@ def _list(_: Namespace) -> None:
 
 
 def _session(options: Namespace) -> SparkSession:
-    conf = {settings.RUN_DAY: options.run_day.isoformat()} if options.run_day else {}
-    return build_session(options.master, conf)
+    spark = build_session(options.master)
+    run_day = options.run_day or spark.conf.get(settings.RUN_DAY, None) or date.today()
+    spark.conf.set(settings.RUN_DAY, str(run_day))
+    return spark
 
 
 def _selection(options: Namespace) -> Selection:
@@ -114,11 +111,11 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    session, data, target, selection, result = (ArgumentParser(add_help=False) for _ in range(5))
-    session.add_argument("--master", help="Spark master, if not given to spark-submit")
-    session.add_argument("--run-day", type=date.fromisoformat, help="last day of the calendar")
-    data.add_argument("--data", required=True, help="folder with the inputs")
-    target.add_argument("--target", required=True, help="folder with the stored tables")
+    common, target, selection, result = (ArgumentParser(add_help=False) for _ in range(4))
+    common.add_argument("--data", required=True, help="folder to read from")
+    common.add_argument("--run-day", type=date.fromisoformat, help="YYYY-MM-DD, by default today")
+    common.add_argument("--master", help="Spark master, if not given to spark-submit")
+    target.add_argument("--target", help="folder for the tables, if not the data folder")
     selection.add_argument("--years", type=int, nargs="+", default=())
     selection.add_argument("--flat-types", nargs="+", default=())
     selection.add_argument("--regions", nargs="+", default=())
@@ -134,23 +131,22 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    ingest = add(_ingest, session, data, target)
+    ingest = add(_ingest, common, target)
     ingest.add_argument("--large-files", action="store_true", help="split files over many tasks")
 
-    refresh = add(_refresh, session, data, target)
+    watch = add(_watch, common, target)
+    watch.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
+
+    refresh = add(_refresh, common, target)
     refresh.add_argument("--source", help="folder with the main table, if not the target")
     refresh.add_argument("--incremental", action="store_true", help="add only the new sales")
 
-    prices = add(_prices, session, target, selection, result)
+    prices = add(_prices, common, selection, result)
     prices.add_argument("--by", nargs="+", default=["flat_type"], metavar="COLUMN")
 
-    add(_sql, session, target, result).add_argument("statement")
-
-    watch = add(_watch, session, target)
-    watch.add_argument("--inbox", required=True, help="folder of snapshot_date=<day> folders")
-    watch.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
+    add(_sql, common, result).add_argument("statement")
 
-    run = add(_run, session, data, selection, result)
+    run = add(_run, common, selection, result)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--target", help="folder for the tables that the job stores")
 

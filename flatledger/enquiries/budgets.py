@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.enquiries.recent import not_too_old, read_dated_enquiries, recent_for
+from flatledger.enquiries.recent import read_dated_enquiries, read_sales_for, recent_for
 from flatledger.operators.copies import count_copies
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.quantiles import MEDIAN, exact_quantiles
 from flatledger.operators.running import running_aggregates
-from flatledger.sales import having, read_priced_sales
+from flatledger.sales import having
 from flatledger.schemas import PRICE_TYPE
 from flatledger.sources.inputs import read_town_lookup
 from flatledger.sources.workspace import measured
@@ -27,7 +27,7 @@ def enquiry_budget_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     market = [*wanted, "asked_month"]
     area = F.col("floor_area_sqm")
     monthly = (
-        not_too_old(read_priced_sales(spark, data_dir), enquiries)
+        read_sales_for(spark, data_dir, enquiries)
         .groupBy(*wanted, "sale_month", "resale_price")
         .agg(F.count("*").alias("copies"), F.max(F.when(area > 0, area)).alias("area"))
     )
@@ -58,7 +58,7 @@ def enquiry_budget_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def enquiry_affordable_towns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed towns whose recent median for the flat type fits the budget, dearest first."""
     enquiries = having(read_dated_enquiries(spark, data_dir), "budget")
-    sales = not_too_old(read_priced_sales(spark, data_dir), enquiries)
+    sales = read_sales_for(spark, data_dir, enquiries)
     listed = join_lookup(sales, listed_towns(read_town_lookup(spark, data_dir)), ["town"], "inner")
     prices = count_copies(listed.select("town", "flat_type", "sale_month", "resale_price"))
     market = ["flat_type", "asked_month"]

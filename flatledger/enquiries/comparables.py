@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatledger.enquiries.recent import read_dated_enquiries, recent_for
+from flatledger.enquiries.recent import read_dated_enquiries, read_sales_for, recent_for
 from flatledger.functions.measures import is_usable_area
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.running import running_aggregates
-from flatledger.sales import having, read_unit_priced_sales
+from flatledger.sales import above_zero, having
 from flatledger.sources.workspace import Measured, checkpointed, measured
 
 WANTED_FLAT = ("town", "street_name", "flat_type")
@@ -55,8 +55,9 @@ def comparable_sales(sales: DataFrame, enquiries: DataFrame, count: int) -> Data
 
 def enquiry_comparable_sales(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show each buyer the five recent sales on the wanted street that are closest in size."""
-    sales = read_unit_priced_sales(spark, data_dir)
-    return comparable_sales(sales, read_dated_enquiries(spark, data_dir), count)
+    enquiries = read_dated_enquiries(spark, data_dir)
+    sales = above_zero(read_sales_for(spark, data_dir, enquiries), "floor_area_sqm")
+    return comparable_sales(sales, enquiries, count)
 
 
 def _preference() -> list[Column | str]:

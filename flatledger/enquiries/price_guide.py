@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.enquiries.recent import not_too_old, read_dated_enquiries, recent_for
+from flatledger.enquiries.recent import read_dated_enquiries, read_sales_for, recent_for
 from flatledger.operators.copies import count_copies
 from flatledger.operators.levels import at_each_level, join_first_level, level_keys
 from flatledger.operators.quantiles import QUARTILES, exact_quantiles
-from flatledger.sales import read_priced_sales
 
 MIN_SALES = 5
 GUIDE_LEVELS = {
@@ -20,12 +19,12 @@ GUIDE_LEVELS = {
 def enquiry_price_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent price quartiles for each enquiry, from as near the wanted street as has five sales."""
     enquiries = read_dated_enquiries(spark, data_dir)
-    sales = at_each_level(not_too_old(read_priced_sales(spark, data_dir), enquiries), GUIDE_LEVELS)
+    sales = at_each_level(read_sales_for(spark, data_dir, enquiries), GUIDE_LEVELS)
     group = level_keys(GUIDE_LEVELS)
-    prices = count_copies(sales.select(*group, "sale_month", "resale_price"))
+    prices = count_copies(sales.selectExpr(*group, "sale_month", "double(resale_price) AS price"))
     recent = recent_for(prices, at_each_level(enquiries, GUIDE_LEVELS), group)
     guides = (
-        exact_quantiles(recent, [*group, "asked_month"], "resale_price", QUARTILES, "copies")
+        exact_quantiles(recent, [*group, "asked_month"], "price", QUARTILES, "copies")
         .where(F.col("size") >= MIN_SALES)
         .drop("lowest", "highest")
     )

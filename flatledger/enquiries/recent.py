@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.functions.months import month_index
+from flatledger.functions.measures import clamped
+from flatledger.functions.months import month_index, month_start_of
 from flatledger.operators.joins import join_lookup
-from flatledger.sales import calendar_months, having
-from flatledger.sources.inputs import read_enquiries
+from flatledger.sales import calendar_months, calendar_sales, having, priced
+from flatledger.sources.inputs import read_enquiries, read_snapshot
 
 RECENT_MONTHS = 12
 
@@ -34,8 +35,10 @@ def recent_for(sales: DataFrame, enquiries: DataFrame, keys: Sequence[str]) -> D
     asked = (
         having(enquiries, *keys)
         .where(F.col("asked_month").between(calendar.start, calendar.stop + RECENT_MONTHS))
+        .select(*keys, "asked_month")
+        .distinct()
         .groupBy(*keys)
-        .agg(F.collect_set("asked_month").alias("asked_months"))
+        .agg(F.collect_list("asked_month").alias("asked_months"))
     )
     return (
         join_lookup(sales, asked, keys, "inner")
@@ -45,7 +48,9 @@ def recent_for(sales: DataFrame, enquiries: DataFrame, keys: Sequence[str]) -> D
     )
 
 
-def not_too_old(sales: DataFrame, enquiries: DataFrame) -> DataFrame:
-    """The sales that can be recent for the earliest enquiry or any later one."""
-    earliest = enquiries.select(F.min("asked_month") - RECENT_MONTHS).scalar()
-    return sales.where(F.col("sale_month") >= earliest)
+def read_sales_for(spark: SparkSession, data_dir: str, enquiries: DataFrame) -> DataFrame:
+    """The priced sales that are not too old for every enquiry. The scan skips the others."""
+    calendar = calendar_months(spark)
+    earliest = clamped(F.min("asked_month") - RECENT_MONTHS, calendar.start, calendar.stop)
+    first_month = enquiries.agg(earliest).first()[0] or calendar.stop
+    return priced(calendar_sales(read_snapshot(spark, data_dir), month_start_of(first_month)))

@@ -11,12 +11,13 @@ patterns is possessive, so matching is linear and needs no stack however long a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n|\z)'
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_BARE_TEXT}'
 _ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+{_BARE_TEXT}'
 
-RECORD = rf"(?!\r?\n|\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
+RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!\r?\n|\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 FIELD_AND_COMMA = rf"({_ANY_FIELD}),"
 QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)'

@@ -16,6 +16,11 @@ def month_index_of(day: date) -> int:
     return day.year * 12 + day.month - 1
 
 
+def month_start_of(number: int) -> date:
+    """The first day of the month with this :func:`month_index`, as a Python date."""
+    return date(number // 12, number % 12 + 1, 1)
+
+
 def month_start(number: Column) -> Column:
     """The first day of the month with this :func:`month_index`."""
     return F.make_date(F.floor(number / 12).cast("int"), (number % 12 + 1).cast("int"), F.lit(1))

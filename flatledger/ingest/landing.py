@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from flatledger.schemas import ARCHIVE, RAW_COLUMNS, SNAPSHOT
 from flatledger.sources.csv_files import file_rows, inspect_files, unusable_files
-from flatledger.sources.inputs import read_downloads, snapshot_days
+from flatledger.sources.inputs import LANDING, of_day, read_downloads, snapshot_days
 from flatledger.sources.tables import Store, no_rows
 
 log = logging.getLogger(__name__)
 
-LANDING = "landing"
 SET_ASIDE = "unusable_files"
 
 
@@ -35,7 +34,7 @@ def land_day(downloads: DataFrame, store: Store, day: date) -> int:
     files = downloads.where(F.col("snapshot_date") == day).drop("snapshot_date")
     with inspected_downloads(files) as inspected:
         unusable = unusable_files(inspected).observe(refused, F.count("*").alias("count"))
-        store.replace(_of_day(SET_ASIDE, day), unusable)
+        store.replace(of_day(SET_ASIDE, day), unusable)
         saved = land_rows(file_rows(inspected, RAW_COLUMNS), store, day)
     if refused.get["count"]:
         log.warning("%s: %d unusable files are in %s", day, refused.get["count"], SET_ASIDE)
@@ -45,14 +44,15 @@ def land_day(downloads: DataFrame, store: Store, day: date) -> int:
 def land_rows(rows: DataFrame, store: Store, day: date) -> int:
     """Replace a day's landed snapshot by these raw rows, and return their number."""
     saved = Observation()
-    store.replace(_of_day(LANDING, day), rows.observe(saved, F.count("*").alias("count")))
-    log.info("%s: landed %d rows", day, saved.get["count"])
-    return saved.get["count"]
+    store.replace(of_day(LANDING, day), rows.observe(saved, F.count("*").alias("count")))
+    count = saved.get["count"]
+    log.log(logging.INFO if count else logging.WARNING, "%s: landed %d rows", day, count)
+    return count
 
 
 def landed_snapshot(store: Store, day: date) -> DataFrame:
     """The raw rows that were landed for a day."""
-    return store.read(_of_day(LANDING, day), SNAPSHOT)
+    return store.read(of_day(LANDING, day), SNAPSHOT)
 
 
 def landed_archive(store: Store) -> DataFrame:
@@ -85,7 +85,3 @@ def validate_csv_downloads(
     return stored.select(
         "file_id", "snapshot_date", "status", "missing_columns", "records", "short_records"
     )
-
-
-def _of_day(table: str, day: date) -> str:
-    return f"{table}/snapshot_date={day}"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.measures import clamped, finite_exp, lease_in_years, log_unit_price, sums
 from flatledger.operators.joins import join_lookup
-from flatledger.operators.projection import split_rows
+from flatledger.operators.projection import computed_once, split_rows
 from flatledger.operators.regression import Term, fit_within_groups
 from flatledger.sales import having
 from flatledger.schemas import ADDRESS
@@ -120,11 +120,8 @@ class PriceModel:
         log_price = (
             F.log("floor_area_sqm") + F.col("explained") + effect + drift * F.zeroifnull("time")
         )
-        return (
-            self.formula.apply(located)
-            .withColumn("log_price", log_price)
-            .select(*flats.columns, finite_exp(F.col("log_price")).alias("predicted_price"))
-        )
+        valued = computed_once(self.formula.apply(located), predicted_price=finite_exp(log_price))
+        return valued.select(*flats.columns, "predicted_price")
 
     def noise(self) -> float:
         """The standard deviation of the log price among like sales of one block."""

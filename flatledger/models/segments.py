@@ -42,7 +42,8 @@ def block_market_segments(
     scaled = [(axis - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, scales)]
     points = blocks.rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(points)
+    # Unlike the default solver, this one copes with fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, solver="row").fit(points)
     price_levels = [centre[0] for centre in model.clusterCenters()]
     by_price = sorted(range(len(price_levels)), key=price_levels.__getitem__)
     segment = F.array_position(F.lit(by_price), F.col("prediction")).cast("int") - 1

@@ -9,6 +9,7 @@ from flatledger.functions.identity import row_hash
 from flatledger.functions.measures import clamped
 from flatledger.models.price_model import PriceModel, as_flats
 from flatledger.operators.joins import join_lookup
+from flatledger.operators.projection import computed_once
 from flatledger.sales import calendar_sales, having, unit_priced
 from flatledger.schemas import ADDRESS
 from flatledger.sources.inputs import read_snapshot
@@ -42,9 +43,8 @@ def score_sales(sales: DataFrame) -> DataFrame:
     likely_area = F.coalesce(F.when(is_sound, stated_area), F.exp("usual_area"))
     flats = flats.withColumns({"stated_area": stated_area, "floor_area_sqm": likely_area})
     surcharge = _log("resale_price") - F.log("predicted_price")
-    valued = model.predict(flats).withColumn(
-        "price_deviation", _deviation("price", surcharge, F.lit(model.noise()))
-    )
+    price_deviation = _deviation("price", surcharge, F.lit(model.noise()))
+    valued = computed_once(model.predict(flats), price_deviation=price_deviation)
     lease_end = F.col("sale_month") / 12 + F.col("lease")
     scored = _with_deviations(valued, peers, ADDRESS, storey=F.col("storey"), lease=lease_end)
 
@@ -94,5 +94,5 @@ def _with_deviations(
         added[f"usual_{name}"] = median
         added[f"{name}_deviation"] = _deviation(name, value - median, spread)
     usual = having(peers, *keys).withColumns(values).groupBy(*keys).agg(*quartiles)
-    joined = join_lookup(rows, usual, keys, keys_from=peers).withColumns(added)
+    joined = computed_once(join_lookup(rows, usual, keys, keys_from=peers), **added)
     return joined.drop(*(f"{name}_quartiles" for name in values))

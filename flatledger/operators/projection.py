@@ -9,7 +9,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     The optimizer copies a column's expression into every filter and lambda that mentions it. It
     does not look through a generator, and one that emits a single row costs next to nothing.
-    Filters on all other columns still reach the scan.
+    Filters on all other columns still reach the scan. A generator also starts a new method in
+    the generated code, which keeps long chains of expressions short enough for the JIT compiler.
     """
     for name, column in columns.items():
         rows = rows.withColumn(name, F.explode(F.array(column)))

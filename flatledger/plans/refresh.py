@@ -4,6 +4,7 @@ A load of the fact table is labelled ``<last load of the main table>_<run day>``
 says what the table covers, and is committed together with the rows.
 """
 
+import logging
 from datetime import date
 from functools import reduce
 
@@ -15,13 +16,19 @@ from flatledger.ingest.merging import main_table, merge, merge_snapshots
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import staged_rows
 from flatledger.schemas import PRICE_TYPE
-from flatledger.sources.inputs import read_archive, read_snapshot
+from flatledger.sources.inputs import (
+    read_archive,
+    read_snapshot,
+    read_storey_lookup,
+    read_town_lookup,
+)
 from flatledger.sources.lock import single_run
 from flatledger.sources.tables import LoadedTable, Store
 from flatledger.warehouse import dimensions
 from flatledger.warehouse.clean import CLEAN_VIEW, clean_transactions, publish_clean_view
 from flatledger.warehouse.fact import FACT_TABLE, DimensionKeys, fact_rows, fact_table
-from flatledger.warehouse.lookups import read_lookups
+
+log = logging.getLogger(__name__)
 
 
 class FullRefreshNeeded(RuntimeError):
@@ -46,13 +53,12 @@ def refresh_warehouse(
     main = main_table(Store.at(spark, source))
     if not main.exists():
         raise FileNotFoundError(f"there is no main table at {main.path}")
-    store = Store.at(spark, target)
+    store, lists = Store.at(spark, target), lookup_dir or source
     with single_run(spark, store.folder):
-        lookups = read_lookups(spark, lookup_dir or source)
         built = {
             dimensions.DIM_DATE: dimensions.date_dimension(spark, run_day),
-            dimensions.DIM_STOREY: dimensions.storey_dimension(lookups.storeys),
-            dimensions.DIM_TOWN: dimensions.town_dimension(lookups.towns),
+            dimensions.DIM_STOREY: dimensions.storey_dimension(read_storey_lookup(spark, lists)),
+            dimensions.DIM_TOWN: dimensions.town_dimension(read_town_lookup(spark, lists)),
         }
         if incremental and fact_table(store).loads():
             _require_same_lookups(store, built)
@@ -64,6 +70,7 @@ def refresh_warehouse(
         build = extend_fact if incremental else rebuild_fact
         build(fact_table(store), main, keys, run_day, strict)
         published[FACT_TABLE] = fact_table(store).read()
+    log.info("%s: published %s in %s", run_day, ", ".join(published), store.folder)
     return published
 
 

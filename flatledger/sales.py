@@ -46,13 +46,13 @@ def calendar_sales(
 
 def priced(sales: DataFrame) -> DataFrame:
     """The sales with a price above zero."""
-    return _above_zero(sales, "resale_price")
+    return above_zero(sales, "resale_price")
 
 
 def unit_priced(sales: DataFrame) -> DataFrame:
     """The sales with price and area above zero, and their ``unit_price`` per square metre."""
     unit_price = F.col("resale_price").cast("double") / F.col("floor_area_sqm")
-    return _above_zero(priced(sales), "floor_area_sqm").withColumn("unit_price", unit_price)
+    return above_zero(priced(sales), "floor_area_sqm").withColumn("unit_price", unit_price)
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +75,6 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def _above_zero(sales: DataFrame, column: str) -> DataFrame:
+def above_zero(sales: DataFrame, column: str) -> DataFrame:
+    """The sales whose number in this column is above zero. It is parsed only once."""
     return computed_once(sales, **{column: F.col(column)}).where(F.col(column) > 0)

@@ -120,18 +120,15 @@ def file_rows(
     return _with_missing_as_null(texts, columns, missing_values)
 
 
-def read_large_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = False
-) -> DataFrame:
+def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read files too large to hold as one value with Spark's own reader, which splits them.
 
-    All files must share one header. There are no verdicts: a missing column or a record of the
-    wrong width fails the read. ``multiline`` allows line breaks in quotes, at the price of one
-    task per file.
+    All files must share one header, and no value may hold a line break. There are no verdicts: a
+    missing column or a record of the wrong width fails the read.
     """
-    reader = spark.read.options(
-        header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multiline
-    )
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    # With pruning, Spark would not count the fields of files that have further columns.
+    reader = reader.option("columnPruning", False)
     return _with_missing_as_null(reader.csv(str(path)).select(*columns), columns, MISSING_VALUES)
 
 

@@ -1,15 +1,21 @@
-"""The input tables of a data folder, one Parquet file or folder each, read with declared types."""
+"""The inputs in a data folder, read with declared types.
+
+Each may be given as ``<name>.parquet``. Downloads and lookups may also be CSV files, and the
+snapshots may be those that the daily run has landed in the folder.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger import schemas
+from flatledger import schemas, settings
 from flatledger.sources import folders
-from flatledger.sources.csv_files import read_files, read_large_csv
+from flatledger.sources.csv_files import read_files, read_large_csv, read_typed_csv
+from flatledger.sources.workspace import checkpointed
 
-LOOSE_DOWNLOADS = "resale_downloads"
+DOWNLOADS = "resale_downloads"
+LANDING = "landing"
 
 
 def read_table(
@@ -30,13 +36,18 @@ def read_table(
 def read_snapshot(spark: SparkSession, data_dir: str, checked: bool = False) -> DataFrame:
     """Today's whole register, as text."""
     path = folders.child(data_dir, "resale_snapshot.parquet")
+    if not folders.exists(spark, path):
+        path = folders.child(data_dir, of_day(LANDING, _last_landed(spark, data_dir)))
     return read_table(spark, path, schemas.SNAPSHOT, checked)
 
 
 def read_archive(spark: SparkSession, data_dir: str, checked: bool = False) -> DataFrame:
     """Earlier snapshots; the rows of one ``snapshot_date`` are one whole register."""
     path = folders.child(data_dir, "resale_archive.parquet")
-    return read_table(spark, path, schemas.ARCHIVE, checked)
+    if folders.exists(spark, path):
+        return read_table(spark, path, schemas.ARCHIVE, checked)
+    is_earlier = F.col("snapshot_date") < _last_landed(spark, data_dir)
+    return read_table(spark, folders.child(data_dir, LANDING), schemas.ARCHIVE).where(is_earlier)
 
 
 def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +56,10 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     They are either packed into a table, or lie in ``resale_downloads/snapshot_date=<day>/``.
     Loose files also have a ``file_name``, and their ``file_id`` is its hash.
     """
-    packed = folders.child(data_dir, "resale_downloads.parquet")
-    if folders.exists(spark, packed):
-        return read_table(spark, packed, schemas.DOWNLOADS)
-    return as_downloads(read_files(spark, folders.child(data_dir, LOOSE_DOWNLOADS)))
+    path = folders.child(data_dir, DOWNLOADS)
+    if folders.exists(spark, f"{path}.parquet"):
+        return read_table(spark, f"{path}.parquet", schemas.DOWNLOADS)
+    return as_downloads(read_files(spark, path))
 
 
 def as_downloads(files: DataFrame) -> DataFrame:
@@ -63,19 +74,18 @@ def as_downloads(files: DataFrame) -> DataFrame:
 
 def read_large_downloads(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
     """The raw rows of one day's loose files, each file read by as many tasks as it takes."""
-    path = folders.child(data_dir, LOOSE_DOWNLOADS, f"snapshot_date={day}")
+    path = folders.child(data_dir, of_day(DOWNLOADS, day))
     return read_large_csv(spark, path, schemas.RAW_COLUMNS)
 
 
 def read_town_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept list of towns."""
-    return read_table(spark, folders.child(data_dir, "town_lookup.parquet"), schemas.TOWN_LOOKUP)
+    return _read_list(spark, folders.child(data_dir, "town_lookup"), schemas.TOWN_LOOKUP)
 
 
 def read_storey_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept list of storey bands."""
-    path = folders.child(data_dir, "storey_lookup.parquet")
-    return read_table(spark, path, schemas.STOREY_LOOKUP)
+    return _read_list(spark, folders.child(data_dir, "storey_lookup"), schemas.STOREY_LOOKUP)
 
 
 def read_enquiries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +96,25 @@ def read_enquiries(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_days(table: DataFrame) -> list[date]:
     """The days on which a table has rows, oldest first."""
     return sorted(row.snapshot_date for row in table.select("snapshot_date").distinct().collect())
+
+
+def of_day(table: str, day: date) -> str:
+    """The folder that holds one day of a table."""
+    return f"{table}/snapshot_date={day}"
+
+
+def _read_list(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    if folders.exists(spark, f"{path}.csv"):
+        # Read at once, so that a typing error stops the run before anything is replaced.
+        return checkpointed(read_typed_csv(spark, f"{path}.csv", columns))
+    return read_table(spark, f"{path}.parquet", columns)
+
+
+def _last_landed(spark: SparkSession, data_dir: str) -> date:
+    """The latest day, up to the run day, on which any rows were landed."""
+    run_day, path = settings.run_day(spark), folders.child(data_dir, LANDING)
+    if folders.exists(spark, path):
+        landed = read_table(spark, path, schemas.ARCHIVE).where(F.col("snapshot_date") <= run_day)
+        if days := snapshot_days(landed):
+            return days[-1]
+    raise FileNotFoundError(f"{data_dir} holds no snapshots up to {run_day}")

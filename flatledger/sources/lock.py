@@ -31,7 +31,9 @@ def single_run(spark: SparkSession, target: str, lease_seconds: float = 300) ->
         renewed = folders.modification_times(spark, claims)
         now = renewed.pop(posixpath.basename(claim))
         if any(now - time < lease_seconds for time in renewed.values()):
-            raise RunInProgress(f"another run is writing to {target}")
+            raise RunInProgress(
+                f"another run is writing to {target}, or was killed within {lease_seconds} seconds"
+            )
 
         finished = threading.Event()
 

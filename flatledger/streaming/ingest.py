@@ -30,6 +30,11 @@ TALLY = {
 ARRIVED_HASHES = {"row_md5sum": "string", "snapshot_date": "date"}
 
 
+def landed_rows(store: Store) -> LoadedTable:
+    """The records of the usable files that have arrived, with their ``snapshot_date``."""
+    return LoadedTable(store.spark, store.path("landed_rows"), ARCHIVE)
+
+
 def landing_tally(store: Store) -> UpdatedTable:
     """Files, rows and prices landed so far, per download day."""
     return UpdatedTable(store.spark, store.path("landing_tally"), TALLY)
@@ -37,8 +42,7 @@ def landing_tally(store: Store) -> UpdatedTable:
 
 def land_files(files: DataFrame, store: Store) -> DataStreamWriter:
     """Append arriving CSV files to ``landed_rows`` or ``refused_files``, and keep the tally."""
-    landed = LoadedTable(store.spark, store.path("landed_rows"), ARCHIVE)
-    tally = landing_tally(store)
+    landed, tally = landed_rows(store), landing_tally(store)
 
     def land(batch: DataFrame, label: str) -> None:
         with inspected_downloads(batch) as inspected:

@@ -61,37 +61,22 @@ def track_monthly_prices(rows: DataFrame, store: Store) -> DataStreamWriter:
 def track_block_prices(rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep :func:`block_prices` current.
 
-    A sale is a summary of itself, and summaries merge in any order. So the stored table is all
-    the state there is, and a busy block's sales are combined before they are shuffled.
+    Of all that came before, only the latest month and that of the record matter. So the stored
+    table is all the state there is. A busy block's sales are added up before they are shuffled.
     """
-    summaries = having(priced(calendar_sales(rows)), *BLOCK_KEYS).selectExpr(
-        *BLOCK_KEYS,
-        "date AS latest_date",
-        "1L AS latest_sales",
-        "double(resale_price) AS latest_sum",
-        "resale_price AS record_price",
-        "date AS record_date",
+    table = block_prices(store)
+    sales = having(priced(calendar_sales(rows)), *BLOCK_KEYS).selectExpr(
+        *BLOCK_KEYS, "date", "1L AS sales", "double(resale_price) AS price_sum", "resale_price"
     )
-    dearest_then_earliest = F.struct(-F.col("record_price"), "record_date")
-    record = [
-        F.max("record_price").alias("record_price"),
-        F.min_by("record_date", dearest_then_earliest).alias("record_date"),
-    ]
-    latest = [
-        F.max_by(name, "latest_date").alias(name)
-        for name in ("latest_date", "latest_sales", "latest_sum")
-    ]
+    months_that_matter = """stack(2,
+        latest_date, latest_sales, latest_sum, NULL,
+        record_date, 0L, 0D, record_price) AS (date, sales, price_sum, resale_price)"""
 
     def fold(batch: DataFrame, label: str) -> None:
-        table = block_prices(store)
-        by_month = (
-            batch.unionByName(table.read())
-            .groupBy(*BLOCK_KEYS, "latest_date")
-            .agg(*sums("latest_sales", "latest_sum"), *record)
-        )
-        table.update(by_month.groupBy(*BLOCK_KEYS).agg(*latest, *record), label)
+        earlier = table.read().selectExpr(*BLOCK_KEYS, months_that_matter)
+        table.update(_latest_and_record(batch.unionByName(earlier)), label)
 
-    return for_each_batch(summaries, store, "block_prices", fold)
+    return for_each_batch(sales, store, "block_prices", fold)
 
 
 def stream_monthly_prices(
@@ -114,3 +99,18 @@ def stream_block_latest_and_record_price(
     return stored.select(
         *BLOCK_KEYS, "latest_date", "latest_sales", latest_price, "record_price", "record_date"
     )
+
+
+def _latest_and_record(sales: DataFrame) -> DataFrame:
+    return (
+        sales.groupBy(*BLOCK_KEYS, "date")
+        .agg(*sums("sales", "price_sum"), F.max("resale_price").alias("highest"))
+        .groupBy(*BLOCK_KEYS)
+        .agg(
+            F.max("date").alias("latest_date"),
+            F.max_by("sales", "date").alias("latest_sales"),
+            F.max_by("price_sum", "date").alias("latest_sum"),
+            F.max("highest").alias("record_price"),
+            F.min_by("date", F.struct(-F.col("highest"), "date")).alias("record_date"),
+        )
+    )

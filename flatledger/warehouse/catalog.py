@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatledger.ingest.landing import LANDING
 from flatledger.ingest.merging import MAIN_TABLE, main_table
 from flatledger.ingest.staging import STAGING
 from flatledger.schemas import ARCHIVE, FACT, MAIN
+from flatledger.sources.inputs import LANDING
 from flatledger.sources.tables import Store
 from flatledger.warehouse.clean import CLEAN_VIEW, clean_transactions
 from flatledger.warehouse.dimensions import DIMENSION_KEYS
 from flatledger.warehouse.fact import FACT_TABLE
+from flatledger.warehouse.lookups import STOREY_LOOKUP_TABLE, TOWN_LOOKUP_TABLE
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -17,7 +18,7 @@ def open_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     store = Store.at(spark, folder)
     declared = {LANDING: ARCHIVE, STAGING: MAIN, FACT_TABLE: FACT}
     tables = {name: store.read(name, declared[name]) for name in filter(store.has, declared)}
-    for name in filter(store.has, DIMENSION_KEYS):
+    for name in filter(store.has, [*DIMENSION_KEYS, TOWN_LOOKUP_TABLE, STOREY_LOOKUP_TABLE]):
         tables[name] = spark.read.parquet(store.path(name))
     if store.has(MAIN_TABLE):
         tables[MAIN_TABLE] = main_table(store).read()

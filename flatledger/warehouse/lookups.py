@@ -1,49 +1,26 @@
 """The two hand-kept lists, of towns and of storey bands, as typed tables."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
-from flatledger.schemas import STOREY_LOOKUP, TOWN_LOOKUP
-from flatledger.sources import folders
-from flatledger.sources.csv_files import read_typed_csv
-from flatledger.sources.inputs import read_table
+from flatledger.sources.inputs import read_storey_lookup, read_town_lookup
 from flatledger.sources.tables import Store
-from flatledger.sources.workspace import checkpointed
-
-
-class Lookups(NamedTuple):
-    """The list of towns and the list of storey bands."""
-
-    towns: DataFrame
-    storeys: DataFrame
-
-
-def read_lookups(spark: SparkSession, folder: str) -> Lookups:
-    """``town_lookup`` and ``storey_lookup`` with their declared types, from CSV or else Parquet."""
-
-    def read(name: str, columns: dict[str, str]) -> DataFrame:
-        path = folders.child(folder, name)
-        if folders.exists(spark, f"{path}.csv"):
-            # Read at once, so that a typing error stops the run before anything is replaced.
-            return checkpointed(read_typed_csv(spark, f"{path}.csv", columns))
-        return read_table(spark, f"{path}.parquet", columns)
 
-    return Lookups(read("town_lookup", TOWN_LOOKUP), read("storey_lookup", STOREY_LOOKUP))
+TOWN_LOOKUP_TABLE = "town_lookup"
+STOREY_LOOKUP_TABLE = "storey_lookup"
 
 
 def load_lookups(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace both lookup tables by the hand-kept lists, and list every entry that was loaded."""
     store = Store.at(spark, target)
-    lookups = read_lookups(spark, data_dir)
-    towns = store.replace("town_lookup", lookups.towns).selectExpr(
+    town_list, storey_list = read_town_lookup(spark, data_dir), read_storey_lookup(spark, data_dir)
+    towns = store.replace(TOWN_LOOKUP_TABLE, town_list).selectExpr(
         "'town' AS lookup",
         "town_id AS id",
         "town AS name",
         "region AS category",
         "is_mature_estate",
     )
-    storeys = store.replace("storey_lookup", lookups.storeys).selectExpr(
+    storeys = store.replace(STOREY_LOOKUP_TABLE, storey_list).selectExpr(
         "'storey' AS lookup",
         "storey_id AS id",
         "storey_range AS name",

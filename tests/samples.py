@@ -134,7 +134,9 @@ def write_files(folder: Path, day: date, texts: Iterable[str]) -> None:
     of_day = folder / "resale_downloads" / f"snapshot_date={day}"
     of_day.mkdir(parents=True, exist_ok=True)
     for number, text in enumerate(texts, start=len(list(of_day.iterdir()))):
-        (of_day / f"{number}.csv").write_bytes(text.encode())
+        unfinished = of_day / f"_{number}.csv"
+        unfinished.write_bytes(text.encode())
+        unfinished.rename(of_day / f"{number}.csv")
 
 
 def odd_tables(seed: int) -> dict[str, object]:

@@ -1,16 +1,26 @@
 """The command line, from loose CSV files to an answer."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
 
 from flatledger import settings
 from flatledger.cli import main
+from flatledger.ingest.merging import main_table
 from flatledger.jobs import all_jobs
 from flatledger.streaming.ingest import landing_tally
 from tests.samples import csv_file, sale, write_files
 
-DAY = date(2026, 2, 3)
+DAY_BEFORE, DAY = date(2026, 2, 2), date(2026, 2, 3)
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
 
 
 @pytest.fixture(autouse=True)
@@ -20,28 +30,53 @@ def shared_session(spark):
     spark.conf.unset(settings.RUN_DAY)
 
 
-def test_ingest_refresh_and_ask(store, tmp_path, capsys):
+def test_ingest_refresh_and_ask(tmp_path, capsys):
+    def output_of(*arguments, day=DAY):
+        main([*arguments, "--data", str(tmp_path), "--run-day", str(day)])
+        return capsys.readouterr().out.replace(" ", "")
+
+    write_files(tmp_path, DAY_BEFORE, [csv_file([sale(), sale(block="2")])])
     write_files(tmp_path, DAY, [csv_file([sale(), sale(month="2026-01", resale_price="500000")])])
     (tmp_path / "town_lookup.csv").write_text(
         "town_id,town,region,is_mature_estate\n1,ALDER,lakeside,TRUE\n"
     )
     (tmp_path / "storey_lookup.csv").write_text("storey_id,storey_range,storey_category\n")
-    for command in ("ingest", "refresh"):
-        main([command, "--data", str(tmp_path), "--target", store.folder, "--run-day", str(DAY)])
+    output_of("ingest", day=DAY_BEFORE)
+    output_of("ingest")
+    output_of("refresh")
 
-    main(["prices", "--target", store.folder, "--by", "region", "--years", "2026"])
-    assert "|lakeside|1|1|500000.0|" in capsys.readouterr().out.replace(" ", "")
-    main(["sql", "--target", store.folder, "SELECT max(date) FROM clean_transactions"])
-    assert "2026-01-01" in capsys.readouterr().out
+    assert "|lakeside|1|1|500000.0|" in output_of("prices", "--by", "region", "--years", "2026")
+    assert "|3|" in output_of("sql", "SELECT count(*) FROM clean_transactions")
+    assert "|lakeside|2|2|475000.0|" in output_of("run", "price_by_region")
+    changes = output_of("run", "snapshot_diff")
+    assert changes.count("|added|") == changes.count("|removed|") == 1
 
 
-def test_watching_lands_each_file_once(store, tmp_path):
-    watch = ["watch", "--inbox", str(tmp_path / "resale_downloads"), "--target", store.folder]
+def test_watching_loads_each_file_once(store, tmp_path):
+    watch = ["watch", "--data", str(tmp_path), "--target", store.folder]
     write_files(tmp_path, DAY, [csv_file([sale()])])
     main(watch)
     write_files(tmp_path, DAY, [csv_file([sale()]), "month\n"])
     main(watch)
     assert landing_tally(store).read().collect() == [(DAY, 3, 1, 2, 900_000)]
+    assert main_table(store).read().count() == 2
+
+
+def test_watching_goes_on_until_a_stream_is_stopped(spark, store, tmp_path):
+    write_files(tmp_path, DAY, [])
+    watch = ["watch", "--data", str(tmp_path), "--target", store.folder, "--every", "1 second"]
+    with ThreadPoolExecutor() as background:
+        watching = background.submit(main, watch)
+        try:
+            wait_until(lambda: len(spark.streams.active) == 2 or watching.done())
+            write_files(tmp_path, DAY, [csv_file([sale()])])
+            wait_until(lambda: main_table(store).loads() or watching.done())
+        finally:
+            for stream in spark.streams.active[:1]:
+                stream.stop()
+        watching.result()
+    assert main_table(store).read().count() == 1
+    assert not spark.streams.active
 
 
 def test_a_job_runs_by_name_with_a_selection(spark, small_data, store):
@@ -54,7 +89,9 @@ def test_mistakes_end_with_a_message(small_data, store):
     with pytest.raises(SystemExit, match="price_by_region takes no strict"):
         main(["run", "price_by_region", "--data", small_data, "--strict"])
     with pytest.raises(SystemExit, match="there is no warehouse"):
-        main(["prices", "--target", store.folder])
+        main(["prices", "--data", store.folder])
+    with pytest.raises(SystemExit, match="holds no snapshots"):
+        main(["run", "price_by_flat_type", "--data", store.folder])
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -108,6 +108,12 @@ def test_large_files_give_the_same_identities(spark, store, tmp_path):
     assert ingest_day(spark, str(tmp_path), store.folder, MONDAY) == 0
 
 
+def test_a_line_break_in_a_large_file_fails_the_run(store, tmp_path):
+    write_files(tmp_path, MONDAY, [csv_file([sale(block="1\nA")], [*RAW_COLUMNS, "remark"])])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        DailyRun(str(tmp_path), store, MONDAY, large_files=True).land()
+
+
 def test_staging_fails_on_a_snapshot_that_lacks_a_column(spark, tmp_path):
     frame(spark, [sale()]).drop("block").write.parquet(str(tmp_path / "resale_snapshot.parquet"))
     with pytest.raises(ValueError, match="lacks the columns block"):

@@ -5,12 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from flatledger.jobs import all_jobs
+from flatledger.models.segments import block_market_segments
 from flatledger.models.suspicion import suspicious_sale_scores
 from flatledger.models.valuation import resale_price_model, resale_price_range_model
 from flatledger.sql import with_common
 from tests.cases import of_job, on_data
 from tests.comparison import assert_same_rows, connect, query
-from tests.samples import write_data
+from tests.samples import sale, write_data
 
 # This year's results beside percentiles of the earlier prices of their flat type.
 WITH_BASELINE = """
@@ -172,6 +173,13 @@ def test_segments_are_tight_groups_of_block_medians(result, data_dir):
     assert (own <= distances.min(axis=1)).mean() >= 0.95
 
 
+@pytest.mark.parametrize("prices", [["400000"], ["400000", "900000"]])
+def test_fewer_blocks_than_segments_are_numbered_by_price(spark, tmp_path, prices):
+    data = write_data(tmp_path, [sale(block=price, resale_price=price) for price in prices])
+    segments = block_market_segments(spark, data).select("segment", "block").collect()
+    assert sorted(segments) == list(enumerate(prices))
+
+
 def test_planted_errors_get_the_highest_scores_for_the_right_reason(spark, medium_data, tmp_path):
     rows = read_rows(medium_data, "resale_snapshot")
     typical = query(
