@@ -26,7 +26,8 @@ DEFAULT_EXTRACT = Selection(years=(2023, 2024), flat_types=("3 ROOM", "4 ROOM"))
 def dashboard_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the average price for every grouping that the dashboard can ask for.
 
-    The groupings are made from the totals of the finest one, not from the sales.
+    ``grouped_by`` names a row's grouping, which tells a total from a value that is unknown. The
+    groupings are made from the totals of the finest one, not from the sales.
     """
     keys = [key for axis in CUBE_AXES for key in axis[-1]]
     groupings = [[key for opened in axes for key in opened] for axes in product(*CUBE_AXES)]

@@ -56,7 +56,11 @@ def enquiry_budget_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enquiry_affordable_towns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed towns whose recent median for the flat type fits the budget, dearest first."""
+    """The listed towns whose recent median for the flat type fits the budget, dearest first.
+
+    It helps a buyer who is free to move, so the town asked for plays no part. All are counted, and
+    the three dearest named.
+    """
     enquiries = having(read_dated_enquiries(spark, data_dir), "budget")
     sales = read_sales_for(spark, data_dir, enquiries)
     listed = join_lookup(sales, listed_towns(read_town_lookup(spark, data_dir)), ["town"], "inner")

@@ -54,7 +54,11 @@ def comparable_sales(sales: DataFrame, enquiries: DataFrame, count: int) -> Data
 
 
 def enquiry_comparable_sales(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Show each buyer the five recent sales on the wanted street that are closest in size."""
+    """Show each buyer the five recent sales on the wanted street that are closest in size.
+
+    They are of the wanted flat type. Among equally close sales the later comes first, then the
+    cheaper.
+    """
     enquiries = read_dated_enquiries(spark, data_dir)
     sales = above_zero(read_sales_for(spark, data_dir, enquiries), "floor_area_sqm")
     return comparable_sales(sales, enquiries, count)

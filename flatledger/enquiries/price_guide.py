@@ -17,7 +17,11 @@ GUIDE_LEVELS = {
 
 
 def enquiry_price_guide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recent price quartiles for each enquiry, from as near the wanted street as has five sales."""
+    """Recent price quartiles for each enquiry, from as near the wanted street as has five sales.
+
+    ``level`` says how near that is for the wanted flat type: ``street``, ``town``, the whole
+    ``market``, or ``none``.
+    """
     enquiries = read_dated_enquiries(spark, data_dir)
     sales = at_each_level(read_sales_for(spark, data_dir, enquiries), GUIDE_LEVELS)
     group = level_keys(GUIDE_LEVELS)

@@ -1,7 +1,7 @@
 """Split CSV text held in a column into records and fields.
 
 Spark's CSV reader works on paths and cannot say what is wrong with one file among many. These
-expressions work on a file's text, so each file can be judged as a whole before its rows are used.
+expressions work on a file's text, so each file can be checked as a whole before its rows are used.
 
 Dialect: commas separate fields, LF or CRLF ends a record, empty lines hold no record. A field
 that starts with a quote may hold commas, line breaks and doubled quotes. Every repetition in the

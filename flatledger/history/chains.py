@@ -16,7 +16,12 @@ CORRECTABLE = tuple(name for name in RAW_COLUMNS if name not in SALE)
 
 
 def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version that replaced or was replaced by another, with the chain that it is part of."""
+    """Every version that replaced or was replaced by another, with the chain that it is part of.
+
+    A version is a hash. One replaces another if it first appears after the other was last seen, and
+    differs from it in just one of storeys, area, design, lease start, lease left and price. A chain
+    is named after its smallest hash.
+    """
     versions = checkpointed(_passing_versions(read_archive(spark, data_dir)))
     members = connected_components(_successions(versions)).rows.select("node.*", "component")
     chains = members.groupBy("component").agg(

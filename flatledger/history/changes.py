@@ -33,7 +33,11 @@ def compare_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the publisher added or removed between the last archived snapshot and today's."""
+    """What the publisher added or removed between the last archived snapshot and today's.
+
+    Rows are compared as exact text, so a correction shows as one row ``removed`` and one ``added``.
+    A row that stays can have ``more_copies`` or ``fewer_copies``.
+    """
     archive = read_archive(spark, data_dir)
     latest = archive.agg(F.max("snapshot_date")).first()[0]
     before = archive.where(F.col("snapshot_date") == F.lit(latest))
@@ -65,7 +69,11 @@ def corrected_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_published_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many months after the sale new rows appear, and so how long figures stay incomplete."""
+    """How many months after the sale new rows appear, and so how long figures stay incomplete.
+
+    A row is new when a snapshot holds more copies of it than any did before. ``cumulative_share``
+    is the part of a snapshot's new rows with a readable month that are at most this late.
+    """
     archive = Snapshots.of(read_archive(spark, data_dir))
     lag = month_index("snapshot_date") - month_index(read_month(F.col("month")))
     with_known_lag = Window.partitionBy("snapshot_date")

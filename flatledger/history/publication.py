@@ -53,7 +53,11 @@ def apply_snapshot(status: UpdatedTable, snapshot: DataFrame, day: date) -> None
 def upsert_publication_status(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Bring the stored status of every row id up to the latest archived snapshot, day by day."""
+    """Bring the stored status of every row id up to the latest archived snapshot, day by day.
+
+    The main table keeps withdrawn rows; ``is_published`` tells which of its rows still stand. When
+    a row loses copies, the ids with the highest numbers are the ones withdrawn.
+    """
     store = Store.at(spark, target)
     status = UpdatedTable(spark, store.path("publication_status"), STATUS)
     archive = Snapshots.of(read_archive(spark, data_dir, checked=True))
@@ -94,7 +98,11 @@ def published_on(main_rows: DataFrame, periods: DataFrame, day: date) -> DataFra
 def row_validity_history(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the periods in which each row was published, to read the register as of any day."""
+    """Store the periods in which each row was published, to read the register as of any day.
+
+    ``valid_to`` is the day of the first snapshot that lacks the row, or null while it is still
+    published. A row that comes back starts a new period.
+    """
     periods = validity_periods(Snapshots.of(read_archive(spark, data_dir, checked=True)))
     return Store.at(spark, target).replace(ROW_VALIDITY, periods)
 

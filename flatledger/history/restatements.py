@@ -12,7 +12,11 @@ from flatledger.sources.inputs import read_archive, read_snapshot
 
 
 def monthly_figure_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months whose number of sales or prices differ from those of the snapshot before."""
+    """The months whose number of sales or prices differ from those of the snapshot before.
+
+    It shows which figures that were already reported have moved. Writing a month or price in
+    another way moves none.
+    """
     archive = Snapshots.of(read_archive(spark, data_dir))
     figures = (
         calendar_sales(archive.rows)
@@ -50,7 +54,10 @@ def monthly_figure_restatements(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stale_row_price_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the withdrawn and superseded rows in the main table move the average prices."""
+    """How far the withdrawn and superseded rows in the main table move the average prices.
+
+    ``bias_factor`` is the average over all rows ever published, divided by that over today's.
+    """
     snapshot = read_snapshot(spark, data_dir)
     histories = Snapshots.of(read_archive(spark, data_dir)).followed_by(snapshot).histories()
     # Pushed into only one branch of the ranges, the filter on months would double their shuffle.

@@ -77,7 +77,9 @@ def validate_csv_downloads(
 ) -> DataFrame:
     """Say for each downloaded file whether it can be loaded, and if not, why.
 
-    The table ``file_checks`` gets one folder per status; unusable files keep their content there.
+    ``status`` is ``ok``, ``empty``, ``open_quote``, ``missing_column`` or ``surplus_field``.
+    Records with too few fields can be loaded, and are counted as ``short_records``. The table
+    ``file_checks`` gets one folder per status; unusable files keep their content there.
     """
     inspected = inspect_files(read_downloads(spark, data_dir), RAW_COLUMNS)
     checks = inspected.drop("positions", "data_records")

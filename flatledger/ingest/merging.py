@@ -70,7 +70,11 @@ def new_rows_since_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_snapshot_archive(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Rebuild the main table from the archive, and return the :func:`load_audit`."""
+    """Rebuild the main table from the archive alone, and say what each snapshot adds to it.
+
+    ``rows_known`` were in an earlier snapshot. ``rows_dropped`` were in the one just before and are
+    gone; many of them betray a download that was cut short.
+    """
     store = Store.at(spark, target)
     main = main_table(store)
     archive = Snapshots.of(read_archive(spark, data_dir, checked=True))

@@ -8,6 +8,7 @@ from flatledger.functions.parsing import typed_numbers
 from flatledger.operators.copies import numbered_copies
 from flatledger.schemas import MAIN, RAW_COLUMNS
 from flatledger.sources.inputs import read_snapshot
+from flatledger.sources.lock import single_run
 from flatledger.sources.tables import Store
 
 STAGING = "staging"
@@ -27,4 +28,6 @@ def as_main_rows(numbered: DataFrame) -> DataFrame:
 def stage_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the staging table by today's snapshot, with row ids and typed numbers."""
     snapshot = read_snapshot(spark, data_dir, checked=True)
-    return Store.at(spark, target).replace(STAGING, staged_rows(snapshot))
+    store = Store.at(spark, target)
+    with single_run(spark, store.folder):
+        return store.replace(STAGING, staged_rows(snapshot))

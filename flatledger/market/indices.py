@@ -19,7 +19,11 @@ LIKE_FLATS = (*ADDRESS, "flat_type", "storey_range", "floor_area_sqm")
 def mix_adjusted_price_index(
     spark: SparkSession, data_dir: str, base_year: int = CALENDAR_START.year
 ) -> DataFrame:
-    """A quarterly index that holds the mix of towns and flat types at that of the base year."""
+    """A quarterly index that holds the mix of towns and flat types at that of the base year.
+
+    A plain average also rises when more large flats are sold; this index does not. 100 is the base
+    year's level among the ``strata``, pairs of town and flat type, that sold in the quarter.
+    """
     stratum = Window.partitionBy("town", "flat_type")
 
     def in_base_year(column: str) -> Column:
@@ -59,7 +63,11 @@ def successive_prices(sales: DataFrame, period: str) -> DataFrame:
 
 
 def like_for_like_resales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's price for a kind of flat against its previous sale, as a yearly factor."""
+    """Each month's price for a kind of flat against its previous sale, as a yearly factor.
+
+    Flats are of one kind if address, type, storeys and area agree, which is as near to a resale as
+    the register gets. A kind's first month has nothing before it, and no row.
+    """
     months_between = (month_index("date") - month_index("previous_date")).cast("bigint")
     return (
         successive_prices(read_priced_sales(spark, data_dir), "month")

@@ -47,7 +47,10 @@ def price_by_storey_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mature_estate_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price per square metre in mature estates over that in others, by year and flat type."""
+    """The price per square metre in mature estates over that in others, by year and flat type.
+
+    Sales in towns that are unlisted, or listed without the flag, are left out.
+    """
     towns = having(town_dimension(read_town_lookup(spark, data_dir)), "is_mature_estate")
 
     def total(column: str, mature: bool) -> Column:

@@ -54,6 +54,9 @@ def stratified_sales_sample(
     per_stratum: int = 50,
     seed: int = 0,
 ) -> DataFrame:
-    """Store a weighted sample of the priced sales that covers every year, town and flat type."""
+    """Store a weighted sample of the priced sales that covers every year, town and flat type.
+
+    A row stands for ``weight`` sales. The same data and seed give the same sample.
+    """
     sample = stratified_sample(read_priced_sales(spark, data_dir), per_stratum, seed)
     return Store.at(spark, target).replace("sales_sample", sample)

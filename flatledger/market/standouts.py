@@ -41,7 +41,10 @@ def top_sales_per_town_year(spark: SparkSession, data_dir: str, top: int = 5) ->
 
 
 def best_value_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that none of their peers beat on price, size and remaining lease together."""
+    """The sales that none of their peers beat on price, size and remaining lease together.
+
+    Peers share the year, town and flat type. Sales equal in all three measures form one row.
+    """
     lease = F.expr("try_add(try_multiply(remaining_lease_years, 12), remaining_lease_months)")
     sales = computed_once(read_unit_priced_sales(spark, data_dir), lease_months=lease)
     offer = ["floor_area_sqm", "lease_months"]

@@ -25,7 +25,10 @@ STREET = ("town", "street_name")
 
 
 def street_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the streets of each town by median price, cheapest first, per year and flat type."""
+    """Rank the streets of each town by median price, cheapest first, per year and flat type.
+
+    Equal medians share a rank. ``town_factor`` is the street's median over the town's.
+    """
     sales = having(read_priced_sales(spark, data_dir), *STREET, "flat_type")
     # Each sale also counts under a null street, which stands for the whole town.
     both_levels = sales.withColumn("street_name", F.explode(F.array("street_name", F.lit(None))))

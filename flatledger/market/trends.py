@@ -20,7 +20,11 @@ def price_quartiles_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_town_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly price series without gaps for every listed town, with a twelve-month average."""
+    """A monthly price series without gaps for every listed town, with a twelve-month average.
+
+    The rolling average weighs every sale alike. ``last_known_price`` carries the latest monthly
+    average through months without sales.
+    """
     months = calendar_months(spark)
     every_month = F.explode(F.expr(f"CAST(array({', '.join(map(str, months))}) AS array<int>)"))
     grid = listed_towns(read_town_lookup(spark, data_dir)).withColumn("sale_month", every_month)
@@ -40,7 +44,10 @@ def monthly_town_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Growth of the median price of each town and flat type, over one year and since the first."""
+    """Growth of the median price of each town and flat type, over one year and since the first.
+
+    ``growth_factor`` is null unless the calendar year just before had sales.
+    """
     sales = read_priced_sales(spark, data_dir)
     medians = exact_quantiles(sales, PEER_GROUP, "resale_price", MEDIAN)
     median = F.col("median_price")

@@ -32,7 +32,10 @@ def block_traits(sales: DataFrame) -> DataFrame:
 def block_market_segments(
     spark: SparkSession, data_dir: str, segments: int = 8, seed: int = 0
 ) -> DataFrame:
-    """Group blocks by price level, flat size and age with k-means; segment 0 is the cheapest."""
+    """Group blocks by price level, flat size and age with k-means; segment 0 is the cheapest.
+
+    A buyer who likes one block can look for its segment in other towns.
+    """
     blocks = measured(block_traits(read_unit_priced_sales(spark, data_dir)))
     if not blocks.count:
         return blocks.rows.withColumn("segment", F.lit(0))

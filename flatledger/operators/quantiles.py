@@ -29,10 +29,18 @@ def exact_quantiles(
     Null values are left out. With ``weight``, a row stands for that many equal rows.
     """
     ranked = ranked_values(rows.where(F.col(value).isNotNull()), keys, [value], weight)
-    return ranked.groupBy(*keys, "size").agg(
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-        *(quantile(ranked, value, share).alias(name) for name, share in quantiles.items()),
+    is_beside_a_quantile = " OR ".join(
+        f"{_position(share)} BETWEEN reached - copies - 1 AND reached"
+        for share in (0, *quantiles.values(), 1)
+    )
+    return (
+        ranked.where(is_beside_a_quantile)
+        .groupBy(*keys, "size")
+        .agg(
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+            *(quantile(ranked, value, share).alias(name) for name, share in quantiles.items()),
+        )
     )
 
 
@@ -50,9 +58,11 @@ def ranked_values(
     """
     copies = F.sum(weight) if weight else F.count("*")
     counts = measured(rows.groupBy(*keys, *values).agg(copies.alias("copies")))
+    # The same order, but doubles compare far faster than wide decimals.
+    order = [F.col(values[0]).cast("double"), *values]
     summed = (F.sum, "copies")
     return running_aggregates(
-        counts, keys, values, {"reached": summed}, {"size": summed, **(totals or {})}
+        counts, keys, order, {"reached": summed}, {"size": summed, **(totals or {})}
     )
 
 
@@ -61,7 +71,7 @@ def quantile(ranked: DataFrame, value: str, share: float) -> Column:
 
     It lies at position share * (size - 1), counted from 0 and interpolated linearly.
     """
-    position = f"({share}D * (size - 1))"
+    position = _position(share)
     below = f"min(IF(reached > floor({position}), {value}, NULL))"
     above = f"min(IF(reached > ceil({position}), {value}, NULL))"
     fraction = f"({position} - floor({position}))"
@@ -74,3 +84,7 @@ def quantile(ranked: DataFrame, value: str, share: float) -> Column:
         exact_sum = f"try_cast({below} AS {narrower}) + try_cast({above} AS {narrower})"
         between = f"coalesce(IF({fraction} = 0.5, double({exact_sum}) / 2, NULL), {between})"
     return F.expr(f"IF({below} = {above}, double({below}), {between})")
+
+
+def _position(share: float) -> str:
+    return f"({share}D * (size - 1))"

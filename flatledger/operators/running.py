@@ -35,15 +35,21 @@ def running_aggregates(
     if is_hot is None:
         return _windowed(table, keys, order, running, totals)
 
+    slices = settings.shuffle_partitions(table.sparkSession)
     # The checkpoint fixes the slices, whose bounds come from a random sample.
     sliced = checkpointed(
         table.where(is_hot)
-        .repartitionByRange(settings.shuffle_partitions(table.sparkSession), *keys, *order)
+        .repartitionByRange(slices, *keys, *order)
         .withColumn("slice", F.spark_partition_id())
     )
     led = sliced.unionByName(_leading_rows(sliced, keys, running, totals), allowMissingColumns=True)
-    carried_totals = {name: (F.max, name) for name in totals}
-    hot = _windowed(led, [*keys, "slice"], [F.desc("leads"), *order], running, carried_totals)
+    hot = _windowed(
+        led.repartitionById(slices, "slice"),
+        [*keys, "slice"],
+        [F.desc("leads"), *order],
+        running,
+        totals={name: (F.max, name) for name in totals},
+    )
     ordinary = _windowed(table.where(~is_hot), keys, order, running, totals)
     return ordinary.unionByName(hot.where("leads IS NULL").drop("slice", "leads"))
 

@@ -99,7 +99,11 @@ def ingest_day(
 
 
 def daily_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Do the daily run for every day that has downloads, oldest first; return the main table."""
+    """Do the daily run for every day that has downloads, oldest first; return the main table.
+
+    Each day is landed, staged and merged on its own, so the table ends with every row that any day
+    held, as often as the day with most copies held it. Repeating a day adds nothing.
+    """
     store = Store.at(spark, target)
     main = main_table(store)
     for day in snapshot_days(read_downloads(spark, data_dir)):

@@ -60,16 +60,17 @@ def refresh_warehouse(
             dimensions.DIM_STOREY: dimensions.storey_dimension(read_storey_lookup(spark, lists)),
             dimensions.DIM_TOWN: dimensions.town_dimension(read_town_lookup(spark, lists)),
         }
-        if incremental and fact_table(store).loads():
+        fact, build = fact_table(store), rebuild_fact
+        if incremental and fact.loads():
             _require_same_lookups(store, built)
-            _covered(fact_table(store), main.loads(), run_day)
+            _covered(fact, main.loads(), run_day)
+            build = extend_fact
         published = {name: store.replace(name, rows) for name, rows in built.items()}
         published[CLEAN_VIEW] = publish_clean_view(main.read(), strict)
 
         keys = DimensionKeys(published[dimensions.DIM_TOWN], published[dimensions.DIM_STOREY])
-        build = extend_fact if incremental else rebuild_fact
-        build(fact_table(store), main, keys, run_day, strict)
-        published[FACT_TABLE] = fact_table(store).read()
+        build(fact, main, keys, run_day, strict)
+        published[FACT_TABLE] = fact.read()
     log.info("%s: published %s in %s", run_day, ", ".join(published), store.folder)
     return published
 
@@ -103,7 +104,10 @@ def extend_fact(
 def full_refresh_warehouse(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Load all snapshots, rebuild the warehouse, and return each table's size and total price."""
+    """Load all snapshots, rebuild the warehouse, and return each table's size and total price.
+
+    The figures are read back from what was published, as control totals for the run.
+    """
     store = Store.at(spark, target)
     archive = Snapshots.of(read_archive(spark, data_dir, checked=True))
     snapshots = archive.followed_by(read_snapshot(spark, data_dir, checked=True))

@@ -18,7 +18,11 @@ def repeated_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def respelt_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales that got several identities because a number was written in several ways."""
+    """Sales that got several identities because a number was written in several ways.
+
+    The main table counts an area of ``93`` that became ``93.00`` as two sales. ``spellings`` is the
+    number of forms seen in all snapshots.
+    """
     spellings = _ever_published(spark, data_dir).distinct()
     readable = having(computed_once(spellings, **typed_numbers()), *NUMBER_TYPES)
     return count_copies(readable).where("copies > 1").withColumnRenamed("copies", "spellings")
@@ -27,6 +31,7 @@ def respelt_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashes shared by different raw rows, which a merge would take for copies of one another.
 
+    The ``cause`` is ``null_or_empty`` where that is all the rows differ in, else ``separator``.
     Only rows with a null, empty or ``|`` value can collide, so only those leave the scan.
     """
     # Rows of one hash are equal, null as empty, exactly if their values are equally long.

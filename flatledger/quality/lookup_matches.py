@@ -19,7 +19,11 @@ from flatledger.warehouse.dimensions import listed_towns, storey_dimension, town
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each row and dollar on the way to the fact table: dropped, kept or multiplied."""
+    """Account for each row and dollar on the way to the fact table: dropped, kept or multiplied.
+
+    The ``outcome`` says why the calendar drops a row, or which lookups miss it. Where ``fact_rows``
+    exceeds ``source_rows``, a lookup lists a key more than once.
+    """
     date = F.col("date")
     dropped_as = (
         F.when(date.isNull(), "no_month")
@@ -60,7 +64,10 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each join key of the lookups: is it unused, or repeated so that it multiplies fact rows?"""
+    """Each join key of the lookups: is it unused, or repeated so that it multiplies fact rows?
+
+    ``extra_rows`` is how many rows the join would add through the key's repeats.
+    """
     town_key = F.struct(F.lit("town").alias("lookup"), F.col("town").alias("join_key"))
     storey = lower_storey(F.col("storey_range")).cast("string")
     storey_key = F.struct(F.lit("storey").alias("lookup"), storey.alias("join_key"))
@@ -91,7 +98,10 @@ def lookup_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_town_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The town spellings that the lookup misses, each with the nearest listed town, if any."""
+    """The town spellings that the lookup misses, each with the nearest listed town, if any.
+
+    ``distance`` counts edits, at most two, without regard to case or to spaces at either end.
+    """
     listed = listed_towns(read_town_lookup(spark, data_dir))
     unmatched = _unlisted(read_snapshot(spark, data_dir), listed, "town")
     name = comparable_name("town").alias("name")
@@ -105,7 +115,11 @@ def unmatched_town_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storey_band_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlisted storey ranges: the bands that they are filed under, and those that they overlap."""
+    """Unlisted storey ranges: the bands that they are filed under, and those that they overlap.
+
+    The fact table goes by the lower bound alone, which gives ``joined_ids``. Where those differ
+    from ``overlapping_ids``, it misses or misfiles the range.
+    """
     bands = storey_dimension(read_storey_lookup(spark, data_dir))
     text = F.col("storey_range")
     bounds = {"storey_range_min": lower_storey(text), "storey_range_max": upper_storey(text)}

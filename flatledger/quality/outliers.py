@@ -12,7 +12,10 @@ FENCE = 1.5
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales more than one and a half interquartile ranges outside their peers' quartiles."""
+    """The sales more than one and a half interquartile ranges outside their peers' quartiles.
+
+    Peers share the year, town and flat type. ``side`` is ``low`` or ``high``.
+    """
     sales = read_priced_sales(spark, data_dir)
     quartiles = exact_quantiles(sales, PEER_GROUP, "resale_price", {"q1": 0.25, "q3": 0.75})
     price, q1, q3 = F.col("resale_price").cast("double"), F.col("q1"), F.col("q3")
@@ -27,7 +30,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clipped_average_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average prices that mistyped values cannot move: extremes are removed until none is left."""
+    """Average prices that mistyped values cannot move: extremes are removed until none is left.
+
+    Each pass over a year, town and flat type removes the prices more than three standard deviations
+    from the mean. ``rounds`` counts the passes that removed any.
+    """
     return sigma_clip(read_priced_sales(spark, data_dir), PEER_GROUP, "resale_price").selectExpr(
         *PEER_GROUP,
         "size AS sales",

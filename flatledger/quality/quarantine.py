@@ -38,7 +38,11 @@ def sound_and_failing(
 def quarantine_invalid_rows(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Split today's snapshot into ``sound_rows`` and ``quarantined_rows``; return the latter."""
+    """Split today's snapshot into ``sound_rows`` and ``quarantined_rows``; return the latter.
+
+    A row is set apart if its month is unreadable or outside the calendar, if a lookup misses it, or
+    if its area, lease or price is unusable. The count for each of these ``reasons`` is logged.
+    """
     sound, failing = sound_and_failing(
         read_snapshot(spark, data_dir),
         read_town_lookup(spark, data_dir),

@@ -36,7 +36,11 @@ def block_lease_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing_floor_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each row without a usable area, the commonest area of the nearest like flats."""
+    """For each row without a usable area, the commonest area of the nearest like flats.
+
+    ``source`` says where flats of its type were found: in its ``block``, in its ``town``, anywhere
+    (``flat_type``), or ``none``.
+    """
     rows = computed_once(read_snapshot(spark, data_dir), area=read_area(F.col("floor_area_sqm")))
     group = level_keys(DONOR_LEVELS)
     donors = at_each_level(rows.where("area > 0"), DONOR_LEVELS).select(*group, "area")

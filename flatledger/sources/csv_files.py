@@ -1,4 +1,4 @@
-"""CSV files as tables: judge each file as a whole, then read the usable ones by header name."""
+"""CSV files as tables: check each file as a whole, then read the usable ones by header name."""
 
 from collections.abc import Sequence
 

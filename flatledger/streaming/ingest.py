@@ -94,7 +94,10 @@ def merge_arrivals(rows: DataFrame, store: Store) -> DataStreamWriter:
 def stream_land_csv_files(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Land the downloads as a stream, each file exactly once; return the tally per day."""
+    """Land the downloads as a stream, each file exactly once; return the tally per day.
+
+    Rows go to ``landed_rows``, and unusable files with their content to ``refused_files``.
+    """
     store = Store.at(spark, target)
     replay(read_downloads(spark, data_dir), store, "landing", land_files)
     return landing_tally(store).read()
@@ -103,7 +106,10 @@ def stream_land_csv_files(
 def stream_merge_snapshots(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Merge the archive into the main table as a stream; return the identities stored."""
+    """Merge the archive into the main table as a stream; return the identities stored.
+
+    Snapshots may arrive mixed and in pieces. The ids are those that loading them day by day gives.
+    """
     store = Store.at(spark, target)
     replay(read_archive(spark, data_dir, checked=True), store, "main", merge_arrivals)
     return main_table(store).read().select("unique_id", "row_md5sum", "row_counter")

@@ -68,8 +68,8 @@ def track_block_prices(rows: DataFrame, store: Store) -> DataStreamWriter:
     sales = having(priced(calendar_sales(rows)), *BLOCK_KEYS).selectExpr(
         *BLOCK_KEYS, "date", "1L AS sales", "double(resale_price) AS price_sum", "resale_price"
     )
-    months_that_matter = """stack(2,
-        latest_date, latest_sales, latest_sum, NULL,
+    months_that_matter = f"""stack(2,
+        latest_date, latest_sales, latest_sum, CAST(0 AS {PRICE_TYPE}),
         record_date, 0L, 0D, record_price) AS (date, sales, price_sum, resale_price)"""
 
     def fold(batch: DataFrame, label: str) -> None:
@@ -82,7 +82,10 @@ def track_block_prices(rows: DataFrame, store: Store) -> DataStreamWriter:
 def stream_monthly_prices(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream today's snapshot into average prices by month, town and flat type."""
+    """Stream today's snapshot into average prices by month, town and flat type.
+
+    A sale updates its own month, however late it arrives.
+    """
     store = Store.at(spark, target)
     replay(read_snapshot(spark, data_dir), store, "monthly_prices", track_monthly_prices)
     return monthly_prices(store).read()
@@ -91,7 +94,11 @@ def stream_monthly_prices(
 def stream_block_latest_and_record_price(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream today's snapshot into the latest and the record price of each block and flat type."""
+    """Stream today's snapshot into the latest and the record price of each block and flat type.
+
+    Latest goes by the month of sale, not by arrival. ``record_date`` is the first month in which
+    the record was reached.
+    """
     store = Store.at(spark, target)
     replay(read_snapshot(spark, data_dir), store, "block_prices", track_block_prices)
     latest_price = mean_price("latest_sum", "latest_sales").alias("latest_price")

@@ -69,7 +69,11 @@ def publish_clean_view(main_rows: DataFrame, strict: bool = False) -> DataFrame:
 def clean_transactions_view(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Merge today's snapshot into the main table, and publish that table as the cleaned view."""
+    """Merge today's snapshot into the main table, and publish that table as the cleaned view.
+
+    The view adds the date, the storey bounds and the years and months of lease, and drops no row.
+    With ``strict``, reading an unreadable month from it is an error.
+    """
     store = Store.at(spark, target)
     main = main_table(store)
     staged = staged_rows(read_snapshot(spark, data_dir, checked=True))

@@ -60,12 +60,18 @@ def build_dim_date(
 
 
 def build_dim_storey(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the storey dimension."""
+    """Replace the storey dimension.
+
+    It has one row per listed band, with the lowest and highest storey read from the band's text.
+    """
     storeys = storey_dimension(read_storey_lookup(spark, data_dir))
     return Store.at(spark, target).replace(DIM_STOREY, storeys)
 
 
 def build_dim_town(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the town dimension."""
+    """Replace the town dimension.
+
+    Rows that the list repeats in full are kept once. A town listed in two ways keeps both.
+    """
     towns = town_dimension(read_town_lookup(spark, data_dir))
     return Store.at(spark, target).replace(DIM_TOWN, towns)

@@ -11,6 +11,7 @@ from flatledger.ingest.staging import staged_rows
 from flatledger.operators.joins import join_lookup
 from flatledger.schemas import FACT
 from flatledger.sources.inputs import read_snapshot, read_storey_lookup, read_town_lookup
+from flatledger.sources.lock import single_run
 from flatledger.sources.tables import LoadedTable, Store, in_date_order
 from flatledger.sources.workspace import measured
 from flatledger.warehouse.clean import clean_transactions, in_calendar
@@ -66,8 +67,14 @@ def fact_rows(
 def build_fact_transactions(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Replace the fact table by the sales of today's snapshot."""
+    """Replace the fact table by the sales of today's snapshot.
+
+    Each sale in the calendar gets its town and storey keys, lease band, price tier and price per
+    square metre. With ``strict``, an unreadable month or a zero area stops the build.
+    """
     staged = staged_rows(read_snapshot(spark, data_dir, checked=True))
     keys = DimensionKeys.read(spark, data_dir)
     rows = fact_rows(clean_transactions(staged, strict), keys, settings.run_day(spark), strict)
-    return Store.at(spark, target).replace(FACT_TABLE, rows)
+    store = Store.at(spark, target)
+    with single_run(spark, store.folder):
+        return store.replace(FACT_TABLE, rows)

@@ -39,7 +39,8 @@ def query(data_dir: str, statement: str, **results: pa.Table) -> pd.DataFrame:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order. Only doubles may differ, by rounding."""
-    left, right = duckdb.from_arrow(actual), duckdb.from_arrow(expected)
+    database = duckdb.connect()
+    left, right = database.from_arrow(actual), database.from_arrow(expected)
     assert list(zip(left.columns, left.types)) == list(zip(right.columns, right.types))
     doubles = [name for name, kind in zip(left.columns, left.types) if kind == "DOUBLE"]
     order = [f'"{name}"' for name in left.columns if name not in doubles]

@@ -1,4 +1,4 @@
-"""The models, judged on sales that they have not seen, and on odd rows."""
+"""The models, tested on sales that they have not seen, and on odd rows."""
 
 import numpy as np
 import pyarrow.parquet as pq
