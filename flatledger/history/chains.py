@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.identity import may_share_hash, null_as_empty, row_hash
 from flatledger.operators.components import connected_components
+from flatledger.operators.copies import per_distinct_row
 from flatledger.operators.joins import join_lookup
 from flatledger.schemas import RAW_COLUMNS
 from flatledger.sources.inputs import read_archive
@@ -38,10 +39,9 @@ def _passing_versions(archive: DataFrame) -> DataFrame:
     first_day, last_day = archive.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
     is_passing = (F.col("first_seen") > F.lit(first_day)) | (F.col("last_seen") < F.lit(last_day))
     same_hash = Window.partitionBy("row_md5sum")
+    seen = (F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"))
     return (
-        archive.withColumns(null_as_empty())
-        .groupBy(*RAW_COLUMNS)
-        .agg(F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"))
+        per_distinct_row(archive.withColumns(null_as_empty()), *seen)
         .where(is_passing | may_share_hash())
         .withColumn("row_md5sum", row_hash())
         .withColumns(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flatledger.functions.months import month_index
 from flatledger.functions.parsing import read_month, read_price
 from flatledger.ingest.snapshots import Snapshots
+from flatledger.operators.copies import per_distinct_row
 from flatledger.schemas import RAW_COLUMNS
 from flatledger.sources.inputs import read_archive, read_snapshot
 
@@ -19,17 +20,15 @@ def compare_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(copies_after > copies_before, "more_copies")
         .otherwise("fewer_copies")
     )
-    return (
-        before.selectExpr(*RAW_COLUMNS, "false AS is_after")
-        .unionByName(after.selectExpr(*RAW_COLUMNS, "true AS is_after"))
-        .groupBy(*RAW_COLUMNS)
-        .agg(
-            F.count_if(~F.col("is_after")).alias("copies_before"),
-            F.count_if("is_after").alias("copies_after"),
-        )
-        .where(copies_before != copies_after)
-        .withColumn("change", change)
+    both = before.selectExpr(*RAW_COLUMNS, "false AS is_after").unionByName(
+        after.selectExpr(*RAW_COLUMNS, "true AS is_after")
+    )
+    counted = per_distinct_row(
+        both,
+        F.count_if(~F.col("is_after")).alias("copies_before"),
+        F.count_if("is_after").alias("copies_after"),
     )
+    return counted.where(copies_before != copies_after).withColumn("change", change)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger import settings
-from flatledger.functions.identity import row_hash, unique_id
+from flatledger.functions.identity import unique_id
 from flatledger.ingest.merging import main_table, merge_snapshots
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.operators.copies import expand_counters
 from flatledger.sources.inputs import read_archive
 from flatledger.sources.lock import single_run
 from flatledger.sources.tables import Store, UpdatedTable
+from flatledger.sources.workspace import checkpointed
 
 STATUS = {
     "unique_id": "string",
@@ -21,18 +22,25 @@ STATUS = {
     "snapshots_seen": "bigint",
     "is_published": "boolean",
 }
+DAYS_PER_SCAN = 16
+
 ROW_VALIDITY = "row_validity"
 VALIDITY = {"unique_id": "string", "valid_from": "date", "valid_to": "date"}
 DEFAULT_LOOK_BACK = timedelta(days=60)
 
 
-def apply_snapshot(status: UpdatedTable, snapshot: DataFrame, day: date) -> None:
-    """Insert a snapshot's unseen ids and update all others. Days already applied are skipped."""
-    counted = snapshot.groupBy(row_hash().alias("row_md5sum")).agg(
-        F.lit(1).alias("first_counter"), F.count("*").alias("last_counter")
+def id_histories(snapshots: Snapshots) -> DataFrame:
+    """Every ``unique_id``, with its ``row_counter`` and the ``history`` of its hash."""
+    counters = snapshots.hash_histories().withColumns(
+        {"first_counter": F.lit(1), "last_counter": F.array_max("history")}
     )
-    held = expand_counters(counted).select(
-        unique_id().alias("unique_id"),
+    return expand_counters(counters).withColumn("unique_id", unique_id()).drop("row_md5sum")
+
+
+def apply_snapshot(status: UpdatedTable, ids: DataFrame, day: date) -> None:
+    """Insert a snapshot's unseen ids and update all others. Days already applied are skipped."""
+    held = ids.select(
+        "unique_id",
         F.lit(day).alias("first_seen"),
         F.lit(day).alias("last_seen"),
         F.lit(1).alias("snapshots_seen"),
@@ -62,18 +70,20 @@ def upsert_publication_status(
     status = UpdatedTable(spark, store.path("publication_status"), STATUS)
     archive = Snapshots.of(read_archive(spark, data_dir, checked=True))
     with single_run(spark, store.folder):
-        for day in archive.days:
-            apply_snapshot(status, archive.on(day), day)
+        applied = status.version()
+        pending = [day for day in archive.days if day.isoformat() > applied]
+        for start in range(0, len(pending), DAYS_PER_SCAN):
+            days = pending[start : start + DAYS_PER_SCAN]
+            ids = checkpointed(id_histories(archive.on(days)))
+            for step, day in enumerate(days):
+                apply_snapshot(status, ids.where(f"history[{step}] >= row_counter"), day)
     return status.read()
 
 
 def validity_periods(snapshots: Snapshots) -> DataFrame:
     """One row per id and unbroken run of snapshots that hold it; ``valid_to`` is exclusive."""
-    counters = snapshots.hash_histories().withColumns(
-        {"first_counter": F.lit(1), "last_counter": F.array_max("history")}
-    )
     starts = (
-        expand_counters(counters)
+        id_histories(snapshots)
         .selectExpr("*", "posexplode(history) AS (step, copies)")
         .where("copies >= row_counter AND coalesce(get(history, step - 1), 0) < row_counter")
     )
@@ -82,7 +92,7 @@ def validity_periods(snapshots: Snapshots) -> DataFrame:
         lambda held, later: F.when((later > F.col("step")) & (held < F.col("row_counter")), later),
     )
     return starts.select(
-        unique_id().alias("unique_id"),
+        "unique_id",
         snapshots.day_at(F.col("step")).alias("valid_from"),
         snapshots.day_at(F.array_min(gaps)).alias("valid_to"),
     )

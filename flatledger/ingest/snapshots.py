@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.functions.identity import row_hash
-from flatledger.operators.copies import count_copies
+from flatledger.operators.copies import count_copies, per_distinct_row
 from flatledger.schemas import RAW_COLUMNS
 from flatledger.sources.inputs import snapshot_days
 
@@ -35,9 +35,9 @@ class Snapshots:
         dated = snapshot.withColumn("snapshot_date", F.lit(today))
         return Snapshots(self.rows.unionByName(dated), [*self.days, today])
 
-    def on(self, day: date) -> DataFrame:
-        """The rows of one snapshot."""
-        return self.rows.where(F.col("snapshot_date") == day).drop("snapshot_date")
+    def on(self, days: Sequence[date]) -> "Snapshots":
+        """The snapshots of some of the days."""
+        return Snapshots(self.rows.where(F.col("snapshot_date").isin(*days)), days)
 
     def day_at(self, step: Column) -> Column:
         """The date of the snapshot with this number, counted from 0; null beyond the series."""
@@ -55,7 +55,7 @@ class Snapshots:
         if len(self.days) <= MAX_COUNTERS_PER_ROW:
             counts = ", ".join(f"count_if(snapshot_date = DATE'{day}')" for day in self.days)
             history = F.expr(f"CAST(array({counts}) AS array<bigint>)")
-            return self.rows.groupBy(*keys).agg(history.alias("history"))
+            return per_distinct_row(self.rows, history.alias("history"), keys=keys)
 
         held = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "copies")))
         by_day = count_copies(self.rows.select(*keys, "snapshot_date"))

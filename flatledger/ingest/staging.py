@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.identity import unique_id
 from flatledger.functions.parsing import typed_numbers
-from flatledger.operators.copies import numbered_copies
-from flatledger.schemas import MAIN, RAW_COLUMNS
+from flatledger.operators.copies import numbered_copies, per_distinct_row
+from flatledger.schemas import MAIN
 from flatledger.sources.inputs import read_snapshot
 from flatledger.sources.lock import single_run
 from flatledger.sources.tables import Store
@@ -16,7 +16,7 @@ STAGING = "staging"
 
 def staged_rows(snapshot: DataFrame) -> DataFrame:
     """Every row of one snapshot with its id; equal rows are separate sales and all stay."""
-    histories = snapshot.groupBy(*RAW_COLUMNS).agg(F.array(F.count("*")).alias("history"))
+    histories = per_distinct_row(snapshot, F.array(F.count("*")).alias("history"))
     return as_main_rows(numbered_copies(histories))
 
 

@@ -17,13 +17,14 @@ def skyline(points: DataFrame, keys: Sequence[str], cost: str, size: str, term:
     Among points of equal size, or of equal term, a running minimum of cost decides, and that
     leaves few. A longer term shares its leading bits with a shorter one and then has a 1 where
     that has a 0. So each bit gives groups in which the 1s challenge the 0s by the same running
-    minimum, and a point takes part in one such group per bit.
+    minimum. A point takes part for each bit of its own term, and for the top bits of the others.
     """
     best_of_size = _unbeaten(measured(points), [*keys, size], cost, term)
     contenders = _unbeaten(best_of_size, [*keys, term], cost, size).rows
 
-    longest = contenders.agg(F.max(term)).first()[0] or 0
-    bits = F.sequence(F.lit(0), F.lit(max(longest.bit_length() - 1, 0)))
+    top_bit = F.length(F.bin(term)) - 1
+    all_top_bits = contenders.agg(F.collect_set(top_bit)).first()[0]
+    bits = F.array_union(F.sequence(F.lit(0), top_bit), F.lit(all_top_bits))
     matches = contenders.withColumn("bit", F.explode(bits)).withColumns(
         {
             "leading_bits": F.call_function("shiftright", F.col(term), F.col("bit") + 1),

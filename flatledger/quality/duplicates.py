@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.identity import may_share_hash, null_as_empty, row_hash
 from flatledger.functions.parsing import typed_numbers
-from flatledger.operators.copies import count_copies
+from flatledger.operators.copies import per_distinct_row
 from flatledger.operators.projection import computed_once
 from flatledger.sales import having
 from flatledger.schemas import NUMBER_TYPES
@@ -14,7 +14,8 @@ from flatledger.sources.inputs import read_archive, read_snapshot
 
 def repeated_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that today's snapshot holds more than once; the load keeps each as a sale."""
-    return count_copies(read_snapshot(spark, data_dir)).where("copies > 1")
+    copies = F.count("*").alias("copies")
+    return per_distinct_row(read_snapshot(spark, data_dir), copies).where("copies > 1")
 
 
 def respelt_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +24,9 @@ def respelt_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     The main table counts an area of ``93`` that became ``93.00`` as two sales. ``spellings`` is the
     number of forms seen in all snapshots.
     """
-    spellings = _ever_published(spark, data_dir).distinct()
+    spellings = per_distinct_row(_ever_published(spark, data_dir), F.count("*"))
     readable = having(computed_once(spellings, **typed_numbers()), *NUMBER_TYPES)
-    return count_copies(readable).where("copies > 1").withColumnRenamed("copies", "spellings")
+    return per_distinct_row(readable, F.count("*").alias("spellings")).where("spellings > 1")
 
 
 def identity_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

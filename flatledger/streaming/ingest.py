@@ -82,7 +82,7 @@ def merge_arrivals(rows: DataFrame, store: Store) -> DataStreamWriter:
         if label not in seen.loads():
             return
         days = snapshot_days(seen.read([label]))
-        so_far = Snapshots(seen.read().where(F.col("snapshot_date").isin(days)), days)
+        so_far = Snapshots(seen.read(), days).on(days)
         with single_run(store.spark, store.folder):
             unseen = _filling(measured(_shortfalls(so_far, main.read())), Snapshots(hashed, days))
             main.create_if_absent()
