@@ -14,10 +14,11 @@ from flatledger.dashboard.star import star_price_by
 from flatledger.jobs import JOB_PACKAGES, all_jobs, jobs_in
 from flatledger.plans.continuous import ingest_arrivals
 from flatledger.plans.daily import ingest_day
-from flatledger.plans.refresh import FullRefreshNeeded, refresh_warehouse
+from flatledger.plans.refresh import refresh_warehouse
 from flatledger.session import build_session
 from flatledger.sources.lock import RunInProgress
 from flatledger.warehouse.catalog import open_warehouse
+from flatledger.warehouse.upkeep import FullRefreshNeeded
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

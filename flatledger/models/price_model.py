@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flatledger.functions.measures import clamped, finite_exp, lease_in_years, log_unit_price, sums
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.projection import computed_once, split_rows
+from flatledger.operators.quantiles import grid_quantiles
 from flatledger.operators.regression import Term, fit_within_groups
 from flatledger.sales import having
 from flatledger.schemas import ADDRESS
@@ -95,7 +96,7 @@ class PriceModel:
     def fit(cls, flats: DataFrame) -> "PriceModel":
         """Learn from flats with a ``flat_type``, and a ``resale_price`` and area above zero."""
         flats = flats.withColumn("label", log_unit_price())
-        quartiles = F.percentile_approx("label", [0.25, 0.5, 0.75], accuracy=100)
+        quartiles = grid_quantiles(F.col("label"), [0.25, 0.5, 0.75], step=0.01)
         quartiles, last_month = flats.agg(quartiles, F.zeroifnull(F.max("sale_month"))).first()
         q1, median, q3 = quartiles or (0.0, 0.0, 0.0)
         reach = max(math.log(PLAUSIBLE_FACTOR), 3 * (q3 - q1))

@@ -11,6 +11,7 @@ from flatledger.enquiries.recent import read_dated_enquiries
 from flatledger.functions.measures import finite_exp, is_usable_area
 from flatledger.models.price_model import PriceModel, as_flats
 from flatledger.operators.joins import join_lookup
+from flatledger.operators.quantiles import grid_quantiles
 from flatledger.sales import calendar_sales, read_unit_priced_sales, unit_priced
 from flatledger.schemas import ADDRESS
 from flatledger.sources.inputs import read_snapshot
@@ -62,8 +63,8 @@ def resale_price_range_model(
     model = PriceModel.fit(past.where(~is_kept_back))
 
     log_error = F.log("resale_price") - F.log("predicted_price")
-    trial = model.predict(past.where(is_kept_back))
-    below, above = trial.agg(F.percentile_approx(log_error, RANGE_SHARES)).first()[0] or (0.0, 0.0)
+    bounds = grid_quantiles(log_error, RANGE_SHARES, step=0.002)
+    below, above = model.predict(past.where(is_kept_back)).agg(bounds).first()[0] or (0.0, 0.0)
     ranged = model.predict(current).select(
         *SALE,
         finite_exp(F.log("predicted_price") + below).alias("low_price"),

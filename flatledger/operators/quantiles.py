@@ -44,6 +44,14 @@ def exact_quantiles(
     )
 
 
+def grid_quantiles(value: Column, shares: Sequence[float], step: float) -> Column:
+    """An aggregate: quantiles to the nearest ``step``, for values of a limited range such as logs.
+
+    It holds one count per step. Unlike a sketch, it does not depend on the order of the rows.
+    """
+    return F.percentile(F.rint(value / step) * step, list(shares))
+
+
 def ranked_values(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,8 +1,4 @@
-"""Bring the warehouse up to date with the main table, in full or by what has been added.
-
-A load of the fact table is labelled ``<last load of the main table>_<run day>``. The label thus
-says what the table covers, and is committed together with the rows.
-"""
+"""Bring the warehouse up to date with the main table, in full or by what has been added."""
 
 import logging
 from datetime import date
@@ -23,18 +19,15 @@ from flatledger.sources.inputs import (
     read_town_lookup,
 )
 from flatledger.sources.lock import single_run
-from flatledger.sources.tables import LoadedTable, Store
+from flatledger.sources.tables import Store
 from flatledger.warehouse import dimensions
-from flatledger.warehouse.clean import CLEAN_VIEW, clean_transactions, publish_clean_view
-from flatledger.warehouse.fact import FACT_TABLE, DimensionKeys, fact_rows, fact_table
+from flatledger.warehouse.clean import CLEAN_VIEW, publish_clean_view
+from flatledger.warehouse.fact import FACT_TABLE, DimensionKeys, fact_table
+from flatledger.warehouse.upkeep import FactRefresh
 
 log = logging.getLogger(__name__)
 
 
-class FullRefreshNeeded(RuntimeError):
-    """The stored fact table holds rows that it no longer should, so adding to it cannot help."""
-
-
 def refresh_warehouse(
     spark: SparkSession,
     source: str,
@@ -48,59 +41,31 @@ def refresh_warehouse(
 
     ``source`` holds the main table, and the two lookups unless ``lookup_dir`` does. A failure
     ends the run, so nothing is built on a model that failed. ``incremental`` only adds to the
-    fact table, and raises :class:`FullRefreshNeeded` where that would not be enough.
+    fact table; where that is not enough, it raises ``FullRefreshNeeded`` and changes nothing.
     """
     main = main_table(Store.at(spark, source))
     if not main.exists():
         raise FileNotFoundError(f"there is no main table at {main.path}")
     store, lists = Store.at(spark, target), lookup_dir or source
     with single_run(spark, store.folder):
+        towns = dimensions.town_dimension(read_town_lookup(spark, lists))
+        storeys = dimensions.storey_dimension(read_storey_lookup(spark, lists))
+        facts = FactRefresh(fact_table(store), main, DimensionKeys(towns, storeys), run_day, strict)
+        write_facts = facts.extend if incremental and facts.can_extend() else facts.rebuild
+
         built = {
             dimensions.DIM_DATE: dimensions.date_dimension(spark, run_day),
-            dimensions.DIM_STOREY: dimensions.storey_dimension(read_storey_lookup(spark, lists)),
-            dimensions.DIM_TOWN: dimensions.town_dimension(read_town_lookup(spark, lists)),
+            dimensions.DIM_STOREY: storeys,
+            dimensions.DIM_TOWN: towns,
         }
-        fact, build = fact_table(store), rebuild_fact
-        if incremental and fact.loads():
-            _require_same_lookups(store, built)
-            _covered(fact, main.loads(), run_day)
-            build = extend_fact
         published = {name: store.replace(name, rows) for name, rows in built.items()}
         published[CLEAN_VIEW] = publish_clean_view(main.read(), strict)
-
-        keys = DimensionKeys(published[dimensions.DIM_TOWN], published[dimensions.DIM_STOREY])
-        build(fact, main, keys, run_day, strict)
-        published[FACT_TABLE] = fact.read()
+        write_facts()
+        published[FACT_TABLE] = fact_table(store).read()
     log.info("%s: published %s in %s", run_day, ", ".join(published), store.folder)
     return published
 
 
-def rebuild_fact(
-    fact: LoadedTable, main: LoadedTable, keys: DimensionKeys, run_day: date, strict: bool = False
-) -> None:
-    """Replace the fact table from the whole main table."""
-    loads = main.loads()
-    rows = fact_rows(clean_transactions(main.read(loads), strict), keys, run_day, strict)
-    fact.replace(rows, _label(loads, run_day))
-
-
-def extend_fact(
-    fact: LoadedTable, main: LoadedTable, keys: DimensionKeys, run_day: date, strict: bool = False
-) -> int:
-    """Add the fact rows that a rebuild would add, and return their number.
-
-    Only the new loads of the main table are read. The older ones are read when the calendar has
-    reached a new month, since they may hold sales that were dated ahead.
-    """
-    loads = main.loads()
-    old, covered_day = _covered(fact, loads, run_day)
-    clean = clean_transactions(main.read(loads[len(old) :]), strict)
-    if old and run_day.replace(day=1) > covered_day:
-        dated_ahead = clean_transactions(main.read(old), strict).where(F.col("date") > covered_day)
-        clean = clean.unionByName(dated_ahead)
-    return fact.append(fact_rows(clean, keys, run_day, strict), _label(loads, run_day))
-
-
 def full_refresh_warehouse(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -133,10 +98,10 @@ def incremental_fact_refresh(
     with single_run(spark, store.folder):
         if not fact.loads():
             merge_snapshots(main, Snapshots.of(read_archive(spark, data_dir, checked=True)))
-            rebuild_fact(fact, main, keys, run_day)
+            FactRefresh(fact, main, keys, run_day).rebuild()
         is_earlier = F.col("load").isin(fact.loads())
         merge(main, staged_rows(read_snapshot(spark, data_dir, checked=True)), run_day)
-        extend_fact(fact, main, keys, run_day)
+        FactRefresh(fact, main, keys, run_day).extend()
     return (
         fact.read_labelled()
         .groupBy("date")
@@ -149,32 +114,6 @@ def incremental_fact_refresh(
     )
 
 
-def _last(main_loads: list[str]) -> str:
-    return max(main_loads, default="0")
-
-
-def _label(main_loads: list[str], run_day: date) -> str:
-    return f"{_last(main_loads)}_{run_day}"
-
-
-def _covered(fact: LoadedTable, main_loads: list[str], run_day: date) -> tuple[list[str], date]:
-    """The loads of the main table that the fact table holds, and the day up to which it does."""
-    last_load, day = max(label.split("_") for label in fact.loads() or [_label([], date.min)])
-    loads = [load for load in main_loads if load <= last_load]
-    if _last(loads) != last_load:
-        raise FullRefreshNeeded("the main table was rebuilt")
-    if run_day.isoformat() < day:
-        raise FullRefreshNeeded(f"the fact table reaches beyond the run day, to {day}")
-    return loads, date.fromisoformat(day)
-
-
-def _require_same_lookups(store: Store, built: dict[str, DataFrame]) -> None:
-    for name in (dimensions.DIM_STOREY, dimensions.DIM_TOWN):
-        new, stored = built[name], store.read(name, dict(built[name].dtypes))
-        if not new.exceptAll(stored).union(stored.exceptAll(new)).isEmpty():
-            raise FullRefreshNeeded(f"{name} has changed")
-
-
 def _control_figures(name: str, table: DataFrame) -> DataFrame:
     price = F.col("resale_price") if "resale_price" in table.columns else F.lit(None)
     return table.select(

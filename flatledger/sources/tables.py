@@ -13,6 +13,7 @@ from flatledger.sources.inputs import read_table
 from flatledger.sources.workspace import shared_folder
 
 EMPTY_LOAD = "none"
+REPLACED_MARKER = "_replaced"
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,10 @@ class LoadedTable:
         """The rows of the given loads, by default of all that are stored now."""
         return self.read_labelled(loads).drop("load")
 
+    def read_load(self, load: str) -> DataFrame:
+        """The rows of one load, which may have had none."""
+        return self.read([load] if folders.exists(self.spark, self._folder(load)) else [])
+
     def read_labelled(self, loads: Sequence[str] | None = None) -> DataFrame:
         """Like :meth:`read`, with each row's ``load``."""
         columns = {**self.columns, "load": "string"}
@@ -106,6 +111,12 @@ class LoadedTable:
         """Replace the whole table by a single load."""
         labelled = rows.select(*self.columns, F.lit(load).alias("load"))
         _writer(labelled).mode("overwrite").partitionBy("load").parquet(self.path)
+        folders.touch(self.spark, folders.child(self.path, REPLACED_MARKER))
+
+    def is_completely_replaced(self) -> bool:
+        """Whether the table has rows from a :meth:`replace` that ran to its end."""
+        has_ended = folders.exists(self.spark, folders.child(self.path, REPLACED_MARKER))
+        return has_ended and bool(self.loads())
 
     def _folder(self, load: str) -> str:
         return folders.child(self.path, f"load={load}")

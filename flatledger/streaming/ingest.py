@@ -57,7 +57,7 @@ def land_files(files: DataFrame, store: Store) -> DataStreamWriter:
                 f"int(status != '{USABLE}') AS unusable_files",
                 "coalesce(records, 0) AS rows_landed",
             )
-            prices = landed.read([load for load in landed.loads() if load == label]).select(
+            prices = landed.read_load(label).select(
                 "snapshot_date", read_price(F.col("resale_price")).alias("total_price")
             )
             added = per_file.unionByName(prices, allowMissingColumns=True).unionByName(tally.read())
@@ -79,9 +79,9 @@ def merge_arrivals(rows: DataFrame, store: Store) -> DataStreamWriter:
     def insert(batch: DataFrame, label: str) -> None:
         hashed = batch.withColumn("row_md5sum", row_hash())
         seen.append(hashed, label)
-        if label not in seen.loads():
+        days = snapshot_days(seen.read_load(label))
+        if not days:
             return
-        days = snapshot_days(seen.read([label]))
         so_far = Snapshots(seen.read(), days).on(days)
         with single_run(store.spark, store.folder):
             unseen = _filling(measured(_shortfalls(so_far, main.read())), Snapshots(hashed, days))

@@ -1,6 +1,7 @@
 """The fact table: one row per sale in the calendar, with dimension keys, bands and unit price."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,13 @@ class DimensionKeys:
         towns = town_dimension(read_town_lookup(spark, data_dir))
         return cls(towns, storey_dimension(read_storey_lookup(spark, data_dir)))
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A digest that changes whenever :meth:`attach` would give other keys."""
+        hashed = "CAST(xxhash64(to_json(struct(*))) AS decimal(38,0)) AS hashed"
+        entries = self._towns.rows.selectExpr(hashed).union(self._storeys.rows.selectExpr(hashed))
+        return entries.selectExpr("md5(string(coalesce(sum(hashed), 0)))").first()[0]
+
     def attach(self, sales: DataFrame) -> DataFrame:
         """Add ``town_id`` and ``storey_id``: null without a match, one row each for several."""
         with_town = join_lookup(sales, self._towns, ["town"])

@@ -14,7 +14,6 @@ from flatledger.dashboard.star import star_price_by
 from flatledger.ingest.merging import main_table, merge
 from flatledger.ingest.staging import staged_rows
 from flatledger.plans.refresh import (
-    FullRefreshNeeded,
     full_refresh_warehouse,
     incremental_fact_refresh,
     refresh_warehouse,
@@ -24,6 +23,7 @@ from flatledger.warehouse.catalog import open_warehouse
 from flatledger.warehouse.dimensions import date_dimension
 from flatledger.warehouse.fact import FACT_TABLE, build_fact_transactions, fact_table
 from flatledger.warehouse.lookups import load_lookups
+from flatledger.warehouse.upkeep import FullRefreshNeeded
 from tests.comparison import assert_same_rows
 from tests.samples import TOWNS, frame, odd_tables, sale, write_data
 
@@ -128,6 +128,14 @@ def test_extending_is_refused_where_stored_facts_would_be_wrong(spark, store, re
     assert (tables["dim_town"].count(), tables["dim_date"].count()) == (2, 3103)
 
 
+def test_a_failed_rebuild_does_not_hide_a_changed_lookup(refreshed):
+    refreshed([sale(floor_area_sqm="0")])
+    with pytest.raises(Exception, match="zero floor"):
+        refreshed([], towns=TOWNS[1:], strict=True)
+    with pytest.raises(FullRefreshNeeded, match="lookup"):
+        refreshed([], towns=TOWNS[1:], incremental=True)
+
+
 def test_a_second_incremental_refresh_adds_nothing(spark, store, tmp_path):
     data = write_data(tmp_path / "data", [sale()] * 3, {date(2025, 6, 1): [sale()]})
     figures = ["rows_before", "rows_added"]
