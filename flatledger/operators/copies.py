@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flatledger import settings
 from flatledger.functions.identity import may_share_hash, row_hash
 from flatledger.operators.projection import split_rows
+from flatledger.operators.skew import spread
 from flatledger.schemas import RAW_COLUMNS
 
 # The order in which different rows with one hash are numbered.
@@ -102,14 +103,10 @@ def _shared_ranges(histories: DataFrame, since: int) -> DataFrame:
 
 def _dealt_out(ranges: DataFrame) -> DataFrame:
     """Cut ranges into pieces and spread those over the cluster."""
-    spark = ranges.sparkSession
-    piece = settings.hot_key_rows(spark)
+    piece = settings.hot_key_rows(ranges.sparkSession)
     first, last = F.col("first_counter"), F.col("last_counter")
-    return (
-        ranges.withColumn("first_counter", F.explode(F.sequence(first, last, F.lit(piece))))
-        .withColumn("last_counter", F.least(last, first + (piece - 1)))
-        .repartition(settings.shuffle_partitions(spark))
-    )
+    pieces = ranges.withColumn("first_counter", F.explode(F.sequence(first, last, F.lit(piece))))
+    return spread(pieces.withColumn("last_counter", F.least(last, first + (piece - 1))))
 
 
 def _one_row_per_counter(ranges: DataFrame) -> DataFrame:

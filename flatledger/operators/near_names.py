@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators.joins import join_lookup
+from flatledger.operators.skew import spread
 from flatledger.sources.workspace import checkpointed, measured
 
 MAX_EDITS = 2
 SEGMENTS = 4
+# With more names than this per character of their length, a signature's names are not compared.
+CROWD_PER_CHARACTER = 4
 
 
 def comparable_name(text: Column | str) -> Column:
@@ -50,14 +53,14 @@ def near_links(names: DataFrame, keys: Sequence[str]) -> DataFrame:
     crowded = measured(
         index.groupBy("signature")
         .agg(F.count("*").alias("names"), F.max(F.length("name")).cast("bigint").alias("length"))
-        .where("names > (length + 1) * (length + 1)")
+        .where(F.col("names") > CROWD_PER_CHARACTER * (F.col("length") + 1))
         .select("signature")
     )
     if not crowded.count:
         return _compared_links(probes, index, keys)
     sparse = [join_lookup(side, crowded, ["signature"], "left_anti") for side in (probes, index)]
     in_crowds = join_lookup(probes, crowded, ["signature"], "left_semi").drop("signature")
-    by_pattern = _pattern_links(checkpointed(in_crowds.distinct()), keys)
+    by_pattern = _pattern_links(checkpointed(spread(in_crowds.distinct())), keys)
     return _compared_links(*sparse, keys).unionByName(by_pattern)
 
 
@@ -110,11 +113,28 @@ def _compared_links(probes: DataFrame, index: DataFrame, keys: Sequence[str]) ->
 def _pattern_links(names: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link each node to the first one that it shares a pattern with.
 
-    A pattern is a name with two wildcards, each put in place of a character or between two.
-    Names are within two edits exactly if they share one, so no comparison is needed.
+    A pattern is a name cut into a start, a middle and an end, with at most one character left
+    out at each cut. Names are within two edits exactly if they share one, so none are compared.
+    It is enough to cut where names part ways, or to make the second cut close behind the first.
     """
-    patterns = _with_wildcard(_with_wildcard(names, "first", start="0"), "second", start="first")
-    pattern = [*keys, "name", "first", "second"]
+    close_behind = F.expr("sequence(length(name) - head - 2, length(name) - head)")
+    patterns = (
+        checkpointed(spread(_with_forks(names, keys)))
+        .withColumn("head", F.explode(F.array_union("heads", F.array(F.length("name")))))
+        .withColumn("tail", F.explode(F.array_union("tails", close_behind)))
+        .selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (first_gap, second_gap)")
+        .withColumn("between", F.expr("length(name) - head - first_gap - second_gap - tail"))
+        .where(F.least("tail", "between") >= 0)
+        .selectExpr(
+            *keys,
+            "node",
+            "head",
+            "tail",
+            """left(name, head) || substr(name, head + first_gap + 1, between) || right(name, tail)
+               AS kept""",
+        )
+    )
+    pattern = ["kept", "head", "tail", *keys]
     shared = (
         patterns.groupBy(*pattern)
         .agg(F.min("node").alias("b"), F.max("node").alias("last"))
@@ -124,12 +144,20 @@ def _pattern_links(names: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_lookup(patterns, shared, pattern, "inner").selectExpr("node AS a", "b")
 
 
-def _with_wildcard(names: DataFrame, place: str, start: str) -> DataFrame:
-    """Every way to put a wildcard from ``start`` on: its ``place``, and the rest of the name."""
-    return (
-        names.selectExpr("*", f"explode(sequence({start}, length(name))) AS {place}")
-        .selectExpr("*", "explode(array(0, 1)) AS replaced")
-        .where(f"{place} + replaced <= length(name)")
-        .withColumn("name", F.expr(f"left(name, {place}) || substr(name, {place} + replaced + 1)"))
-        .drop("replaced")
+def _with_forks(names: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add after how many characters a name parts from others of its group.
+
+    ``heads`` counts them from the start of the name, and ``tails`` from its end.
+    """
+    steps = (
+        names.selectExpr("*", "stack(2, false, name, true, reverse(name)) AS (backwards, text)")
+        .selectExpr("*", "explode(sequence(0, length(name))) AS step")
+        .withColumn("path", F.xxhash64(*keys, "backwards", F.left("text", "step")))
+    )
+    following = F.expr("IF(step < length(name), ascii(substr(text, step + 1, 1)), -1)")
+    forks = steps.groupBy("path").agg((F.min(following) < F.max(following)).alias("is_fork"))
+    at_fork = join_lookup(steps, forks.where("is_fork"), ["path"]).where("is_fork OR step = 0")
+    return at_fork.groupBy(*names.columns).agg(
+        F.expr("collect_list(step) FILTER (WHERE is_fork AND NOT backwards) AS heads"),
+        F.expr("collect_list(step) FILTER (WHERE is_fork AND backwards) AS tails"),
     )

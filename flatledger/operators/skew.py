@@ -1,4 +1,4 @@
-"""Find the keys that hold too many rows for one task."""
+"""Find the keys that hold too many rows for one task, and share work out evenly."""
 
 from collections.abc import Sequence
 
@@ -44,3 +44,11 @@ def hot_key_test(rows: DataFrame | Measured, keys: Sequence[str]) -> Column | No
         return None
     literals = ", ".join(f"{row.fingerprint}L" for row in hot)
     return F.expr(f"{fingerprint} IN ({literals})")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all tasks, ahead of a step that makes many rows of each.
+
+    Spark sizes tasks by what they read, and would leave such a step to a few.
+    """
+    return rows.repartition(settings.shuffle_partitions(rows.sparkSession))

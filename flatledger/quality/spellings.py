@@ -9,6 +9,7 @@ from flatledger.operators.components import connected_components
 from flatledger.operators.copies import count_copies
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.near_names import comparable_name, near_links
+from flatledger.operators.skew import spread
 from flatledger.sales import having
 from flatledger.schemas import ADDRESS
 from flatledger.sources.inputs import read_snapshot
@@ -21,7 +22,7 @@ def spelling_clusters(occurrences: DataFrame, places: Sequence[str]) -> DataFram
     ``occurrences`` says with how many ``copies`` a ``node``, compared by its ``name``, occurs at
     the ``places``. Near names at one place are linked. The most used node is the standard.
     """
-    occurrences = checkpointed(occurrences)
+    occurrences = checkpointed(spread(occurrences))
     names = having(occurrences, *places).select(*places, "name", "node")
     components = connected_components(near_links(names, places))
     spellings = checkpointed(

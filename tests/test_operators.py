@@ -36,6 +36,14 @@ def short_names(random, count):
     return sorted({"".join(random.choices("ABÉ🏠", k=random.randrange(10))) for _ in range(count)})
 
 
+def mistyped(name, random):
+    """The name after up to three insertions, deletions or replacements."""
+    for _ in range(3):
+        place = random.randint(0, len(name))
+        name = name[:place] + random.choice(["", "A", "\0"]) + name[place + random.randrange(2) :]
+    return name
+
+
 def as_bag(rows):
     return Counter(map(tuple, rows.collect()))
 
@@ -137,10 +145,14 @@ def test_near_matches_find_every_pair_within_two_edits(either, random):
     assert set(as_bag(matches)) == {match for match in distances if match[2] <= 2}
 
 
-def test_near_links_connect_what_all_near_pairs_would(either, random):
+@pytest.mark.parametrize("crowd_per_character", [0, 4])
+def test_near_links_connect_what_all_pairs_would(either, random, monkeypatch, crowd_per_character):
+    monkeypatch.setattr("flatledger.operators.near_names.CROWD_PER_CHARACTER", crowd_per_character)
     crowd = [f"LOT {letter}{digit}" for letter in "ABCDEFGHIJ" for digit in range(10)]
     groups = {"a": short_names(random, 70), "b": [*crowd, "LOT", "LOT A1XY", "PLOTS A1", "LOTTERY"]}
-    rows = [(key, name, f"{key}/{name}") for key, names in groups.items() for name in names]
+    for number, name in enumerate(short_names(random, 300) * 4):
+        groups[f"pair {number}"] = [name, mistyped(name, random)]
+    rows = [(key, name, f"{key}/{n}") for key in groups for n, name in enumerate(groups[key])]
     links = near_links(frame(either, rows, key="string", name="string", node="string"), ["key"])
 
     near = [
