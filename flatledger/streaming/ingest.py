@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flatledger import settings
 from flatledger.functions.identity import row_hash
 from flatledger.functions.measures import sums
 from flatledger.functions.parsing import read_price
@@ -14,10 +15,10 @@ from flatledger.ingest.staging import as_main_rows
 from flatledger.operators.copies import counter_ranges, expand_counters
 from flatledger.schemas import ARCHIVE, PRICE_TYPE, RAW_COLUMNS
 from flatledger.sources.csv_files import USABLE, file_rows, unusable_files
-from flatledger.sources.inputs import read_archive, read_downloads, snapshot_days
+from flatledger.sources.inputs import read_archive, read_downloads
 from flatledger.sources.lock import single_run
 from flatledger.sources.tables import LoadedTable, Store, UpdatedTable
-from flatledger.sources.workspace import Measured, measured
+from flatledger.sources.workspace import BYTES_PER_FIELD, Measured, measured
 from flatledger.streaming.batches import for_each_batch, replay
 
 TALLY = {
@@ -28,6 +29,7 @@ TALLY = {
     "total_price": PRICE_TYPE,
 }
 ARRIVED_HASHES = {"row_md5sum": "string", "snapshot_date": "date"}
+HASH_BYTES = 32 + BYTES_PER_FIELD
 
 
 def landed_rows(store: Store) -> LoadedTable:
@@ -71,7 +73,8 @@ def merge_arrivals(rows: DataFrame, store: Store) -> DataStreamWriter:
 
     Whether a copy is new depends on how many came before it in its own snapshot. The hashes seen
     are kept in ``arrived_hashes``, since they grow with the register and would swamp a state
-    store. Only those of the batch's own days are read back.
+    store. Only those of the batch's own days are read back. If the batch's hashes are few enough
+    to broadcast, no other hash leaves the scans.
     """
     main = main_table(store)
     seen = LoadedTable(store.spark, store.path("arrived_hashes"), ARRIVED_HASHES)
@@ -79,14 +82,18 @@ def merge_arrivals(rows: DataFrame, store: Store) -> DataStreamWriter:
     def insert(batch: DataFrame, label: str) -> None:
         hashed = batch.withColumn("row_md5sum", row_hash())
         seen.append(hashed, label)
-        days = snapshot_days(seen.read_load(label))
-        if not days:
+        arrived = seen.read_load(label)
+        rows_per_day = dict(arrived.groupBy("snapshot_date").count().collect())
+        if not (days := sorted(rows_per_day)):
             return
-        so_far = Snapshots(seen.read(), days).on(days)
         with single_run(store.spark, store.folder):
-            unseen = _filling(measured(_shortfalls(so_far, main.read())), Snapshots(hashed, days))
+            hashes, stored = seen.read(), main.read()
+            if sum(rows_per_day.values()) * HASH_BYTES <= settings.broadcast_bytes(store.spark):
+                hashes = hashes.join(F.broadcast(arrived), "row_md5sum", "left_semi")
+                stored = stored.join(F.broadcast(arrived), "row_md5sum", "left_semi")
+            shortfalls = measured(_shortfalls(Snapshots(hashes, days).on(days), stored))
             main.create_if_absent()
-            main.append(unseen, next_load(main, days[-1]))
+            main.append(_filling(shortfalls, Snapshots(hashed, days)), next_load(main, days[-1]))
 
     return for_each_batch(rows, store, "main", insert)
 
