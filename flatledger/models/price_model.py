@@ -41,12 +41,20 @@ FORMULA = {
     "last_month": "int",
     "terms": "array<struct<name:string,mean:double,weight:double>>",
 }
-# Per block: its number of sales, the sums of their errors and times, and the sums of products of
-# both around the block's own means.
+# Per place: its sales with the sums of their errors and times, and its known leases with the sum
+# of the times at which they end.
+SUMS = {
+    "sales": "bigint",
+    "error": "double",
+    "time": "double",
+    "leases": "bigint",
+    "lease_end": "double",
+}
+# Blocks also have sums of products around their own means.
 BLOCKS = {
     **dict.fromkeys(ADDRESS, "string"),
-    "sales": "bigint",
-    **dict.fromkeys(["error", "time", "error_error", "error_time", "time_time"], "double"),
+    **SUMS,
+    **dict.fromkeys(["error_error", "error_time", "time_time"], "double"),
 }
 
 
@@ -65,11 +73,11 @@ class Formula:
     last_month: int
     terms: Sequence[Term]
 
-    def apply(self, flats: DataFrame) -> DataFrame:
+    def apply(self, flats: DataFrame, lease: str = "lease") -> DataFrame:
         """Add its value as ``explained``. A missing property counts as an average one."""
         parts = (F.zeroifnull(weight * (F.col(name) - mean)) for name, mean, weight in self.terms)
         explained = sum(parts, F.lit(self.level))
-        return flats.withColumns(_inputs(self.last_month)).withColumn("explained", explained)
+        return flats.withColumns(_inputs(self.last_month, lease)).withColumn("explained", explained)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row with the columns of ``FORMULA``."""
@@ -111,17 +119,24 @@ class PriceModel:
         return cls(formula, checkpointed(_block_errors(formula.apply(having(plausible, "town")))))
 
     def predict(self, flats: DataFrame) -> DataFrame:
-        """Add ``predicted_price``: finite and above zero for every flat with such an area."""
+        """Add ``predicted_price``: finite and above zero for every flat with such an area.
+
+        A missing lease is taken to end with those of the narrowest place that has any.
+        """
         located, effect = flats, F.lit(0.0)
         drift = F.zeroifnull("drift")
         for place, keys in PLACES.items():
             located = join_lookup(located, self._places[place], keys, keys_from=flats)
             own = F.zeroifnull(F.col(f"{place}_error") - drift * F.col(f"{place}_time"))
             effect = (own + PRIOR_SALES * effect) / (F.zeroifnull(f"{place}_sales") + PRIOR_SALES)
+        lease_ends = (F.try_divide(f"{at}_lease_end", f"{at}_leases") for at in reversed(PLACES))
+        likely_lease = F.coalesce(*lease_ends) - F.col("sale_month") / 12
+        located = computed_once(located, likely_lease=F.coalesce("lease", likely_lease))
         log_price = (
             F.log("floor_area_sqm") + F.col("explained") + effect + drift * F.zeroifnull("time")
         )
-        valued = computed_once(self.formula.apply(located), predicted_price=finite_exp(log_price))
+        explained = self.formula.apply(located, lease="likely_lease")
+        valued = computed_once(explained, predicted_price=finite_exp(log_price))
         return valued.select(*flats.columns, "predicted_price")
 
     def noise(self) -> float:
@@ -146,22 +161,22 @@ class PriceModel:
         """The sums of the blocks for each kind of place, and for towns also their ``drift``."""
         places = {}
         for place, keys in PLACES.items():
-            totals = [F.sum(name).alias(f"{place}_{name}") for name in ("sales", "error", "time")]
+            totals = [F.sum(name).alias(f"{place}_{name}") for name in SUMS]
             if place == "town":
                 totals.append(F.expr(f"sum(error_time) / (sum(time_time) + {PRIOR_SPAN}) AS drift"))
             places[place] = measured(self.blocks.groupBy(*keys).agg(*totals))
         return places
 
 
-def _inputs(last_month: int) -> dict[str, Column]:
+def _inputs(last_month: int, lease: str = "lease") -> dict[str, Column]:
     """The numbers that enter the formula, each held within what a real flat can have."""
-    lease = clamped(F.col("lease").cast("double"), 1, 99)
+    lease_years = clamped(F.col(lease).cast("double"), 1, 99)
     time = clamped((F.col("sale_month") - last_month) / 12, -100, TREND_REACH)
     return {
         "log_area": F.log(clamped(F.col("floor_area_sqm"), 10, 1000)),
         "height": clamped(F.col("storey").cast("double"), 1, 100),
-        "lease_years": lease,
-        "log_lease": F.log(lease),
+        "lease_years": lease_years,
+        "log_lease": F.log(lease_years),
         "time": time,
         **{f"time_from_{years}": F.greatest(time, F.lit(-years)) for years in TREND_BENDS},
     }
@@ -175,5 +190,11 @@ def _block_errors(explained: DataFrame) -> DataFrame:
     return (
         explained.withColumn("error", F.col("label") - F.col("explained"))
         .groupBy(*ADDRESS)
-        .agg(F.count("*").alias("sales"), *sums("error", "time"), *products)
+        .agg(
+            F.count("*").alias("sales"),
+            *sums("error", "time"),
+            F.count("lease_years").alias("leases"),
+            F.sum(F.col("sale_month") / 12 + F.col("lease_years")).alias("lease_end"),
+            *products,
+        )
     )

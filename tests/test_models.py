@@ -207,6 +207,19 @@ def test_planted_errors_get_the_highest_scores_for_the_right_reason(spark, mediu
     assert found.score.min() > 6 > scores.score.quantile(0.98)
 
 
+@of_job("suspicious_sale_scores")
+@on_data("medium")
+def test_an_unreadable_lease_does_not_make_the_price_look_odd(result, data_dir):
+    sales = query(
+        data_dir,
+        """SELECT abs(price_deviation) AS deviation FROM result
+           WHERE row_md5sum IN (SELECT row_md5sum FROM sales WHERE lease IS NULL)""",
+        result=result,
+    )
+    assert len(sales) > 50
+    assert sales.deviation.quantile(0.9) < 2
+
+
 @of_job("suspicious_sale_scores")
 @on_data("odd", "huge")
 def test_every_odd_sale_gets_a_finite_score(result, data_dir):
