@@ -63,8 +63,10 @@ def resale_price_range_model(
     model = PriceModel.fit(past.where(~is_kept_back))
 
     log_error = F.log("resale_price") - F.log("predicted_price")
-    bounds = grid_quantiles(log_error, RANGE_SHARES, step=0.002)
-    below, above = model.predict(past.where(is_kept_back)).agg(bounds).first()[0] or (0.0, 0.0)
+    errors = model.predict(past.where(is_kept_back)).select(*SALE, log_error.alias("error"))
+    # Equal sales count once; a large group of them would shrink the range to their one error.
+    bounds = errors.distinct().agg(grid_quantiles(F.col("error"), RANGE_SHARES, step=0.002))
+    below, above = bounds.first()[0] or (0.0, 0.0)
     ranged = model.predict(current).select(
         *SALE,
         finite_exp(F.log("predicted_price") + below).alias("low_price"),

@@ -53,6 +53,13 @@ def test_price_ranges_hold_four_in_five_and_are_narrow(spark, medium_data, store
     assert report.model_coverage == pytest.approx(coverage)
 
 
+def test_many_copies_of_one_recent_sale_do_not_narrow_the_ranges(spark, medium_data, tmp_path):
+    rows = read_rows(medium_data, "resale_snapshot")
+    data = write_data(tmp_path, rows + [sale(month="2024-11")] * (len(rows) // 2))
+    sales = resale_price_range_model(spark, data).toPandas()
+    assert 0.72 < sales.resale_price.between(sales.low_price, sales.high_price).mean() < 0.88
+
+
 @pytest.mark.parametrize(
     ("job", "predicted"),
     [
