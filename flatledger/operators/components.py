@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,17 +9,25 @@ from flatledger.operators.joins import join_lookup
 from flatledger.sources.workspace import Measured, measured
 
 
-def connected_components(links: DataFrame) -> Measured:
+def connected_components(
+    links: DataFrame, finish: Callable[[DataFrame], Measured] | None = None
+) -> Measured:
     """``node`` and ``component`` for each node that ``links`` (``a``, ``b``) join to another.
 
     In each pass every node takes the name of the first node among itself and its neighbours,
     and links within a name vanish. Shuffling the order between passes makes the graph shrink by
     a constant factor, so even a long path needs only a logarithmic number of them. A component
     is named after one of its nodes, the same one for the same links.
+
+    ``finish`` may give ``node`` and ``name`` for all links that are left, in one step. It is only
+    called once they are measured to fit into a broadcast.
     """
     remaining = _distinct_links(links)
     renamings: list[Measured] = []
     while remaining.count or not renamings:
+        if finish and remaining.fits_broadcast:
+            renamings.append(finish(remaining.rows))
+            break
         names = measured(_first_neighbours(remaining.rows, shuffle=len(renamings)))
         renamings.append(names)
         renamed = remaining.rows

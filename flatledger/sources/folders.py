@@ -42,6 +42,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(file, True).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file under a name that is still free."""
+    file_system, file = _resolve(spark, path)
+    stream = file_system.create(file, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    file_system, file = _resolve(spark, path)
+    return file_system.getFileStatus(file).getLen()
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a folder to a name that is still free."""
     file_system, old = _resolve(spark, source)
