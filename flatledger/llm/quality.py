@@ -189,7 +189,7 @@ def _measurements(text: Column) -> Column:
             "n_exclamations": characters("!"),
             "n_bullet_lines": lines_like(r"\A\s*[-*•‣▪]\s"),
             "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
-            "n_broken_chars": characters(r"\x00-\x08\x0E-\x1F\x7F�"),
+            "n_broken_chars": characters(r"\x00-\x08\x0E-\x1F\x7F\x{FFFD}"),
         }
         return F.struct(*(values[name].cast("long").alias(name) for name in MEASUREMENTS))
 
@@ -212,6 +212,7 @@ def _repeat_words(words: Column) -> Column:
 
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+    windows = F.transform(starts, spelt_out)
     return (
         F.when(F.size(words) <= WINDOW_WORDS, 0)
         .when(F.size(F.array_distinct(hashes)) == F.size(starts), 0)
