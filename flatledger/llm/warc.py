@@ -94,25 +94,24 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Segments may lie in any files and order. They are grouped by origin, ordered by number, and
     checked against the total length; only they are shuffled. ``payload`` is the block without its
-    HTTP head and chunk framing. Nothing damaged is dropped: it gets a ``fault`` and no payload.
-    A compressed archive is streamed; a plain one is read whole, and must be under 2 GB.
+    HTTP head and chunk framing, and empty in a revisit. Nothing damaged is dropped: it gets a
+    ``fault`` and no payload. A compressed archive is streamed; a plain one is read whole, and must
+    be under 2 GB.
     """
     records = _physical_records(spark, folder)
     whole = records.where("segment IS NULL").drop(*SEGMENT_COLUMNS).withColumn("segments", F.lit(1))
     logical = whole.unionByName(_reassembled(records.where("segment IS NOT NULL")))
 
     is_http = F.lower("content_type").startswith("application/http")
-    decoded = add_columns(
-        logical,
-        [F.when(F.col("fault").isNull(), F.col("block")), is_http],
-        _payloads,
-        "block binary",
-    ).withColumnRenamed("block", "payload")
+    sound_block = F.expr("IF(fault IS NULL, IF(record_type = 'revisit', X'', block), NULL)")
+    decoded = add_columns(logical, [sound_block, is_http], _payloads, "block binary")
+    decoded = decoded.withColumnRenamed("block", "payload")
     digested = decoded.withColumn("payload_digest", F.sha2("payload", 256))
     fault = """
         CASE WHEN fault IS NOT NULL THEN fault
              WHEN payload IS NULL THEN 'broken HTTP framing'
-             WHEN record_type != 'revisit' AND declared_digest RLIKE '^sha256:[0-9a-f]{64}$'
+             WHEN record_type = 'revisit' THEN NULL
+             WHEN declared_digest RLIKE '^sha256:[0-9a-f]{64}$'
                   AND declared_digest != 'sha256:' || payload_digest THEN 'wrong digest'
         END"""
     checked = digested.withColumn("fault", F.expr(fault))
