@@ -8,6 +8,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from flatledger.functions.csv_text import BYTE_ORDER_MARK
+
 PATH_STEPS = 8
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,6 +50,7 @@ DESCRIPTIVE_PREFIXES = ("has-", "no-", "with-", "without-", "tag-", "category-")
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+MARKUP_START = re.compile("<[A-Za-z/!?]")
 DIGITS = re.compile(r"\d+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -87,8 +90,10 @@ class Page(HTMLParser):
         self._open_tags = Counter()
         self._block = 0
         # To a browser these are comments, while the parser fails on some of them.
-        self.feed(html.removeprefix("﻿").replace("<![", "<! ["))
-        self.close()
+        self.feed(html.removeprefix(BYTE_ORDER_MARK).replace("<![", "<! ["))
+        # What is left unparsed is text, unless the page breaks off inside a tag or comment.
+        if not MARKUP_START.match(self.rawdata):
+            self.close()
         for element in self._open:
             element.end_run = len(self.runs)
 

@@ -91,7 +91,9 @@ class _ScoredPage:
             if is_container:
                 path = ">".join(element.path)
                 self.containers[path].append(element)
-                scores[path] += weights[element] * _bonus(element, element in headed)
+                # What calls itself the article is a candidate even if it holds only links.
+                weight = max(weights[element], element.tag in TAG_BONUS)
+                scores[path] += weight * _bonus(element, element in headed)
         self.best = max(+scores, key=scores.get, default=None)
 
     def text(self, path: str | None) -> str:
