@@ -75,7 +75,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, penalty_per_word: float = 0.05
+    docs: DataFrame, model: LanguageModel, text: str = "text", penalty_per_word: float = 0.05
 ) -> DataFrame:
     """Add ``languages`` with their shares, ``lang_pred`` and its share as ``score``.
 
@@ -91,15 +91,18 @@ def identify_languages(
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return add_columns(
         docs,
-        [text_or_empty("text")],
+        [text_or_empty(text)],
         lambda texts: _predictions(shared.value, penalty_per_word, texts),
         PREDICTION,
     )
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
+def keep_known_languages(
+    docs: DataFrame, model: LanguageModel, min_share: float = 0.5
+) -> DataFrame:
     """The rows in which the model's languages hold ``min_share``, with their own columns."""
-    judged = identify_languages(docs.select("text", F.struct("*").alias("document")), model)
+    wrapped = docs.select(F.struct("*").alias("document"))
+    judged = identify_languages(wrapped, model, "document.text")
     unknown = F.coalesce(F.try_element_at("languages", F.lit(UNDETERMINED)), F.lit(0.0))
     return judged.where((F.size("languages") > 0) & (1 - unknown >= min_share)).select("document.*")
 

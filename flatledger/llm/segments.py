@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from flatledger.llm.arrays import offsets_of, ranges
 
 MAX_MODEL_BYTES = 64 << 20
-REMEMBERED_SEGMENTS = 600_000
+REMEMBERED_SEGMENTS = 300_000
 LONGEST_REMEMBERED = 48
 SEGMENTS_PER_CALL = 2_000
 

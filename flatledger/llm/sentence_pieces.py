@@ -3,8 +3,6 @@
 Both are narrow steps: no row is shuffled, and the model is the only broadcast.
 """
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,8 +33,9 @@ def encode_with_offsets(
     return add_columns(
         docs,
         [text_or_empty(text).cast("binary")],
-        lambda texts: _encoder(model.value).encode(texts.to_pylist(), add_end),
+        lambda encoder, texts: encoder.encode(texts.to_pylist(), add_end),
         "ids array<int>, byte_offsets array<int>",
+        tool=lambda: _AligningEncoder(model.value),
     )
 
 
@@ -44,12 +43,16 @@ def decode_ids(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
     """Add or replace ``decoded``, the text of the ids. Null ids and null lists count as none."""
     model = broadcast_model(rows.sparkSession, model_path)
 
-    def decode(lists: pa.ListArray) -> list:
-        processor = _decoder(model.value)
+    def decode(processor: SentencePieceProcessor, lists: pa.ListArray) -> list:
         return [[processor.decode(row.values.drop_null().to_numpy()) for row in lists]]
 
-    lists = F.coalesce(quoted(ids), F.array()).cast("array<int>")
-    return add_columns(rows, [lists], decode, "decoded string")
+    return add_columns(
+        rows,
+        [F.coalesce(quoted(ids), F.array()).cast("array<int>")],
+        decode,
+        "decoded string",
+        tool=lambda: SentencePieceProcessor(model_proto=model.value),
+    )
 
 
 class _AligningEncoder:
@@ -98,13 +101,3 @@ def _size(piece: str) -> int:
 def _word_starts(data: np.ndarray) -> np.ndarray:
     is_space = data == SPACE
     return np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
-
-
-@lru_cache(maxsize=1)
-def _encoder(model: bytes) -> _AligningEncoder:
-    return _AligningEncoder(model)
-
-
-@lru_cache(maxsize=1)
-def _decoder(model: bytes) -> SentencePieceProcessor:
-    return SentencePieceProcessor(model_proto=model)

@@ -6,6 +6,7 @@ The functions that are passed in return their columns in the order of the stated
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakSet
@@ -21,28 +22,38 @@ from flatledger.sources import folders
 from flatledger.sources.workspace import shared_folder
 
 SLICE_BYTES = 4 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _equipped_contexts = WeakSet()
 
 
-def map_slices(rows: DataFrame, function: Callable[..., Sequence], schema: str) -> DataFrame:
-    """Call ``function`` with the columns of each slice of ``rows``; it may return any rows."""
-    ship_library(rows.sparkSession)
+def map_slices(
+    rows: DataFrame, function: Callable[..., Sequence], schema: str, tool: Callable | None = None
+) -> DataFrame:
+    """Call ``function`` with the columns of each slice of ``rows``; it may return any rows.
+
+    ``tool`` makes a first argument for it, once in each task. It is gone when the task ends, so
+    it takes no memory from the later jobs of a reused worker.
+    """
+    prepare_workers(rows.sparkSession)
     layout = _arrow_schema(schema)
 
     def run(batches):
-        for batch in batches:
-            for part in _slices(batch):
-                yield pa.record_batch(list(function(*part.columns)), schema=layout)
+        for _, columns in _results(batches, function, tool, first_input=0):
+            yield pa.record_batch(columns, schema=layout)
 
     return rows.mapInArrow(run, schema)
 
 
 def add_columns(
-    rows: DataFrame, inputs: Sequence[Column], function: Callable[..., Sequence], schema: str
+    rows: DataFrame,
+    inputs: Sequence[Column],
+    function: Callable[..., Sequence],
+    schema: str,
+    tool: Callable | None = None,
 ) -> DataFrame:
     """Append the columns that ``function`` computes from ``inputs``, replacing namesakes."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     added = StructType.fromDDL(schema)
     kept = rows.drop(*added.names).columns
     sent = _numbered(rows.select(*map(quoted, kept), *inputs))
@@ -50,10 +61,9 @@ def add_columns(
     layout, names, width = to_arrow_schema(added), returned.names, len(kept)
 
     def run(batches):
-        for batch in batches:
-            for part in _slices(batch):
-                new = pa.record_batch(list(function(*part.columns[width:])), schema=layout)
-                yield pa.record_batch(part.columns[:width] + new.columns, names=names)
+        for part, columns in _results(batches, function, tool, first_input=width):
+            new = pa.record_batch(columns, schema=layout)
+            yield pa.record_batch(part.columns[:width] + new.columns, names=names)
 
     return sent.mapInArrow(run, returned).toDF(*kept, *added.names)
 
@@ -62,7 +72,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Sequence], schema: str
 ) -> DataFrame:
     """Call ``function`` with each group. The caller must have bounded the groups' size."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = _arrow_schema(schema)
     return rows.groupBy(*keys).applyInArrow(
         lambda group: pa.table(list(function(group)), schema=layout), schema
@@ -76,7 +86,7 @@ def quoted(name: str) -> Column:
 
 def text_or_empty(name: str) -> Column:
     """A text column in which null has become the empty text."""
-    return F.coalesce(quoted(name).cast("string"), F.lit(""))
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def new_shared_path(spark: SparkSession, purpose: str) -> str:
@@ -84,8 +94,14 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
     return folders.child(shared_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the Python workers, so that it need not be installed beside them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the Python workers, so that it need not be installed beside them.
+
+    Arrow batches lie outside the heap, on both sides. Unless the session has chosen their size,
+    they are kept to less than a slice.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, SLICE_BYTES * 3 // 4)
     if spark.sparkContext in _equipped_contexts:
         return
     package = Path(flatledger.__file__).parent
@@ -101,6 +117,17 @@ def ship_library(spark: SparkSession) -> None:
     _equipped_contexts.add(spark.sparkContext)
 
 
+def _results(
+    batches: Iterator[pa.RecordBatch], function: Callable, tool: Callable | None, first_input: int
+) -> Iterator[tuple[pa.RecordBatch, list]]:
+    tools = []
+    for part in chain.from_iterable(map(_slices, batches)):
+        if tool and not tools:
+            tools.append(tool())
+        yield part, list(function(*tools, *part.columns[first_input:]))
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
         half = batch.num_rows // 2

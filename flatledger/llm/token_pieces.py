@@ -5,7 +5,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -68,8 +68,8 @@ def token_pieces(
     model = broadcast_model(docs.sparkSession, vocabulary.path)
     id_type = vocabulary.id_type() if with_ids else None
 
-    def cut(doc_ids: pa.Array, texts: pa.Array) -> list:
-        ids, offsets = _encoder(model.value, vocabulary.splits_words).encode(texts.to_pylist())
+    def cut(encoder: SegmentEncoder, doc_ids: pa.Array, texts: pa.Array) -> list:
+        ids, offsets = encoder.encode(texts.to_pylist())
         ids = np.insert(ids, offsets[1:], vocabulary.end_id).astype("<u4")
         tokens = np.diff(offsets) + 1
         counts = -(-tokens // capacity)
@@ -85,7 +85,8 @@ def token_pieces(
         return columns
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").cast("binary"))
-    pieces = map_slices(texts, cut, f"{PIECES}, copy long{', ids binary' if with_ids else ''}")
+    schema = f"{PIECES}, copy long{', ids binary' if with_ids else ''}"
+    pieces = map_slices(texts, cut, schema, lambda: _encoder(model.value, vocabulary.splits_words))
     is_repeat = F.col("copy") > 0
     return pieces.withColumn("copy", F.when(is_repeat, F.xxhash64("copy", F.spark_partition_id())))
 
@@ -101,7 +102,6 @@ def _copy_numbers(keys: Iterable) -> list[int]:
     return [next(counters[key]) for key in keys]
 
 
-@lru_cache(maxsize=1)
 def _encoder(model: bytes, splits_words: bool) -> SegmentEncoder:
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from flatledger.llm import warc_format
 from flatledger.llm.copies import nulls_last, one_per_key
 from flatledger.llm.files import write_blobs
-from flatledger.llm.tasks import SLICE_BYTES, add_columns, map_slices, ship_library, text_or_empty
+from flatledger.llm.tasks import (
+    SLICE_BYTES,
+    add_columns,
+    map_slices,
+    prepare_workers,
+    text_or_empty,
+)
 from flatledger.operators.joins import join_lookup
 from flatledger.sources.workspace import checkpointed, measured
 
@@ -180,7 +186,7 @@ def _physical_records(spark: SparkSession, folder: str) -> DataFrame:
     plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(folder)
     parts = streamed.select(file, F.col("value").cast("binary")).union(plain.select(file, "content"))
 
-    ship_library(spark)
+    prepare_workers(spark)
     schema = ", ".join(f"{name} string" for name in [*FIELDS, "fault"]) + ", block binary"
     numbers = ("page_id", "segment", "total_length")
     return parts.mapInArrow(_parsed, schema).withColumns(
