@@ -42,7 +42,7 @@ def selected_totals(
 def merged_averages(totals: GroupedData, *labels: Column) -> DataFrame:
     """``sales``, ``priced_sales`` and ``avg_price`` of grouped totals; never a mean of means."""
     merged = totals.agg(*labels, *merged_price_totals())
-    return merged.withColumn("avg_price", mean_price()).drop("price_sum")
+    return merged.withColumn("avg_price", mean_price()).drop("price_sum", "exact_sum")
 
 
 def price_by(
@@ -83,13 +83,15 @@ def price_by_remaining_lease_text(
 def price_by_flat_type_year_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average price by flat type with one column per year of the calendar, and one for all."""
     years = range(settings.CALENDAR_START.year, settings.run_day(spark).year + 1)
-    cells = {f"avg_{year}": f"year = {year}" for year in years} | {"avg_all": "true"}
-    mean = "try_divide(sum(price_sum) FILTER (WHERE {0}), sum(priced_sales) FILTER (WHERE {0}))"
-    return (
-        selected_totals(spark, data_dir, ["flat_type", "year"], EVERYTHING)
-        .groupBy("flat_type")
-        .agg(*(F.expr(mean.format(in_cell)).alias(name) for name, in_cell in cells.items()))
+    cells = {f"avg_{year}": year for year in years} | {"avg_all": None}
+    totals = selected_totals(spark, data_dir, ["flat_type", "year"], EVERYTHING)
+    with_all_years = totals.withColumn("year", F.explode(F.array("year", F.lit(None))))
+    means = (
+        F.max(F.when(F.col("year").eqNullSafe(year), F.col("avg_price"))).alias(name)
+        for name, year in cells.items()
     )
+    averages = merged_averages(with_all_years.groupBy("flat_type", "year"))
+    return averages.groupBy("flat_type").agg(*means)
 
 
 def price_by_region(

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flatledger.dashboard.averages import merged_averages
 from flatledger.dashboard.selection import EVERYTHING, Selection
@@ -16,8 +17,8 @@ def star_price_by(
 ) -> DataFrame:
     """Sales and average price by any columns of the fact table and its dimensions.
 
-    Only the dimensions that the question needs are joined, and they are joined to totals. A sale
-    without a key is kept, with null names; one whose key is listed twice counts twice.
+    Only the dimensions that the question needs are joined, and they are joined to totals. Each
+    fact row counts once. Its names are null where its key is null or does not settle them.
     """
     fact = selection.fact_rows(tables[FACT_TABLE])
     looked_up = {*keys, *(["region"] if selection.regions else [])} - set(fact.columns)
@@ -27,5 +28,14 @@ def star_price_by(
     grain = [column for column in fact.columns if column in (*keys, *needed.values())]
     totals = fact.groupBy(*grain).agg(*price_totals())
     for name, key in needed.items():
-        totals = totals.join(tables[name], key, "left")
+        totals = totals.join(_one_row_per_key(tables[name], key), key, "left")
     return merged_averages(selection.in_regions(totals).groupBy(*keys))
+
+
+def _one_row_per_key(dimension: DataFrame, key: str) -> DataFrame:
+    """Hand-kept ids may repeat. A value stays only if all rows with the id agree on it."""
+    agreed = (
+        F.expr(f"IF(min({name}) = max({name}) AND count({name}) = count(*), min({name}), NULL)")
+        for name in dimension.drop(key).columns
+    )
+    return dimension.groupBy(key).agg(*agreed).toDF(key, *dimension.drop(key).columns)

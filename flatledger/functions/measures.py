@@ -43,7 +43,7 @@ def sale_bands() -> dict[str, Column]:
 
 
 def price_per_sqm(price: Column, area: Column) -> Column:
-    """Price over area, to the cent; null for a zero area."""
+    """The floating-point quotient of price and area, to the cent; null for a zero area."""
     return F.round(F.try_divide(price.cast("double"), area), 2)
 
 
@@ -70,23 +70,26 @@ def finite_exp(exponent: Column) -> Column:
 def price_totals() -> list[Column]:
     """Aggregates from which a mean price follows, and which can be added up further.
 
-    The sum is a double: it cannot overflow, and adds whole dollars exactly up to 9e15.
+    ``exact_sum`` is a decimal, and null if it overflows. Then the double ``price_sum`` stands in.
     """
     return [
         F.count("*").alias("sales"),
         F.count("resale_price").alias("priced_sales"),
         F.sum(F.col("resale_price").cast("double")).alias("price_sum"),
+        F.try_sum("resale_price").alias("exact_sum"),
     ]
 
 
 def merged_price_totals() -> list[Column]:
     """Aggregates that add up rows made by :func:`price_totals`."""
-    return sums("sales", "priced_sales", "price_sum")
+    all_are_exact = F.expr("bool_and(exact_sum IS NOT NULL OR priced_sales = 0)")
+    exact_sum = F.when(all_are_exact, F.try_sum("exact_sum")).alias("exact_sum")
+    return [*sums("sales", "priced_sales", "price_sum"), exact_sum]
 
 
-def mean_price(total: str = "price_sum", count: str = "priced_sales") -> Column:
-    """The mean of a stored total and count; null without any price."""
-    return F.try_divide(F.col(total), F.col(count))
+def mean_price() -> Column:
+    """The mean of :func:`price_totals`; null without any price."""
+    return F.try_divide(F.coalesce(F.col("exact_sum").cast("double"), "price_sum"), "priced_sales")
 
 
 def sums(*columns: str) -> list[Column]:

@@ -21,7 +21,7 @@ def monthly_figure_restatements(spark: SparkSession, data_dir: str) -> DataFrame
     figures = (
         calendar_sales(archive.rows)
         .groupBy("snapshot_date", "date")
-        .agg(*price_totals(), F.try_sum("resale_price").alias("exact_sum"))
+        .agg(*price_totals())
         .withColumn("avg_price", mean_price())
     )
     # A snapshot's figures are the 'after' of its own day and the 'before' of the next.
@@ -75,14 +75,14 @@ def stale_row_price_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     current = (
         calendar_sales(snapshot)
         .groupBy("year", "flat_type")
-        .agg(*price_totals(), F.try_sum("resale_price").cast("double").alias("exact_sum"))
-        .withColumn("price_sum", F.coalesce("exact_sum", "price_sum"))
+        .agg(*price_totals())
+        .withColumn("current_mean", mean_price())
     )
-    main_mean, current_mean = mean_price("main_sum", "main_priced"), mean_price()
+    main_mean, current_mean = F.try_divide("main_sum", "main_priced"), F.col("current_mean")
     return (
         main.unionByName(current, allowMissingColumns=True)
         .groupBy("year", "flat_type")
-        .agg(*sums("main_sales", "main_priced", "main_sum", "sales", "priced_sales", "price_sum"))
+        .agg(*sums("main_sales", "main_priced", "main_sum", "sales", "current_mean"))
         .withColumns(zeros_for_nulls("main_sales", "sales"))
         .select(
             "year",
