@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _ingest(options: Namespace) -> None:
     """Load the run day's downloads into the main table."""
     spark, target = _session(options), options.target or options.data
-    ingest_day(spark, options.data, target, settings.run_day(spark), options.large_files)
+    ingest_day(spark, options.data, target, settings.run_day(spark))
 
 
 def _watch(options: Namespace) -> None:
@@ -132,8 +132,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    ingest = add(_ingest, common, target)
-    ingest.add_argument("--large-files", action="store_true", help="split files over many tasks")
+    add(_ingest, common, target)
 
     watch = add(_watch, common, target)
     watch.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")

@@ -18,7 +18,8 @@ _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_BARE_TEXT}'
 _ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+{_BARE_TEXT}'
 
 RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!\r?\n|\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
-CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+(?:\r?\n|\z)"
+CLOSED_TEXT = rf"\A{_CLOSED_FIELD}(?:\r?\n{_LINE_WITHOUT_QUOTES}|(?:,|\r?\n){_CLOSED_FIELD})*+\z"
 FIELD_AND_COMMA = rf"({_ANY_FIELD}),"
 QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)'
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -30,9 +31,24 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(without_mark.otherwise(text), F.lit(RECORD), 0)
 
 
-def has_open_quote(record: Column) -> Column:
-    """Whether the record ends inside a quoted field."""
-    return ~record.rlike(CLOSED_RECORD)
+def first_record(text: Column) -> Column:
+    """The first record of a text, or an empty text if it has none."""
+    return F.regexp_extract(text, RECORD, 0)
+
+
+def has_open_quote(text: Column) -> Column:
+    """Whether a text of any number of records ends inside a quoted field."""
+    return text.contains('"') & ~text.rlike(CLOSED_TEXT)
+
+
+def ends_quoted_record(text: Column) -> Column:
+    """Whether a text that begins inside a quoted field holds the end of that record."""
+    return F.concat(F.lit('"'), text).rlike(CLOSED_RECORD)
+
+
+def rest_of_quoted_record(text: Column) -> Column:
+    """The part of a text that begins inside a quoted field which belongs to that record."""
+    return F.substr(first_record(F.concat(F.lit('"'), text)), F.lit(2))
 
 
 def count_fields(record: Column) -> Column:

@@ -9,9 +9,24 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.schemas import ARCHIVE, RAW_COLUMNS, SNAPSHOT
-from flatledger.sources.csv_files import file_rows, inspect_files, unusable_files
-from flatledger.sources.inputs import LANDING, of_day, read_downloads, snapshot_days
+from flatledger.sources import folders
+from flatledger.sources.csv_files import (
+    file_rows,
+    inspect_files,
+    judged_as_whole_files,
+    unusable_files,
+)
+from flatledger.sources.inputs import (
+    LANDING,
+    download_days,
+    landed_days,
+    of_day,
+    read_download_pieces,
+    read_landed,
+    read_table,
+)
 from flatledger.sources.tables import Store, no_rows
+from flatledger.sources.workspace import checkpointed, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -20,36 +35,23 @@ SET_ASIDE = "unusable_files"
 
 @contextmanager
 def inspected_downloads(files: DataFrame) -> Iterator[DataFrame]:
-    """The files with their verdicts, cached for the block so that each is parsed once."""
-    inspected = inspect_files(files, RAW_COLUMNS).persist()
-    try:
-        yield inspected
-    finally:
-        inspected.unpersist()
+    """The files with their verdicts. Each is read and split once, and kept by day for the block."""
+    spark, inspected = files.sparkSession, inspect_files(files, RAW_COLUMNS)
+    with folders.temporary_path(spark, folders.child(shared_folder(spark), "inspected-")) as path:
+        inspected.write.partitionBy("snapshot_date").parquet(path)
+        yield judged_as_whole_files(read_table(spark, path, dict(inspected.dtypes)))
 
 
-def land_day(downloads: DataFrame, store: Store, day: date) -> int:
+def land_day(inspected: DataFrame, store: Store, day: date) -> int:
     """Replace a day's landed snapshot and its list of unusable files; return the rows saved."""
-    refused = Observation()
-    files = downloads.where(F.col("snapshot_date") == day).drop("snapshot_date")
-    with inspected_downloads(files) as inspected:
-        unusable = unusable_files(inspected).observe(refused, F.count("*").alias("count"))
-        store.replace(of_day(SET_ASIDE, day), unusable)
-        saved = land_rows(file_rows(inspected, RAW_COLUMNS), store, day)
-    if refused.get["count"]:
-        log.warning("%s: %d unusable files are in %s", day, refused.get["count"], SET_ASIDE)
+    files = inspected.where(F.col("snapshot_date") == day).drop("snapshot_date")
+    if refused := _replace_day(store, SET_ASIDE, day, unusable_files(files)):
+        log.warning("%s: %d unusable files are in %s", day, refused, SET_ASIDE)
+    saved = _replace_day(store, LANDING, day, file_rows(files, RAW_COLUMNS))
+    log.log(logging.INFO if saved else logging.WARNING, "%s: landed %d rows", day, saved)
     return saved
 
 
-def land_rows(rows: DataFrame, store: Store, day: date) -> int:
-    """Replace a day's landed snapshot by these raw rows, and return their number."""
-    saved = Observation()
-    store.replace(of_day(LANDING, day), rows.observe(saved, F.count("*").alias("count")))
-    count = saved.get["count"]
-    log.log(logging.INFO if count else logging.WARNING, "%s: landed %d rows", day, count)
-    return count
-
-
 def landed_snapshot(store: Store, day: date) -> DataFrame:
     """The raw rows that were landed for a day."""
     return store.read(of_day(LANDING, day), SNAPSHOT)
@@ -57,7 +59,9 @@ def landed_snapshot(store: Store, day: date) -> DataFrame:
 
 def landed_archive(store: Store) -> DataFrame:
     """All landed snapshots, in the shape of the archive."""
-    return store.read(LANDING, ARCHIVE) if store.has(LANDING) else no_rows(store.spark, ARCHIVE)
+    if not landed_days(store.spark, store.folder):
+        return no_rows(store.spark, ARCHIVE)
+    return read_landed(store.spark, store.folder)
 
 
 def land_csv_snapshots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -66,9 +70,9 @@ def land_csv_snapshots(spark: SparkSession, data_dir: str, target: str | None =
     Columns are found by header name and stay text, since a row's identity rests on its spelling.
     """
     store = Store.at(spark, target)
-    downloads = read_downloads(spark, data_dir)
-    for day in snapshot_days(downloads):
-        land_day(downloads, store, day)
+    with inspected_downloads(read_download_pieces(spark, data_dir)) as inspected:
+        for day in download_days(spark, data_dir):
+            land_day(inspected, store, day)
     return landed_archive(store)
 
 
@@ -79,11 +83,19 @@ def validate_csv_downloads(
 
     ``status`` is ``ok``, ``empty``, ``open_quote``, ``missing_column`` or ``surplus_field``.
     Records with too few fields can be loaded, and are counted as ``short_records``. The table
-    ``file_checks`` gets one folder per status; unusable files keep their content there.
+    ``file_checks`` gets one folder per status; unusable files keep their content there, and a
+    large one the piece with the fault.
     """
-    inspected = inspect_files(read_downloads(spark, data_dir), RAW_COLUMNS)
-    checks = inspected.drop("positions", "data_records")
+    inspected = inspect_files(read_download_pieces(spark, data_dir), RAW_COLUMNS)
+    verdicts = checkpointed(inspected.drop("positions", "data_records"))
+    checks = judged_as_whole_files(verdicts).where("status IS NOT NULL")
     stored = Store.at(spark, target).replace("file_checks", checks, partition_by=["status"])
     return stored.select(
         "file_id", "snapshot_date", "status", "missing_columns", "records", "short_records"
     )
+
+
+def _replace_day(store: Store, table: str, day: date, rows: DataFrame) -> int:
+    written = Observation()
+    store.replace(of_day(table, day), rows.observe(written, F.count("*").alias("rows")))
+    return written.get["rows"]

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger import settings
@@ -14,6 +14,7 @@ from flatledger.schemas import MAIN
 from flatledger.sources.inputs import read_archive, read_snapshot
 from flatledger.sources.lock import single_run
 from flatledger.sources.tables import LoadedTable, Store
+from flatledger.sources.workspace import measured
 
 log = logging.getLogger(__name__)
 
@@ -25,14 +26,23 @@ def main_table(store: Store) -> LoadedTable:
     return LoadedTable(store.spark, store.path(MAIN_TABLE), MAIN)
 
 
-def merge(main: LoadedTable, staged: DataFrame, day: date) -> int:
-    """Insert the staged rows whose id is not stored yet, and return their number.
+def unseen_rows(staged: DataFrame, main: LoadedTable) -> DataFrame:
+    """The staged rows whose id is not stored yet. ``staged`` is read twice.
 
-    Only the ids of the main table are read. They are unique hashes, so the join has no hot key.
+    Only ids are shuffled to find them; they are unique hashes, so the join has no hot key. On an
+    ordinary day the new ones are few enough to broadcast, and the wide rows never move.
     """
+    if not main.loads():
+        return staged
+    stored_ids = main.read().select("unique_id").hint("merge")
+    new_ids = measured(staged.select("unique_id").join(stored_ids, "unique_id", "left_anti"))
+    return staged.join(new_ids.for_join(), "unique_id", "left_semi")
+
+
+def merge(main: LoadedTable, staged: DataFrame, day: date) -> int:
+    """Insert the :func:`unseen_rows` as a load of this day, and return their number."""
     main.create_if_absent()
-    unseen = staged.join(main.read().select("unique_id").hint("merge"), "unique_id", "left_anti")
-    inserted = main.append(unseen, next_load(main, day))
+    inserted = main.append(unseen_rows(staged, main), next_load(main, day))
     log.info("%s: inserted %d rows into %s", day, inserted, main.path)
     return inserted
 
@@ -99,13 +109,19 @@ def load_audit(snapshots: Snapshots) -> DataFrame:
     )
 
 
+def load_day() -> Column:
+    """The day in the label of a row's ``load``."""
+    return F.substring("load", -10, 10).cast("date")
+
+
 def rows_per_load_day(main: LoadedTable) -> DataFrame:
     """``rows_inserted`` per ``snapshot_date``, counted in the stored table."""
-    day = F.substring("load", -10, 10).cast("date").alias("snapshot_date")
+    day = load_day().alias("snapshot_date")
     return main.read_labelled().groupBy(day).agg(F.count("*").alias("rows_inserted"))
 
 
 def next_load(main: LoadedTable, day: date) -> str:
     """A label after all stored ones, also for a day that is loaded late or a second time."""
-    last = max((int(label.partition("-")[0]) for label in main.loads()), default=0)
+    labels = [*main.loads(), *main.withdrawn_loads()]
+    last = max((int(label.partition("-")[0]) for label in labels), default=0)
     return f"{last + 1:06d}-{day}"

@@ -23,7 +23,7 @@ def ingest_arrivals(
     landed.create_if_absent()
     writers = [
         land_files(read_arriving_downloads(spark, folders.child(source, DOWNLOADS)), store),
-        merge_arrivals(read_arrivals(spark, landed.path, ARCHIVE), store),
+        merge_arrivals(read_arrivals(spark, landed.current(), ARCHIVE), store),
     ]
     if every is None:
         for writer in writers:

@@ -9,12 +9,12 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatledger.ingest.landing import land_day, land_rows, landed_snapshot
+from flatledger.ingest.landing import inspected_downloads, land_day, landed_snapshot
 from flatledger.ingest.merging import main_table, merge
 from flatledger.ingest.staging import STAGING, staged_rows
 from flatledger.schemas import MAIN
 from flatledger.sources import folders
-from flatledger.sources.inputs import read_downloads, read_large_downloads, snapshot_days
+from flatledger.sources.inputs import download_days, read_download_pieces
 from flatledger.sources.lock import single_run
 from flatledger.sources.tables import LoadedTable, Store
 
@@ -33,14 +33,12 @@ class DailyRun:
     Each step reads only what the step before it stored, and can be repeated without harm. Marker
     files in the staging table, which vanish when it is replaced, tell how far a run has come.
 
-    ``source`` is the data folder with the downloads. ``large_files`` is for loose files that are
-    too large for one task each; see :func:`~flatledger.sources.csv_files.read_large_csv`.
+    ``source`` is the data folder with the downloads.
     """
 
     source: str
     store: Store
     day: date
-    large_files: bool = False
     retry_wait_seconds: float = RETRY_WAIT_SECONDS
 
     @property
@@ -58,11 +56,9 @@ class DailyRun:
 
     def land(self) -> int:
         """Store the day's usable records as text, and set the unusable files aside."""
-        spark = self.store.spark
-        if self.large_files:
-            rows = read_large_downloads(spark, self.source, self.day)
-            return land_rows(rows, self.store, self.day)
-        return land_day(read_downloads(spark, self.source), self.store, self.day)
+        files = read_download_pieces(self.store.spark, self.source, self.day)
+        with inspected_downloads(files) as inspected:
+            return land_day(inspected, self.store, self.day)
 
     def stage(self) -> None:
         """Replace the staging table from the landed snapshot."""
@@ -85,17 +81,15 @@ class DailyRun:
         return step()
 
     def _mark(self, progress: str) -> None:
-        folders.touch(self.store.spark, self.store.path(STAGING, f"_{progress}-{self.day}"))
+        folders.touch(self.store.spark, self.store.current(STAGING, f"_{progress}-{self.day}"))
 
     def _is_marked(self, progress: str) -> bool:
         return self.store.has(STAGING, f"_{progress}-{self.day}")
 
 
-def ingest_day(
-    spark: SparkSession, source: str, target: str, run_day: date, large_files: bool = False
-) -> int:
+def ingest_day(spark: SparkSession, source: str, target: str, run_day: date) -> int:
     """Load one day's downloads from the data folder ``source``; return the rows inserted."""
-    return DailyRun(source, Store.at(spark, target), run_day, large_files).run()
+    return DailyRun(source, Store.at(spark, target), run_day).run()
 
 
 def daily_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -106,7 +100,7 @@ def daily_ingest(spark: SparkSession, data_dir: str, target: str | None = None)
     """
     store = Store.at(spark, target)
     main = main_table(store)
-    for day in snapshot_days(read_downloads(spark, data_dir)):
+    for day in download_days(spark, data_dir):
         ingest_day(spark, data_dir, store.folder, day)
     main.create_if_absent()
     return main.read()

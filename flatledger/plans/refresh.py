@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flatledger import settings
 from flatledger.ingest.merging import main_table, merge, merge_snapshots
 from flatledger.ingest.snapshots import Snapshots
-from flatledger.ingest.staging import staged_rows
+from flatledger.ingest.staging import STAGING, staged_rows
 from flatledger.schemas import PRICE_TYPE
 from flatledger.sources.inputs import (
     read_archive,
@@ -81,7 +81,7 @@ def full_refresh_warehouse(
     published = refresh_warehouse(
         spark, store.folder, store.folder, settings.run_day(spark), lookup_dir=data_dir
     )
-    figures = (_control_figures(name, rows) for name, rows in published.items())
+    figures = (control_figures(name, rows) for name, rows in published.items())
     return reduce(DataFrame.unionByName, figures)
 
 
@@ -100,7 +100,8 @@ def incremental_fact_refresh(
             merge_snapshots(main, Snapshots.of(read_archive(spark, data_dir, checked=True)))
             FactRefresh(fact, main, keys, run_day).rebuild()
         is_earlier = F.col("load").isin(fact.loads())
-        merge(main, staged_rows(read_snapshot(spark, data_dir, checked=True)), run_day)
+        staged = store.replace(STAGING, staged_rows(read_snapshot(spark, data_dir, checked=True)))
+        merge(main, staged, run_day)
         FactRefresh(fact, main, keys, run_day).extend()
     return (
         fact.read_labelled()
@@ -114,10 +115,11 @@ def incremental_fact_refresh(
     )
 
 
-def _control_figures(name: str, table: DataFrame) -> DataFrame:
+def control_figures(name: str, table: DataFrame) -> DataFrame:
+    """A table's ``row_count`` and exact ``total_price``, which is null if it is too large."""
     price = F.col("resale_price") if "resale_price" in table.columns else F.lit(None)
     return table.select(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
-        F.sum(price.cast(PRICE_TYPE)).alias("total_price"),
+        F.try_sum(price.cast(PRICE_TYPE)).alias("total_price"),
     )

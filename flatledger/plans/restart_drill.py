@@ -15,7 +15,7 @@ from flatledger.ingest.landing import landed_archive
 from flatledger.ingest.merging import main_table, rows_per_load_day
 from flatledger.plans.daily import DailyRun
 from flatledger.schemas import ddl
-from flatledger.sources.inputs import read_downloads, snapshot_days
+from flatledger.sources.inputs import download_days
 from flatledger.sources.tables import LoadedTable, Store
 
 FIGURES = {
@@ -59,7 +59,7 @@ def daily_ingest_restart(
     The figures per day must be those of an undisturbed run.
     """
     store = Store.at(spark, target)
-    days = snapshot_days(read_downloads(spark, data_dir))
+    days = download_days(spark, data_dir)
     for day in days:
         if day == days[-1]:
             for attempt in (StopsAfterStaging, StopsWhileWriting, DailyRun):

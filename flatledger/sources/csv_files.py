@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.functions import csv_text
+from flatledger.functions.measures import sums
+from flatledger.operators.joins import join_lookup
 from flatledger.operators.projection import computed_once
 
 # The spellings that stand for a missing value in a published file, as in pandas.
@@ -32,23 +34,35 @@ MISSING_VALUES = (
     "null",
 )
 USABLE = "ok"
+# A file has the first of these verdicts that applies to any piece of it.
+VERDICTS = ("open_quote", "missing_column", "surplus_field", USABLE, "empty")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``: ``file_name``, UTF-8 ``content`` and partition columns.
-
-    Spark passes over files of zero bytes.
-    """
-    return as_text_files(spark.read.format("binaryFile").load(str(path)))
+    """One row per file under ``path``, of up to 2 GB: ``file_name`` and UTF-8 ``content``."""
+    binary_files = spark.read.format("binaryFile").load(str(path))
+    files = as_text_files(binary_files)
+    return with_empty_files(files, binary_files.inputFiles(), files)
 
 
 def as_text_files(binary_files: DataFrame) -> DataFrame:
     """What Spark's ``binaryFile`` source gives, in the shape of :func:`read_files`."""
-    return (
-        binary_files.withColumn("content", F.col("content").cast("string"))
-        .withColumnRenamed("path", "file_name")
-        .drop("length", "modificationTime")
-    )
+    name = plain_name(F.col("_metadata.file_path"))
+    return binary_files.select(name.alias("file_name"), F.col("content").cast("string"))
+
+
+def plain_name(uri: Column) -> Column:
+    """One spelling for a file's URI, which Spark gives with or without an empty authority."""
+    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+
+
+def with_empty_files(files: DataFrame, listed: Sequence[str], scanned: DataFrame) -> DataFrame:
+    """Add the ``listed`` files that were not ``scanned``: Spark passes over those of zero bytes."""
+    uris = F.explode(F.array_remove(F.split(F.lit("\n".join(listed)), "\n"), ""))
+    names = files.sparkSession.range(1, numPartitions=1).select(uris.alias("uri"))
+    names = names.select(plain_name(F.col("uri")).alias("file_name"), F.lit("").alias("content"))
+    empty = names.join(scanned.select("file_name").distinct(), "file_name", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def inspect_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,6 +103,32 @@ def inspect_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return judged.withColumns(verdict).drop("lines", "header", "widths")
 
 
+def judged_as_whole_files(inspected: DataFrame) -> DataFrame:
+    """Judge each file by all its pieces, so that one bad piece stops all of its rows.
+
+    One piece of each file keeps its ``status``. Of an unusable file, that is the first to show the
+    fault, and the only one left. A table of whole files has no ``piece``, and stays as it is.
+    """
+    if "piece" not in inspected.columns:
+        return inspected
+    severity = F.array_position(F.lit(list(VERDICTS)), F.col("status"))
+    verdicts = inspected.groupBy("file_name").agg(
+        F.min(F.struct(severity, "piece", "status")).alias("verdict"),
+        F.struct(*sums("records", "short_records")).alias("totals"),
+    )
+    judged = join_lookup(inspected, verdicts, ["file_name"], "inner")
+    usable = F.col("verdict.status") == USABLE
+    speaks_for_file = F.col("piece") == F.col("verdict.piece")
+    return (
+        judged.where(speaks_for_file | usable)
+        .withColumns(
+            {name: F.when(usable, F.col("totals")[name]) for name in ("records", "short_records")}
+        )
+        .withColumn("status", F.when(speaks_for_file, F.col("status")))
+        .drop("verdict", "totals")
+    )
+
+
 def unusable_files(inspected: DataFrame) -> DataFrame:
     """The files that give no rows, with their content and the reason."""
     unusable = inspected.where(F.col("status") != USABLE)
@@ -107,7 +147,7 @@ def file_rows(
     """
     spark = inspected.sparkSession
     records = inspected.select("*", F.posexplode("data_records").alias("line", "record"))
-    is_long = F.col("records") > settings.hot_key_rows(spark)
+    is_long = F.size("data_records") > settings.hot_key_rows(spark)
     wanted = [*keep, "positions", "line", "record"]
     dealt = records.where(is_long).select(*wanted)
     dealt = dealt.repartition(settings.shuffle_partitions(spark), "line")
@@ -120,18 +160,6 @@ def file_rows(
     return _with_missing_as_null(texts, columns, missing_values)
 
 
-def read_large_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read files too large to hold as one value with Spark's own reader, which splits them.
-
-    All files must share one header, and no value may hold a line break. There are no verdicts: a
-    missing column or a record of the wrong width fails the read.
-    """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    # With pruning, Spark would not count the fields of files that have further columns.
-    reader = reader.option("columnPruning", False)
-    return _with_missing_as_null(reader.csv(str(path)).select(*columns), columns, MISSING_VALUES)
-
-
 def read_typed_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
     """A hand-kept list with declared types. Only an empty field is null.
 

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from flatledger import schemas, settings
 from flatledger.sources import folders
-from flatledger.sources.csv_files import read_files, read_large_csv, read_typed_csv
+from flatledger.sources.csv_files import read_files, read_typed_csv
+from flatledger.sources.csv_pieces import read_pieces
+from flatledger.sources.versions import Versions
 from flatledger.sources.workspace import checkpointed
 
 DOWNLOADS = "resale_downloads"
 LANDING = "landing"
+DAY_IN_PATH = r".*/snapshot_date=([^/]+)/"
 
 
 def read_table(
@@ -37,7 +40,7 @@ def read_snapshot(spark: SparkSession, data_dir: str, checked: bool = False) ->
     """Today's whole register, as text."""
     path = folders.child(data_dir, "resale_snapshot.parquet")
     if not folders.exists(spark, path):
-        path = folders.child(data_dir, of_day(LANDING, _last_landed(spark, data_dir)))
+        path = landed_days(spark, data_dir)[_last_landed(spark, data_dir)]
     return read_table(spark, path, schemas.SNAPSHOT, checked)
 
 
@@ -47,7 +50,23 @@ def read_archive(spark: SparkSession, data_dir: str, checked: bool = False) -> D
     if folders.exists(spark, path):
         return read_table(spark, path, schemas.ARCHIVE, checked)
     is_earlier = F.col("snapshot_date") < _last_landed(spark, data_dir)
-    return read_table(spark, folders.child(data_dir, LANDING), schemas.ARCHIVE).where(is_earlier)
+    return read_landed(spark, data_dir).where(is_earlier)
+
+
+def landed_days(spark: SparkSession, data_dir: str) -> dict[date, str]:
+    """The folder of each day's landed snapshot, oldest first."""
+    versions = {
+        day: Versions.at(spark, folders.child(data_dir, of_day(LANDING, day)))
+        for day in _days_in(spark, folders.child(data_dir, LANDING))
+    }
+    return {day: stored.current for day, stored in versions.items() if stored.label}
+
+
+def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed snapshots, of which there must be one, in the shape of the archive."""
+    reader = spark.read.schema(schemas.ddl(schemas.ARCHIVE))
+    reader = reader.option("basePath", folders.child(data_dir, LANDING))
+    return reader.parquet(*landed_days(spark, data_dir).values()).selectExpr(*schemas.ARCHIVE)
 
 
 def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +76,7 @@ def read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     Loose files also have a ``file_name``, and their ``file_id`` is its hash.
     """
     path = folders.child(data_dir, DOWNLOADS)
-    if folders.exists(spark, f"{path}.parquet"):
+    if _are_packed(spark, data_dir):
         return read_table(spark, f"{path}.parquet", schemas.DOWNLOADS)
     return as_downloads(read_files(spark, path))
 
@@ -67,15 +86,30 @@ def as_downloads(files: DataFrame) -> DataFrame:
     return files.select(
         F.xxhash64("file_name").alias("file_id"),
         "file_name",
-        F.col("snapshot_date").cast("date"),
-        "content",
+        F.regexp_extract("file_name", DAY_IN_PATH, 1).cast("date").alias("snapshot_date"),
+        *files.drop("file_name").columns,
     )
 
 
-def read_large_downloads(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
-    """The raw rows of one day's loose files, each file read by as many tasks as it takes."""
-    path = folders.child(data_dir, of_day(DOWNLOADS, day))
-    return read_large_csv(spark, path, schemas.RAW_COLUMNS)
+def read_download_pieces(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The downloads of one day or of all. Loose files come in pieces, and may be of any size."""
+    if _are_packed(spark, data_dir):
+        files = read_downloads(spark, data_dir)
+        return files.where(F.col("snapshot_date") == day) if day else files
+    path = folders.child(data_dir, of_day(DOWNLOADS, day) if day else DOWNLOADS)
+    if day and day not in download_days(spark, data_dir):
+        return read_downloads(spark, data_dir).limit(0)
+    return as_downloads(read_pieces(spark, path))
+
+
+def download_days(spark: SparkSession, data_dir: str) -> list[date]:
+    """The days that have downloads, oldest first."""
+    if _are_packed(spark, data_dir):
+        return snapshot_days(read_downloads(spark, data_dir))
+    path = folders.child(data_dir, DOWNLOADS)
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"{data_dir} holds no downloads")
+    return _days_in(spark, path)
 
 
 def read_town_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +144,18 @@ def _read_list(spark: SparkSession, path: str, columns: dict[str, str]) -> DataF
     return read_table(spark, f"{path}.parquet", columns)
 
 
+def _are_packed(spark: SparkSession, data_dir: str) -> bool:
+    return folders.exists(spark, folders.child(data_dir, f"{DOWNLOADS}.parquet"))
+
+
+def _days_in(spark: SparkSession, folder: str) -> list[date]:
+    return list(map(date.fromisoformat, folders.names_after(spark, folder, "snapshot_date=")))
+
+
 def _last_landed(spark: SparkSession, data_dir: str) -> date:
     """The latest day, up to the run day, on which any rows were landed."""
-    run_day, path = settings.run_day(spark), folders.child(data_dir, LANDING)
-    if folders.exists(spark, path):
-        landed = read_table(spark, path, schemas.ARCHIVE).where(F.col("snapshot_date") <= run_day)
-        if days := snapshot_days(landed):
-            return days[-1]
+    run_day = settings.run_day(spark)
+    for day, folder in reversed(landed_days(spark, data_dir).items()):
+        if day <= run_day and not read_table(spark, folder, schemas.SNAPSHOT).isEmpty():
+            return day
     raise FileNotFoundError(f"{data_dir} holds no snapshots up to {run_day}")

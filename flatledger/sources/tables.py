@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from flatledger.schemas import ddl
 from flatledger.sources import folders
 from flatledger.sources.inputs import read_table
+from flatledger.sources.versions import Versions
 from flatledger.sources.workspace import shared_folder
 
 EMPTY_LOAD = "none"
-REPLACED_MARKER = "_replaced"
+WITHDRAWN = "_withdrawn-"
 
 
 @dataclass(frozen=True)
@@ -34,18 +35,23 @@ class Store:
         """Where a table lies."""
         return folders.child(self.folder, *names)
 
-    def has(self, *names: str) -> bool:
+    def current(self, name: str, *files: str) -> str:
+        """The plain Parquet folder that holds a table now, or a file in it."""
+        return folders.child(Versions.at(self.spark, self.path(name)).current, *files)
+
+    def has(self, name: str, *files: str) -> bool:
         """Whether a table, or a file in one, is there."""
-        return folders.exists(self.spark, self.path(*names))
+        return folders.exists(self.spark, self.current(name, *files))
 
     def read(self, name: str, columns: dict[str, str]) -> DataFrame:
-        """A stored table."""
-        return read_table(self.spark, self.path(name), columns)
+        """A stored table. It stays readable until it has been replaced twice."""
+        return read_table(self.spark, self.current(name), columns)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table anew, and return it as stored."""
-        _writer(rows).mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
-        return self.read(name, dict(rows.dtypes))
+        """Write a table anew, and return it as stored. A failure leaves the earlier version."""
+        writer = _writer(rows).mode("overwrite").partitionBy(*partition_by)
+        written = Versions.at(self.spark, self.path(name)).succeed(writer.parquet)
+        return read_table(self.spark, written, dict(rows.dtypes))
 
 
 @dataclass(frozen=True)
@@ -60,9 +66,13 @@ class LoadedTable:
     path: str
     columns: dict[str, str]
 
+    def current(self) -> str:
+        """The plain Parquet folder that holds the loads now."""
+        return Versions.at(self.spark, self.path).current
+
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return folders.exists(self.spark, self.path)
+        return folders.exists(self.spark, self.current())
 
     def create_if_absent(self) -> None:
         """Store the schema, so that any Parquet reader can open the table before its first row."""
@@ -71,7 +81,7 @@ class LoadedTable:
 
     def loads(self) -> list[str]:
         """The labels of the stored loads, oldest first."""
-        labels = folders.names_after(self.spark, self.path, "load=")
+        labels = folders.names_after(self.spark, self.current(), "load=")
         return [label for label in labels if label != EMPTY_LOAD]
 
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
@@ -85,10 +95,11 @@ class LoadedTable:
     def read_labelled(self, loads: Sequence[str] | None = None) -> DataFrame:
         """Like :meth:`read`, with each row's ``load``."""
         columns = {**self.columns, "load": "string"}
-        paths = [self._folder(load) for load in (self.loads() if loads is None else loads)]
+        base, loads = self.current(), self.loads() if loads is None else loads
+        paths = [folders.child(base, f"load={load}") for load in loads]
         if not paths:
             return no_rows(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*paths)
+        return self.spark.read.schema(ddl(columns)).option("basePath", base).parquet(*paths)
 
     def append(self, rows: DataFrame, load: str) -> int:
         """Add a load and return its size. No rows, or a label already stored, change nothing."""
@@ -108,27 +119,32 @@ class LoadedTable:
         folders.move(self.spark, written, self._folder(load))
 
     def replace(self, rows: DataFrame, load: str) -> None:
-        """Replace the whole table by a single load."""
+        """Replace the whole table by a single load. A failure leaves the earlier loads."""
         labelled = rows.select(*self.columns, F.lit(load).alias("load"))
-        _writer(labelled).mode("overwrite").partitionBy("load").parquet(self.path)
-        folders.touch(self.spark, folders.child(self.path, REPLACED_MARKER))
-
-    def is_completely_replaced(self) -> bool:
-        """Whether the table has rows from a :meth:`replace` that ran to its end."""
-        has_ended = folders.exists(self.spark, folders.child(self.path, REPLACED_MARKER))
-        return has_ended and bool(self.loads())
+        writer = _writer(labelled).mode("overwrite").partitionBy("load")
+        Versions.at(self.spark, self.path).succeed(writer.parquet)
+
+    def withdraw(self, load: str) -> None:
+        """Take a load out of the table. Its files are kept, under a name that readers skip."""
+        kept = folders.child(self.current(), f"{WITHDRAWN}{load}")
+        folders.move(self.spark, self._folder(load), folders.child(kept, "rows"))
+
+    def withdrawn_loads(self) -> dict[str, DataFrame]:
+        """The rows of each load that was taken out, by its label."""
+        prefix = folders.child(self.current(), WITHDRAWN)
+        return {
+            load: read_table(self.spark, folders.child(f"{prefix}{load}", "rows"), self.columns)
+            for load in folders.names_after(self.spark, self.current(), WITHDRAWN)
+            if load not in self.loads()
+        }
 
     def _folder(self, load: str) -> str:
-        return folders.child(self.path, f"load={load}")
+        return folders.child(self.current(), f"load={load}")
 
 
 @dataclass(frozen=True)
 class UpdatedTable:
-    """A table whose rows change, kept in two folders that take turns.
-
-    Each version is made from the current folder and written to the other, then marked. A failed
-    write thus leaves the current version untouched. Versions sort in the order of writing.
-    """
+    """A table whose rows change. Each labelled version is made from the one before."""
 
     spark: SparkSession
     path: str
@@ -136,14 +152,14 @@ class UpdatedTable:
 
     def version(self) -> str:
         """The label of the current version; empty before the first."""
-        return self._current()[0]
+        return Versions.at(self.spark, self.path).label
 
     def read(self) -> DataFrame:
         """The current version. It stays readable until the next update but one."""
-        version, folder, _ = self._current()
-        if not version:
+        stored = Versions.at(self.spark, self.path)
+        if not stored.label:
             return no_rows(self.spark, self.columns)
-        return read_table(self.spark, folder, self.columns)
+        return read_table(self.spark, stored.current, self.columns)
 
     def update(self, rows: DataFrame, version: str) -> None:
         """Make ``rows`` the table's content, unless this or a later version is stored."""
@@ -162,18 +178,8 @@ class UpdatedTable:
             self._write(new.unionByName(old).withColumn("nth", nth).where("nth = 1"), version)
 
     def _write(self, rows: DataFrame, version: str) -> None:
-        _, _, spare = self._current()
-        _writer(rows.selectExpr(*self.columns)).mode("overwrite").parquet(spare)
-        folders.touch(self.spark, folders.child(spare, f"_version-{version}"))
-
-    def _current(self) -> tuple[str, str, str]:
-        """The current version, its folder, and the other folder."""
-        marked = [
-            (max(folders.names_after(self.spark, folder, "_version-"), default=""), folder)
-            for folder in (folders.child(self.path, "a"), folders.child(self.path, "b"))
-        ]
-        (_, spare), (version, folder) = sorted(marked)
-        return version, folder, spare
+        writer = _writer(rows.selectExpr(*self.columns)).mode("overwrite")
+        Versions.at(self.spark, self.path).succeed(writer.parquet, version)
 
 
 def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatledger.ingest.landing import landed_archive
 from flatledger.ingest.merging import MAIN_TABLE, main_table
 from flatledger.ingest.staging import STAGING
-from flatledger.schemas import ARCHIVE, FACT, MAIN
-from flatledger.sources.inputs import LANDING
+from flatledger.schemas import FACT, MAIN
+from flatledger.sources.inputs import LANDING, landed_days
 from flatledger.sources.tables import Store
 from flatledger.warehouse.clean import CLEAN_VIEW, clean_transactions
 from flatledger.warehouse.dimensions import DIMENSION_KEYS
@@ -16,10 +17,12 @@ from flatledger.warehouse.lookups import STOREY_LOOKUP_TABLE, TOWN_LOOKUP_TABLE
 def open_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Those of the warehouse's tables that the folder holds; each also becomes a temporary view."""
     store = Store.at(spark, folder)
-    declared = {LANDING: ARCHIVE, STAGING: MAIN, FACT_TABLE: FACT}
+    declared = {STAGING: MAIN, FACT_TABLE: FACT}
     tables = {name: store.read(name, declared[name]) for name in filter(store.has, declared)}
     for name in filter(store.has, [*DIMENSION_KEYS, TOWN_LOOKUP_TABLE, STOREY_LOOKUP_TABLE]):
-        tables[name] = spark.read.parquet(store.path(name))
+        tables[name] = spark.read.parquet(store.current(name))
+    if landed_days(spark, store.folder):
+        tables[LANDING] = landed_archive(store)
     if store.has(MAIN_TABLE):
         tables[MAIN_TABLE] = main_table(store).read()
         tables[CLEAN_VIEW] = clean_transactions(tables[MAIN_TABLE])

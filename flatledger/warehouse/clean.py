@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger import settings
-from flatledger.functions.months import month_index
 from flatledger.functions.parsing import parsed_texts
 from flatledger.ingest.merging import main_table, merge
 from flatledger.ingest.staging import staged_rows
@@ -54,12 +53,6 @@ def in_calendar(clean: DataFrame, run_day: date) -> DataFrame:
     return dated.where(F.col("date").between(settings.CALENDAR_START, run_day))
 
 
-def read_identified_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's cleaned rows within the calendar, with ``unique_id`` and ``sale_month``."""
-    clean = clean_transactions(staged_rows(read_snapshot(spark, data_dir)))
-    return in_calendar(clean, settings.run_day(spark)).withColumn("sale_month", month_index("date"))
-
-
 def publish_clean_view(main_rows: DataFrame, strict: bool = False) -> DataFrame:
     """Offer the cleaned rows to SQL users of the session as ``clean_transactions``."""
     clean_transactions(main_rows, strict).createOrReplaceTempView(CLEAN_VIEW)

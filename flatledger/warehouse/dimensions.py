@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flatledger.functions.months import month_name
 from flatledger.functions.parsing import lower_storey, upper_storey
 from flatledger.settings import CALENDAR_START
-from flatledger.sources.inputs import read_downloads, read_storey_lookup, read_town_lookup
+from flatledger.sources.inputs import download_days, read_storey_lookup, read_town_lookup
 from flatledger.sources.tables import Store
 
 DIM_DATE = "dim_date"
@@ -55,7 +55,7 @@ def build_dim_date(
     spark: SparkSession, data_dir: str, target: str | None = None, run_day: date | None = None
 ) -> DataFrame:
     """Replace the calendar. It ends on ``run_day``, by default the day of the latest download."""
-    run_day = run_day or read_downloads(spark, data_dir).agg(F.max("snapshot_date")).first()[0]
+    run_day = run_day or max(download_days(spark, data_dir), default=None)
     return Store.at(spark, target).replace(DIM_DATE, date_dimension(spark, run_day))
 
 

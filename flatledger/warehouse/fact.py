@@ -19,6 +19,8 @@ from flatledger.warehouse.clean import clean_transactions, in_calendar
 from flatledger.warehouse.dimensions import storey_dimension, town_dimension
 
 FACT_TABLE = "fact_transactions"
+# The label of a fact table that was made from one snapshot, and not from the main table.
+SNAPSHOT_LOAD = "snapshot"
 
 
 class DimensionKeys:
@@ -85,4 +87,5 @@ def build_fact_transactions(
     rows = fact_rows(clean_transactions(staged, strict), keys, settings.run_day(spark), strict)
     store = Store.at(spark, target)
     with single_run(spark, store.folder):
-        return store.replace(FACT_TABLE, rows)
+        fact_table(store).replace(rows, SNAPSHOT_LOAD)
+    return fact_table(store).read()

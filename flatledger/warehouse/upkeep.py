@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flatledger.sources.tables import LoadedTable
 from flatledger.warehouse.clean import clean_transactions
-from flatledger.warehouse.fact import DimensionKeys, fact_rows
+from flatledger.warehouse.fact import SNAPSHOT_LOAD, DimensionKeys, fact_rows
 
 
 class FullRefreshNeeded(RuntimeError):
@@ -51,7 +51,7 @@ class FactRefresh:
 
     def can_extend(self) -> bool:
         """Whether there is a fact table to add to; raises if it no longer fits its sources."""
-        if not self.fact.is_completely_replaced():
+        if self.fact.loads() in ([], [SNAPSHOT_LOAD]):
             return False
         stored = self._stored()
         if stored.main_load not in self._loads:

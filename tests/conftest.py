@@ -23,6 +23,12 @@ TEST_CONF = {
 JOBS_AT_ONCE = 3
 
 
+def given_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def session_with(spark, conf):
     session = spark.newSession()
     for name, value in conf.items():
@@ -61,17 +67,17 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

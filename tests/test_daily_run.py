@@ -7,13 +7,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from flatledger.ingest.landing import land_csv_snapshots, validate_csv_downloads
+from flatledger.ingest.landing import (
+    inspected_downloads,
+    land_csv_snapshots,
+    land_day,
+    validate_csv_downloads,
+)
 from flatledger.ingest.merging import main_table, merge, merge_snapshot_into_main
 from flatledger.ingest.snapshots import MAX_COUNTERS_PER_ROW, Snapshots
 from flatledger.ingest.staging import stage_snapshot, staged_rows
 from flatledger.plans.daily import RETRIES, DailyRun, daily_ingest, ingest_day
 from flatledger.plans.restart_drill import Stopped, StopsAfterStaging, StopsWhileWriting
 from flatledger.schemas import ARCHIVE, RAW_COLUMNS
+from flatledger.sources.inputs import of_day, read_download_pieces
 from flatledger.sources.lock import RunInProgress, single_run
 from tests.samples import csv_file, frame, sale, write_data, write_files
 
@@ -51,14 +57,14 @@ def test_landing_replaces_snappy_snapshots_and_reports_bad_files(spark, data, st
     landed = map(pq.read_metadata, Path(store.path("landing")).rglob("*.parquet"))
     codecs = {file.row_group(0).column(0).compression for file in landed if file.num_rows}
     assert codecs == {"SNAPPY"}
-    aside = spark.read.parquet(store.path("unusable_files")).select("status", "content")
-    assert aside.collect() == [("missing_column", "month,town\n")]
+    aside = spark.read.parquet(store.current(of_day("unusable_files", MONDAY)))
+    assert aside.select("status", "content").collect() == [("missing_column", "month,town\n")]
     assert f"{MONDAY}: 1 unusable files" in caplog.text
 
 
 def test_validation_keeps_unusable_files_under_their_status(spark, data, store):
     validate_csv_downloads(spark, data, store.folder)
-    aside = spark.read.parquet(store.path("file_checks", "status=missing_column"))
+    aside = spark.read.parquet(store.current("file_checks", "status=missing_column"))
     assert aside.select("file_id", "content").collect() == [(2, "month,town\n")]
 
 
@@ -101,17 +107,15 @@ def test_loose_files_are_read_by_header_name(spark, store, tmp_path):
     assert texts == [('ELM "WAY",\nEAST', None, " CÈDRE ")]
 
 
-def test_large_files_give_the_same_identities(spark, store, tmp_path):
-    rows = [sale(), sale(), sale(street_name='ELM "WAY", \\EAST', flat_model="n/a", block="")]
-    write_files(tmp_path, MONDAY, [csv_file(rows, RAW_COLUMNS[::-1])] * 2)
-    assert ingest_day(spark, str(tmp_path), store.folder, MONDAY, large_files=True) == 6
-    assert ingest_day(spark, str(tmp_path), store.folder, MONDAY) == 0
+def test_a_day_without_downloads_changes_nothing(spark, store, tmp_path):
+    write_files(tmp_path, MONDAY, [csv_file([sale()])])
+    assert DailyRun(str(tmp_path), store, TUESDAY, retry_wait_seconds=0).run() == 0
 
 
-def test_a_line_break_in_a_large_file_fails_the_run(store, tmp_path):
-    write_files(tmp_path, MONDAY, [csv_file([sale(block="1\nA")], [*RAW_COLUMNS, "remark"])])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        DailyRun(str(tmp_path), store, MONDAY, large_files=True).land()
+def test_landing_reads_the_downloads_once_for_all_days(spark, data, store):
+    with inspected_downloads(read_download_pieces(spark, data)) as inspected:
+        Path(data, "resale_downloads.parquet").write_bytes(b"")
+        assert [land_day(inspected, store, day) for day in (MONDAY, TUESDAY)] == [2, 2]
 
 
 def test_staging_fails_on_a_snapshot_that_lacks_a_column(spark, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flatledger.dashboard.averages import price_by_flat_type, price_by_town_for_selection
 from flatledger.history.restatements import stale_row_price_bias
-from flatledger.ingest.merging import new_rows_since_last_load
+from flatledger.ingest.merging import main_table, merge, new_rows_since_last_load, unseen_rows
 from flatledger.ingest.staging import staged_rows
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.running import running_aggregates
@@ -54,6 +54,13 @@ def test_the_archive_is_scanned_once(spark, small_data, final_plan, job):
     assert len(re.findall(r"FileScan.*resale_archive", plan)) == 1
 
 
+def test_a_merge_does_not_shuffle_the_staged_rows(spark, store, final_plan):
+    merge(main_table(store), staged_rows(frame(spark, [sale()])), date(2025, 6, 1))
+    staged = store.replace("staging", staged_rows(frame(spark, [sale(), sale(block="2")])))
+    plan = final_plan(unseen_rows(staged, main_table(store)))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_the_fact_table_broadcasts_small_lookups_only(spark, huge, small_data, final_plan):
     def plan(session):
         clean = clean_transactions(staged_rows(read_snapshot(session, small_data)))

@@ -40,7 +40,7 @@ def updated(store):
 
 def test_a_created_table_has_its_schema_and_is_created_once(spark, loaded, rows):
     loaded.create_if_absent()
-    assert spark.read.parquet(loaded.path).drop("load").dtypes == list(COLUMNS.items())
+    assert spark.read.parquet(loaded.current()).drop("load").dtypes == list(COLUMNS.items())
     loaded.append(rows(("a", 1)), "1")
     loaded.create_if_absent()
     assert loaded.read().collect() == [("a", 1)]
@@ -61,6 +61,16 @@ def test_a_failed_load_leaves_no_trace(store, loaded, rows, failing_rows):
     assert loaded.append(rows(("b", 2)), "2") == 1
 
 
+def test_a_failed_replacement_leaves_the_earlier_table_or_none(store, rows, failing_rows):
+    for earlier in (None, 1, 2):
+        if earlier:
+            store.replace("table", rows(("a", earlier)))
+        with pytest.raises(Exception, match="lost"):
+            store.replace("table", failing_rows)
+        assert store.has("table") == bool(earlier)
+        assert not earlier or store.read("table", COLUMNS).collect() == [("a", earlier)]
+
+
 def test_a_failed_update_leaves_the_current_version(updated, rows, failing_rows):
     updated.update(rows(("a", 1)), "1")
     updated.update(rows(("a", 2)), "2")

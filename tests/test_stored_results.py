@@ -44,7 +44,7 @@ def test_a_backfill_replaces_the_main_table_by_the_typed_archive(spark, odd_data
 def test_sound_and_quarantined_rows_make_up_the_snapshot(spark, odd_data, store, caplog):
     with caplog.at_level(logging.INFO, "flatledger"):
         quarantined = quarantine_invalid_rows(spark, odd_data, store.folder)
-    both = spark.read.parquet(store.path("sound_rows")).union(quarantined.drop("reasons"))
+    both = spark.read.parquet(store.current("sound_rows")).union(quarantined.drop("reasons"))
     assert_same_rows(both.toArrow(), read_snapshot(spark, odd_data).toArrow())
     bad_prices = quarantined.where("array_contains(reasons, 'bad_price')").count()
     assert f"'bad_price': {bad_prices}" in caplog.text
@@ -53,5 +53,6 @@ def test_sound_and_quarantined_rows_make_up_the_snapshot(spark, odd_data, store,
 def test_stored_sketches_answer_for_any_choice_of_years(spark, store, tmp_path):
     rows = [sale(month=f"{year}-01", resale_price=str(year)) for year in range(2017, 2026)]
     approx_price_percentiles(spark, write_data(tmp_path / "data", rows), store.folder)
-    answer = percentiles_for(spark.read.parquet(store.path("price_sketches")), [2018, 2019, 2024])
+    sketches = spark.read.parquet(store.current("price_sketches"))
+    answer = percentiles_for(sketches, [2018, 2019, 2024])
     assert answer.collect() == [("ALDER", "4 ROOM", 3, 2018, 2019, 2024)]

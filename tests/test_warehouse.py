@@ -13,6 +13,7 @@ from flatledger.dashboard.selection import Selection
 from flatledger.dashboard.star import star_price_by
 from flatledger.ingest.merging import main_table, merge
 from flatledger.ingest.staging import staged_rows
+from flatledger.plans.end_to_end import star_schema_prices
 from flatledger.plans.refresh import (
     full_refresh_warehouse,
     incremental_fact_refresh,
@@ -25,6 +26,7 @@ from flatledger.warehouse.fact import FACT_TABLE, build_fact_transactions, fact_
 from flatledger.warehouse.lookups import load_lookups
 from flatledger.warehouse.upkeep import FullRefreshNeeded
 from tests.comparison import assert_same_rows
+from tests.conftest import given_data
 from tests.samples import TOWNS, frame, odd_tables, sale, write_data
 
 RUN_DAY = date(2025, 6, 30)
@@ -157,6 +159,39 @@ def test_the_star_schema_and_the_snapshot_give_the_same_answers(spark, refreshed
         assert_same_rows(star_price_by(tables, keys, selection).toArrow(), expected)
 
 
+def test_repeated_ids_neither_multiply_nor_misfile_sales(spark, tmp_path):
+    towns = [(1, "ALDER", "lakeside", True), (1, "BIRCH", "lakeside", True), (2, "ELM", "up", True)]
+    rows = [sale(), sale(town="ELM", storey_range="09 TO 12")]
+    data = write_data(tmp_path, rows, towns=towns, storeys=[(1, "01 TO 04", "Low")] * 2)
+    assert set(star_schema_prices(spark, data).drop("priced_sales", "avg_price").collect()) == {
+        (2024, "lakeside", None, "Low", 2),
+        (2024, "up", "ELM", None, 1),
+    }
+
+
+def test_the_star_schema_counts_each_fact_row_of_the_given_odd_tables_once(spark, store):
+    if not Path(given_data("odd")).exists():
+        pytest.skip("the test data have no folder of odd tables")
+    sales = star_schema_prices(spark, given_data("odd"), store.folder).agg(F.sum("sales"))
+    assert sales.first()[0] == fact_table(store).read().count()
+
+
+@pytest.mark.parametrize(
+    ("prices", "mean"), [(["1e25", "450000", "-1e25"], 150_000), (["9e28", "9e28", "3e28"], 7e28)]
+)
+def test_means_are_exact_and_survive_an_overflow(spark, tmp_path, prices, mean):
+    towns = ["NOWHERE", "NOWHERE", "ELSEWHERE"]
+    data = write_data(tmp_path, [sale(town=t, resale_price=p) for t, p in zip(towns, prices)])
+    for keys in (["flat_type"], ["region"]):
+        assert price_by(spark, data, keys).first().avg_price == pytest.approx(mean, rel=1e-12)
+
+
+def test_a_unit_price_rounds_the_floating_point_quotient(refreshed):
+    halves = [("450003.3", "60"), ("450010", "80")]
+    facts = refreshed([sale(resale_price=p, floor_area_sqm=a) for p, a in halves])[FACT_TABLE]
+    assert sorted(row.price_per_sqm for row in facts.collect()) == [5625.13, 7500.05]
+
+
 def test_integrity_checks_find_damage(refreshed):
     tables = refreshed([sale(block="1"), sale(block="2"), sale(month="2016-01")])
     assert integrity_checks(tables).where("failing_rows > 0").isEmpty()
