@@ -1,5 +1,6 @@
 """When each row of the main table was published, and whether it still is."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,14 @@ from flatledger.functions.identity import unique_id
 from flatledger.ingest.merging import main_table, merge_snapshots
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.operators.copies import expand_counters
+from flatledger.sources import folders
 from flatledger.sources.inputs import read_archive
 from flatledger.sources.lock import single_run
 from flatledger.sources.tables import Store, UpdatedTable
 from flatledger.sources.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 STATUS = {
     "unique_id": "string",
     "first_seen": "date",
@@ -26,6 +30,8 @@ DAYS_PER_SCAN = 16
 
 ROW_VALIDITY = "row_validity"
 VALIDITY = {"unique_id": "string", "valid_from": "date", "valid_to": "date"}
+# Marker files beside the periods name the snapshots that they and the main table hold.
+COVERS = "_covers-"
 DEFAULT_LOOK_BACK = timedelta(days=60)
 
 
@@ -123,14 +129,31 @@ def register_as_of(
     """The typed rows that were published on a past day, by default 60 days before the run day.
 
     They come from the main table and the validity periods, so a report can be reproduced without
-    that day's snapshot. A target that lacks either table first gets it from the archive.
+    that day's snapshot. Both are first brought up to the archive, if it has snapshots that they do
+    not cover. Without any archive, they answer as they are, with a warning for a later day.
     """
     store = Store.at(spark, target)
-    main = main_table(store)
-    with single_run(spark, store.folder):
-        if not main.loads():
-            merge_snapshots(main, Snapshots.of(read_archive(spark, data_dir, checked=True)))
-        if not store.has(ROW_VALIDITY):
-            row_validity_history(spark, data_dir, store.folder)
     day = day or settings.run_day(spark) - DEFAULT_LOOK_BACK
-    return published_on(main.read(), store.read(ROW_VALIDITY, VALIDITY), day)
+    with single_run(spark, store.folder):
+        covered = folders.names_after(spark, store.current(ROW_VALIDITY), COVERS)
+        try:
+            archive = Snapshots.of(read_archive(spark, data_dir, checked=True))
+        except FileNotFoundError:
+            if not covered:
+                raise
+            if str(day) > covered[-1]:
+                log.warning("%s is answered from the snapshot of %s", day, covered[-1])
+        else:
+            _cover(store, archive, set(map(date.fromisoformat, covered)))
+    return published_on(main_table(store).read(), store.read(ROW_VALIDITY, VALIDITY), day)
+
+
+def _cover(store: Store, archive: Snapshots, covered: set[date]) -> None:
+    if covered and covered.issuperset(archive.days):
+        return
+    if lost := covered.difference(archive.days):
+        raise ValueError(f"the periods cannot be extended without the snapshot of {min(lost)}")
+    merge_snapshots(main_table(store), archive)
+    store.replace(ROW_VALIDITY, validity_periods(archive))
+    for day in archive.days:
+        folders.touch(store.spark, store.current(ROW_VALIDITY, f"{COVERS}{day}"))

@@ -51,21 +51,23 @@ def replay(
     """Feed a stored table to a streaming job in several deliveries, each with a mix of all dates.
 
     The query stops after each delivery and resumes from its checkpoint, as it does when a
-    scheduler runs it. An interrupted replay carries on where it was; a finished one adds nothing.
+    scheduler runs it. Only the rows that the store has not been given yet are delivered, so a
+    replay carries on after an interruption, and takes up what the table has gained since.
     """
-    spark = store.spark
-    waiting, inbox = f"_replays/{name}/waiting", store.path("_replays", name, "inbox")
-    if not store.has(waiting, "_complete"):
-        in_turn = F.pmod(F.monotonically_increasing_id(), F.lit(DELIVERIES))
-        store.replace(waiting, rows.withColumn("delivery", in_turn), partition_by=["delivery"])
-        folders.touch(spark, store.path(waiting, "_complete"))
+    spark, inbox = store.spark, store.path("_replays", name, "inbox")
 
     def catch_up() -> None:
         writer = job(read_arrivals(spark, inbox, dict(rows.dtypes)), store)
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    if folders.exists(spark, inbox):
-        catch_up()
-    for delivery in folders.names_after(spark, store.path(waiting), "delivery="):
-        folders.move(spark, store.path(waiting, f"delivery={delivery}"), f"{inbox}/{delivery}")
+    due = rows
+    if earlier := folders.names_after(spark, inbox, "delivery-"):
         catch_up()
+        reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        due = rows.exceptAll(reader.parquet(inbox))
+    in_turn = F.pmod(F.monotonically_increasing_id(), F.lit(DELIVERIES))
+    with folders.temporary_path(spark, store.path("_replays", name, "waiting-")) as waiting:
+        due.withColumn("turn", in_turn).write.partitionBy("turn").parquet(waiting)
+        for number, turn in enumerate(folders.names_after(spark, waiting, "turn="), len(earlier)):
+            folders.move(spark, f"{waiting}/turn={turn}", f"{inbox}/delivery-{number}")
+            catch_up()

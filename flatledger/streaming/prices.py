@@ -8,7 +8,7 @@ from flatledger.functions.measures import mean_price, price_totals, sums
 from flatledger.sales import calendar_sales, having, priced
 from flatledger.schemas import ADDRESS, PRICE_TYPE
 from flatledger.sources.inputs import read_snapshot
-from flatledger.sources.tables import Store, UpdatedTable
+from flatledger.sources.tables import LoadedTable, Store, UpdatedTable
 from flatledger.streaming.batches import for_each_batch, replay
 
 MONTH_KEYS = ("date", "town", "flat_type")
@@ -30,6 +30,7 @@ BLOCK_PRICES = {
     "record_price": PRICE_TYPE,
     "record_date": "date",
 }
+LOADS_BEFORE_COMPACTING = 50
 
 
 def monthly_prices(store: Store) -> UpdatedTable:
@@ -37,13 +38,22 @@ def monthly_prices(store: Store) -> UpdatedTable:
     return UpdatedTable(store.spark, store.path("monthly_prices"), MONTHLY_PRICES)
 
 
-def block_prices(store: Store) -> UpdatedTable:
-    """The latest month's sales and the record price of each block and flat type."""
-    return UpdatedTable(store.spark, store.path("block_prices"), BLOCK_PRICES)
+def block_price_parts(store: Store) -> LoadedTable:
+    """The latest month's sales and the record price of each block and flat type, in each load."""
+    return LoadedTable(store.spark, store.path("block_prices"), BLOCK_PRICES)
+
+
+def block_prices(store: Store) -> DataFrame:
+    """The current row of each block and flat type: the :func:`block_price_parts` folded."""
+    months_that_matter = f"""stack(2,
+        latest_date, latest_sales, latest_sum, CAST(0 AS {PRICE_TYPE}),
+        record_date, 0L, 0D, record_price) AS (date, sales, price_sum, resale_price)"""
+    parts = block_price_parts(store).read()
+    return _latest_and_record(parts.selectExpr(*BLOCK_KEYS, months_that_matter))
 
 
 def track_monthly_prices(rows: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep :func:`monthly_prices` current. The state is three numbers per group."""
+    """Keep :func:`monthly_prices` current. The state is four numbers per group."""
     changed = (
         calendar_sales(rows)
         .groupBy(*MONTH_KEYS)
@@ -61,20 +71,19 @@ def track_monthly_prices(rows: DataFrame, store: Store) -> DataStreamWriter:
 def track_block_prices(rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep :func:`block_prices` current.
 
-    Of all that came before, only the latest month and that of the record matter. So the stored
-    table is all the state there is. A busy block's sales are added up before they are shuffled.
+    Of any sales, only the latest month and that of the record matter. A batch appends those two
+    for the blocks that it touches, and reads nothing stored. Every ``LOADS_BEFORE_COMPACTING``
+    batches the loads are folded into one, which keeps reading cheap.
     """
-    table = block_prices(store)
+    parts = block_price_parts(store)
     sales = having(priced(calendar_sales(rows)), *BLOCK_KEYS).selectExpr(
         *BLOCK_KEYS, "date", "1L AS sales", "double(resale_price) AS price_sum", "resale_price"
     )
-    months_that_matter = f"""stack(2,
-        latest_date, latest_sales, latest_sum, CAST(0 AS {PRICE_TYPE}),
-        record_date, 0L, 0D, record_price) AS (date, sales, price_sum, resale_price)"""
 
     def fold(batch: DataFrame, label: str) -> None:
-        earlier = table.read().selectExpr(*BLOCK_KEYS, months_that_matter)
-        table.update(_latest_and_record(batch.unionByName(earlier)), label)
+        parts.append(_latest_and_record(batch), label)
+        if len(parts.loads()) >= LOADS_BEFORE_COMPACTING:
+            parts.replace(block_prices(store), label)
 
     return for_each_batch(sales, store, "block_prices", fold)
 
@@ -101,9 +110,8 @@ def stream_block_latest_and_record_price(
     """
     store = Store.at(spark, target)
     replay(read_snapshot(spark, data_dir), store, "block_prices", track_block_prices)
-    latest_price = mean_price("latest_sum", "latest_sales").alias("latest_price")
-    stored = block_prices(store).read()
-    return stored.select(
+    latest_price = F.try_divide("latest_sum", "latest_sales").alias("latest_price")
+    return block_prices(store).select(
         *BLOCK_KEYS, "latest_date", "latest_sales", latest_price, "record_price", "record_date"
     )
 
