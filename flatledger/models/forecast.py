@@ -9,12 +9,11 @@ from flatledger import settings
 from flatledger.functions.measures import clamped, finite_exp
 from flatledger.functions.months import month_index_of, month_start
 from flatledger.operators.quantiles import exact_quantiles
-from flatledger.sales import calendar_sales, unit_priced
-from flatledger.sources.inputs import read_snapshot, read_town_lookup
+from flatledger.sales import read_unit_priced_sales
+from flatledger.sources.inputs import read_town_lookup
 from flatledger.sources.workspace import checkpointed
 
 HORIZON_MONTHS = 6
-HISTORY_YEARS = 2
 MONTHLY_DECAY = 0.95
 
 # Standard deviations in log unit price: of one sale, of the market's growth in a month, and of a
@@ -27,14 +26,15 @@ TOWN_GROWTH_SPREAD = 0.001
 def town_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the first half of the run day's year from the years before, beside what happened.
 
-    Each listed town with a sale last year gets a line through its monthly medians, weighted by
-    sales and recency. Its slope leans on that of the whole market, the more so the fewer it sold.
+    Each listed town with a sale last year gets a line through its monthly medians of all years,
+    weighted by sales and recency. Its slope leans on that of the whole market, the more so the
+    fewer it sold.
     """
     year = settings.run_day(spark).year
     origin = month_index_of(date(year, 1, 1))
-    sales = calendar_sales(read_snapshot(spark, data_dir), date(year - HISTORY_YEARS, 1, 1))
+    sales = read_unit_priced_sales(spark, data_dir)
     medians = exact_quantiles(
-        unit_priced(sales), ["town", "sale_month"], "unit_price", {"actual_unit_price": 0.5}
+        sales, ["town", "sale_month"], "unit_price", {"actual_unit_price": 0.5}
     )
     monthly = checkpointed(
         medians.join(read_town_lookup(spark, data_dir), "town", "left_semi").withColumn(

@@ -1,22 +1,26 @@
 """A hedonic model of the price per square metre.
 
-A linear formula for its logarithm takes in size, storey, lease and a trend with a few bends. What
-the formula leaves unexplained is averaged per town, street and block, each leaning on the one
-before where it has few sales, and each town drifts from the common trend at its own rate. Places
-grow with the data, so they stay tables and are joined to the flats.
+A linear formula for its logarithm takes in size, storey, lease and a trend with a few bends. Each
+flat type has a premium over its town, which leans on the type's premium everywhere. What is still
+unexplained is averaged per town, street and block, each leaning on the one before where it has few
+sales, and each town drifts from the common trend at its own rate. Places grow with the data, so
+they stay tables and are joined to the flats.
+
+Every sale is learned from. One that lies far from the others of its own place and type, as a
+mistyped price does, counts for less.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.functions.measures import clamped, finite_exp, lease_in_years, log_unit_price, sums
+from flatledger.functions.measures import clamped, finite_exp, lease_in_years, log_unit_price
 from flatledger.operators.joins import join_lookup
-from flatledger.operators.projection import computed_once, split_rows
+from flatledger.operators.projection import computed_once
 from flatledger.operators.quantiles import grid_quantiles
 from flatledger.operators.regression import Term, fit_within_groups
 from flatledger.sales import having
@@ -32,19 +36,24 @@ RIDGE = 0.1
 PRIOR_SALES = 2
 # The same for a town's drift, in sales times squared years.
 PRIOR_SPAN = 50
-# Unit prices beyond this factor from the median are taken for typing errors and not learned from.
-PLAUSIBLE_FACTOR = 4
+# A sale counts half if its unit price is this factor from its peers' median. Its peers are the
+# sales of its type in its street, or in its town if the street has too few.
+HALF_WEIGHT_FACTOR = 2.5
+MIN_STREET_PEERS = 5
 
+PRICE_MODEL = "price_model"
 PLACES = {"town": ADDRESS[:1], "street": ADDRESS[:2], "block": ADDRESS}
 FORMULA = {
     "level": "double",
     "last_month": "int",
     "terms": "array<struct<name:string,mean:double,weight:double>>",
 }
-# Per place: its sales with the sums of their errors and times, and its known leases with the sum
-# of the times at which they end.
+# The row without a town holds a type's premium everywhere.
+PREMIUMS = {"town": "string", "flat_type": "string", "premium": "double"}
+# Per place: its weighted sales with the sums of their errors and times, and its known leases with
+# the sum of the times at which they end.
 SUMS = {
-    "sales": "bigint",
+    "sales": "double",
     "error": "double",
     "time": "double",
     "leases": "bigint",
@@ -93,37 +102,44 @@ class Formula:
 class PriceModel:
     """Predicts prices of flats, any of whose properties may be missing or never seen before.
 
-    A flat has the columns of the address, ``floor_area_sqm``, ``storey``, ``lease`` in years and
-    ``sale_month``. A model that has seen no sale predicts a dollar per square metre.
+    A flat has the columns of the address, ``flat_type``, ``floor_area_sqm``, ``storey``, ``lease``
+    in years and ``sale_month``. A model that has seen no sale predicts a dollar per square metre.
     """
 
     formula: Formula
+    premiums: Measured
     blocks: DataFrame
 
     @classmethod
     def fit(cls, flats: DataFrame) -> "PriceModel":
-        """Learn from flats with a ``flat_type``, and a ``resale_price`` and area above zero."""
-        flats = flats.withColumn("label", log_unit_price())
-        quartiles = grid_quantiles(F.col("label"), [0.25, 0.5, 0.75], step=0.01)
-        quartiles, last_month = flats.agg(quartiles, F.zeroifnull(F.max("sale_month"))).first()
-        q1, median, q3 = quartiles or (0.0, 0.0, 0.0)
-        reach = max(math.log(PLAUSIBLE_FACTOR), 3 * (q3 - q1))
-        plausible, _ = split_rows(flats, F.abs(F.col("label") - median) <= reach)
-
-        complete, _ = split_rows(plausible, F.expr("storey IS NOT NULL AND lease IS NOT NULL"))
-        inputs = _inputs(last_month)
-        terms = fit_within_groups(
-            complete.withColumns(inputs), ["town", "flat_type"], list(inputs), "label", RIDGE
-        )
-        formula = Formula(median, last_month, terms)
-        return cls(formula, checkpointed(_block_errors(formula.apply(having(plausible, "town")))))
+        """Learn from flats with a ``resale_price`` and area above zero."""
+        numbers = ("storey", "lease", "sale_month")
+        label = log_unit_price().alias("label")
+        flats = checkpointed(flats.select(*ADDRESS, "flat_type", "floor_area_sqm", *numbers, label))
+        level, last_month, *typical = flats.agg(
+            _median(F.col("label"), step=0.01),
+            F.zeroifnull(F.max("sale_month")),
+            *(_median(F.col(name), step=1) for name in numbers),
+        ).first()
+
+        weighted, inputs = _with_weight(flats), _inputs(last_month)
+        complete = weighted.fillna(dict(zip(numbers, typical))).withColumns(inputs)
+        groups = ["town", "flat_type"]
+        terms = fit_within_groups(complete, groups, list(inputs), "label", RIDGE, "weight")
+        formula = Formula(level, last_month, terms)
+
+        errors = formula.apply(weighted).withColumn("error", F.expr("label - explained"))
+        errors = checkpointed(having(errors, "town").drop("floor_area_sqm", "explained", "label"))
+        premiums = measured(_type_premiums(errors))
+        errors = _with_premium(errors, premiums).withColumn("error", F.expr("error - premium"))
+        return cls(formula, premiums, checkpointed(_block_errors(errors)))
 
     def predict(self, flats: DataFrame) -> DataFrame:
         """Add ``predicted_price``: finite and above zero for every flat with such an area.
 
         A missing lease is taken to end with those of the narrowest place that has any.
         """
-        located, effect = flats, F.lit(0.0)
+        located, effect = _with_premium(flats, self.premiums), F.lit(0.0)
         drift = F.zeroifnull("drift")
         for place, keys in PLACES.items():
             located = join_lookup(located, self._places[place], keys, keys_from=flats)
@@ -132,29 +148,39 @@ class PriceModel:
         lease_ends = (F.try_divide(f"{at}_lease_end", f"{at}_leases") for at in reversed(PLACES))
         likely_lease = F.coalesce(*lease_ends) - F.col("sale_month") / 12
         located = computed_once(located, likely_lease=F.coalesce("lease", likely_lease))
-        log_price = (
-            F.log("floor_area_sqm") + F.col("explained") + effect + drift * F.zeroifnull("time")
-        )
+        local = F.col("premium") + effect + drift * F.zeroifnull("time")
+        log_price = F.log("floor_area_sqm") + F.col("explained") + local
         explained = self.formula.apply(located, lease="likely_lease")
         valued = computed_once(explained, predicted_price=finite_exp(log_price))
         return valued.select(*flats.columns, "predicted_price")
 
     def noise(self) -> float:
         """The standard deviation of the log price among like sales of one block."""
-        variance = F.expr("try_divide(sum(error_error), sum(sales - 1))")
+        variance = F.expr("try_divide(sum(error_error), sum(greatest(sales - 1, 0)))")
         return math.sqrt(max(self.blocks.agg(F.zeroifnull(variance)).first()[0], 0))
 
     def save(self, store: Store) -> None:
-        """Replace the model kept in a store."""
-        store.replace("price_model/blocks", self.blocks)
-        store.replace("price_model/formula", self.formula.as_table(store.spark))
+        """Replace the model kept in a store. Its parts share one table, so they change together."""
+        parts = {
+            "formula": self.formula.as_table(store.spark),
+            "premiums": self.premiums.rows,
+            "blocks": self.blocks,
+        }
+        tables = (rows.withColumn("part", F.lit(name)) for name, rows in parts.items())
+        whole = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+        store.replace(PRICE_MODEL, whole, partition_by=["part"])
 
     @classmethod
     def load(cls, store: Store) -> "PriceModel":
         """The model kept in a store."""
-        level, last_month, terms = store.read("price_model/formula", FORMULA).first()
+
+        def part(name: str, columns: dict[str, str]) -> DataFrame:
+            whole = store.read(PRICE_MODEL, {**columns, "part": "string"})
+            return whole.where(F.col("part") == name).drop("part")
+
+        level, last_month, terms = part("formula", FORMULA).first()
         formula = Formula(level, last_month, [Term(*term) for term in terms])
-        return cls(formula, store.read("price_model/blocks", BLOCKS))
+        return cls(formula, measured(part("premiums", PREMIUMS)), part("blocks", BLOCKS))
 
     @cached_property
     def _places(self) -> dict[str, Measured]:
@@ -182,19 +208,57 @@ def _inputs(last_month: int, lease: str = "lease") -> dict[str, Column]:
     }
 
 
-def _block_errors(explained: DataFrame) -> DataFrame:
+def _median(value: Column, step: float) -> Column:
+    return F.zeroifnull(grid_quantiles(value, [0.5], step)[0])
+
+
+def _with_weight(flats: DataFrame) -> DataFrame:
+    """Add a ``weight`` that stays near 1 for ordinary differences, and never reaches 0."""
+    street, town = [*PLACES["street"], "flat_type"], [*PLACES["town"], "flat_type"]
+    median = _median(F.col("label"), step=0.01)
+    by_street = F.when(F.count("*") >= MIN_STREET_PEERS, median).alias("street_median")
+    located = flats
+    for keys, usual in ((street, by_street), (town, median.alias("town_median"))):
+        peers = flats.groupBy(*keys).agg(usual)
+        located = join_lookup(located, peers, keys, nulls_match=True, keys_from=flats)
+    distance = F.expr("label - coalesce(street_median, town_median)") / math.log(HALF_WEIGHT_FACTOR)
+    return computed_once(located, weight=1 / (1 + distance**6)).select(*flats.columns, "weight")
+
+
+def _type_premiums(errors: DataFrame) -> DataFrame:
+    totals = [F.sum("weight").alias("sales"), F.expr("sum(weight * error) AS error")]
+    cells = checkpointed(errors.groupBy("town", "flat_type").agg(*totals))
+    towns = cells.groupBy("town").agg(F.expr("sum(error) / sum(sales) AS town_level"))
+    cells = join_lookup(having(cells, "flat_type"), towns, ["town"]).withColumn(
+        "excess", F.expr("error - sales * town_level")
+    )
+    everywhere = F.expr(f"sum(excess) / (sum(sales) + {PRIOR_SALES}) AS premium")
+    overall = measured(cells.groupBy("flat_type").agg(everywhere))
+    shrunk = f"(excess + {PRIOR_SALES} * premium) / (sales + {PRIOR_SALES}) AS premium"
+    by_town = join_lookup(cells, overall, ["flat_type"]).selectExpr("town", "flat_type", shrunk)
+    return by_town.unionByName(overall.rows, allowMissingColumns=True)
+
+
+def _with_premium(flats: DataFrame, premiums: Measured) -> DataFrame:
+    overall = premiums.rows.where("town IS NULL").selectExpr("flat_type", "premium AS overall")
+    joined = join_lookup(flats, premiums, ["town", "flat_type"])
+    joined = join_lookup(joined, premiums.part(overall), ["flat_type"], keys_from=flats)
+    return joined.withColumn("premium", F.expr("coalesce(premium, overall, 0)")).drop("overall")
+
+
+def _block_errors(errors: DataFrame) -> DataFrame:
+    def total(value: str) -> Column:
+        return F.expr(f"sum(weight * {value})")
+
     products = (
-        F.expr(f"sum({one} * {other}) - sum({one}) * avg({other}) AS {one}_{other}")
+        (total(f"{one} * {other}") - total(one) * total(other) / total("1")).alias(f"{one}_{other}")
         for one, other in (("error", "error"), ("error", "time"), ("time", "time"))
     )
-    return (
-        explained.withColumn("error", F.col("label") - F.col("explained"))
-        .groupBy(*ADDRESS)
-        .agg(
-            F.count("*").alias("sales"),
-            *sums("error", "time"),
-            F.count("lease_years").alias("leases"),
-            F.sum(F.col("sale_month") / 12 + F.col("lease_years")).alias("lease_end"),
-            *products,
-        )
+    return errors.groupBy(*ADDRESS).agg(
+        total("1").alias("sales"),
+        total("error").alias("error"),
+        total("time").alias("time"),
+        F.count(F.col("sale_month") + F.col("lease_years")).alias("leases"),
+        F.sum(F.col("sale_month") / 12 + F.col("lease_years")).alias("lease_end"),
+        *products,
     )

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.functions.identity import row_hash
-from flatledger.functions.measures import clamped
 from flatledger.models.price_model import PriceModel, as_flats
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.projection import computed_once
-from flatledger.sales import calendar_sales, having, unit_priced
+from flatledger.sales import every_sale, having, unit_priced
 from flatledger.schemas import ADDRESS
 from flatledger.sources.inputs import read_snapshot
 
 MIN_PEERS = 5
-MAX_DEVIATION = 50
+# Beyond about this size a deviation grows like its logarithm, so that no one value drowns the rest.
+DAMPED_FROM = 50
+IMPOSSIBLE_MONTH_DEVIATION = 10.0
 MISTYPED_AREA_DEVIATION = 6
 QUARTILE_RANGE_OF_NORMAL = 1.349
 
@@ -26,12 +27,13 @@ SHOWN = ("row_md5sum", "date", *ADDRESS, "flat_type", "storey_range", "remaining
 
 
 def score_sales(sales: DataFrame) -> DataFrame:
-    """Four deviations of each sale from the others, and their combined ``score``.
+    """Five deviations of each sale from the others, and their combined ``score``.
 
     The area is compared within the flat type, the storey and the year in which the lease ends
     within the block, the price with the ``expected_price`` of such a flat at that place and time.
     Deviations count standard deviations, and ``main_reason`` names the largest. A value that is
-    missing or has too few peers gives none; one that is zero or negative gives the largest.
+    missing or has too few peers gives none; one that is zero or negative gives the largest. A
+    month that is missing, unreadable or in the future has a fixed deviation.
     """
     peers = as_flats(sales)
     model = PriceModel.fit(unit_priced(peers))
@@ -47,8 +49,10 @@ def score_sales(sales: DataFrame) -> DataFrame:
     valued = computed_once(model.predict(flats), price_deviation=price_deviation)
     lease_end = F.col("sale_month") / 12 + F.col("lease")
     scored = _with_deviations(valued, peers, ADDRESS, storey=F.col("storey"), lease=lease_end)
+    undated = F.when(F.col("sale_month").isNull(), IMPOSSIBLE_MONTH_DEVIATION).otherwise(0.0)
+    scored = scored.withColumn("month_deviation", undated)
 
-    sizes = {name: F.abs(F.zeroifnull(f"{name}_deviation")) for name in LEAST_SPREAD}
+    sizes = {name: F.abs(F.zeroifnull(f"{name}_deviation")) for name in (*LEAST_SPREAD, "month")}
     reasons = (F.struct(size, F.lit(name).alias("name")) for name, size in sizes.items())
     score = F.sqrt(sum(size * size for size in sizes.values()))
     return scored.withColumn("score", score).select(
@@ -56,19 +60,19 @@ def score_sales(sales: DataFrame) -> DataFrame:
         F.col("stated_area").alias("floor_area_sqm"),
         "resale_price",
         F.col("predicted_price").alias("expected_price"),
-        *(f"{name}_deviation" for name in LEAST_SPREAD),
+        *(f"{name}_deviation" for name in sizes),
         "score",
         F.when(F.col("score") > 0, F.greatest(*reasons)["name"]).alias("main_reason"),
     )
 
 
 def suspicious_sale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every sale of the calendar for oddity; above about 6, a sale deserves a look.
+    """Score every row of the snapshot for oddity; above about 6, a sale deserves a look.
 
     ``row_md5sum`` leads to the sale and its copies in the main table.
     """
     hashed = read_snapshot(spark, data_dir).withColumn("row_md5sum", row_hash())
-    return score_sales(calendar_sales(hashed))
+    return score_sales(every_sale(hashed))
 
 
 def _log(column: str) -> Column:
@@ -78,7 +82,7 @@ def _log(column: str) -> Column:
 
 def _deviation(name: str, gap: Column, spread: Column) -> Column:
     spread = F.greatest(spread, F.lit(LEAST_SPREAD[name]))
-    return clamped(gap / spread, -MAX_DEVIATION, MAX_DEVIATION)
+    return DAMPED_FROM * F.asinh(gap / spread / DAMPED_FROM)
 
 
 def _with_deviations(

@@ -18,19 +18,25 @@ class Term(NamedTuple):
 
 
 def fit_within_groups(
-    rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], label: str, ridge: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    inputs: Sequence[str],
+    label: str,
+    ridge: float,
+    weight: str = "1",
 ) -> list[Term]:
     """The slopes that all groups share when each has a level of its own. No value may be null.
 
-    It takes one pass. The equations that are left have one row and column per input; ``ridge``
-    keeps them solvable when an input is constant or follows from the others.
+    A row counts ``weight`` times, which must be above zero. It takes one pass. The equations that
+    are left have one row and column per input; ``ridge`` keeps them solvable when an input is
+    constant or follows from the others.
     """
     names = [*inputs, label]
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     per_group = rows.groupBy(*keys).agg(
-        F.count("*").alias("size"),
-        *(F.expr(f"sum({name}) AS sum_{i}") for i, name in enumerate(names)),
-        *(F.expr(f"sum({names[i]} * {names[j]}) AS sum_{i}_{j}") for i, j in pairs),
+        F.expr(f"sum({weight}) AS size"),
+        *(F.expr(f"sum({weight} * {name}) AS sum_{i}") for i, name in enumerate(names)),
+        *(F.expr(f"sum({weight} * {names[i]} * {names[j]}) AS sum_{i}_{j}") for i, j in pairs),
     )
     totals = per_group.selectExpr(
         *(f"coalesce(sum(sum_{i}) / sum(size), 0) AS mean_{i}" for i in range(len(inputs))),

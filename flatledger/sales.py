@@ -44,6 +44,18 @@ def calendar_sales(
     )
 
 
+def every_sale(snapshot: DataFrame) -> DataFrame:
+    """All raw rows, typed as by :func:`calendar_sales`, and dated :func:`with_sale_month`."""
+    return with_sale_month(snapshot.withColumns(typed_numbers() | parsed_texts()))
+
+
+def with_sale_month(sales: DataFrame) -> DataFrame:
+    """Add ``sale_month``, which is null for a ``date`` that is missing or after the run day."""
+    has_come = F.col("date") <= settings.run_day(sales.sparkSession)
+    dated = computed_once(sales, date=F.col("date"))
+    return dated.withColumn("sale_month", F.when(has_come, month_index("date")))
+
+
 def priced(sales: DataFrame) -> DataFrame:
     """The sales with a price above zero."""
     return above_zero(sales, "resale_price")

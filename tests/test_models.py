@@ -1,13 +1,20 @@
 """The models, tested on sales that they have not seen, and on odd rows."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from flatledger.jobs import all_jobs
+from flatledger.models.forecast import town_price_forecast
 from flatledger.models.segments import block_market_segments
 from flatledger.models.suspicion import suspicious_sale_scores
-from flatledger.models.valuation import resale_price_model, resale_price_range_model
+from flatledger.models.valuation import (
+    enquiry_price_estimates,
+    resale_price_model,
+    resale_price_range_model,
+)
 from flatledger.sql import with_common
 from tests.cases import of_job, on_data
 from tests.comparison import assert_same_rows, connect, query
@@ -37,10 +44,38 @@ def test_the_price_model_beats_the_median_of_the_flat_type(spark, medium_data, s
     baseline_error = (sales.baseline.str[1] / sales.resale_price - 1).abs().median()
     assert error < 0.25 * baseline_error
 
-    report = spark.read.parquet(store.path("price_model_report")).first()
+    report = spark.read.parquet(store.current("price_model_report")).first()
     assert tuple(report) == pytest.approx((len(sales), error, baseline_error), rel=0.02)
 
 
+def test_dear_towns_and_types_get_their_own_prices_also_from_a_saved_model(spark, tmp_path):
+    market = {
+        ("ALDER", "3 ROOM"): (400, 300_000),
+        ("ALDER", "EXECUTIVE"): (400, 700_000),
+        ("BIRCH", "3 ROOM"): (200, 2_000_000),
+    }
+    rows = [
+        sale(town=town, flat_type=kind, month=month, resale_price=str(price), storey_range=None)
+        for (town, kind), (count, price) in market.items()
+        for month in ["2024-03"] * count + ["2025-03"]
+    ]
+    asked = [
+        {"asked_on": date(2024, 6, 1), "town": town, "flat_type": kind, "floor_area_sqm": 90.0}
+        for town, kind in market
+    ]
+    data = write_data(tmp_path, rows, enquiries=asked)
+    expected = pytest.approx([300_000, 700_000, 2_000_000], rel=0.05)
+    assert [row[1] for row in sorted(enquiry_price_estimates(spark, data).collect())] == expected
+    predicted = resale_price_model(spark, data).orderBy("resale_price").collect()
+    assert [row.predicted_price for row in predicted] == expected
+
+
+def test_the_forecast_learns_from_early_years(spark, tmp_path):
+    rows = [sale(month="2019-01", resale_price="300000")] * 500 + [sale(month="2024-12")] * 500
+    june = town_price_forecast(spark, write_data(tmp_path, rows)).orderBy("date").tail(1)[0]
+    assert june.forecast_unit_price == pytest.approx(5_000 * 1.5 ** (6 / 71), rel=0.01)
+
+
 def test_price_ranges_hold_four_in_five_and_are_narrow(spark, medium_data, store):
     result = resale_price_range_model(spark, medium_data, store.folder).toArrow()
     sales = query(medium_data, WITH_BASELINE, result=result)
@@ -49,7 +84,7 @@ def test_price_ranges_hold_four_in_five_and_are_narrow(spark, medium_data, store
     assert 0.72 < coverage < 0.88
     assert np.log(sales.high_price / sales.low_price).median() < 0.4 * baseline_width
 
-    report = spark.read.parquet(store.path("price_range_report")).first()
+    report = spark.read.parquet(store.current("price_range_report")).first()
     assert report.model_coverage == pytest.approx(coverage)
 
 
@@ -200,12 +235,13 @@ def test_planted_errors_get_the_highest_scores_for_the_right_reason(spark, mediu
         "area": {"floor_area_sqm": str(float(typical.floor_area_sqm) * 10)},
         "storey": {"storey_range": "197 TO 200", "resale_price": None},
         "lease": {"remaining_lease": "5 years", "resale_price": None},
+        "month": {"month": "2052-03", "resale_price": None},
     }
     planted = [dict(typical) | error | {"flat_model": name} for name, error in errors.items()]
     data = write_data(tmp_path, rows + planted)
     scores = query(
         data,
-        "FROM result JOIN (SELECT DISTINCT row_md5sum, flat_model FROM sales) USING (row_md5sum)",
+        "FROM result JOIN (SELECT DISTINCT row_md5sum, flat_model FROM today) USING (row_md5sum)",
         result=suspicious_sale_scores(spark, data).toArrow(),
     )
     found = scores[scores.flat_model.isin(errors)]
@@ -231,5 +267,5 @@ def test_an_unreadable_lease_does_not_make_the_price_look_odd(result, data_dir):
 @on_data("odd", "huge")
 def test_every_odd_sale_gets_a_finite_score(result, data_dir):
     scores = result["score"].to_numpy()
-    assert len(scores) == len(query(data_dir, "SELECT date FROM sales"))
+    assert len(scores) == len(read_rows(data_dir, "resale_snapshot"))
     assert np.isfinite(scores).all()
