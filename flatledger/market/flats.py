@@ -1,42 +1,56 @@
 """Work out which sales concern the same flat, although no column says so.
 
-Sales can be the same flat only if they are of one *kind*: the same address, flat type, area and
-storey band, once spelling and changes of the bands are evened out. A kind usually covers several
-flats, which the register cannot tell apart. Its sales are dealt to the fewest flats with which no
-owner sells again within ``MIN_MONTHS_HELD``, the flat held longest always being the next to sell.
-``like_flats`` is that number: where it is 1, nothing speaks against a single flat.
+Sales can be the same flat only if they are of one *kind*: the same address, flat type, area, storey
+band, design and start of the lease, once spelling, typing errors and changes of the bands are
+evened out. A kind may still cover several flats, which the register cannot tell apart. Its sales
+are dealt to the fewest flats with which no owner sells again within ``MIN_MONTHS_HELD``, the flat
+held longest always being the next to sell. ``like_flats`` is that number.
+
+``link_confidence`` says how far to trust the link to the previous sale: one over ``like_flats``,
+and less for each design or lease start of the two sales that was missing or had to be forgiven.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flatledger.functions.measures import lease_in_years
 from flatledger.functions.names import plain_block, plain_street, plain_words, storeys_named
+from flatledger.ingest.staging import staged_rows
 from flatledger.operators.copies import count_copies
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.projection import computed_once
 from flatledger.operators.running import running_aggregates
 from flatledger.quality.spellings import spelling_clusters
-from flatledger.sales import having, read_sales
+from flatledger.sales import having, with_sale_month
 from flatledger.schemas import ADDRESS
-from flatledger.sources.workspace import checkpointed
-from flatledger.warehouse.clean import read_identified_sales
+from flatledger.sources.inputs import read_snapshot
+from flatledger.sources.workspace import checkpointed, measured
+from flatledger.warehouse.clean import clean_transactions
 
 MIN_MONTHS_HELD = 12
-
-KIND = (*ADDRESS, "flat_type", "storey_band", "floor_area_sqm")
+MAX_DESIGN_EDITS = 2
+TYPING_ERROR_RARITY = 10
+# A closing letter or number tells designs apart, as in "Model A2", and is never a typing error.
+DESIGN_VARIANT = r" \w?\d*\z"
+TRUST_IN_FORGIVEN = 0.8
+
+SHAPE = (*ADDRESS, "flat_type", "storey_band", "floor_area_sqm")
+EVIDENCE = ("design", "lease_start")
+KIND = (*SHAPE, *EVIDENCE)
 SALE = ("unique_id", "date", "resale_price")
 
 
 def link_sales(sales: DataFrame, spellings: DataFrame) -> DataFrame:
     """Each sale with its flat's standard description, ``flat_id`` and place in its history.
 
-    A sale that lacks part of the description stays, without a flat. ``spellings`` holds the
-    addresses and storey ranges of the same sales. It needs no ids, and is read several times.
+    A sale that lacks its ``sale_month`` or part of its ``SHAPE`` stays, without a flat.
+    ``spellings`` holds the addresses and storey ranges of the same sales. It needs no ids, and is
+    read several times.
     """
     with_address = join_lookup(sales, standard_addresses(spellings), ADDRESS, keys_from=spellings)
     area = F.col("floor_area_sqm")
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in KIND))
-    described = checkpointed(
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SHAPE))
+    shaped = checkpointed(
         join_lookup(with_address, standard_bands(spellings), ["storey_range"], keys_from=spellings)
         .select(
             *SALE,
@@ -45,9 +59,13 @@ def link_sales(sales: DataFrame, spellings: DataFrame) -> DataFrame:
             plain_words(F.col("flat_type")).alias("flat_type"),
             "storey_band",
             F.when(area > 0, F.rint(area)).alias("floor_area_sqm"),
+            plain_words(F.col("flat_model")).alias("design"),
+            F.col("lease_commence_date").alias("lease_start"),
+            (F.col("sale_month") / 12 + lease_in_years()).alias("lease_end"),
         )
-        .withColumn("kind", F.when(is_complete, F.md5(F.concat_ws("|", *KIND))))
+        .withColumn("shape", F.when(is_complete, F.md5(F.concat_ws("|", *SHAPE))))
     )
+    described = checkpointed(_with_kind(shaped))
 
     history = Window.partitionBy("flat_id").orderBy("sale_month")
     ownership = {
@@ -56,6 +74,7 @@ def link_sales(sales: DataFrame, spellings: DataFrame) -> DataFrame:
         "previous_price": F.lag("resale_price").over(history),
         "months_held": (F.col("sale_month") - F.lag("sale_month").over(history)).cast("bigint"),
         "owned_until": F.lead("date").over(history),
+        "link_confidence": F.lag("trust").over(history) * F.col("trust") / F.col("like_flats"),
     }
     return (
         _dealt_to_flats(having(described, "kind"))
@@ -107,8 +126,71 @@ def standard_bands(sales: DataFrame) -> DataFrame:
 
 
 def link_sales_to_flats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every sale of the calendar its likely flat, and so each flat an ownership history."""
-    return link_sales(read_identified_sales(spark, data_dir), read_sales(spark, data_dir))
+    """Give every row of the snapshot its likely flat, and so each flat an ownership history."""
+    snapshot = read_snapshot(spark, data_dir)
+    return link_sales(with_sale_month(clean_transactions(staged_rows(snapshot))), snapshot)
+
+
+def _with_kind(sales: DataFrame) -> DataFrame:
+    """Mend the design and lease start. Where one is missing, the shape's usual one stands in.
+
+    A lease start within a year of the usual one is taken for it, too.
+    """
+    modes = (F.mode(name, deterministic=True).alias(f"usual_{name}") for name in EVIDENCE)
+    usual = having(sales, "shape").groupBy("shape").agg(*modes)
+    joined = join_lookup(_with_likely_start(sales), usual, ["shape"], keys_from=sales)
+    is_usual_start = F.expr("(abs(double(likely_start) - usual_lease_start) <= 1) IS NOT FALSE")
+    mended = {
+        "design": F.coalesce("likely_design", "design", "usual_design"),
+        "lease_start": F.when(is_usual_start, F.col("usual_lease_start")).otherwise(
+            F.col("likely_start")
+        ),
+    }
+    design_trust, lease_trust = (
+        F.when(F.col(name) == mended[name], 1.0).otherwise(TRUST_IN_FORGIVEN) for name in EVIDENCE
+    )
+    kind = F.md5(F.to_json(F.struct("shape", *EVIDENCE)))
+    return (
+        join_lookup(joined, _mistyped_designs(sales), ["design"], keys_from=sales)
+        .withColumns({**mended, "trust": design_trust * lease_trust})
+        .withColumn("kind", F.when(F.expr("shape IS NOT NULL AND sale_month IS NOT NULL"), kind))
+        .select(*SALE, "sale_month", *KIND, "kind", "trust")
+    )
+
+
+def _mistyped_designs(sales: DataFrame) -> DataFrame:
+    """Each ``design`` with the ``likely_design``: one spelt nearly alike, and far commoner.
+
+    A design is common with a thousandth of the sales, so there are at most a thousand to compare.
+    """
+    designs = checkpointed(count_copies(having(sales.select("design"), "design")))
+    is_common = F.col("copies") * 1000 >= designs.select(F.sum("copies")).scalar()
+    listed = F.sort_array(F.collect_list(F.struct("copies", "design")), asc=False)
+
+    def is_meant(other: Column) -> Column:
+        own, its = (F.regexp_extract(name, DESIGN_VARIANT, 0) for name in ("design", other.design))
+        is_near = F.levenshtein("design", other.design, MAX_DESIGN_EDITS) >= 0
+        return (other.copies >= TYPING_ERROR_RARITY * F.col("copies")) & is_near & (own == its)
+
+    with_common = designs.withColumn("common", designs.where(is_common).select(listed).scalar())
+    likely = F.get(F.filter("common", is_meant), 0).design
+    return with_common.select("design", likely.alias("likely_design"))
+
+
+def _with_likely_start(sales: DataFrame) -> DataFrame:
+    """The stated lease start, unless the shape's sales more often state the one that is implied.
+
+    The remaining lease implies a start, given the term that most leases have.
+    """
+    terms = sales.select(F.rint(F.col("lease_end") - F.col("lease_start")).alias("term"))
+    term = count_copies(having(terms, "term")).select(F.max(F.struct("copies", "term"))["term"])
+    implied = F.rint(F.col("lease_end") - term.scalar()).try_cast("bigint")
+    votes = measured(count_copies(having(sales.select("shape", "lease_start"), "shape")))
+    joined = sales.withColumn("implied_start", implied)
+    for year in ("lease_start", "implied_start"):
+        joined = join_lookup(joined, votes.renamed("shape", year, f"{year}_votes"), ["shape", year])
+    likely = "IF(implied_start_votes > zeroifnull(lease_start_votes), implied_start, lease_start)"
+    return joined.withColumn("likely_start", F.expr(likely))
 
 
 def _dealt_to_flats(sales: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -208,10 +209,41 @@ def test_sales_of_one_flat_are_linked_across_spellings(either, tmp_path):
     assert rows[8].flat_id is None
 
 
+def test_links_recover_the_flats_of_a_register_in_which_they_are_known(spark, tmp_path):
+    """Four flats in each block differ only in design and lease; one block in five has a twin."""
+    random, rows, true_previous = Random(8), [], {}
+    kinds = [("Courtyard", 1990), ("Loft", 1990), ("Courtyard", 2005), ("Loft", 2012)]
+    for block in range(1, 61):
+        for design, start in kinds + kinds[: block % 5 == 0]:
+            month, previous = 2016 * 12 + random.randrange(36), None
+            while month < 2025 * 12:
+                price, left = len(rows) + 1, (start + 99) * 12 - month
+                rows.append(
+                    sale(
+                        month=f"{month // 12}-{month % 12 + 1:02d}",
+                        block=str(block),
+                        flat_model=random.choices([design, design[:-1], None], [96, 2, 2])[0],
+                        lease_commence_date=str(random.choices([start, 1909], [98, 2])[0]),
+                        remaining_lease=f"{left // 12} years {left % 12:02d} months",
+                        resale_price=str(price),
+                    )
+                )
+                true_previous[price], previous = previous, price
+                month += random.randint(14, 50)
+
+    linked = link_sales_to_flats(spark, write_data(tmp_path, rows))
+    links = linked.where("previous_price IS NOT NULL").toPandas()
+    is_right = links.resale_price.map(true_previous.get) == links.previous_price.astype(float)
+    assert is_right.mean() > 0.93
+    assert is_right.sum() / sum(map(bool, true_previous.values())) > 0.88
+    assert is_right[links.link_confidence == 1].mean() > 0.97
+    assert is_right[links.link_confidence < 1].mean() < 0.9
+
+
 @of_job("link_sales_to_flats")
 @on_data("medium", "huge")
 def test_linking_keeps_every_sale_and_no_flat_sells_twice_in_a_year(result, data_dir):
     linked = result.to_pandas()
     assert linked.unique_id.is_unique
-    assert len(linked) == len(query(data_dir, "SELECT date FROM sales"))
+    assert len(linked) == len(query(data_dir, "SELECT date FROM today"))
     assert linked.months_held.min() >= 12
