@@ -102,8 +102,13 @@ def unmatched_town_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``distance`` counts edits, at most two, without regard to case or to spaces at either end.
     """
-    listed = listed_towns(read_town_lookup(spark, data_dir))
-    unmatched = _unlisted(read_snapshot(spark, data_dir), listed, "town")
+    return town_suggestions(read_snapshot(spark, data_dir), read_town_lookup(spark, data_dir))
+
+
+def town_suggestions(rows: DataFrame, town_lookup: DataFrame) -> DataFrame:
+    """Each ``town`` of ``rows`` that is not listed, with its ``suggested_town``, if any."""
+    listed = listed_towns(town_lookup)
+    unmatched = _unlisted(rows, listed, "town")
     name = comparable_name("town").alias("name")
     matches = near_matches(
         unmatched.select("town", name), listed.select(F.col("town").alias("suggested_town"), name)

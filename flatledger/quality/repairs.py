@@ -42,13 +42,24 @@ def fill_missing_floor_area(spark: SparkSession, data_dir: str) -> DataFrame:
     (``flat_type``), or ``none``.
     """
     rows = computed_once(read_snapshot(spark, data_dir), area=read_area(F.col("floor_area_sqm")))
-    group = level_keys(DONOR_LEVELS)
-    donors = at_each_level(rows.where("area > 0"), DONOR_LEVELS).select(*group, "area")
-    usual = count_copies(donors).groupBy(*group).agg(_most_frequent("area").alias("filled_area"))
-    filled = join_first_level(rows.where("area IS NULL OR area <= 0"), usual, DONOR_LEVELS)
+    lacking = rows.where("area IS NULL OR area <= 0")
+    filled = join_first_level(lacking, usual_areas(rows, "area"), DONOR_LEVELS)
     return filled.selectExpr(*RAW_COLUMNS, "filled_area", "level AS source")
 
 
+def usual_areas(rows: DataFrame, area: str) -> DataFrame:
+    """The commonest area above zero at each of the ``DONOR_LEVELS``, as ``filled_area``."""
+    group = level_keys(DONOR_LEVELS)
+    donors = at_each_level(rows.where(F.col(area) > 0), DONOR_LEVELS).select(*group, area)
+    return count_copies(donors).groupBy(*group).agg(_most_frequent(area).alias("filled_area"))
+
+
+def usual_lease_starts(rows: DataFrame, year: str) -> DataFrame:
+    """The commonest known ``year`` at each address, as ``usual_year``."""
+    years = count_copies(having(rows.select(*ADDRESS, year), *ADDRESS, year))
+    return years.groupBy(*ADDRESS).agg(_most_frequent(year).alias("usual_year"))
+
+
 def _most_frequent(value: str) -> Column:
     """An aggregate over counted values: the one with most ``copies``, the smallest on ties."""
     return F.min(F.struct(-F.col("copies"), value))[value]

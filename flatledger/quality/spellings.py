@@ -42,7 +42,12 @@ def street_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two spellings belong together if they are within two edits and occur with the same block.
     """
-    addresses = having(read_snapshot(spark, data_dir), "town", "street_name").select(*ADDRESS)
+    return standard_streets(read_snapshot(spark, data_dir))
+
+
+def standard_streets(rows: DataFrame) -> DataFrame:
+    """Each ``town`` and ``street_name`` of ``rows`` with its cluster's ``standard_name``."""
+    addresses = having(rows, "town", "street_name").select(*ADDRESS)
     occurrences = count_copies(addresses).withColumns(
         {"node": F.struct("town", "street_name"), "name": comparable_name("street_name")}
     )
