@@ -27,7 +27,7 @@ from flatledger.llm.token_pieces import Vocabulary, random_group, token_pieces
 
 SEQUENCES = (
     "shard string, row int, n_tokens int, doc_ids array<long>, pieces array<int>,"
-    " cu_seqlens array<int>, input_ids array<int>, position_ids array<int>"
+    " cu_seqlens array<int>, input_ids binary, position_ids binary"
 )
 BYTES_PER_ROW = 64
 
@@ -55,7 +55,11 @@ def write_token_shards(
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each sequence of the shards in ``folder``, with ``cu_seqlens`` from 0."""
+    """One row for each sequence of the shards in ``folder``, with ``cu_seqlens`` from 0.
+
+    ``input_ids`` and ``position_ids`` are the whole rows of the two matrices, still packed as
+    unsigned little-endian numbers: two bytes each wherever that is enough, else four.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.npz").load(folder)
     return map_slices(files.select("_metadata.file_name", "content"), _all_sequences, SEQUENCES)
 
@@ -70,7 +74,7 @@ def _shard_file(capacity: int, id_type: str, padding: int, pieces: pa.Table) ->
     input_ids = np.full(is_token.shape, padding, id_type)
     input_ids[is_token] = np.frombuffer(b"".join(pieces["ids"].to_pylist()), id_type)
     segment_lengths = pieces["length"].to_numpy()
-    positions = np.arange(capacity, dtype=np.min_scalar_type(capacity))
+    positions = np.arange(capacity, dtype="<u2" if capacity <= 1 << 16 else "<u4")
     position_ids = np.zeros(is_token.shape, positions.dtype)
     position_ids[is_token] = np.concatenate([positions[:length] for length in segment_lengths])
     arrays = {
@@ -101,11 +105,10 @@ def _all_sequences(names: pa.Array, contents: pa.Array) -> list:
 
 def _sequences(name: pa.Scalar, content: bytes) -> list[pa.Array]:
     shard = dict(np.load(io.BytesIO(content)))
-    rows, capacity = shard["input_ids"].shape
+    rows = len(shard["input_ids"])
     segments, lengths = shard["row_segments"], shard["cu_seqlens"]
     borders = segments + np.arange(rows + 1)
     own_lengths = lengths[ranges(segments[:-1], np.diff(borders))]
-    whole_rows = np.arange(rows + 1) * capacity
     return [
         pa.repeat(name, rows),
         pa.array(np.arange(rows)),
@@ -113,6 +116,6 @@ def _sequences(name: pa.Scalar, content: bytes) -> list[pa.Array]:
         as_lists(segments, pa.array(shard["doc_id"], mask=~shard["has_doc_id"])),
         as_lists(segments, shard["piece"]),
         as_lists(borders, own_lengths - lengths[segments][owners(borders)]),
-        as_lists(whole_rows, shard["input_ids"].ravel()),
-        as_lists(whole_rows, shard["position_ids"].ravel()),
+        pa.array([row.tobytes() for row in shard["input_ids"]]),
+        pa.array([row.tobytes() for row in shard["position_ids"]]),
     ]

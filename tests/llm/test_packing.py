@@ -150,9 +150,10 @@ def test_shards_give_every_document_back(spark, tmp_path):
         spans = list(pairwise(row.cu_seqlens))
         positions = [place for start, end in spans for place in range(end - start)]
         padding = 256 - row.n_tokens
-        assert row.position_ids == positions + [0] * padding
-        assert row.input_ids[row.n_tokens :] == [vocabulary.end_id] * padding
-        found += zip(row.doc_ids, row.pieces, (row.input_ids[a:b] for a, b in spans), strict=True)
+        ids = np.frombuffer(row.input_ids, "<u2").tolist()
+        assert np.frombuffer(row.position_ids, "<u2").tolist() == positions + [0] * padding
+        assert ids[row.n_tokens :] == [vocabulary.end_id] * padding
+        found += zip(row.doc_ids, row.pieces, (ids[start:end] for start, end in spans), strict=True)
     assert sorted(found, key=repr) == sorted(expected_pieces(rows, vocabulary, 256), key=repr)
     assert sum(row.n_tokens for row in sequences) > 0.98 * 256 * len(sequences)
 
