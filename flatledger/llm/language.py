@@ -172,7 +172,7 @@ def _predictions(model: LanguageModel, penalty_per_word: float, texts: pa.Array)
 
 
 def _word_likelihoods(model: LanguageModel, spellings: _Spellings) -> np.ndarray:
-    """Languages by words, relative to each word's best. The orders overlap, so they are averaged."""
+    """Languages by words, relative to each word's best. The overlapping orders are averaged."""
     count = len(spellings.has_letter)
     logs = np.zeros((len(model.languages) + 1, count))
     for table, (word, bucket) in zip(model.log_probabilities, spellings.grams(), strict=True):

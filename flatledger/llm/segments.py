@@ -43,7 +43,7 @@ class SegmentEncoder:
         tokenize: Callable[[list[str]], Iterable[list[int]]],
         cuts: Callable[[np.ndarray], np.ndarray] | None,
     ) -> None:
-        """``cuts`` finds the places in UTF-8 bytes that no token crosses; None keeps texts whole."""
+        """``cuts`` finds places in UTF-8 bytes that no token crosses; None keeps texts whole."""
         self._tokenize = tokenize
         self._cuts = cuts
         self._known: dict[bytes, bytes] = {}

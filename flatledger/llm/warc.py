@@ -184,7 +184,8 @@ def _physical_records(spark: SparkSession, folder: str) -> DataFrame:
     # Spark does not split a gzip file, so its parts reach one task in their order.
     streamed = spark.read.text(folder, lineSep="\r\n\r\n", pathGlobFilter="*.warc.gz")
     plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(folder)
-    parts = streamed.select(file, F.col("value").cast("binary")).union(plain.select(file, "content"))
+    parts = streamed.select(file, F.col("value").cast("binary"))
+    parts = parts.union(plain.select(file, "content"))
 
     prepare_workers(spark)
     schema = ", ".join(f"{name} string" for name in [*FIELDS, "fault"]) + ", block binary"

@@ -44,7 +44,8 @@ def expected_pieces(rows, vocabulary, capacity):
     tokenizer, pieces = Tokenizer.from_file(vocabulary.path), []
     for key, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [vocabulary.end_id]
-        pieces += [(key, at // capacity, ids[at:][:capacity]) for at in range(0, len(ids), capacity)]
+        starts = range(0, len(ids), capacity)
+        pieces += [(key, piece, ids[at : at + capacity]) for piece, at in enumerate(starts)]
     return pieces
 
 

@@ -86,7 +86,8 @@ def test_a_stored_ledger_serves_every_policy_and_ablation(spark, tmp_path):
         assert row.is_active == (row.rule in rules)
         assert row.failing == sum(row.rule in own for own in failed.values())
         assert row.kept == sum(not own & rules for own in failed.values())
-        assert row.kept_if_switched == sum(not own & (rules ^ {row.rule}) for own in failed.values())
+        switched = rules ^ {row.rule}
+        assert row.kept_if_switched == sum(not own & switched for own in failed.values())
     assert quality.rule_ablations(ledger.limit(0)).count() == 0
 
 

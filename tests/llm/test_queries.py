@@ -41,7 +41,7 @@ def test_a_query_equals_its_sql(spark, small_data, query, sql):
 
 
 def test_held_out_languages_are_right(spark, medium_data):
-    truth = dict(queries.read_table(spark, medium_data, "documents").select("doc_id", "lang").collect())
+    truth = dict(rows_of(queries.read_table(spark, medium_data, "documents"), "doc_id", "lang"))
     held_out = queries.document_languages(spark, medium_data).where("held_out").collect()
     expected = [key for key in truth if zlib.crc32(str(key).encode()) % 4 == 2]
     assert sorted(row.doc_id for row in held_out) == sorted(expected)

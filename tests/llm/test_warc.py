@@ -16,6 +16,7 @@ from tests.llm.texts import prose, rows_of
 
 PAGES = "page_id long, url string, html string"
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+FRAMING_BYTES = [b"\r", b"\n", b"\r\n", b"x", b"WARC/1.1"]
 
 
 def raw_record(block, **fields):
@@ -98,7 +99,7 @@ def test_foreign_segments_are_reassembled_across_files_and_damage_is_reported(sp
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from([b"\r", b"\n", b"\r\n", b"x", b"WARC/1.1"])).map(b"".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAMING_BYTES)).map(b"".join)))
 def test_only_the_content_length_ends_a_block(blocks):
     parts = b"".join(map(raw_record, blocks)).split(BLANK_LINE)
     # A reader of lines does not report the empty rest after the last separator.
