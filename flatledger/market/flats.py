@@ -132,26 +132,34 @@ def link_sales_to_flats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_kind(sales: DataFrame) -> DataFrame:
-    """Mend the design and lease start. Where one is missing, the shape's usual one stands in.
+    """Mend the lease start and then the design, and name the kind that results.
 
-    A lease start within a year of the usual one is taken for it, too.
+    A lease start that is missing, or within a year of the shape's usual one, is taken for that.
+    A missing design is taken for the usual one of the shape's sales with the same lease start.
     """
-    modes = (F.mode(name, deterministic=True).alias(f"usual_{name}") for name in EVIDENCE)
-    usual = having(sales, "shape").groupBy("shape").agg(*modes)
-    joined = join_lookup(_with_likely_start(sales), usual, ["shape"], keys_from=sales)
-    is_usual_start = F.expr("(abs(double(likely_start) - usual_lease_start) <= 1) IS NOT FALSE")
+
+    def with_usual(rows: DataFrame, peers: DataFrame, keys: list[str], value: str) -> DataFrame:
+        mode = F.mode(value, deterministic=True).alias(f"usual_{value}")
+        usual = having(peers, "shape").groupBy(*keys).agg(mode)
+        return join_lookup(rows, usual, keys, nulls_match=True, keys_from=peers)
+
+    is_far_off = "abs(double(likely_start) - usual_lease_start) > 1"
+    started = checkpointed(
+        with_usual(_with_likely_start(sales), sales, ["shape"], "lease_start").withColumn(
+            "likely_start", F.expr(f"IF({is_far_off}, likely_start, usual_lease_start)")
+        )
+    )
+    designed = with_usual(started, started, ["shape", "likely_start"], "design")
     mended = {
         "design": F.coalesce("likely_design", "design", "usual_design"),
-        "lease_start": F.when(is_usual_start, F.col("usual_lease_start")).otherwise(
-            F.col("likely_start")
-        ),
+        "lease_start": F.col("likely_start"),
     }
     design_trust, lease_trust = (
         F.when(F.col(name) == mended[name], 1.0).otherwise(TRUST_IN_FORGIVEN) for name in EVIDENCE
     )
     kind = F.md5(F.to_json(F.struct("shape", *EVIDENCE)))
     return (
-        join_lookup(joined, _mistyped_designs(sales), ["design"], keys_from=sales)
+        join_lookup(designed, _mistyped_designs(sales), ["design"], keys_from=sales)
         .withColumns({**mended, "trust": design_trust * lease_trust})
         .withColumn("kind", F.when(F.expr("shape IS NOT NULL AND sale_month IS NOT NULL"), kind))
         .select(*SALE, "sale_month", *KIND, "kind", "trust")
