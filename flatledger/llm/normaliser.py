@@ -1,25 +1,33 @@
 """SentencePiece's text normalisation, with a record of where each resulting byte came from."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
 SPACE = ord(" ")
 SPACE_MARK = "▁"
 
-# Field numbers in a SentencePiece model file: of the model, of its trainer and of its normaliser.
-TRAINER_SPEC, NORMALIZER_SPEC = 2, 3
+# Field numbers in a SentencePiece model file: of the model, a piece, its trainer, its normaliser.
+PIECE, TRAINER_SPEC, NORMALIZER_SPEC = 1, 2, 3
+PIECE_TEXT, PIECE_TYPE = 1, 3
 WHITESPACE_AS_SUFFIX = 24
 CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES, ESCAPE_WHITESPACES = 2, 3, 4, 5
+# The type of a piece that must reach the tokenizer as it is written.
+USER_DEFINED = 4
 
 Replacement = tuple[int, int, bytes]
 
 
 class CharacterMap:
-    """A compiled character map: a double-array trie over UTF-8, then the replacement strings."""
+    """A compiled character map: a double-array trie over UTF-8, then the replacement strings.
 
-    def __init__(self, compiled: bytes) -> None:
+    Where one of the ``symbols`` starts, it goes before every key of the map and stays as it is.
+    """
+
+    def __init__(self, compiled: bytes, symbols: Sequence[bytes] = ()) -> None:
+        longest_first = b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
+        self._symbols = re.compile(b"(?=(%b))" % longest_first) if symbols else None
         trie_bytes = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled, "<u4", trie_bytes // 4, 4).astype(np.int64)
         self._labels = units & 0x800000FF
@@ -49,11 +57,16 @@ class CharacterMap:
             goes_on = starts + depth < len(text)
             starts, nodes = starts[goes_on], nodes[goes_on]
 
+        is_symbol = np.zeros(len(text), bool)
+        for symbol in self._symbols.finditer(text.tobytes()) if self._symbols else ():
+            lengths[symbol.start()], is_symbol[symbol.start()] = len(symbol[1]), True
+
         end = 0
         for start in np.flatnonzero(lengths):
             if start >= end:
                 end, value = start + lengths[start], values[start]
-                yield start, end, self._strings[value : self._strings.index(0, value)]
+                if not is_symbol[start]:
+                    yield start, end, self._strings[value : self._strings.index(0, value)]
 
 
 class Normaliser:
@@ -64,7 +77,8 @@ class Normaliser:
         is_suffixed = _message(model, TRAINER_SPEC).get(WHITESPACE_AS_SUFFIX)
         if is_suffixed or not spec.get(ESCAPE_WHITESPACES, True):
             raise ValueError(f"only models that start words with {SPACE_MARK} are supported")
-        self._map = CharacterMap(spec[CHARACTER_MAP]) if spec.get(CHARACTER_MAP) else None
+        compiled = spec.get(CHARACTER_MAP)
+        self._map = CharacterMap(compiled, _user_symbols(model)) if compiled else None
         self._adds_prefix = spec.get(ADD_DUMMY_PREFIX, True)
         self._squeezes = spec.get(REMOVE_EXTRA_WHITESPACES, True)
 
@@ -113,6 +127,11 @@ def _without_extra_spaces(text: bytes, origins: np.ndarray) -> tuple[bytes, np.n
     return values[1:][stays].tobytes(), origins[np.append(stays, True)]
 
 
+def _user_symbols(model: bytes) -> list[bytes]:
+    pieces = (dict(_fields(value)) for field, value in _fields(model) if field == PIECE)
+    return [piece[PIECE_TEXT] for piece in pieces if piece.get(PIECE_TYPE) == USER_DEFINED]
+
+
 def _message(model: bytes, number: int) -> dict[int, int | bytes]:
     return dict(_fields(b"".join(value for field, value in _fields(model) if field == number)))
 

@@ -1,6 +1,6 @@
 """Ids, spans and decoded texts equal those of the sentencepiece library."""
 
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
@@ -28,10 +28,19 @@ def model_with(rule, squeezes):
     return Path(MODEL).read_bytes() + bytes([3 << 3 | 2, *size]) + spec
 
 
+def user_symbols(*symbols):
+    """The fields that give a model these user-defined pieces when appended to it."""
+    texts = [symbol.encode() for symbol in symbols]
+    pieces = [bytes([1 << 3 | 2, len(text), *text, 3 << 3, 4]) for text in texts]
+    return b"".join(bytes([1 << 3 | 2, len(piece), *piece]) for piece in pieces)
+
+
+SYMBOLS = ("<MASK>", "<MASK>Ａ", "ﬁX", "ﾞQ")
 MODELS = {
     "stock": Path(MODEL).read_bytes(),
     "nfkc": model_with("nmt_nfkc", squeezes=True),
     "folded": model_with("nfkc_cf", squeezes=False),
+    "symbols": model_with("nmt_nfkc_cf", squeezes=True) + user_symbols(*SYMBOLS),
 }
 
 
@@ -67,6 +76,21 @@ def test_ids_spans_and_decoding_equal_the_librarys(spark, tmp_path, name):
         assert end_from == end_to
 
 
+def test_user_defined_symbols_are_not_normalised(spark, tmp_path):
+    path = tmp_path / "pieces.model"
+    path.write_bytes(MODELS["symbols"])
+    library = SentencePieceProcessor(model_proto=MODELS["symbols"])
+    texts = list(map("".join, product([*SYMBOLS, "<MASK", "ﬁ", "ﾊ", "Ａ", " "], repeat=3)))
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS).coalesce(1)
+    rows = encode_with_offsets(docs, str(path), add_end=False).collect()
+
+    assert rows[0].ids.count(library.piece_to_id("<MASK>")) == 3
+    assert [row.ids for row in rows] == library.encode(texts)
+    for row in rows:
+        spans = library.encode_as_offset_mapping(row.text.encode())["offsets"]
+        assert list(pairwise(row.byte_offsets)) == spans
+
+
 def test_a_ligature_is_projected_back_to_its_bytes():
     normal, origins = Normaliser(MODELS["nfkc"]).normalise("  ﬁn  é ".encode())
     assert normal.decode() == " fin é"
