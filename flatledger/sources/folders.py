@@ -14,6 +14,12 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, as Spark's catalog needs it."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -14,6 +14,7 @@ from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import as_main_rows
 from flatledger.operators.copies import counter_ranges, expand_counters
 from flatledger.schemas import ARCHIVE, PRICE_TYPE, RAW_COLUMNS
+from flatledger.sources.counts import CountTable
 from flatledger.sources.csv_files import USABLE, file_rows, unusable_files
 from flatledger.sources.inputs import read_archive, read_downloads
 from flatledger.sources.lock import single_run
@@ -28,7 +29,8 @@ TALLY = {
     "rows_landed": "bigint",
     "total_price": PRICE_TYPE,
 }
-ARRIVED_HASHES = {"row_md5sum": "string", "snapshot_date": "date"}
+HASH = {"row_md5sum": "string"}
+HASH_AND_DAY = {**HASH, "snapshot_date": "date"}
 HASH_BYTES = 32 + BYTES_PER_FIELD
 
 
@@ -71,29 +73,27 @@ def land_files(files: DataFrame, store: Store) -> DataStreamWriter:
 def merge_arrivals(rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the main table up to date from rows of snapshots that arrive mixed and in pieces.
 
-    Whether a copy is new depends on how many came before it in its own snapshot. The hashes seen
-    are kept in ``arrived_hashes``, since they grow with the register and would swamp a state
-    store. Only those of the batch's own days are read back. If the batch's hashes are few enough
-    to broadcast, no other hash leaves the scans.
+    Whether a copy is new depends on how many came before it in its own snapshot, and how many the
+    main table has. Both counts grow with the register and would swamp a state store, so they are
+    kept in ``arrived_copies`` and ``stored_copies``. These are bucketed by hash: a batch of any
+    size shuffles only its own rows, and of the main table it reads only the newest loads.
     """
     main = main_table(store)
-    seen = LoadedTable(store.spark, store.path("arrived_hashes"), ARRIVED_HASHES)
+    arrived = CountTable(store.spark, store.path("arrived_copies"), HASH_AND_DAY)
 
     def insert(batch: DataFrame, label: str) -> None:
-        hashed = batch.withColumn("row_md5sum", row_hash())
-        seen.append(hashed, label)
-        arrived = seen.read_load(label)
-        rows_per_day = dict(arrived.groupBy("snapshot_date").count().collect())
+        rows_per_day = dict(batch.groupBy("snapshot_date").count().collect())
         if not (days := sorted(rows_per_day)):
             return
+        hashed = batch.withColumn("row_md5sum", row_hash())
+        arrived.add(hashed, label)
+        is_small = sum(rows_per_day.values()) * HASH_BYTES <= settings.broadcast_bytes(store.spark)
+        own = F.broadcast(hashed.select("row_md5sum")) if is_small else None
         with single_run(store.spark, store.folder):
-            hashes, stored = seen.read(), main.read()
-            if sum(rows_per_day.values()) * HASH_BYTES <= settings.broadcast_bytes(store.spark):
-                hashes = hashes.join(F.broadcast(arrived), "row_md5sum", "left_semi")
-                stored = stored.join(F.broadcast(arrived), "row_md5sum", "left_semi")
-            shortfalls = measured(_shortfalls(Snapshots(hashes, days).on(days), stored))
+            held = arrived.totals(own).where(F.col("snapshot_date").isin(*days))
+            missing = measured(shortfalls(held, stored_copies(store).totals(own)))
             main.create_if_absent()
-            main.append(_filling(shortfalls, Snapshots(hashed, days)), next_load(main, days[-1]))
+            main.append(_filling(missing, Snapshots(hashed, days)), next_load(main, days[-1]))
 
     return for_each_batch(rows, store, "main", insert)
 
@@ -122,29 +122,45 @@ def stream_merge_snapshots(
     return main_table(store).read().select("unique_id", "row_md5sum", "row_counter")
 
 
-def _shortfalls(so_far: Snapshots, main_rows: DataFrame) -> DataFrame:
-    """The hashes of which some snapshot ``held`` more copies than are ``stored``."""
-    held = so_far.histories(["row_md5sum"]).selectExpr("row_md5sum", "array_max(history) AS held")
+def stored_copies(store: Store) -> CountTable:
+    """The main table's rows per hash, brought up to date with its loads.
+
+    A label names the last load counted and its place among them all. Neither stays the same when
+    a load is withdrawn or the table is rebuilt, and then everything is counted anew.
+    """
+    main, counts = main_table(store), CountTable(store.spark, store.path("stored_copies"), HASH)
+    loads = main.loads()
+    labels = ["", *(f"{load}_{place}" for place, load in enumerate(loads))]
+    if (counted := counts.label()) in labels:
+        counts.add(main.read(loads[labels.index(counted) :]), labels[-1])
+    else:
+        counts.restart(main.read(loads), labels[-1])
+    return counts
+
+
+def shortfalls(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The hashes of which some snapshot ``held`` more ``copies`` than are ``stored``."""
     return (
-        held.unionByName(main_rows.select("row_md5sum", "row_counter"), allowMissingColumns=True)
-        .groupBy("row_md5sum")
-        .agg(F.max("held").alias("held"), F.count("row_counter").alias("stored"))
+        arrived.groupBy("row_md5sum")
+        .agg(F.max("copies").alias("held"))
+        .join(stored.hint("merge"), "row_md5sum", "left")
+        .selectExpr("row_md5sum", "held", "coalesce(copies, 0) AS stored")
         .where("held > stored")
     )
 
 
-def _filling(shortfalls: Measured, batch: Snapshots) -> DataFrame:
+def _filling(missing: Measured, batch: Snapshots) -> DataFrame:
     """Main rows that make up the shortfalls: the batch's own, numbered on from those stored."""
     rows = batch.rows
-    if shortfalls.fits_broadcast:
-        rows = rows.join(shortfalls.for_join(), "row_md5sum", "left_semi")
+    if missing.fits_broadcast:
+        rows = rows.join(missing.for_join(), "row_md5sum", "left_semi")
     renumbered = {
         "first_counter": F.expr("stored + first_counter"),
         "last_counter": F.expr("least(stored + last_counter, held)"),
     }
     ranges = (
         counter_ranges(Snapshots(rows, batch.days).histories())
-        .join(shortfalls.for_join(), "row_md5sum")
+        .join(missing.for_join(), "row_md5sum")
         .withColumns(renumbered)
         .where("first_counter <= last_counter")
     )

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from flatledger.sources.counts import CountTable
 from flatledger.sources.lock import RunInProgress, single_run
 from flatledger.sources.tables import LoadedTable, Store, UpdatedTable
 from flatledger.sources.workspace import CHECKPOINT_DIR, measured, shared_folder
@@ -126,3 +127,23 @@ def test_few_but_wide_rows_are_not_broadcast(spark):
     wide = measured(spark.range(40).select(F.repeat(F.lit("x"), 1_000_000).alias("text")))
     assert (narrow.count, narrow.fits_broadcast) == (40, True)
     assert (wide.count, wide.fits_broadcast) == (40, False)
+
+
+def test_counts_take_each_label_once_and_outlast_compaction(spark, tmp_path, rows, failing_rows):
+    counts = CountTable(spark, str(tmp_path / "today's counts"), {"key": "string"}, max_loads=2)
+    for label in "11234455673":
+        counts.add(rows(("a", 0), ("a", 0), (None, 0)), label)
+    with pytest.raises(Exception, match="lost"):
+        counts.restart(failing_rows.select(F.col("value").cast("string").alias("key")), "8")
+    assert dict(counts.totals().collect()) == {"a": 14, None: 7}
+    assert counts.label() == "7"
+    assert len(list(Path(counts.path).glob("*/load=*"))) <= 4
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_counts_keep_their_buckets_in_a_session_with_other_partitions(spark, huge, tmp_path):
+    huge.conf.set("spark.sql.shuffle.partitions", "7")
+    for label, session in (("1", spark), ("2", huge)):
+        counts = CountTable(session, os.path.relpath(tmp_path / "counts"), {"id": "bigint"})
+        counts.add(session.range(50), label)
+    assert dict(counts.totals().collect()) == dict.fromkeys(range(50), 2)

@@ -3,13 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flatledger.ingest.merging import main_table
+from flatledger.ingest.merging import main_table, merge
+from flatledger.ingest.staging import staged_rows
 from flatledger.jobs import jobs_in
 from flatledger.schemas import ARCHIVE
+from flatledger.sources.counts import CountTable
 from flatledger.sources.tables import LoadedTable, UpdatedTable
 from flatledger.sql import equivalent_sql
 from flatledger.streaming.batches import read_arrivals
-from flatledger.streaming.ingest import merge_arrivals
+from flatledger.streaming.ingest import merge_arrivals, stored_copies
 from tests.comparison import assert_same_rows, connect
 from tests.samples import frame, sale
 from tests.test_daily_run import MONDAY, TUESDAY
@@ -33,6 +35,7 @@ def power_cut(monkeypatch):
         return write_and_stop
 
     monkeypatch.setattr(LoadedTable, "append", stopping(LoadedTable.append))
+    monkeypatch.setattr(CountTable, "add", stopping(CountTable.add))
     monkeypatch.setattr(UpdatedTable, "update", stopping(UpdatedTable.update))
     monkeypatch.setattr(UpdatedTable, "upsert", stopping(UpdatedTable.upsert))
 
@@ -57,3 +60,19 @@ def test_copies_add_up_within_a_snapshot_but_not_across_snapshots(spark, store):
     assert deliver((MONDAY, one), (TUESDAY, one)) == [(1, "1|A")]
     assert deliver() == [(1, "1|A")]
     assert deliver((MONDAY, same_hash)) == [(1, "1|A"), (2, "1")]
+
+
+def test_the_stored_copies_follow_loads_that_are_added_or_withdrawn(spark, store):
+    def copies():
+        return sorted(row.copies for row in stored_copies(store).totals().collect())
+
+    main = main_table(store)
+    assert copies() == []
+    merge(main, staged_rows(frame(spark, [sale(), sale()])), MONDAY)
+    assert copies() == [2]
+    merge(main, staged_rows(frame(spark, [sale(block="2")])), TUESDAY)
+    assert copies() == copies() == [1, 2]
+    main.withdraw(main.loads()[0])
+    assert copies() == [1]
+    main.withdraw(main.loads()[0])
+    assert copies() == []
