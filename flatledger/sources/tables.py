@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flatledger import settings
 from flatledger.schemas import ddl
 from flatledger.sources import folders
 from flatledger.sources.inputs import read_table
@@ -188,16 +191,30 @@ def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def in_date_order(rows: DataFrame) -> DataFrame:
+def in_date_order(rows: DataFrame, dates_from: DataFrame | None = None) -> DataFrame:
     """Sort by ``date``, so that each written file covers few months and filters skip the rest.
 
-    There are few distinct dates. Breaking ties by the partition that a row comes from lets a
-    busy month span several tasks, and gives the same answer when a lost task is run again.
+    The dates are months of the calendar, and so are few. Their rows are counted, in ``dates_from``
+    if a cheaper table has the same dates. That gives each month a stretch of places and each task
+    an equal share of all places, without computing the other columns twice, as sampling would.
+    A busy month spans several tasks, and a row gets the same place when a lost task is run again.
     """
+    spark = rows.sparkSession
+    counts = sorted((rows if dates_from is None else dates_from).groupBy("date").count().collect())
+    if not counts:
+        return rows
+    *starts, total = accumulate((count for _, count in counts), initial=0)
+    tasks = min(settings.shuffle_partitions(spark), ceil(2 * total / settings.hot_key_rows(spark)))
+    stretches = ", ".join(
+        f"DATE'{day}', struct({start}L AS start, {count}L AS count)"
+        for (day, count), start in zip(counts, starts, strict=True)
+    )
+    stretch = F.expr(f"map({stretches})")[F.col("date")]
+    within = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), stretch["count"])
     return (
-        rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange("date", "origin")
-        .drop("origin")
+        rows.withColumn("task", ((stretch["start"] + within) / total * tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .drop("task")
         .sortWithinPartitions("date")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.functions.measures import price_per_sqm, sale_bands
+from flatledger.functions.parsing import read_month
 from flatledger.ingest.staging import staged_rows
 from flatledger.operators.joins import join_lookup
 from flatledger.schemas import FACT
@@ -55,13 +56,20 @@ def fact_table(store: Store) -> LoadedTable:
 
 
 def fact_rows(
-    clean: DataFrame, keys: DimensionKeys, run_day: date, strict: bool = False
+    clean: DataFrame,
+    keys: DimensionKeys,
+    run_day: date,
+    strict: bool = False,
+    months_from: DataFrame | None = None,
 ) -> DataFrame:
     """The fact rows of cleaned transactions, in date order.
 
-    A zero area gives no price per square metre, or if ``strict`` an error.
+    A zero area gives no price per square metre, or if ``strict`` an error. ``months_from`` is a
+    table with the same ``month`` column that is cheaper to read, for sharing out the work.
     """
     sales = in_calendar(clean, run_day)
+    months = clean if months_from is None else months_from
+    dates = in_calendar(months.select(read_month(F.col("month")).alias("date")), run_day)
     area = F.col("floor_area_sqm")
     if strict:
         failure = F.raise_error(F.concat(F.lit("zero floor area in "), "unique_id"))
@@ -71,7 +79,7 @@ def fact_rows(
         "price_per_sqm": price_per_sqm(F.col("resale_price"), area),
         **sale_bands(),
     }
-    return in_date_order(keys.attach(sales)).withColumns(derived).selectExpr(*FACT)
+    return in_date_order(keys.attach(sales), dates).withColumns(derived).selectExpr(*FACT)
 
 
 def build_fact_transactions(
@@ -82,9 +90,10 @@ def build_fact_transactions(
     Each sale in the calendar gets its town and storey keys, lease band, price tier and price per
     square metre. With ``strict``, an unreadable month or a zero area stops the build.
     """
-    staged = staged_rows(read_snapshot(spark, data_dir, checked=True))
+    snapshot = read_snapshot(spark, data_dir, checked=True)
+    clean = clean_transactions(staged_rows(snapshot), strict)
     keys = DimensionKeys.read(spark, data_dir)
-    rows = fact_rows(clean_transactions(staged, strict), keys, settings.run_day(spark), strict)
+    rows = fact_rows(clean, keys, settings.run_day(spark), strict, months_from=snapshot)
     store = Store.at(spark, target)
     with single_run(spark, store.folder):
         fact_table(store).replace(rows, SNAPSHOT_LOAD)

@@ -12,7 +12,10 @@ from flatledger.ingest.merging import main_table, merge, new_rows_since_last_loa
 from flatledger.ingest.staging import staged_rows
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.running import running_aggregates
+from flatledger.sources.counts import CountTable
 from flatledger.sources.inputs import read_snapshot
+from flatledger.sources.tables import in_date_order
+from flatledger.streaming.ingest import HASH_AND_DAY, shortfalls, stored_copies
 from flatledger.warehouse.clean import clean_transactions
 from flatledger.warehouse.fact import DimensionKeys, fact_rows
 from tests.samples import frame, sale
@@ -81,3 +84,25 @@ def test_a_hot_key_is_joined_and_summed_by_several_tasks(huge):
     summed = running_aggregates(rows, ["key"], ["id"], {"so_far": (F.sum, "id")})
     assert largest_share(join_lookup(rows, rows.select("key").distinct(), ["key"])) < 0.4
     assert largest_share(summed.where("so_far >= 0")) < 0.4
+
+
+def test_a_streamed_merge_shuffles_neither_of_its_stored_counts(spark, store, final_plan):
+    merge(main_table(store), staged_rows(frame(spark, [sale()])), date(2025, 6, 1))
+    arrived = CountTable(spark, store.path("arrived"), HASH_AND_DAY)
+    batch = main_table(store).read().withColumn("snapshot_date", F.lit(date(2025, 6, 2)))
+    for label in "123":
+        arrived.add(batch, label)
+    missing = shortfalls(arrived.totals(), stored_copies(store).totals())
+    plan = final_plan(missing)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert missing.select("held", "stored").collect() == [(3, 1)]
+
+
+def test_a_busy_month_is_written_by_several_tasks_without_sampling(huge, final_plan):
+    huge.conf.set("spark.sql.shuffle.partitions", "8")
+    month = "make_date(2020, IF(id % 2 = 0, 6, 1 + id % 12), 1) AS date"
+    ordered = in_date_order(huge.range(8000).selectExpr("id", month))
+    assert "rangepartitioning" not in final_plan(ordered)
+    assert largest_share(ordered) < 0.15
+    dates = [row.date for row in ordered.collect()]
+    assert len(dates) == 8000 and dates == sorted(dates)
