@@ -1,5 +1,6 @@
 """The recent sales that come closest to the flat that a buyer asks about."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,12 +26,10 @@ def comparable_sales(sales: DataFrame, enquiries: DataFrame, count: int) -> Data
     view is as near as one that it chose, it looks again, further.
     """
     asking = having(enquiries, *MARKET).where(is_usable_area(F.col("floor_area_sqm")))
-    same_area = Window.partitionBy(*MARKET, "floor_area_sqm").orderBy(*_preference())
-    offered = (
-        recent_for(sales, asking, WANTED_FLAT)
-        .select(*MARKET, *SALE, F.lit(1).alias("step"), F.row_number().over(same_area).alias("nth"))
-        .where(F.col("nth") <= count)
-    )
+    # A sale that loses within its own month loses in all twelve months in which it is recent.
+    contenders = _best_of_each_area(sales, [*WANTED_FLAT, "sale_month"], count)
+    offered = _best_of_each_area(recent_for(contenders, asking, WANTED_FLAT), MARKET, count)
+    offered = offered.select(*MARKET, *SALE, F.lit(1).alias("step"), "nth")
     wanted = asking.selectExpr(*MARKET, "enquiry_id", "floor_area_sqm", "0 AS step")
     placed = measured(
         running_aggregates(
@@ -69,6 +68,12 @@ def _preference() -> list[Column | str]:
     return [F.desc("date"), "resale_price", "floor_area_sqm", "block", "storey_range"]
 
 
+def _best_of_each_area(sales: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Sales of equal area are equally near to any enquiry, so only ``count`` of them can win."""
+    same_area = Window.partitionBy(*keys, "floor_area_sqm").orderBy(*_preference())
+    return sales.withColumn("nth", F.row_number().over(same_area)).where(F.col("nth") <= count)
+
+
 def _nearest(questions: DataFrame, placed: Measured, count: int, reach: int) -> DataFrame:
     """The best sales within ``reach`` places on either side, and whether that was far enough."""
     shelves = placed.rows.where("step = 1").selectExpr(
