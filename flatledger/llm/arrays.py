@@ -61,3 +61,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def draws(seeds: np.ndarray, numbers: int | np.ndarray) -> np.ndarray:
     """The random 64-bit values at the places ``numbers`` of the streams that ``seeds`` start."""
     return mixed(seeds + (np.atleast_1d(numbers) + 1).astype(np.uint64) * GOLDEN_GAMMA)
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each range of unsigned 64-bit values, the same wherever it lies."""
+    factors = (GOLDEN_GAMMA, pow(int(GOLDEN_GAMMA), -1, 1 << 64))
+    powers, inverses = (np.cumprod(np.full(len(values), factor, np.uint64)) for factor in factors)
+    sums = np.append(np.uint64(0), np.cumsum(values * powers))
+    return (sums[ends] - sums[starts]) * inverses[starts]

@@ -9,8 +9,9 @@ passage has.
 2. The windows are grouped by min-hash, and those that meet another document's are sent back.
 3. An interval join within each document finds the stretches that lie in such windows under enough
    of the hash functions. A stretch that is repeated word for word does so under all of them.
-4. The tokens around these candidates, and only these, are looked up one by one. A passage is
-   verified if enough of its tokens occur in earlier documents.
+4. A passage is verified if enough of its tokens occur in earlier documents. Where an earlier
+   document has a whole window word for word, one hash of its content shows that for all its
+   tokens. The other tokens around the candidates, and only these, are looked up one by one.
 
 No step pairs documents, so a passage in a billion documents costs a billion lookups.
 """
@@ -25,7 +26,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatledger.llm.arrays import as_lists, covered, draws, owners, ranges, run_offsets
+from flatledger.llm.arrays import (
+    as_lists,
+    covered,
+    draws,
+    owners,
+    range_hashes,
+    ranges,
+    run_offsets,
+)
 from flatledger.llm.tasks import add_columns, map_slices, text_or_empty
 from flatledger.llm.words import WORD, shingle_hashes
 from flatledger.operators.joins import join_lookup
@@ -39,7 +48,9 @@ UNSHUFFLE = pow(SHUFFLE, -1, 1 << 32)
 
 # A ``span`` holds the start of a range of tokens in its high half, and the end in its low half.
 OCCURRENCES = "key long, rank long, row long, span long, is_met boolean"
+WINDOWS = f"{OCCURRENCES}, is_content boolean"
 SPANS = "row long, spans array<long>"
+CANDIDATES = f"{SPANS}, copied array<long>"
 
 
 @dataclass(frozen=True)
@@ -84,15 +95,22 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     two new names are replaced; all others pass through.
     """
     texts = docs.select(_row(), _rank(), text_or_empty("text").alias("text"))
-    by_key = Window.partitionBy("key")
-
-    windows = map_slices(texts, partial(_window_occurrences, repeats), OCCURRENCES)
-    collided = _met_spans(windows, F.min("rank").over(by_key) < F.max("rank").over(by_key))
-    candidates = measured(map_slices(collided, partial(_candidates, repeats), SPANS))
+    windows = map_slices(texts, partial(_window_occurrences, repeats), WINDOWS)
+    collided = _met(windows, earliest_too=~F.col("is_content")).groupBy("row").agg(
+        F.expr("collect_list(span) FILTER (WHERE NOT is_content) AS spans"),
+        F.expr("collect_list(span) FILTER (WHERE is_content) AS copied"),
+    )
+    candidates = measured(map_slices(collided, partial(_candidates, repeats), CANDIDATES))
 
-    suspects = join_lookup(texts, candidates, ["row"], "inner")
+    suspects = join_lookup(texts, candidates.part(candidates.rows.drop("copied")), ["row"], "inner")
     tokens = map_slices(suspects, partial(_token_occurrences, repeats), OCCURRENCES)
-    repeated = _met_spans(tokens, F.min("rank").over(by_key) < F.col("rank"))
+    repeated = (
+        _met(tokens, earliest_too=F.lit(False))
+        .select("row", "span")
+        .union(candidates.rows.select("row", F.explode("copied")))
+        .groupBy("row")
+        .agg(F.collect_list("span").alias("spans"))
+    )
     return _cut_out(docs, measured(map_slices(repeated, partial(_verified, repeats), SPANS)))
 
 
@@ -129,8 +147,18 @@ def _row() -> Column:
 
 
 def _window_occurrences(repeats: Repeats, rows: pa.Array, ranks: pa.Array, texts: pa.Array) -> list:
-    """Each window under its min-hash, with the places where its stretches begin."""
+    """Each window under its min-hash, with the places where its stretches begin.
+
+    The windows of one function also go under the hash of their content, with all their tokens.
+    """
     tokens, offsets = shingle_hashes(texts, repeats.shingle_words)
+
+    def located(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_content: bool) -> list:
+        doc = np.searchsorted(offsets, starts, side="right") - 1
+        spans = _spans(starts - offsets[doc], ends - offsets[doc])
+        columns = _occurrences(rows, ranks, doc, keys, spans, earliest_too=not is_content)
+        return [*columns, np.full(len(columns[0]), is_content)]
+
     found = []
     for function in range(repeats.hashes):
         hashes = draws(tokens, function)
@@ -138,10 +166,10 @@ def _window_occurrences(repeats: Repeats, rows: pa.Array, ranks: pa.Array, texts
         first = np.maximum(start, root - repeats.stretch + 1)
         last = np.minimum(root, end - repeats.stretch)
         found.append([hashes[root].view(np.int64), first, last + 1])
-    keys, starts, ends = np.hstack(found)
-    doc = np.searchsorted(offsets, starts, side="right") - 1
-    spans = _spans(starts - offsets[doc], ends - offsets[doc])
-    return _occurrences(rows, ranks, doc, keys, spans, earliest_too=True)
+    extent = first, last + repeats.stretch
+    by_content = located(range_hashes(tokens, *extent).view(np.int64), *extent, is_content=True)
+    by_min_hash = located(*np.hstack(found), is_content=False)
+    return list(map(np.append, by_min_hash, by_content))
 
 
 def _token_occurrences(
@@ -184,17 +212,28 @@ def _occurrences(
     return [column[is_first_copy[doc]] for column in columns]
 
 
-def _met_spans(occurrences: DataFrame, meets_in_group: Column) -> DataFrame:
-    met = occurrences.withColumn("is_met", F.col("is_met") | meets_in_group).where("is_met")
-    return met.groupBy("row").agg(F.collect_list("span").alias("spans"))
+def _met(occurrences: DataFrame, earliest_too: Column) -> DataFrame:
+    """The occurrences whose key an earlier document has, or if ``earliest_too`` any other."""
+    by_key = Window.partitionBy("key")
+    own = F.when(earliest_too, F.max("rank").over(by_key)).otherwise(F.col("rank"))
+    is_met = F.col("is_met") | (F.min("rank").over(by_key) < own)
+    return occurrences.withColumn("is_met", is_met).where("is_met")
 
 
-def _candidates(repeats: Repeats, rows: pa.Array, windows: pa.Array) -> list:
-    """The tokens of the stretches with enough collisions, and a stretch more on either side."""
+def _candidates(repeats: Repeats, rows: pa.Array, windows: pa.Array, contents: pa.Array) -> list:
+    """The tokens to look up, and those that are known to be copied from an earlier document.
+
+    The former lie in stretches with enough collisions, or within a stretch on either side. Copied
+    tokens are not needed to answer later documents either, as the earlier one does that.
+    """
+    doc, starts, ends = _unpacked(contents)
+    copied = covered(_spans(doc, starts), _spans(doc, ends))
     doc, starts, ends = _unpacked(windows)
     starts, ends = covered(_spans(doc, starts), _spans(doc, ends), repeats.min_collisions)
     widened = np.maximum(starts - repeats.stretch, starts & ~LOW_HALF), ends + 2 * repeats.stretch
-    return _by_row(rows, *covered(*widened))
+    # A range with its ends swapped counts as minus one, and so is taken out.
+    unknown = covered(*map(np.append, covered(*widened), copied[::-1]))
+    return [rows, _span_lists(len(rows), *unknown), _span_lists(len(rows), *copied)]
 
 
 def _verified(repeats: Repeats, rows: pa.Array, repeated: pa.Array) -> list:
@@ -210,7 +249,9 @@ def _verified(repeats: Repeats, rows: pa.Array, repeated: pa.Array) -> list:
     shared, tokens = last - first + 1, places[last] - places[first] + 1
     is_dense = shared / (2 * tokens - shared) >= repeats.similarity
     words = places[first[is_dense]], places[last[is_dense]] + repeats.shingle_words
-    return _by_row(rows, *covered(*words))
+    passages = _span_lists(len(rows), *covered(*words))
+    has_passages = np.diff(passages.offsets) > 0
+    return [rows.filter(has_passages), passages.filter(has_passages)]
 
 
 def _spans(high: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -222,11 +263,10 @@ def _unpacked(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners(lists.offsets.to_numpy()), spans >> 32, spans & LOW_HALF
 
 
-def _by_row(rows: pa.Array, starts: np.ndarray, ends: np.ndarray) -> list:
+def _span_lists(rows: int, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     """Spans for each row, from ordered ranges that have the row's number in their high halves."""
-    runs = run_offsets(starts >> 32)
-    spans = _spans(starts & LOW_HALF, ends & LOW_HALF)
-    return [rows.take(starts[runs[:-1]] >> 32), as_lists(runs, spans)]
+    offsets = np.searchsorted(starts >> 32, np.arange(rows + 1))
+    return as_lists(offsets, _spans(starts & LOW_HALF, ends & LOW_HALF))
 
 
 def _cut_out(docs: DataFrame, passages: Measured) -> DataFrame:

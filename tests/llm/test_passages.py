@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flatledger.llm.arrays import offsets_of
+from flatledger.llm.arrays import draws, offsets_of, range_hashes
 from flatledger.llm.passages import compact_windows, remove_repeated_passages
 from tests.llm.texts import DOCUMENTS, edited, odd_documents, prose, rows_of, words
 
@@ -37,6 +37,22 @@ def test_each_long_range_lies_in_exactly_one_window_whose_root_is_its_minimum(li
     ]
 
 
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(0, 2), max_size=20))
+def test_ranges_have_equal_hashes_exactly_if_they_have_equal_values(values):
+    starts, ends = np.triu_indices(len(values) + 1, 1)
+    hashes = range_hashes(draws(np.array(values, np.uint64), 0), starts, ends).tolist()
+    contents = [tuple(values[start:end]) for start, end in zip(starts, ends, strict=True)]
+    assert len(set(hashes)) == len(set(contents)) == len(set(zip(hashes, contents, strict=True)))
+
+
+def test_an_excerpt_is_found_across_the_border_of_a_copied_passage(either):
+    old, new = words("old", 300), words("new", 300)
+    texts = [old, old + new, old + new, ["begins", *old[-30:], *new[:30], "ends"]]
+    result = cleaned(either, [(key, " ".join(text)) for key, text in enumerate(texts)])
+    assert [result[key].text.split() for key in range(4)] == [old, new, [], ["begins", "ends"]]
+
+
 def test_passages_of_fifty_words_go_and_shorter_or_dissimilar_ones_stay(either):
     fifty, short, long = prose("fifty", 50), prose("short", 49), prose("long", 200)
     rows = [
