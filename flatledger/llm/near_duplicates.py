@@ -20,6 +20,7 @@ from flatledger.llm.components import linked_components
 from flatledger.llm.copies import nulls_last, one_per_key
 from flatledger.llm.link_verification import verified_classes
 from flatledger.llm.probminhash import signatures, weighted_shingles
+from flatledger.llm.sparse_joins import join_sparse
 from flatledger.llm.tasks import map_slices, text_or_empty
 from flatledger.operators.joins import join_lookup
 from flatledger.sources.workspace import Measured, checkpointed, measured
@@ -114,7 +115,7 @@ def _outranked(docs: DataFrame, texts: DataFrame, likeness: Likeness) -> Measure
     nodes = texts.select("node", "digest", "doc_id", "shingles")
     members = measured(join_lookup(nodes, _candidate_groups(texts), ["node"], "inner"))
     contents = docs.select(_digest(), text_or_empty("text").alias("text"))
-    contents = join_lookup(contents, members, ["digest"], "inner").select("node", "text").distinct()
+    contents = join_sparse(contents, members, "digest", "inner").select("node", "text").distinct()
     classes = verified_classes(members.rows, contents, likeness.shingle_words, likeness.threshold)
 
     linked = join_lookup(members.rows, classes, ["node"], "inner")

@@ -35,9 +35,9 @@ from flatledger.llm.arrays import (
     ranges,
     run_offsets,
 )
+from flatledger.llm.sparse_joins import join_sparse
 from flatledger.llm.tasks import add_columns, map_slices, text_or_empty
 from flatledger.llm.words import WORD, shingle_hashes
-from flatledger.operators.joins import join_lookup
 from flatledger.sources.workspace import Measured, measured
 
 LAST_ID = 2**63 - 1
@@ -102,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     )
     candidates = measured(map_slices(collided, partial(_candidates, repeats), CANDIDATES))
 
-    suspects = join_lookup(texts, candidates.part(candidates.rows.drop("copied")), ["row"], "inner")
+    suspects = join_sparse(texts, candidates.part(candidates.rows.drop("copied")), "row", "inner")
     tokens = map_slices(suspects, partial(_token_occurrences, repeats), OCCURRENCES)
     repeated = (
         _met(tokens, earliest_too=F.lit(False))
@@ -270,7 +270,7 @@ def _span_lists(rows: int, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray
 
 
 def _cut_out(docs: DataFrame, passages: Measured) -> DataFrame:
-    marked = join_lookup(docs.select(_row(), F.struct("*").alias("document")), passages, ["row"])
+    marked = join_sparse(docs.select(_row(), F.struct("*").alias("document")), passages, "row")
     has_passages = F.col("spans").isNotNull()
     cut = add_columns(
         marked,

@@ -1,0 +1,37 @@
+"""Join wide rows to entries that few of them have, and leave the other rows where they are."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flatledger import settings
+from flatledger.operators.joins import join_lookup
+from flatledger.sources.workspace import BYTES_PER_FIELD, Measured, measured
+
+BITS_PER_WORD = 64
+BITS_PER_ENTRY = 32
+
+
+def join_sparse(rows: DataFrame, lookup: Measured, key: str, how: str = "left") -> DataFrame:
+    """The result of ``join_lookup``, for rows that are too wide to shuffle without need.
+
+    Entries that are too large to broadcast are reduced to a bitmap of their hashed keys, which is
+    never larger than a broadcast may be. Only the rows whose bit is set are shuffled to the exact
+    join; the others cannot have an entry. With more entries than bits, all rows are shuffled.
+    """
+    most_words = settings.broadcast_bytes(rows.sparkSession) // (2 * BYTES_PER_FIELD)
+    words = min(most_words, lookup.count * BITS_PER_ENTRY // BITS_PER_WORD + 1)
+    if lookup.fits_broadcast or words * BITS_PER_WORD < lookup.count:
+        return join_lookup(rows, lookup, [key], how)
+
+    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(words)).alias("bitmap_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = measured(lookup.rows.groupBy(word).agg(F.bit_or(bit).alias("bitmap_bits")))
+    tested = rows.select("*", word).join(bitmap.for_join(), "bitmap_word", "left")
+    may_match = F.zeroifnull("bitmap_bits").bitwiseAND(bit) != 0
+
+    joined = join_lookup(tested.where(may_match).select(*rows.columns), lookup, [key], how)
+    if how in ("inner", "left_semi"):
+        return joined
+    unmatched = tested.where(~may_match).select(*rows.columns)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
