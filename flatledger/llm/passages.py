@@ -100,7 +100,8 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
         F.expr("collect_list(span) FILTER (WHERE NOT is_content) AS spans"),
         F.expr("collect_list(span) FILTER (WHERE is_content) AS copied"),
     )
-    candidates = measured(map_slices(collided, partial(_candidates, repeats), CANDIDATES))
+    searched = map_slices(collided, partial(_candidates, repeats), CANDIDATES)
+    candidates = measured(searched.where("size(spans) + size(copied) > 0"))
 
     suspects = join_sparse(texts, candidates.part(candidates.rows.drop("copied")), "row", "inner")
     tokens = map_slices(suspects, partial(_token_occurrences, repeats), OCCURRENCES)
@@ -111,7 +112,8 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
         .groupBy("row")
         .agg(F.collect_list("span").alias("spans"))
     )
-    return _cut_out(docs, measured(map_slices(repeated, partial(_verified, repeats), SPANS)))
+    passages = map_slices(repeated, partial(_verified, repeats), SPANS)
+    return _cut_out(docs, measured(passages.where("size(spans) > 0")))
 
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_width: int) -> CompactWindows:
@@ -249,9 +251,7 @@ def _verified(repeats: Repeats, rows: pa.Array, repeated: pa.Array) -> list:
     shared, tokens = last - first + 1, places[last] - places[first] + 1
     is_dense = shared / (2 * tokens - shared) >= repeats.similarity
     words = places[first[is_dense]], places[last[is_dense]] + repeats.shingle_words
-    passages = _span_lists(len(rows), *covered(*words))
-    has_passages = np.diff(passages.offsets) > 0
-    return [rows.filter(has_passages), passages.filter(has_passages)]
+    return [rows, _span_lists(len(rows), *covered(*words))]
 
 
 def _spans(high: np.ndarray, low: np.ndarray) -> np.ndarray:
