@@ -87,6 +87,21 @@ def merged_price_totals() -> list[Column]:
     return [*sums("sales", "priced_sales", "price_sum"), exact_sum]
 
 
+def weighted_price_sum(copies: Column) -> Column:
+    """An aggregate: the sum of the prices, each taken ``copies`` times, as a double.
+
+    Spark would round the product of a whole price, so dollars and fractions are added up apart.
+    Both sums are exact; if one overflows, the sum of doubles stands in.
+    """
+    price = F.col("resale_price")
+    fraction = (price % 1).cast("decimal(9, 9)")
+    dollars = F.when(price < 0, F.ceil(price)).otherwise(F.floor(price))
+    products = F.try_multiply(dollars, copies)
+    exact = F.try_sum(products).cast("double") + F.try_sum(fraction * copies).cast("double")
+    all_fit = F.count(products) == F.count(price)
+    return F.coalesce(F.when(all_fit, exact), F.sum(copies * price.cast("double")))
+
+
 def mean_price() -> Column:
     """The mean of :func:`price_totals`; null without any price."""
     return F.try_divide(F.coalesce(F.col("exact_sum").cast("double"), "price_sum"), "priced_sales")

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.functions.measures import mean_price, price_totals, sums, zeros_for_nulls
+from flatledger.functions.measures import (
+    mean_price,
+    price_totals,
+    sums,
+    weighted_price_sum,
+    zeros_for_nulls,
+)
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.operators.copies import counter_ranges
 from flatledger.operators.projection import computed_once
@@ -69,7 +75,7 @@ def stale_row_price_bias(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum(stored_rows).alias("main_sales"),
             F.sum(F.when(F.col("resale_price").isNotNull(), stored_rows)).alias("main_priced"),
-            F.sum(stored_rows * F.col("resale_price").cast("double")).alias("main_sum"),
+            weighted_price_sum(stored_rows).alias("main_sum"),
         )
     )
     current = (

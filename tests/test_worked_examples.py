@@ -128,3 +128,17 @@ def test_a_report_gives_the_worked_result(spark, tmp_path, name):
     tables, columns, expected = EXAMPLES[name]
     report = all_jobs()[name](spark, write_data(tmp_path, **tables))
     assert sorted(map(tuple, report.select(*columns.split()).collect())) == expected
+
+
+@pytest.mark.parametrize(
+    ("prices", "mean"),
+    [
+        (["1e25", "1e25", "450000", "-2e25"], 112_500),
+        (["0.000000003", "0.000000003", "-0.000000003"], 1e-9),
+        (["-2.5", "-2.5", "8.75"], 1.25),
+    ],
+)
+def test_the_main_tables_mean_loses_no_small_price_or_decimal(spark, tmp_path, prices, mean):
+    data = write_data(tmp_path, archive={MARCH: priced(*prices)}, snapshot=priced(*prices))
+    (row,) = all_jobs()["stale_row_price_bias"](spark, data).collect()
+    assert (row.main_avg_price, row.bias_factor) == pytest.approx((mean, 1), rel=1e-12, abs=0)
