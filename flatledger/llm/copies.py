@@ -3,22 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.operators.joins import join_lookup
-from flatledger.sources.workspace import measured
+from flatledger.llm.sparse_joins import split_by_keys
+from flatledger.sources.workspace import Measured, measured
 
 
-def one_per_key(rows: DataFrame, key: str, order: Column, keys_from: DataFrame) -> DataFrame:
-    """The first row in ``order`` for each ``key``. ``keys_from`` has the same keys, more cheaply.
+def one_per_key(
+    rows: DataFrame, key: str, order: Column, keys_from: DataFrame, without: Measured | None = None
+) -> DataFrame:
+    """The first row in ``order`` for each ``key`` that ``without`` does not list.
 
-    Each task first reduces its own copies to one, so their number does not matter.
+    ``keys_from`` has the same keys as ``rows``, none of them null, more cheaply. A row is shuffled
+    once at most. Each task first reduces its own copies to one, so their number does not matter.
     """
-    repeated = measured(keys_from.groupBy(key).count().where("count > 1").select(key))
-    if not repeated.count:
+    keys = keys_from.groupBy(key).count().where("count > 1").select(key)
+    concerned = measured(keys if without is None else keys.union(without.rows.select(key)))
+    if not concerned.count:
         return rows
-    single = join_lookup(rows, repeated, [key], "left_anti", keys_from=keys_from)
-    copies = join_lookup(rows, repeated, [key], "left_semi", keys_from=keys_from)
-    firsts = copies.groupBy(key).agg(F.min_by(F.struct(*rows.columns), order).alias("first"))
-    return single.unionByName(firsts.select("first.*"))
+    suspects, single = split_by_keys(rows, concerned, key)
+    first = F.min_by(F.struct(*rows.drop(key).columns), order).alias("first")
+    firsts = suspects.groupBy(key).agg(first)
+    if without is not None:
+        firsts = firsts.join(without.for_join(), key, "left_anti")
+    return single.unionByName(firsts.select(key, "first.*"))
 
 
 def nulls_last(*names: str) -> Column:

@@ -65,8 +65,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     rows, texts = _sketched(docs, likeness)
     keyed = docs.select(_digest(), "doc_id", F.struct("*").alias("document"))
     outranked = _outranked(docs, texts, likeness)
-    firsts = join_lookup(keyed, outranked, ["digest"], "left_anti", keys_from=rows)
-    return one_per_key(firsts, "digest", nulls_last("doc_id"), keys_from=rows).select("document.*")
+    leaders = one_per_key(keyed, "digest", nulls_last("doc_id"), keys_from=rows, without=outranked)
+    return leaders.select("document.*")
 
 
 def _digest() -> Column:

@@ -11,27 +11,44 @@ BITS_PER_WORD = 64
 BITS_PER_ENTRY = 32
 
 
-def join_sparse(rows: DataFrame, lookup: Measured, key: str, how: str = "left") -> DataFrame:
-    """The result of ``join_lookup``, for rows that are too wide to shuffle without need.
+def split_by_keys(rows: DataFrame, lookup: Measured, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have an entry in ``lookup``, and those that cannot, without a shuffle.
 
     Entries that are too large to broadcast are reduced to a bitmap of their hashed keys, which is
-    never larger than a broadcast may be. Only the rows whose bit is set are shuffled to the exact
-    join; the others cannot have an entry. With more entries than bits, all rows are shuffled.
+    never larger than a broadcast may be. With more entries than bits, any row may have one.
     """
+    if lookup.fits_broadcast:
+        entries = lookup.for_join()
+        return rows.join(entries, key, "left_semi"), rows.join(entries, key, "left_anti")
     most_words = settings.broadcast_bytes(rows.sparkSession) // (2 * BYTES_PER_FIELD)
     words = min(most_words, lookup.count * BITS_PER_ENTRY // BITS_PER_WORD + 1)
-    if lookup.fits_broadcast or words * BITS_PER_WORD < lookup.count:
-        return join_lookup(rows, lookup, [key], how)
+    if words * BITS_PER_WORD < lookup.count:
+        return rows, rows.where(F.lit(False))
 
     hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
     word = F.pmod(F.shiftright(hashed, 6), F.lit(words)).alias("bitmap_word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     bitmap = measured(lookup.rows.groupBy(word).agg(F.bit_or(bit).alias("bitmap_bits")))
     tested = rows.select("*", word).join(bitmap.for_join(), "bitmap_word", "left")
-    may_match = F.zeroifnull("bitmap_bits").bitwiseAND(bit) != 0
+    is_set = F.zeroifnull("bitmap_bits").bitwiseAND(bit) != 0
+    return tested.where(is_set).select(*rows.columns), tested.where(~is_set).select(*rows.columns)
 
-    joined = join_lookup(tested.where(may_match).select(*rows.columns), lookup, [key], how)
+
+def join_sparse(
+    rows: DataFrame,
+    lookup: Measured,
+    key: str,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """The result of ``join_lookup``, for rows that are too wide to shuffle without need.
+
+    If the entries cannot be broadcast, only the rows that may have one go to the exact join.
+    """
+    if lookup.fits_broadcast:
+        return join_lookup(rows, lookup, [key], how)
+    suspects, others = split_by_keys(rows, lookup, key)
+    joined = join_lookup(suspects, lookup, [key], how, keys_from=keys_from)
     if how in ("inner", "left_semi"):
         return joined
-    unmatched = tested.where(~may_match).select(*rows.columns)
-    return joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined.unionByName(others, allowMissingColumns=True)

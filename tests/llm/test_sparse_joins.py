@@ -1,22 +1,16 @@
 """The bitmap in front of a join changes what is shuffled, and never the result."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from flatledger import settings
-from flatledger.llm.near_duplicates import near_duplicate_classes
+from flatledger.llm.copies import one_per_key
+from flatledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from flatledger.llm.passages import remove_repeated_passages
 from flatledger.llm.sparse_joins import join_sparse
 from flatledger.sources.workspace import measured
 from tests.llm.texts import DOCUMENTS, edited, prose, rows_of
 
 
-@pytest.fixture
-def cramped(huge):
-    """A session that may broadcast a bitmap of four words, but no table of entries."""
-    huge.conf.set(settings.BROADCAST_BYTES, "128")
-    return huge
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_the_result_is_that_of_a_plain_join(cramped, capsys, how):
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 != 1 THEN id END AS key"
@@ -28,7 +22,25 @@ def test_the_result_is_that_of_a_plain_join(cramped, capsys, how):
     assert "bitmap_bits" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("operator", [near_duplicate_classes, remove_repeated_passages])
+@pytest.mark.parametrize("session", ["spark", "cramped", "huge"])
+def test_copies_are_dropped_with_one_shuffle_of_the_wide_rows(request, capsys, session):
+    session = request.getfixturevalue(session)
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id < 60 THEN id DIV 2 ELSE id END AS key"
+    rows = session.range(900, numPartitions=3).selectExpr(key, "id", "repeat('x', id) AS wide")
+    unwanted = measured(session.range(0, 900, 20).toDF("key"))
+    kept = one_per_key(rows, "key", F.col("id"), keys_from=rows, without=unwanted)
+    expected = rows.where("key % 20 != 0").groupBy("key").agg(F.min("id"), F.min("wide"))
+    assert rows_of(kept, "key", "id", "wide") == rows_of(expected)
+
+    kept.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffled = [step.splitlines()[1] for step in steps if ") Exchange\n" in step]
+    assert sum(not columns.startswith("Input [1]") for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize(
+    "operator", [near_duplicate_classes, drop_near_duplicates, remove_repeated_passages]
+)
 def test_deduplication_gives_the_same_rows_behind_a_bitmap(spark, cramped, operator):
     texts = [prose(number, 200) for number in range(30)]
     rows = list(enumerate([*texts, *texts[:5], *(edited(text, [90]) for text in texts[:12]), None]))
