@@ -1,8 +1,10 @@
 """Extract the article of each web page, at the place where the pages of its host agree it is.
 
-A first pass scores the containers of every page, and the best gets the page's vote. Spark counts
-the votes by host and generalised path. A second pass takes each page's text from the winning
-path, which also finds a short article that loses to a long comment thread on its own page.
+A first pass scores the containers of every page. The best gets the page's vote, and its text is
+kept as a draft. Spark counts the votes by host and generalised path, and finds each page's winning
+path. Where that is not the draft's, the page is extracted again along the winner, which finds a
+short article that loses to a long comment thread on its own page. The vote shuffles no text or
+markup, and only the overruled pages are parsed twice.
 """
 
 from collections import Counter, defaultdict
@@ -10,12 +12,15 @@ from itertools import groupby
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.llm.html_blocks import CONTAINERS, Element, Page
-from flatledger.llm.tasks import map_slices, text_or_empty
+from flatledger.llm.sparse_joins import join_sparse
+from flatledger.llm.tasks import map_slices, stored, text_or_empty
 from flatledger.operators.joins import join_lookup
+from flatledger.sources.workspace import measured
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]+)"
 # A container passes on this share of its text, so a wrapper must add something to beat it.
@@ -23,6 +28,10 @@ PASSED_ON = 0.85
 TAG_BONUS = {"article": 3.0, "main": 1.5}
 NAME_BONUS = 1.15
 HEADLINE_BONUS = 1.5
+MIN_VOTES = 2
+
+ARTICLES = "page_id long, url string, text string, path string"
+DRAFTS = f"{ARTICLES}, page long, host string, path_key long, path_keys array<long>"
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -31,38 +40,76 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
     left out. Character references are decoded, and the blocks are trimmed and joined, with one
     space for each run of white space. ``paths`` is a result of ``consensus_paths``, by default
-    that of these pages. A page without a host, or with none of its paths, uses its own best.
+    that of these pages. A page takes the best supported of its host's paths that it has; without
+    any, or without a host, it uses its own best.
 
-    Every row gets one result, repeated rows too. A null or empty html gives an empty text, and
-    other columns are ignored. Pages are not grouped by host: its paths are brought to them.
+    Every row gets one result, also if it is repeated or its id is null. A null or empty html gives
+    an empty text, and other columns are ignored. The pages of a host never meet in one task.
     """
-    paths = consensus_paths(pages) if paths is None else paths
-    rows = pages.select(
-        F.col("page_id").cast("long"), "url", text_or_empty("html").alias("html"), _host()
+    rows = _keyed(pages)
+    drafts = stored(_drafts(rows))
+    overruled = measured(_overruled(drafts, _winners(drafts) if paths is None else paths))
+    columns = ["page_id", "url", "text", "path"]
+    articles = drafts.select(*columns)
+    if overruled.count:
+        confirmed = join_sparse(drafts, overruled, "page", "left_anti").select(*columns)
+        guided = join_sparse(rows, overruled, "page", "inner", keys_from=drafts)
+        corrected = map_slices(guided.select("page_id", "url", "html", "path"), _along, ARTICLES)
+        articles = confirmed.union(corrected)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "path")
+
+
+def consensus_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """One row for each winning ``path`` of a ``host``, with its ``path_key`` and ``support``.
+
+    A path wins if it is the best on most of the pages that have it, and on ``min_votes`` at
+    least. So each layout of a host has a winner of its own, however many there are. ``support``
+    is the share of those pages that voted for it, a little less where they are few.
+    """
+    return _winners(stored(_drafts(_keyed(pages)).drop("text")), min_votes)
+
+
+def _keyed(pages: DataFrame) -> DataFrame:
+    """``page`` hashes all that decides a page's result, so ids may be null or repeated."""
+    host, html = F.regexp_extract(F.lower(text_or_empty("url")), HOST, 1), text_or_empty("html")
+    return pages.select(
+        F.col("page_id").cast("long"),
+        "url",
+        F.xxhash64(host, html).alias("page"),
+        host.alias("host"),
+        html.alias("html"),
     )
-    guided = join_lookup(rows, paths, ["host"]).select("page_id", "url", "html", "paths")
-    schema = "page_id long, url string, text string, n_chars long, path string"
-    return map_slices(guided, _extracted, schema)
 
 
-def consensus_paths(pages: DataFrame, min_votes: int = 2, max_templates: int = 64) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, the most trusted first.
+def _drafts(rows: DataFrame) -> DataFrame:
+    return map_slices(rows, _drafted, DRAFTS)
 
-    A path wins if it is the best on most of the pages that have it, and on ``min_votes`` at
-    least, so each of a host's ``max_templates`` commonest layouts has a winner of its own.
-    """
-    rows = pages.select(_host(), text_or_empty("html").alias("html")).where("host != ''")
-    ballots = map_slices(rows, _ballots, "host string, path string, votes long, pages long")
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    trust = F.struct(F.expr("votes / (pages + 1) AS support"), "path")
+
+def _winners(drafts: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    votes = (
+        drafts.where("path_key IS NOT NULL")
+        .groupBy("host", "path", "path_key")
+        .agg(F.count("*").alias("votes"))
+        .where(F.col("votes") >= min_votes)
+    )
+    holders = drafts.select(F.explode("path_keys").alias("path_key")).groupBy("path_key").count()
     return (
-        ballots.groupBy("host", "path")
-        .agg(F.sum("votes").alias("votes"), F.sum("pages").alias("pages"))
-        .where(f"votes >= {min_votes} AND 2 * votes > pages")
-        .withColumn("place", F.row_number().over(by_votes))
-        .where(F.col("place") <= max_templates)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(trust), asc=False)["path"].alias("paths"))
+        votes.join(holders.hint("merge"), "path_key")
+        .where("2 * votes > count")
+        .selectExpr("host", "path", "path_key", "votes / (count + 1) AS support")
+    )
+
+
+def _overruled(drafts: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each ``page`` whose winning ``path`` is not that of its draft."""
+    held = drafts.selectExpr("page", "path_key AS own_key", "explode(path_keys) AS path_key")
+    return (
+        join_lookup(held, winners.select("path_key", "path", "support"), ["path_key"], "inner")
+        .groupBy("page", "own_key")
+        .agg(F.max(F.struct("support", "path", "path_key")).alias("winner"))
+        .where("winner.path_key IS DISTINCT FROM own_key")
+        .select("page", "winner.path")
     )
 
 
@@ -135,28 +182,24 @@ def _bonus(element: Element, has_headline: bool) -> float:
     return bonus * (HEADLINE_BONUS if has_headline and element.parent else 1)
 
 
-def _host() -> Column:
-    return F.regexp_extract(F.lower(text_or_empty("url")), HOST, 1).alias("host")
-
-
-def _ballots(hosts: pa.Array, htmls: pa.Array) -> list:
-    votes, pages = Counter(), Counter()
+def _drafted(
+    page_ids: pa.Array, urls: pa.Array, pages: pa.Array, hosts: pa.Array, htmls: pa.Array
+) -> list:
+    texts, paths, votes, held = [], [], [], []
     for host, html in zip(hosts.to_pylist(), htmls.to_pylist(), strict=True):
         page = _ScoredPage(html)
-        votes[host, page.best] += 1
-        pages.update((host, path) for path in page.containers)
-    return [
-        [host for host, _ in pages],
-        [path for _, path in pages],
-        [votes[key] for key in pages],
-        list(pages.values()),
-    ]
-
-
-def _extracted(page_ids: pa.Array, urls: pa.Array, htmls: pa.Array, winners: pa.Array) -> list:
-    texts, paths = [], []
-    for html, winning in zip(htmls.to_pylist(), winners.to_pylist(), strict=True):
-        page = _ScoredPage(html)
-        paths.append(next((path for path in winning or () if path in page.containers), page.best))
-        texts.append(page.text(paths[-1]))
-    return [page_ids, urls, texts, list(map(len, texts)), paths]
+        keys = {path: _path_key(host, path) for path in page.containers} if host else {}
+        texts.append(page.text(page.best))
+        paths.append(page.best)
+        votes.append(keys.get(page.best))
+        held.append(list(keys.values()))
+    return [page_ids, urls, texts, paths, pages, hosts, votes, held]
+
+
+def _path_key(host: str, path: str) -> int:
+    return int.from_bytes(xxhash.xxh3_64_digest(f"{host} {path}".encode()), signed=True)
+
+
+def _along(page_ids: pa.Array, urls: pa.Array, htmls: pa.Array, paths: pa.Array) -> list:
+    guided = zip(htmls.to_pylist(), paths.to_pylist(), strict=True)
+    return [page_ids, urls, [_ScoredPage(html).text(path) for html, path in guided], paths]

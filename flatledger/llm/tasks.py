@@ -94,6 +94,13 @@ def new_shared_path(spark: SparkSession, purpose: str) -> str:
     return folders.child(shared_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute wide ``rows`` once, into a shared table whose columns can be read one by one."""
+    path = new_shared_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the Python workers, so that it need not be installed beside them.
 

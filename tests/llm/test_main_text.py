@@ -1,5 +1,7 @@
 """Articles are found in odd markup, and a host's pages correct each other."""
 
+from itertools import product
+
 from pyspark.sql import functions as F
 
 from flatledger.llm.main_text import consensus_paths, extract_main_text
@@ -58,10 +60,26 @@ def test_the_hosts_vote_overrules_a_long_thread_and_allows_two_layouts(either):
     pages = either.createDataFrame(rows, PAGES).coalesce(2)
 
     paths = consensus_paths(pages)
-    assert rows_of(paths) == [("blog.example", ["body>div.w>div.c#.s", "body>section"])]
+    assert rows_of(paths, "host", "path", "support") == [
+        ("blog.example", "body>div.w>div.c#.s", 8 / 11),
+        ("blog.example", "body>section", 2 / 3),
+    ]
     texts = dict(rows_of(extract_main_text(pages, paths), "page_id", "text"))
     assert texts == {number: prose(number, 200) for number in range(10)} | {
         10: "Short note.",
         11: "Short note.",
         12: prose("thread", 400),
     }
+
+
+def test_every_layout_of_a_host_has_its_winner_and_odd_rows_are_corrected_too(cramped):
+    rows, expected = [], []
+    for layout in ("".join(pair) for pair in product("uvwxyzqjk", repeat=2)):
+        for article, thread in [(prose(1, 40), "Yes"), (prose(2, 40), "No"), ("Hi", prose(3, 90))]:
+            html = blog_page(1, article, thread).replace('"w"', f'"{layout}"')
+            rows.append((len(rows), "http://many.example/", html))
+            expected.append((len(expected), article, len(article)))
+    rows += [*rows[:3], (None, *rows[2][1:])]
+    expected += [*expected[:3], (None, "Hi", 2)]
+    articles = extract_main_text(cramped.createDataFrame(rows, PAGES).coalesce(2))
+    assert rows_of(articles, "page_id", "text", "n_chars") == sorted(expected, key=repr)
