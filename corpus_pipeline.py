@@ -1,7 +1,8 @@
 """From raw documents to a packing plan for training: filter, deduplicate, pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, extra ones too, whatever their names.
+Texts of any length are read whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +20,38 @@ from flatledger.sources.folders import child
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those mostly in none of the corpus's labelled languages."""
+    """Drop texts without letters, and those mostly in none of the corpus's labelled languages.
+
+    Null and empty texts have no letters. A row with a null ``lang`` teaches nothing, but is judged
+    like any other; if no row has one, no language is known and none stays. Repeated rows share
+    their verdict.
+    """
     return keep_known_languages(docs, train_language_model(docs))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects."""
+    """Drop the documents that the current quality policy rejects.
+
+    Only the text counts, so repeated rows share their verdict. A null or empty one is too short.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the first document of each class of exact and near copies.
+
+    That is the smallest id, a null one last; of repeated rows, one stays. Null texts and those
+    without words form one class.
+    """
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that earlier documents have, and drop what that leaves empty."""
+    """Cut out the passages that earlier documents have, and drop what that leaves empty.
+
+    ``n_chars`` is brought up to date where a text is cut. Texts that came null or empty stay. Rows
+    with the same id never cut each other, and those with a null id come last.
+    """
     others = F.struct(*map(quoted, docs.drop("text").columns)).alias("others")
     cut = remove_repeated_passages(docs.select("doc_id", "text", others))
     is_cut = F.col("removed_words") > 0
@@ -48,7 +65,10 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4,096 tokens."""
+    """Place every piece of every document in a sequence of at most 4,096 tokens.
+
+    A null or empty text is one end id. Rows with null or repeated ids are each packed.
+    """
     return pack_documents(docs, word_vocabulary()).pieces
 
 
