@@ -18,6 +18,7 @@ No step pairs documents, so a passage in a billion documents costs a billion loo
 
 import re
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
@@ -30,6 +31,7 @@ from flatledger.llm.arrays import (
     as_lists,
     covered,
     draws,
+    offsets_of,
     owners,
     range_hashes,
     ranges,
@@ -61,6 +63,9 @@ class Repeats:
     It has as many such shingles as give two passages of its length a Jaccard ``similarity``. Exact
     repeats are always found. Others are when ``min_collisions`` of the ``hashes`` agree somewhere
     near them, which is nearly always.
+
+    A passage may have any length. Its repeated words are cut, and so are fewer than
+    ``shingle_words`` new ones in a row between them. Longer runs of new words stay.
     """
 
     min_words: int = 50
@@ -74,6 +79,12 @@ class Repeats:
         """The tokens in a passage of ``min_words``."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def density(self) -> Fraction:
+        """The share of a passage's tokens that must be repeated."""
+        similarity = Fraction(self.similarity).limit_denominator()
+        return 2 * similarity / (1 + similarity)
+
 
 class CompactWindows(NamedTuple):
     """Every range of tokens inside ``start:end`` that holds ``root`` has its minimum there."""
@@ -239,21 +250,33 @@ def _candidates(repeats: Repeats, rows: pa.Array, windows: pa.Array, contents: p
 
 
 def _verified(repeats: Repeats, rows: pa.Array, repeated: pa.Array) -> list:
-    """From each repeated token, try the shortest passage that it begins, and that it ends."""
+    """The repeated words of all passages, and the edits between them that fill no shingle."""
     doc, starts, ends = _unpacked(repeated)
-    places = np.sort(ranges(_spans(doc, starts), ends - starts))
-    own = np.arange(len(places))
-    ahead = np.searchsorted(places, places + repeats.stretch - 1)
-    behind = np.searchsorted(places, places - repeats.stretch + 1, side="right") - 1
-    first, last = np.append(own, behind), np.append(ahead, own)
-    exists = (first >= 0) & (last < len(places))
-    first, last = first[exists], last[exists]
-    shared, tokens = last - first + 1, places[last] - places[first] + 1
-    is_dense = shared / (2 * tokens - shared) >= repeats.similarity
-    words = places[first[is_dense]], places[last[is_dense]] + repeats.shingle_words
+    starts, ends = covered(_spans(doc, starts), _spans(doc, ends))
+    own, last = np.arange(len(starts)), _furthest_runs(starts, ends, repeats.density)
+    reached = np.maximum.accumulate(np.where(ends[last] - starts >= repeats.stretch, last, -1))
+    word_ends, following = ends + repeats.shingle_words - 1, np.roll(starts, -1)
+    is_edit = (reached > own) & (following - word_ends < repeats.shingle_words)
+    words = starts[reached >= own], np.where(is_edit, following, word_ends)[reached >= own]
     return [rows, _span_lists(len(rows), *covered(*words))]
 
 
+def _furthest_runs(starts: np.ndarray, ends: np.ndarray, density: Fraction) -> np.ndarray:
+    """For each run of tokens, the last in its row up to which runs fill ``density`` of the range.
+
+    A range only gets longer and denser by taking in all of its first and last run, so no others
+    need be tried. It is dense enough if the running surplus is no lower at its end than before it.
+    """
+    filled = offsets_of(ends - starts)
+    places = np.append(starts, ends)
+    surplus = np.append(filled[:-1], filled[1:]) * density.denominator
+    surplus -= (places & LOW_HALF) * density.numerator
+    # Each row's levels lie below those of the rows before it, so that no range leaves its row.
+    before, after = _spans(-(places >> 32), np.unique_inverse(surplus)[1]).reshape(2, -1)
+    highest_ahead = np.maximum.accumulate(after[::-1])[::-1]
+    return np.searchsorted(-highest_ahead, -before, side="right") - 1
+
+
 def _spans(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return high << 32 | low
 

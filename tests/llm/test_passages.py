@@ -1,6 +1,7 @@
 """Compact windows follow their definition, and the right passages are cut."""
 
 import random
+from itertools import combinations, pairwise
 
 import numpy as np
 from hypothesis import given, settings
@@ -17,6 +18,28 @@ def cleaned(spark, rows, partitions=3):
     return {row.doc_id: row for row in remove_repeated_passages(docs).collect()}
 
 
+def left_by_brute_force(rows):
+    """The words that stay in each text, after trying every range of its shingles."""
+    seen, left = set(), {}
+    for key, text in sorted(rows):
+        own, cut = text.split(), set()
+        shingles = [tuple(own[at : at + 5]) for at in range(len(own) - 4)]
+        repeated = [at for at, shingle in enumerate(shingles) if shingle in seen]
+        longest = {
+            first: last
+            for first, last in combinations(range(len(repeated)), 2)
+            if 46 <= repeated[last] - repeated[first] + 1 <= (last - first + 1) * 9 / 8
+        }
+        for first, last in longest.items():
+            for at, following in pairwise(repeated[first : last + 1]):
+                fresh = range(at + 5, following)
+                cut.update(range(at, at + 5), range(following, following + 5))
+                cut.update(fresh if len(fresh) < 5 else [])
+        left[key] = [word for at, word in enumerate(own) if at not in cut]
+        seen.update(shingles)
+    return left
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(0, 9), max_size=25), max_size=4), st.integers(1, 6))
 def test_each_long_range_lies_in_exactly_one_window_whose_root_is_its_minimum(lists, width):
@@ -101,6 +124,36 @@ def test_every_exact_repeat_is_cut_and_no_fresh_word(spark):
     assert sum(prose("everywhere", 55) in row.text for row in result.values()) == 1
 
 
+def test_passages_of_any_length_go_despite_edits_of_several_words(either):
+    edits = [(100, [49, 50]), (60, [29, 30]), (151, [49, 50, 100, 101]), (400, [30, 31, 32])]
+    rows = []
+    for key, (length, places) in enumerate([*edits, (58, [28, 29]), (57, [28, 29])]):
+        source = prose(key, length)
+        rows += [(key, source), (10 + key, f"begins {edited(source, places)} ends")]
+    result = cleaned(either, rows)
+    assert [result[key].removed_words for key in range(10, 16)] == [100, 60, 151, 400, 58, 0]
+    assert {key: row.text.split() for key, row in result.items()} == left_by_brute_force(rows)
+
+
+def test_edited_copies_lose_the_same_words_as_by_brute_force(spark):
+    generator, rows = random.Random(8), []
+    for key in range(150):
+        length = generator.randint(50, 220)
+        starts = generator.sample(range(length - 8), generator.randint(1, 3))
+        places = {at + step for at in starts for step in range(generator.randint(1, 8))}
+        source = prose(key, length)
+        rows += [(key, source), (1_000 + key, edited(source, places, f"changed{key}."))]
+    result = cleaned(spark, rows)
+    assert {key: row.text.split() for key, row in result.items()} == left_by_brute_force(rows)
+
+
+def test_a_repeated_row_does_not_count_its_shingles_twice(spark):
+    source = prose("source", 57)
+    rows = [(1, source), *[(2, edited(source, [28, 29]))] * 6]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), DOCUMENTS)
+    assert rows_of(remove_repeated_passages(docs), "doc_id", "text") == rows
+
+
 def test_odd_rows_have_defined_results(spark):
     twice, monotonous = prose("twice", 60), "la " * 40_000
     rows = [*odd_documents(), (70, twice), (70, twice), (80, monotonous)]
