@@ -9,6 +9,8 @@ passage has.
 2. The windows are grouped by min-hash, and those that meet another document's are sent back.
 3. An interval join within each document finds the stretches that lie in such windows under enough
    of the hash functions. A stretch that is repeated word for word does so under all of them.
+   An edited one may by chance not, but it always keeps some run of tokens intact. Windows of that
+   narrower width, the seeds, therefore meet for certain, and one of them is enough.
 4. A passage is verified if enough of its tokens occur in earlier documents. Where an earlier
    document has a whole window word for word, one hash of its content shows that for all its
    tokens. The other tokens around the candidates, and only these, are looked up one by one.
@@ -16,6 +18,7 @@ passage has.
 No step pairs documents, so a passage in a billion documents costs a billion lookups.
 """
 
+import math
 import re
 from dataclasses import dataclass
 from fractions import Fraction
@@ -50,9 +53,10 @@ UNSHUFFLE = pow(SHUFFLE, -1, 1 << 32)
 
 # A ``span`` holds the start of a range of tokens in its high half, and the end in its low half.
 OCCURRENCES = "key long, rank long, row long, span long, is_met boolean"
-WINDOWS = f"{OCCURRENCES}, is_content boolean"
+WINDOWS = f"{OCCURRENCES}, kind long"
 SPANS = "row long, spans array<long>"
 CANDIDATES = f"{SPANS}, copied array<long>"
+MIN_HASH, CONTENT, SEED = range(3)
 
 
 @dataclass(frozen=True)
@@ -61,8 +65,9 @@ class Repeats:
 
     It has ``min_words`` at least, and begins and ends with a shingle that an earlier document has.
     It has as many such shingles as give two passages of its length a Jaccard ``similarity``. Exact
-    repeats are always found. Others are when ``min_collisions`` of the ``hashes`` agree somewhere
-    near them, which is nearly always.
+    repeats are always found, and so are copies with words replaced or inserted. A passage that is
+    pieced together from shorter fragments than ``intact_run`` is found where ``min_collisions`` of
+    the ``hashes`` agree near them and near their sources.
 
     A passage may have any length. Its repeated words are cut, and so are fewer than
     ``shingle_words`` new ones in a row between them. Longer runs of new words stay.
@@ -85,6 +90,27 @@ class Repeats:
         similarity = Fraction(self.similarity).limit_denominator()
         return 2 * similarity / (1 + similarity)
 
+    @property
+    def edit_gap(self) -> int:
+        """The tokens that the smallest edit, a deletion, breaks."""
+        return max(self.shingle_words - 1, 1)
+
+    @property
+    def intact_run(self) -> int:
+        """Every edited copy keeps so many tokens in a row, however evenly its edits are spread."""
+        fewest = math.ceil(self.density * self.stretch)
+        edits_per_token = (1 / self.density - 1) / self.edit_gap
+        return min(
+            math.ceil(shared / (1 + math.floor(shared * edits_per_token)))
+            for shared in range(fewest, 2 * fewest + 1)
+        )
+
+    @property
+    def reach(self) -> int:
+        """For how many tokens without an intact run each token in one can make up, at most."""
+        densest = Fraction(self.intact_run - 1, self.intact_run - 1 + self.edit_gap)
+        return math.ceil((1 - self.density) / (self.density - densest))
+
 
 class CompactWindows(NamedTuple):
     """Every range of tokens inside ``start:end`` that holds ``root`` has its minimum there."""
@@ -107,9 +133,10 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     """
     texts = docs.select(_row(), _rank(), text_or_empty("text").alias("text"))
     windows = map_slices(texts, partial(_window_occurrences, repeats), WINDOWS)
-    collided = _met(windows, earliest_too=~F.col("is_content")).groupBy("row").agg(
-        F.expr("collect_list(span) FILTER (WHERE NOT is_content) AS spans"),
-        F.expr("collect_list(span) FILTER (WHERE is_content) AS copied"),
+    collided = _met(windows, earliest_too=F.col("kind") != CONTENT).groupBy("row").agg(
+        F.expr(f"collect_list(span) FILTER (WHERE kind = {MIN_HASH}) AS spans"),
+        F.expr(f"collect_list(span) FILTER (WHERE kind = {CONTENT}) AS copied"),
+        F.expr(f"collect_list(span) FILTER (WHERE kind = {SEED}) AS seeds"),
     )
     searched = map_slices(collided, partial(_candidates, repeats), CANDIDATES)
     candidates = measured(searched.where("size(spans) + size(copied) > 0"))
@@ -163,14 +190,15 @@ def _window_occurrences(repeats: Repeats, rows: pa.Array, ranks: pa.Array, texts
     """Each window under its min-hash, with the places where its stretches begin.
 
     The windows of one function also go under the hash of their content, with all their tokens.
+    The seeds come with all their tokens too.
     """
     tokens, offsets = shingle_hashes(texts, repeats.shingle_words)
 
-    def located(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_content: bool) -> list:
+    def located(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: int) -> list:
         doc = np.searchsorted(offsets, starts, side="right") - 1
         spans = _spans(starts - offsets[doc], ends - offsets[doc])
-        columns = _occurrences(rows, ranks, doc, keys, spans, earliest_too=not is_content)
-        return [*columns, np.full(len(columns[0]), is_content)]
+        columns = _occurrences(rows, ranks, doc, keys, spans, earliest_too=kind != CONTENT)
+        return [*columns, np.full(len(columns[0]), kind)]
 
     found = []
     for function in range(repeats.hashes):
@@ -180,9 +208,27 @@ def _window_occurrences(repeats: Repeats, rows: pa.Array, ranks: pa.Array, texts
         last = np.minimum(root, end - repeats.stretch)
         found.append([hashes[root].view(np.int64), first, last + 1])
     extent = first, last + repeats.stretch
-    by_content = located(range_hashes(tokens, *extent).view(np.int64), *extent, is_content=True)
-    by_min_hash = located(*np.hstack(found), is_content=False)
-    return list(map(np.append, by_min_hash, by_content))
+    by_content = located(range_hashes(tokens, *extent).view(np.int64), *extent, CONTENT)
+    by_min_hash = located(*np.hstack(found), MIN_HASH)
+    by_seed = located(*_seeds(repeats, tokens, offsets), SEED)
+    columns = list(map(np.concatenate, zip(by_min_hash, by_content, by_seed, strict=True)))
+    # The shuffle compresses better when the windows of one document follow each other.
+    by_rank = np.argsort(columns[1], kind="stable")
+    return [column[by_rank] for column in columns]
+
+
+def _seeds(repeats: Repeats, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys and ranges of tokens. Those whose keys two documents share cover their intact runs.
+
+    A key hashes two tokens that lie a shingle apart, as single ones often recur by chance.
+    """
+    step = min(repeats.shingle_words, repeats.intact_run // 2)
+    width, counts = repeats.intact_run - step, np.maximum(np.diff(offsets) - step, 0)
+    places = ranges(offsets[:-1], counts)
+    hashes = draws(tokens[places], 0) + tokens[places + step]
+    start, root, end = compact_windows(hashes, offsets_of(counts), width)
+    first, last = np.maximum(start, root - width + 1), np.minimum(root, end - width)
+    return hashes[root].view(np.int64), places[first], places[last] + repeats.intact_run
 
 
 def _token_occurrences(
@@ -233,22 +279,34 @@ def _met(occurrences: DataFrame, earliest_too: Column) -> DataFrame:
     return occurrences.withColumn("is_met", is_met).where("is_met")
 
 
-def _candidates(repeats: Repeats, rows: pa.Array, windows: pa.Array, contents: pa.Array) -> list:
+def _candidates(
+    repeats: Repeats, rows: pa.Array, windows: pa.Array, contents: pa.Array, seeds: pa.Array
+) -> list:
     """The tokens to look up, and those that are known to be copied from an earlier document.
 
-    The former lie in stretches with enough collisions, or within a stretch on either side. Copied
-    tokens are not needed to answer later documents either, as the earlier one does that.
+    The former lie in stretches with enough collisions, or within a stretch on either side, or as
+    near a seed as a passage can reach from it. Copied tokens are not needed to answer later
+    documents either, as the earlier one does that.
     """
     doc, starts, ends = _unpacked(contents)
     copied = covered(_spans(doc, starts), _spans(doc, ends))
     doc, starts, ends = _unpacked(windows)
     starts, ends = covered(_spans(doc, starts), _spans(doc, ends), repeats.min_collisions)
-    widened = np.maximum(starts - repeats.stretch, starts & ~LOW_HALF), ends + 2 * repeats.stretch
+    collided = _widened(starts, ends + repeats.stretch, repeats.stretch)
+    doc, starts, ends = _unpacked(seeds)
+    starts, ends = covered(_spans(doc, starts), _spans(doc, ends))
+    intact = np.bincount(starts >> 32, ends - starts).astype(np.int64)[starts >> 32]
+    seeded = _widened(starts, ends, repeats.reach * intact)
+    widened = map(np.append, collided, seeded)
     # A range with its ends swapped counts as minus one, and so is taken out.
     unknown = covered(*map(np.append, covered(*widened), copied[::-1]))
     return [rows, _span_lists(len(rows), *unknown), _span_lists(len(rows), *copied)]
 
 
+def _widened(starts: np.ndarray, ends: np.ndarray, by: int | np.ndarray) -> tuple[np.ndarray, ...]:
+    return np.maximum(starts - by, starts & ~LOW_HALF), np.minimum(ends + by, ends | LOW_HALF)
+
+
 def _verified(repeats: Repeats, rows: pa.Array, repeated: pa.Array) -> list:
     """The repeated words of all passages, and the edits between them that fill no shingle."""
     doc, starts, ends = _unpacked(repeated)

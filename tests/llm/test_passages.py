@@ -147,6 +147,23 @@ def test_edited_copies_lose_the_same_words_as_by_brute_force(spark):
     assert {key: row.text.split() for key, row in result.items()} == left_by_brute_force(rows)
 
 
+def test_no_copy_at_the_threshold_is_missed_by_chance(spark):
+    rows = []
+    for key in range(600):
+        source = prose(key, 50)
+        rows += [(key, source), (1_000 + key, edited(source, [5 + key % 40]))]
+    result = cleaned(spark, rows)
+    assert [key for key in range(1_000, 1_600) if result[key].text] == []
+
+
+def test_a_long_copy_is_followed_far_into_its_heavily_edited_end(spark):
+    source = prose("far", 2_000)
+    rows = [(1, source), (2, edited(source, [*range(1_500, 1_650), *range(1_660, 2_000)]))]
+    assert cleaned(spark, rows)[2].text.split() == [
+        word for word in rows[1][1].split() if word.startswith("changed")
+    ]
+
+
 def test_a_repeated_row_does_not_count_its_shingles_twice(spark):
     source = prose("source", 57)
     rows = [(1, source), *[(2, edited(source, [28, 29]))] * 6]
