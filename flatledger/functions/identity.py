@@ -32,3 +32,19 @@ def may_share_hash() -> Column:
 def unique_id() -> Column:
     """``row_md5sum-row_counter``: the n-th copy of a row has the same id in every snapshot."""
     return F.concat_ws("-", "row_md5sum", F.col("row_counter").cast("string"))
+
+
+def short_id(name: str) -> Column:
+    """A hash or id as bytes, in half the room: a shuffle's compression leaves hex digits alone.
+
+    The first byte says whether 32 leading digits were packed, so any text comes back unchanged.
+    """
+    whole = f"binary({name})"
+    packed = f"concat(X'01', unhex(left({name}, 32)), substr({whole}, 33))"
+    return F.expr(f"IF({name} RLIKE '^[0-9a-f]{{32}}', {packed}, concat(X'00', {whole}))")
+
+
+def full_id(name: str) -> Column:
+    """The text of a :func:`short_id`."""
+    unpacked = f"lower(hex(substr({name}, 2, 16))) || string(substr({name}, 18))"
+    return F.expr(f"IF(substr({name}, 1, 1) = X'01', {unpacked}, string(substr({name}, 2)))")

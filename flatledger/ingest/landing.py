@@ -31,6 +31,7 @@ from flatledger.sources.workspace import checkpointed, shared_folder
 log = logging.getLogger(__name__)
 
 SET_ASIDE = "unusable_files"
+LANDED_COMPRESSION = "snappy"
 
 
 @contextmanager
@@ -97,5 +98,6 @@ def validate_csv_downloads(
 
 def _replace_day(store: Store, table: str, day: date, rows: DataFrame) -> int:
     written = Observation()
-    store.replace(of_day(table, day), rows.observe(written, F.count("*").alias("rows")))
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    store.replace(of_day(table, day), counted, compression=LANDED_COMPRESSION)
     return written.get["rows"]

@@ -1,7 +1,7 @@
 """Number the copies of equal rows, however many there are.
 
-Equal rows are counted before the shuffle and written out again after it, so a row with a billion
-copies travels as one row per task. No window ever runs over the copies themselves.
+The copies of a frequent row are counted before the shuffle and written out again after it, so a
+billion of them travel as one row per task. No window ever runs over the copies themselves.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.functions.identity import may_share_hash, row_hash
+from flatledger.operators.codes import Codebook
 from flatledger.operators.projection import split_rows
-from flatledger.operators.skew import spread
+from flatledger.operators.skew import hot_key_test, spread, task_count
 from flatledger.schemas import RAW_COLUMNS
 
 # The order in which different rows with one hash are numbered.
@@ -32,10 +33,23 @@ def per_distinct_row(
 ) -> DataFrame:
     """``rows.groupBy(*keys).agg(*aggregates)``, for many keys whose values seldom repeat.
 
-    Spark groups such rows a quarter faster when their keys are packed into one.
+    Spark would first group each input split on its own, which holds or spills the whole split and
+    saves little. A large table is instead dealt, as codes, to tasks of bounded size. Only its hot
+    keys are grouped where they lie. ``rows`` is read more than once; no aggregate may use a key.
     """
-    packed = rows.groupBy(F.struct(*keys).alias("packed")).agg(*aggregates)
-    return packed.select("packed.*", *packed.columns[1:])
+    spark, count = rows.sparkSession, rows.count()
+    if count <= settings.large_table_rows(spark):
+        return _grouped(_packed(rows, keys), aggregates)
+
+    book = Codebook.of(rows.select(*keys), count)
+    is_hot = hot_key_test(rows, keys, count)
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    coded = _packed(book.encoded(ordinary), [*keys, *book.words])
+    dealt = coded.repartition(task_count(spark, count), "packed")
+    groups = book.decoded(_grouped(dealt, aggregates))
+    if is_hot is None:
+        return groups
+    return groups.unionByName(_grouped(_packed(rows.where(is_hot), keys), aggregates))
 
 
 def numbered_copies(histories: DataFrame, since: int = 0) -> DataFrame:
@@ -83,6 +97,16 @@ def expand_counters(ranges: DataFrame) -> DataFrame:
     return _one_row_per_counter(short.unionByName(_dealt_out(long)))
 
 
+def _packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark groups by many keys a quarter faster when they are packed into one."""
+    return rows.withColumn("packed", F.struct(*keys)).drop(*keys)
+
+
+def _grouped(packed: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+    groups = packed.groupBy("packed").agg(*aggregates)
+    return groups.select("packed.*", *groups.columns[1:])
+
+
 def _own_ranges(histories: DataFrame, since: int) -> DataFrame:
     """A row that has its hash to itself takes the numbers up to its highest count."""
     known = F.coalesce(F.array_max(F.slice("history", 1, since)), F.lit(0))

@@ -1,8 +1,9 @@
 """Find the keys that hold too many rows for one task, and share work out evenly."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger import settings
@@ -10,23 +11,26 @@ from flatledger.sources.workspace import Measured
 
 MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
+MAX_TASK_GROWTH = 6
 
 
-def hot_key_test(rows: DataFrame | Measured, keys: Sequence[str]) -> Column | None:
+def hot_key_test(
+    rows: DataFrame | Measured, keys: Sequence[str], count: int | None = None
+) -> Column | None:
     """A condition that holds for all rows of the hot keys, or None if no key is hot.
 
     The keys are found in a sample. They only decide which of two exact ways a row takes, so a
     miss costs balance and never a row. Beyond ``MAX_HOT_KEYS`` the hottest are taken, which
     leaves no other key with more than that fraction of the table.
 
-    In a measured table, a key must also hold half of what an average task gets.
+    If the table is measured or its ``count`` given, a key must also hold half of an average task.
     """
-    table = rows.rows if isinstance(rows, Measured) else rows
+    table, count = (rows.rows, rows.count) if isinstance(rows, Measured) else (rows, count)
     threshold = settings.hot_key_rows(table.sparkSession)
-    if isinstance(rows, Measured):
-        if rows.count < threshold:
+    if count is not None:
+        if count < threshold:
             return None
-        rows_per_task = rows.count // settings.shuffle_partitions(table.sparkSession)
+        rows_per_task = count // settings.shuffle_partitions(table.sparkSession)
         threshold = max(threshold, rows_per_task // 2)
 
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
@@ -46,6 +50,18 @@ def hot_key_test(rows: DataFrame | Measured, keys: Sequence[str]) -> Column | No
     return F.expr(f"{fingerprint} IN ({literals})")
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """The number of tasks among which to share this many rows, so that each gets a bounded part.
+
+    Beyond some number of partitions Spark sorts a shuffle, and may spill all of it once more.
+    Tasks are allowed to grow by ``MAX_TASK_GROWTH`` before that price is paid.
+    """
+    wanted = ceil(2 * rows / max(settings.large_table_rows(spark), 1))
+    wanted = max(wanted, spark.sparkContext.defaultParallelism)
+    unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(min(wanted, unsorted), ceil(wanted / MAX_TASK_GROWTH))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all tasks, ahead of a step that makes many rows of each.
 

@@ -59,9 +59,12 @@ def atomic_table_replacement(
         figures.append(checkpointed(counted).withColumn("phase", F.lit(phase)))
 
     with single_run(spark, store.folder):
-        for _, rows, replace in _replacements(store, data_dir, archive, today - timedelta(days=1)):
+        histories = checkpointed(everything.histories())
+        earlier = histories.withColumn("history", F.slice("history", 1, len(archive.days)))
+        yesterday = today - timedelta(days=1)
+        for _, rows, replace in _replacements(store, data_dir, archive, earlier, yesterday):
             replace(rows)
-        for name, rows, replace in _replacements(store, data_dir, everything, today):
+        for name, rows, replace in _replacements(store, data_dir, everything, histories, today):
             rows = checkpointed(rows)
             measure(name, rows, "before")
             _fail_once(name, rows, replace)
@@ -73,7 +76,7 @@ def atomic_table_replacement(
 
 
 def _replacements(
-    store: Store, data_dir: str, snapshots: Snapshots, run_day: date
+    store: Store, data_dir: str, snapshots: Snapshots, histories: DataFrame, run_day: date
 ) -> Iterator[Replacement]:
     """Each table's name, rows and way to replace it. The fact rows follow the stored main table."""
     spark, main = store.spark, main_table(store)
@@ -81,7 +84,7 @@ def _replacements(
     yield STAGING, staged_rows(latest), partial(store.replace, STAGING)
 
     load = next_load(main, run_day)
-    main_rows = as_main_rows(numbered_copies(snapshots.histories()))
+    main_rows = as_main_rows(numbered_copies(histories))
     yield MAIN_TABLE, main_rows, partial(main.replace, load=load)
 
     storeys = dimensions.storey_dimension(read_storey_lookup(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 RUN_DAY = "spark.flatledger.runDay"
 HOT_KEY_ROWS = "spark.flatledger.hotKeyRows"
 BROADCAST_BYTES = "spark.flatledger.broadcastBytes"
+LARGE_TABLE_ROWS = "spark.flatledger.largeTableRows"
 
 CALENDAR_START = date(2017, 1, 1)
 DEFAULT_RUN_DAY = date(2025, 6, 30)
@@ -27,6 +28,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def large_table_rows(spark: SparkSession) -> int:
+    """The number of rows above which it pays to study a table before shuffling it."""
+    return int(spark.conf.get(LARGE_TABLE_ROWS, "1000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which a hot key is spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,6 +18,8 @@ from flatledger.sources.workspace import shared_folder
 
 EMPTY_LOAD = "none"
 WITHDRAWN = "_withdrawn-"
+# Most of a table's bytes are the hex digits of its ids, which Zstandard halves and Snappy cannot.
+COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -50,9 +52,15 @@ class Store:
         """A stored table. It stays readable until it has been replaced twice."""
         return read_table(self.spark, self.current(name), columns)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        compression: str = COMPRESSION,
+    ) -> DataFrame:
         """Write a table anew, and return it as stored. A failure leaves the earlier version."""
-        writer = _writer(rows).mode("overwrite").partitionBy(*partition_by)
+        writer = _writer(rows, compression).mode("overwrite").partitionBy(*partition_by)
         written = Versions.at(self.spark, self.path(name)).succeed(writer.parquet)
         return read_table(self.spark, written, dict(rows.dtypes))
 
@@ -219,5 +227,5 @@ def in_date_order(rows: DataFrame, dates_from: DataFrame | None = None) -> DataF
     )
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(compression="snappy", partitionOverwriteMode="static")
+def _writer(rows: DataFrame, compression: str = COMPRESSION) -> DataFrameWriter:
+    return rows.write.options(compression=compression, partitionOverwriteMode="static")

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger import settings
+from flatledger.functions.identity import full_id, short_id
 from flatledger.functions.measures import price_per_sqm, sale_bands
 from flatledger.functions.parsing import read_month
 from flatledger.ingest.staging import staged_rows
+from flatledger.operators.codes import Codebook
 from flatledger.operators.joins import join_lookup
 from flatledger.schemas import FACT
 from flatledger.sources.inputs import read_snapshot, read_storey_lookup, read_town_lookup
@@ -75,11 +77,19 @@ def fact_rows(
         failure = F.raise_error(F.concat(F.lit("zero floor area in "), "unique_id"))
         sales = sales.withColumn("floor_area_sqm", F.when(area == 0, failure).otherwise(area))
     derived = {
-        "transaction_id": F.col("unique_id"),
+        "transaction_id": full_id("id"),
         "price_per_sqm": price_per_sqm(F.col("resale_price"), area),
         **sale_bands(),
     }
-    return in_date_order(keys.attach(sales), dates).withColumns(derived).selectExpr(*FACT)
+    kept = [name for name in FACT if name not in derived]
+    keyed = keys.attach(sales).select(
+        short_id("unique_id").alias("id"), *kept, "remaining_lease_years", "remaining_lease_months"
+    )
+    book = Codebook()
+    if months_from is None:
+        book = Codebook.of(keyed.drop("id", "date"), clean.count())
+    ordered = book.decoded(in_date_order(book.encoded(keyed), dates))
+    return ordered.withColumns(derived).selectExpr(*FACT)
 
 
 def build_fact_transactions(
