@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.llm.sparse_joins import split_by_keys
+from flatledger.operators.sparse_joins import split_by_keys
 from flatledger.sources.workspace import Measured, measured
 
 

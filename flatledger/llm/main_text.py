@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.llm.html_blocks import CONTAINERS, Element, Page
-from flatledger.llm.sparse_joins import join_sparse
 from flatledger.llm.tasks import map_slices, stored, text_or_empty
 from flatledger.operators.joins import join_lookup
+from flatledger.operators.sparse_joins import join_sparse
 from flatledger.sources.workspace import measured
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]+)"

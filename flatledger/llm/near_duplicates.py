@@ -20,9 +20,9 @@ from flatledger.llm.components import linked_components
 from flatledger.llm.copies import nulls_last, one_per_key
 from flatledger.llm.link_verification import verified_classes
 from flatledger.llm.probminhash import signatures, weighted_shingles
-from flatledger.llm.sparse_joins import join_sparse
 from flatledger.llm.tasks import map_slices, text_or_empty
 from flatledger.operators.joins import join_lookup
+from flatledger.operators.sparse_joins import join_sparse
 from flatledger.sources.workspace import Measured, checkpointed, measured
 
 

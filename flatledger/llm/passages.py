@@ -40,9 +40,9 @@ from flatledger.llm.arrays import (
     ranges,
     run_offsets,
 )
-from flatledger.llm.sparse_joins import join_sparse
 from flatledger.llm.tasks import add_columns, map_slices, text_or_empty
 from flatledger.llm.words import WORD, shingle_hashes
+from flatledger.operators.sparse_joins import join_sparse
 from flatledger.sources.workspace import Measured, measured
 
 LAST_ID = 2**63 - 1

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger import settings
+from flatledger.operators.skew import hot_key_test
 from flatledger.schemas import ddl
 from flatledger.sources import folders
+from flatledger.sources.tables import COMPRESSION
 from flatledger.sources.versions import Versions
 
 BUCKETS_MARKER = "_buckets-"
@@ -83,9 +85,12 @@ class CountTable:
         return folders.names_after(self.spark, self._current(), "load=")
 
     def _counted(self, rows: DataFrame) -> DataFrame:
-        """Counting comes before dealing, so the copies of a hot key never meet in one task."""
-        counts = rows.groupBy(*self.keys).agg(F.count("*").alias("copies"))
-        return counts.repartition(self._buckets, self._first_key)
+        """Rows go straight to their buckets. Only hot keys are counted first, where they lie."""
+        parts = rows.select(*self.keys, F.lit(1).cast("bigint").alias("copies"))
+        total = F.sum("copies").alias("copies")
+        if (is_hot := hot_key_test(rows, [self._first_key])) is not None:
+            parts = parts.where(~is_hot).union(parts.where(is_hot).groupBy(*self.keys).agg(total))
+        return parts.repartition(self._buckets, self._first_key).groupBy(*self.keys).agg(total)
 
     def _replace(self, counts: DataFrame, label: str) -> None:
         writer = counts.withColumn("load", F.lit(label)).write.partitionBy("load")
@@ -93,6 +98,7 @@ class CountTable:
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         location = folders.qualified(self.spark, folder)
+        writer = writer.option("compression", COMPRESSION)
         with self._catalog_name() as name:
             writer.bucketBy(self._buckets, self._first_key).saveAsTable(
                 name, "parquet", "overwrite", path=location, partitionOverwriteMode="static"

@@ -12,7 +12,9 @@ from flatledger.ingest.landing import inspected_downloads
 from flatledger.ingest.merging import main_table, next_load
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import as_main_rows
+from flatledger.operators.codes import join_coded
 from flatledger.operators.copies import counter_ranges, expand_counters
+from flatledger.operators.sparse_joins import split_by_keys
 from flatledger.schemas import ARCHIVE, PRICE_TYPE, RAW_COLUMNS
 from flatledger.sources.counts import CountTable
 from flatledger.sources.csv_files import USABLE, file_rows, unusable_files
@@ -151,17 +153,12 @@ def shortfalls(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _filling(missing: Measured, batch: Snapshots) -> DataFrame:
     """Main rows that make up the shortfalls: the batch's own, numbered on from those stored."""
-    rows = batch.rows
-    if missing.fits_broadcast:
-        rows = rows.join(missing.for_join(), "row_md5sum", "left_semi")
+    rows, _ = split_by_keys(batch.rows, missing, "row_md5sum")
     renumbered = {
         "first_counter": F.expr("stored + first_counter"),
         "last_counter": F.expr("least(stored + last_counter, held)"),
     }
-    ranges = (
-        counter_ranges(Snapshots(rows, batch.days).histories())
-        .join(missing.for_join(), "row_md5sum")
-        .withColumns(renumbered)
-        .where("first_counter <= last_counter")
-    )
-    return as_main_rows(expand_counters(ranges))
+    ranges = counter_ranges(Snapshots(rows, batch.days).histories())
+    wanted = join_coded(ranges, missing, ["row_md5sum"], "inner", values_from=batch.rows)
+    filling = wanted.withColumns(renumbered).where("first_counter <= last_counter")
+    return as_main_rows(expand_counters(filling))

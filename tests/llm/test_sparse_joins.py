@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flatledger.llm.copies import one_per_key
 from flatledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from flatledger.llm.passages import remove_repeated_passages
-from flatledger.llm.sparse_joins import join_sparse
+from flatledger.operators.sparse_joins import join_sparse
 from flatledger.sources.workspace import measured
 from tests.llm.texts import DOCUMENTS, edited, prose, rows_of
 

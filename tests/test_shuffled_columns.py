@@ -7,6 +7,7 @@ import pytest
 
 from flatledger import settings
 from flatledger.ingest.staging import staged_rows
+from flatledger.sources.counts import CountTable
 from flatledger.sources.inputs import read_snapshot
 from flatledger.sources.workspace import checkpointed
 from flatledger.warehouse.clean import clean_transactions
@@ -52,3 +53,13 @@ def test_many_fact_rows_are_sorted_as_codes(spark, odd_data, shuffles):
     [moved] = shuffles(coded)
     assert "codes_0" in moved and "unique_id" not in moved
     assert_same_rows(coded.toArrow(), facts(spark).toArrow())
+
+
+def test_rows_reach_their_counts_in_one_shuffle(spark, huge, store, shuffles):
+    def counted(session):
+        rows = session.range(200).select(F.greatest("id", F.lit(197)).alias("id"))
+        return CountTable(session, store.path("counts"), {"id": "bigint"})._counted(rows)
+
+    assert len(shuffles(counted(spark))) == 1
+    for session in (spark, huge):
+        assert sorted(counted(session).collect()) == [(197, 198), (198, 1), (199, 1)]
