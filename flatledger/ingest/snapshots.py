@@ -64,8 +64,9 @@ class Snapshots:
 
     def hash_histories(self) -> DataFrame:
         """The :meth:`histories` by ``row_md5sum``."""
-        hashed = self.rows.withColumn("row_md5sum", row_hash())
-        return Snapshots(hashed, self.days).histories(["row_md5sum"])
+        hashed = self.rows.select("snapshot_date", F.unhex(row_hash()).alias("digest"))
+        histories = Snapshots(hashed, self.days).histories(["digest"])
+        return histories.select(F.lower(F.hex("digest")).alias("row_md5sum"), "history")
 
     def steps(self, histories: DataFrame) -> DataFrame:
         """One row per key and snapshot, with its ``step`` and ``snapshot_date``.

@@ -7,9 +7,10 @@ import pytest
 
 from flatledger import settings
 from flatledger.ingest.merging import main_table, merge, unseen_rows
+from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import staged_rows
 from flatledger.sources.counts import CountTable
-from flatledger.sources.inputs import read_snapshot
+from flatledger.sources.inputs import read_archive, read_snapshot
 from flatledger.sources.tables import Store
 from flatledger.sources.workspace import checkpointed
 from flatledger.warehouse.clean import clean_transactions
@@ -75,3 +76,11 @@ def test_a_merge_of_many_new_rows_leaves_the_known_ones_behind(tight, register,
     unseen.explain()
     assert re.search(r"(?s)Exchange hashpartitioning\(unique_id.*bitmap", capsys.readouterr().out)
     assert sorted(int(row.block) for row in unseen.collect()) == list(range(201, 401))
+
+
+def test_archived_hashes_travel_as_bytes(spark, register, capsys):
+    histories = Snapshots.of(read_archive(spark, register)).hash_histories()
+    histories.explain()
+    assert re.search(r"(?s)Exchange.*unhex\(md5", capsys.readouterr().out)
+    staged = staged_rows(read_snapshot(spark, register)).collect()
+    assert dict(histories.collect()) == {row.row_md5sum: [1] for row in staged}
