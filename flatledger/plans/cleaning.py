@@ -1,11 +1,14 @@
 """The whole cleaning job: each repair is worked out on the rows as the earlier ones left them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.ingest.staging import staged_rows
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.levels import join_first_level
+from flatledger.operators.sparse_joins import join_sparse
 from flatledger.quality.lookup_matches import town_suggestions
 from flatledger.quality.repairs import DONOR_LEVELS, usual_areas, usual_lease_starts
 from flatledger.quality.spellings import standard_streets
@@ -13,27 +16,26 @@ from flatledger.schemas import ADDRESS, RAW_COLUMNS
 from flatledger.sources.inputs import read_snapshot, read_town_lookup
 from flatledger.sources.lock import single_run
 from flatledger.sources.tables import Store
-from flatledger.sources.workspace import checkpointed
+from flatledger.sources.workspace import checkpointed, measured
 
 REPAIRED_COLUMNS = ("town", "street_name", "lease_commence_date", "floor_area_sqm")
 
 
 def repaired_sales(staged: DataFrame, town_lookup: DataFrame) -> DataFrame:
     """Each staged row, mended, with the list of its ``changes``."""
-    rows = checkpointed(staged.withColumn("old", F.struct(*REPAIRED_COLUMNS)))
+    old = F.struct(*REPAIRED_COLUMNS).alias("old")
+    rows = checkpointed(staged.select("unique_id", *RAW_COLUMNS, old))
+    rows = _mended(rows, "town", [], town_suggestions(rows, town_lookup), "suggested_town")
+    rows = _mended(rows, "street_name", ["town"], standard_streets(rows), "standard_name")
 
-    def mended(joined: DataFrame, column: str, proposal: str) -> DataFrame:
-        value = F.coalesce(F.expr(proposal), column)
-        return joined.withColumn(column, value).select("unique_id", *RAW_COLUMNS, "old")
+    stated = checkpointed(rows.select(*ADDRESS, "lease_commence_date").distinct())
+    years = join_lookup(stated, usual_lease_starts(rows, "lease_commence_date"), ADDRESS, "inner")
+    rows = _mended(rows, "lease_commence_date", ADDRESS, years, "usual_year")
 
-    towns = town_suggestions(rows, town_lookup)
-    rows = mended(join_lookup(rows, towns, ["town"]), "town", "suggested_town")
-    streets = standard_streets(rows)
-    rows = mended(join_lookup(rows, streets, ADDRESS[:2]), "street_name", "standard_name")
-    years = usual_lease_starts(rows, "lease_commence_date")
-    rows = mended(join_lookup(rows, years, ADDRESS), "lease_commence_date", "usual_year")
-    with_areas = join_first_level(rows, usual_areas(rows, "floor_area_sqm"), DONOR_LEVELS)
-    rows = mended(with_areas, "floor_area_sqm", "IF(floor_area_sqm > 0, NULL, filled_area)")
+    lacking = rows.where("floor_area_sqm IS NULL OR floor_area_sqm <= 0")
+    filled = join_first_level(lacking, usual_areas(rows, "floor_area_sqm"), DONOR_LEVELS)
+    filled = filled.withColumn("floor_area_sqm", F.coalesce("filled_area", "floor_area_sqm"))
+    rows = rows.where("floor_area_sqm > 0").union(filled.select(*rows.columns))
 
     changes = ", ".join(
         f"""IF({name} <=> old.{name}, NULL, named_struct('column', '{name}',
@@ -58,3 +60,13 @@ def publish_repaired_sales(
         store.replace("repair_log", sales.select("unique_id", F.inline("changes")))
         named = sales.withColumn("repaired", F.col("changes.column")).drop("changes")
         return store.replace("repaired_sales", named)
+
+
+def _mended(
+    rows: DataFrame, column: str, place: Sequence[str], proposals: DataFrame, proposed: str
+) -> DataFrame:
+    """Replace values by those ``proposed`` for them at their place; no other row has to move."""
+    key = F.struct(*place, column).alias("stated")
+    changes = proposals.where(f"{proposed} IS NOT NULL AND NOT ({proposed} <=> {column})")
+    joined = join_sparse(rows.select("*", key), measured(changes.select(key, proposed)), "stated")
+    return joined.withColumn(column, F.coalesce(proposed, column)).select(*rows.columns)

@@ -9,8 +9,9 @@ from flatledger import settings
 from flatledger.ingest.merging import main_table, merge, unseen_rows
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import staged_rows
+from flatledger.plans.cleaning import repaired_sales
 from flatledger.sources.counts import CountTable
-from flatledger.sources.inputs import read_archive, read_snapshot
+from flatledger.sources.inputs import read_archive, read_snapshot, read_town_lookup
 from flatledger.sources.tables import Store
 from flatledger.sources.workspace import checkpointed
 from flatledger.warehouse.clean import clean_transactions
@@ -84,3 +85,10 @@ def test_archived_hashes_travel_as_bytes(spark, register, capsys):
     assert re.search(r"(?s)Exchange.*unhex\(md5", capsys.readouterr().out)
     staged = staged_rows(read_snapshot(spark, register)).collect()
     assert dict(histories.collect()) == {row.row_md5sum: [1] for row in staged}
+
+
+def test_only_sales_without_an_area_are_shuffled_for_their_repair(tight, register, shuffles):
+    staged = staged_rows(read_snapshot(tight, register))
+    sales = repaired_sales(staged, read_town_lookup(tight, register))
+    assert sum("unique_id" in moved for moved in shuffles(sales)) == 1
+    assert [row.changes for row in sales.collect()] == [[]] * 400
