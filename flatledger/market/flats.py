@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from flatledger.functions.measures import lease_in_years
 from flatledger.functions.names import plain_block, plain_street, plain_words, storeys_named
 from flatledger.ingest.staging import staged_rows
+from flatledger.operators.codes import join_coded
 from flatledger.operators.copies import count_copies
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.projection import computed_once
 from flatledger.operators.running import running_aggregates
+from flatledger.operators.skew import hot_key_test
 from flatledger.quality.spellings import spelling_clusters
 from flatledger.sales import having, with_sale_month
 from flatledger.schemas import ADDRESS
 from flatledger.sources.inputs import read_snapshot
-from flatledger.sources.workspace import checkpointed, measured
+from flatledger.sources.workspace import Measured, checkpointed, measured
 from flatledger.warehouse.clean import clean_transactions
 
 MIN_MONTHS_HELD = 12
@@ -46,8 +48,12 @@ def link_sales(sales: DataFrame, spellings: DataFrame) -> DataFrame:
     A sale that lacks its ``sale_month`` or part of its ``SHAPE`` stays, without a flat.
     ``spellings`` holds the addresses and storey ranges of the same sales. It needs no ids, and is
     read several times.
+
+    The sales of a shape are brought together once, and all later steps are windows over them. A
+    shape with too many sales for one task is worked out by counts and joins instead.
     """
-    with_address = join_lookup(sales, standard_addresses(spellings), ADDRESS, keys_from=spellings)
+    addresses = measured(standard_addresses(spellings))
+    with_address = join_coded(sales, addresses, ADDRESS, values_from=spellings)
     area = F.col("floor_area_sqm")
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SHAPE))
     shaped = checkpointed(
@@ -65,9 +71,15 @@ def link_sales(sales: DataFrame, spellings: DataFrame) -> DataFrame:
         )
         .withColumn("shape", F.when(is_complete, F.md5(F.concat_ws("|", *SHAPE))))
     )
-    described = checkpointed(_with_kind(shaped))
-
-    history = Window.partitionBy("flat_id").orderBy("sale_month")
+    shaped = shaped.withColumn("implied_start", _implied_start(shaped)).drop("lease_end")
+    designs = measured(_mistyped_designs(shaped))
+    is_ordinary = F.col("shape").isNotNull()
+    if (is_hot := hot_key_test(shaped.where(is_ordinary), ["shape"])) is not None:
+        is_ordinary &= ~is_hot
+    ordinary = _with_kind(_compared_in_place(shaped.where(is_ordinary)), designs, shaped)
+    others = checkpointed(_with_kind(_compared(shaped.where(~is_ordinary)), designs, shaped))
+
+    history = Window.partitionBy("shape", "flat_id").orderBy("sale_month")
     ownership = {
         "sale_number": F.row_number().over(history).cast("bigint"),
         "previous_date": F.lag("date").over(history),
@@ -76,10 +88,14 @@ def link_sales(sales: DataFrame, spellings: DataFrame) -> DataFrame:
         "owned_until": F.lead("date").over(history),
         "link_confidence": F.lag("trust").over(history) * F.col("trust") / F.col("like_flats"),
     }
+    linked = {"like_flats": F.col("like_flats"), **ownership}
+    if_dated = {name: F.when(F.col("kind").isNotNull(), value) for name, value in linked.items()}
+    of_hot_shapes = _dealt_to_flats(having(others, "kind")).withColumns(ownership)
     return (
-        _dealt_to_flats(having(described, "kind"))
-        .withColumns(ownership)
-        .unionByName(described.where("kind IS NULL"), allowMissingColumns=True)
+        _dealt_in_place(ordinary)
+        .withColumns(if_dated)
+        .unionByName(of_hot_shapes, allowMissingColumns=True)
+        .unionByName(others.where("kind IS NULL"), allowMissingColumns=True)
         .select(*SALE, "flat_id", *KIND, "like_flats", *ownership)
     )
 
@@ -131,25 +147,61 @@ def link_sales_to_flats(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_sales(with_sale_month(clean_transactions(staged_rows(snapshot))), snapshot)
 
 
-def _with_kind(sales: DataFrame) -> DataFrame:
-    """Mend the lease start and then the design, and name the kind that results.
+def _likely_start() -> Column:
+    """The stated lease start, unless the shape's sales more often state the one that is implied.
 
-    A lease start that is missing, or within a year of the shape's usual one, is taken for that.
-    A missing design is taken for the usual one of the shape's sales with the same lease start.
+    A start that is missing, or within a year of the shape's usual one, is taken for that.
     """
+    voted = "IF(implied_start_votes > zeroifnull(lease_start_votes), implied_start, lease_start)"
+    return F.expr(f"IF(abs(double({voted}) - usual_lease_start) > 1, {voted}, usual_lease_start)")
+
+
+def _usual(value: str) -> Column:
+    return F.mode(value, deterministic=True)
+
+
+def _compared(sales: DataFrame) -> DataFrame:
+    """Add the ``likely_start``, and the ``usual_design`` of the shape's sales with that start."""
 
     def with_usual(rows: DataFrame, peers: DataFrame, keys: list[str], value: str) -> DataFrame:
-        mode = F.mode(value, deterministic=True).alias(f"usual_{value}")
-        usual = having(peers, "shape").groupBy(*keys).agg(mode)
+        usual = having(peers, "shape").groupBy(*keys).agg(_usual(value).alias(f"usual_{value}"))
         return join_lookup(rows, usual, keys, nulls_match=True, keys_from=peers)
 
-    is_far_off = "abs(double(likely_start) - usual_lease_start) > 1"
-    started = checkpointed(
-        with_usual(_with_likely_start(sales), sales, ["shape"], "lease_start").withColumn(
-            "likely_start", F.expr(f"IF({is_far_off}, likely_start, usual_lease_start)")
+    voted = sales = checkpointed(sales)
+    votes = measured(count_copies(having(sales.select("shape", "lease_start"), "shape")))
+    for year in ("lease_start", "implied_start"):
+        voted = join_lookup(voted, votes.renamed("shape", year, f"{year}_votes"), ["shape", year])
+    voted = with_usual(voted, sales, ["shape"], "lease_start")
+    started = checkpointed(voted.withColumn("likely_start", _likely_start()))
+    return with_usual(started, started, ["shape", "likely_start"], "design")
+
+
+def _compared_in_place(sales: DataFrame) -> DataFrame:
+    """:func:`_compared` in one shuffle, for shapes whose sales fit into a task."""
+    shape, year = Window.partitionBy("shape"), Window.partitionBy("shape", "lease_start")
+    tally = F.expr("IF(nth = 1 AND lease_start_votes > 0, (lease_start, lease_start_votes), NULL)")
+    votes = F.map_from_entries(F.collect_list(tally).over(shape))
+    same_start = Window.partitionBy("shape", "likely_start")
+    return (
+        sales.repartition("shape")
+        .withColumn("nth", F.row_number().over(year.orderBy("sale_month")))
+        .withColumn("lease_start_votes", F.count("lease_start").over(year))
+        .withColumns(
+            {
+                "implied_start_votes": F.try_element_at(votes, F.col("implied_start")),
+                "usual_lease_start": _usual("lease_start").over(shape),
+            }
         )
+        .withColumn("likely_start", _likely_start())
+        .withColumn("usual_design", _usual("design").over(same_start))
     )
-    designed = with_usual(started, started, ["shape", "likely_start"], "design")
+
+
+def _with_kind(compared: DataFrame, designs: Measured, sales: DataFrame) -> DataFrame:
+    """Mend the lease start and the design, and name the kind that results.
+
+    A missing design is taken for the usual one of the shape's sales with the same lease start.
+    """
     mended = {
         "design": F.coalesce("likely_design", "design", "usual_design"),
         "lease_start": F.col("likely_start"),
@@ -159,10 +211,10 @@ def _with_kind(sales: DataFrame) -> DataFrame:
     )
     kind = F.md5(F.to_json(F.struct("shape", *EVIDENCE)))
     return (
-        join_lookup(designed, _mistyped_designs(sales), ["design"], keys_from=sales)
+        join_lookup(compared, designs, ["design"], keys_from=sales)
         .withColumns({**mended, "trust": design_trust * lease_trust})
         .withColumn("kind", F.when(F.expr("shape IS NOT NULL AND sale_month IS NOT NULL"), kind))
-        .select(*SALE, "sale_month", *KIND, "kind", "trust")
+        .select(*SALE, "sale_month", *KIND, "shape", "kind", "trust")
     )
 
 
@@ -185,20 +237,12 @@ def _mistyped_designs(sales: DataFrame) -> DataFrame:
     return with_common.select("design", likely.alias("likely_design"))
 
 
-def _with_likely_start(sales: DataFrame) -> DataFrame:
-    """The stated lease start, unless the shape's sales more often state the one that is implied.
-
-    The remaining lease implies a start, given the term that most leases have.
-    """
+def _implied_start(sales: DataFrame) -> Column:
+    """The start that the remaining lease implies, given the term that most leases have."""
     terms = sales.select(F.rint(F.col("lease_end") - F.col("lease_start")).alias("term"))
     term = count_copies(having(terms, "term")).select(F.max(F.struct("copies", "term"))["term"])
-    implied = F.rint(F.col("lease_end") - term.scalar()).try_cast("bigint")
-    votes = measured(count_copies(having(sales.select("shape", "lease_start"), "shape")))
-    joined = sales.withColumn("implied_start", implied)
-    for year in ("lease_start", "implied_start"):
-        joined = join_lookup(joined, votes.renamed("shape", year, f"{year}_votes"), ["shape", year])
-    likely = "IF(implied_start_votes > zeroifnull(lease_start_votes), implied_start, lease_start)"
-    return joined.withColumn("likely_start", F.expr(likely))
+    usual_term = F.lit(term.first()[0]).cast("double")
+    return F.rint(F.col("lease_end") - usual_term).try_cast("bigint")
 
 
 def _dealt_to_flats(sales: DataFrame) -> DataFrame:
@@ -214,5 +258,20 @@ def _dealt_to_flats(sales: DataFrame) -> DataFrame:
         running={"turn": (F.sum, "one")},
         totals={"like_flats": (F.max, "recent_buyers")},
     )
-    flat_id = F.expr("concat(kind, '-', (turn - 1) % like_flats + 1)")
-    return having(turns, "one").withColumn("flat_id", flat_id)
+    return having(turns, "one").withColumn("flat_id", _flat_id())
+
+
+def _dealt_in_place(sales: DataFrame) -> DataFrame:
+    """:func:`_dealt_to_flats` without a shuffle, for sales that lie together by shape."""
+    kind = Window.partitionBy("shape", "kind")
+    within_holding = kind.orderBy("sale_month").rangeBetween(1 - MIN_MONTHS_HELD, 0)
+    return (
+        sales.withColumn("turn", F.count("*").over(kind.orderBy("sale_month", "unique_id")))
+        .withColumn("recent_buyers", F.count("*").over(within_holding))
+        .withColumn("like_flats", F.max("recent_buyers").over(kind))
+        .withColumn("flat_id", _flat_id())
+    )
+
+
+def _flat_id() -> Column:
+    return F.expr("concat(kind, '-', (turn - 1) % like_flats + 1)")

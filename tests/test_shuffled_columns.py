@@ -9,6 +9,7 @@ from flatledger import settings
 from flatledger.ingest.merging import main_table, merge, unseen_rows
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import staged_rows
+from flatledger.market.flats import link_sales_to_flats
 from flatledger.plans.cleaning import repaired_sales
 from flatledger.sources.counts import CountTable
 from flatledger.sources.inputs import read_archive, read_snapshot, read_town_lookup
@@ -92,3 +93,9 @@ def test_only_sales_without_an_area_are_shuffled_for_their_repair(tight, registe
     sales = repaired_sales(staged, read_town_lookup(tight, register))
     assert sum("unique_id" in moved for moved in shuffles(sales)) == 1
     assert [row.changes for row in sales.collect()] == [[]] * 400
+
+
+def test_sales_are_linked_in_the_shuffle_that_compares_them(spark, huge, odd_data, shuffles):
+    linked = link_sales_to_flats(spark, odd_data)
+    assert sum({"unique_id", "implied_start"} <= moved for moved in shuffles(linked)) == 1
+    assert_same_rows(linked.toArrow(), link_sales_to_flats(huge, odd_data).toArrow())
