@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.functions.measures import clamped, finite_exp, lease_in_years, log_unit_price
+from flatledger.operators.codes import join_coded
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.projection import computed_once
 from flatledger.operators.quantiles import grid_quantiles
@@ -122,7 +123,7 @@ class PriceModel:
             *(_median(F.col(name), step=1) for name in numbers),
         ).first()
 
-        weighted, inputs = _with_weight(flats), _inputs(last_month)
+        weighted, inputs = checkpointed(_with_weight(flats)), _inputs(last_month)
         complete = weighted.fillna(dict(zip(numbers, typical))).withColumns(inputs)
         groups = ["town", "flat_type"]
         terms = fit_within_groups(complete, groups, list(inputs), "label", RIDGE, "weight")
@@ -131,18 +132,27 @@ class PriceModel:
         errors = formula.apply(weighted).withColumn("error", F.expr("label - explained"))
         errors = checkpointed(having(errors, "town").drop("floor_area_sqm", "explained", "label"))
         premiums = measured(_type_premiums(errors))
-        errors = _with_premium(errors, premiums).withColumn("error", F.expr("error - premium"))
+        errors = _with_premium(errors, premiums, errors)
+        errors = errors.withColumn("error", F.expr("error - premium"))
         return cls(formula, premiums, checkpointed(_block_errors(errors)))
 
-    def predict(self, flats: DataFrame) -> DataFrame:
+    def locate(self, addresses: DataFrame) -> DataFrame:
+        """Add what the model knows of each row's town, street and block."""
+        located = addresses
+        for place, keys in PLACES.items():
+            located = join_lookup(located, self._places[place], keys, keys_from=addresses)
+        return located
+
+    def predict(self, flats: DataFrame, are_located: bool = False) -> DataFrame:
         """Add ``predicted_price``: finite and above zero for every flat with such an area.
 
         A missing lease is taken to end with those of the narrowest place that has any.
+        ``are_located`` says that the flats already have the columns of :meth:`locate`.
         """
-        located, effect = _with_premium(flats, self.premiums), F.lit(0.0)
+        located = flats if are_located else self.locate(flats)
+        located, effect = _with_premium(located, self.premiums, flats), F.lit(0.0)
         drift = F.zeroifnull("drift")
-        for place, keys in PLACES.items():
-            located = join_lookup(located, self._places[place], keys, keys_from=flats)
+        for place in PLACES:
             own = F.zeroifnull(F.col(f"{place}_error") - drift * F.col(f"{place}_time"))
             effect = (own + PRIOR_SALES * effect) / (F.zeroifnull(f"{place}_sales") + PRIOR_SALES)
         lease_ends = (F.try_divide(f"{at}_lease_end", f"{at}_leases") for at in reversed(PLACES))
@@ -219,8 +229,8 @@ def _with_weight(flats: DataFrame) -> DataFrame:
     by_street = F.when(F.count("*") >= MIN_STREET_PEERS, median).alias("street_median")
     located = flats
     for keys, usual in ((street, by_street), (town, median.alias("town_median"))):
-        peers = flats.groupBy(*keys).agg(usual)
-        located = join_lookup(located, peers, keys, nulls_match=True, keys_from=flats)
+        peers = measured(flats.groupBy(*keys).agg(usual))
+        located = join_coded(located, peers, keys, nulls_match=True, values_from=flats)
     distance = F.expr("label - coalesce(street_median, town_median)") / math.log(HALF_WEIGHT_FACTOR)
     return computed_once(located, weight=1 / (1 + distance**6)).select(*flats.columns, "weight")
 
@@ -239,10 +249,10 @@ def _type_premiums(errors: DataFrame) -> DataFrame:
     return by_town.unionByName(overall.rows, allowMissingColumns=True)
 
 
-def _with_premium(flats: DataFrame, premiums: Measured) -> DataFrame:
+def _with_premium(flats: DataFrame, premiums: Measured, keys_from: DataFrame) -> DataFrame:
     overall = premiums.rows.where("town IS NULL").selectExpr("flat_type", "premium AS overall")
-    joined = join_lookup(flats, premiums, ["town", "flat_type"])
-    joined = join_lookup(joined, premiums.part(overall), ["flat_type"], keys_from=flats)
+    joined = join_lookup(flats, premiums, ["town", "flat_type"], keys_from=keys_from)
+    joined = join_lookup(joined, premiums.part(overall), ["flat_type"], keys_from=keys_from)
     return joined.withColumn("premium", F.expr("coalesce(premium, overall, 0)")).drop("overall")
 
 

@@ -1,17 +1,19 @@
 """Score each sale by how badly its price, area, storey and lease fit, to choose which to check."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.functions.identity import row_hash
 from flatledger.models.price_model import PriceModel, as_flats
+from flatledger.operators.codes import join_coded
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.projection import computed_once
 from flatledger.sales import every_sale, having, unit_priced
 from flatledger.schemas import ADDRESS
 from flatledger.sources.inputs import read_snapshot
+from flatledger.sources.workspace import checkpointed, measured
 
 MIN_PEERS = 5
 # Beyond about this size a deviation grows like its logarithm, so that no one value drowns the rest.
@@ -24,6 +26,7 @@ QUARTILE_RANGE_OF_NORMAL = 1.349
 LEAST_SPREAD = {"price": 0.02, "area": 0.05, "storey": 4.0, "lease": 1.0}
 
 SHOWN = ("row_md5sum", "date", *ADDRESS, "flat_type", "storey_range", "remaining_lease")
+SCORED = ("floor_area_sqm", "resale_price", "storey", "lease", "sale_month")
 
 
 def score_sales(sales: DataFrame) -> DataFrame:
@@ -37,7 +40,16 @@ def score_sales(sales: DataFrame) -> DataFrame:
     """
     peers = as_flats(sales)
     model = PriceModel.fit(unit_priced(peers))
-    flats = _with_deviations(peers, peers, ["flat_type"], area=_log("floor_area_sqm"))
+    in_type = {"area": _log("floor_area_sqm")}
+    in_block = {"storey": F.col("storey"), "lease": F.col("sale_month") / 12 + F.col("lease")}
+
+    # All that is known of an address is gathered first, so that the sales move once at most.
+    addresses = checkpointed(peers.select(*ADDRESS).distinct())
+    usual = _quartiles(peers, ADDRESS, in_block)
+    blocks = measured(join_lookup(model.locate(addresses), usual, ADDRESS, keys_from=addresses))
+    flats = join_coded(peers.select(*SHOWN, *SCORED), blocks, ADDRESS, nulls_match=True)
+    types = _quartiles(peers, ["flat_type"], in_type)
+    flats = _with_deviations(join_lookup(flats, types, ["flat_type"], keys_from=peers), in_type)
 
     # A mistyped area would make a sound price look wrong too, so the usual area stands in for it.
     stated_area = F.col("floor_area_sqm")
@@ -46,9 +58,8 @@ def score_sales(sales: DataFrame) -> DataFrame:
     flats = flats.withColumns({"stated_area": stated_area, "floor_area_sqm": likely_area})
     surcharge = _log("resale_price") - F.log("predicted_price")
     price_deviation = _deviation("price", surcharge, F.lit(model.noise()))
-    valued = computed_once(model.predict(flats), price_deviation=price_deviation)
-    lease_end = F.col("sale_month") / 12 + F.col("lease")
-    scored = _with_deviations(valued, peers, ADDRESS, storey=F.col("storey"), lease=lease_end)
+    valued = computed_once(model.predict(flats, are_located=True), price_deviation=price_deviation)
+    scored = _with_deviations(valued, in_block)
     undated = F.when(F.col("sale_month").isNull(), IMPOSSIBLE_MONTH_DEVIATION).otherwise(0.0)
     scored = scored.withColumn("month_deviation", undated)
 
@@ -85,18 +96,21 @@ def _deviation(name: str, gap: Column, spread: Column) -> Column:
     return DAMPED_FROM * F.asinh(gap / spread / DAMPED_FROM)
 
 
-def _with_deviations(
-    rows: DataFrame, peers: DataFrame, keys: Sequence[str], **values: Column
-) -> DataFrame:
-    """Add ``usual_<name>``, the peers' median of each value, and ``<name>_deviation`` from it."""
-    quartiles, added = [], {}
-    for name, value in values.items():
+def _quartiles(peers: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """``<name>_quartiles`` of each value, in the groups that have enough peers with one."""
+    quartiles = []
+    for name in values:
         estimate = F.percentile_approx(name, [0.25, 0.5, 0.75], accuracy=200)
         quartiles.append(F.when(F.count(name) >= MIN_PEERS, estimate).alias(f"{name}_quartiles"))
+    return having(peers, *keys).withColumns(dict(values)).groupBy(*keys).agg(*quartiles)
+
+
+def _with_deviations(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Turn quartiles into ``usual_<name>``, the peers' median, and ``<name>_deviation`` from it."""
+    added = {}
+    for name, value in values.items():
         q1, median, q3 = (F.col(f"{name}_quartiles")[index] for index in range(3))
         spread = (q3 - q1) / QUARTILE_RANGE_OF_NORMAL
         added[f"usual_{name}"] = median
         added[f"{name}_deviation"] = _deviation(name, value - median, spread)
-    usual = having(peers, *keys).withColumns(values).groupBy(*keys).agg(*quartiles)
-    joined = computed_once(join_lookup(rows, usual, keys, keys_from=peers), **added)
-    return joined.drop(*(f"{name}_quartiles" for name in values))
+    return computed_once(rows, **added).drop(*(f"{name}_quartiles" for name in values))

@@ -10,6 +10,7 @@ from flatledger.ingest.merging import main_table, merge, unseen_rows
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import staged_rows
 from flatledger.market.flats import link_sales_to_flats
+from flatledger.models.suspicion import suspicious_sale_scores
 from flatledger.plans.cleaning import repaired_sales
 from flatledger.sources.counts import CountTable
 from flatledger.sources.inputs import read_archive, read_snapshot, read_town_lookup
@@ -99,3 +100,10 @@ def test_sales_are_linked_in_the_shuffle_that_compares_them(spark, huge, odd_dat
     linked = link_sales_to_flats(spark, odd_data)
     assert sum({"unique_id", "implied_start"} <= moved for moved in shuffles(linked)) == 1
     assert_same_rows(linked.toArrow(), link_sales_to_flats(huge, odd_data).toArrow())
+
+
+def test_scored_sales_meet_their_address_in_one_shuffle(tight, register, shuffles):
+    tight.conf.set(settings.BROADCAST_BYTES, "0")
+    scores = suspicious_sale_scores(tight, register)
+    of_sales = [moved for moved in shuffles(scores) if "row_md5sum" in moved]
+    assert sum("storey_quartiles" not in moved for moved in of_sales) == 1
