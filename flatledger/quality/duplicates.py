@@ -10,6 +10,7 @@ from flatledger.operators.projection import computed_once
 from flatledger.sales import having
 from flatledger.schemas import NUMBER_TYPES
 from flatledger.sources.inputs import read_archive, read_snapshot
+from flatledger.sources.workspace import checkpointed
 
 
 def repeated_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def respelt_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     number of forms seen in all snapshots.
     """
     spellings = per_distinct_row(_ever_published(spark, data_dir), F.count("*"))
-    readable = having(computed_once(spellings, **typed_numbers()), *NUMBER_TYPES)
+    readable = checkpointed(having(computed_once(spellings, **typed_numbers()), *NUMBER_TYPES))
     return per_distinct_row(readable, F.count("*").alias("spellings")).where("spellings > 1")
 
 
