@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger import settings
-from flatledger.functions.identity import unique_id
+from flatledger.functions.identity import full_id, short_id, unique_id
 from flatledger.ingest.merging import main_table, merge_snapshots
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.operators.copies import expand_counters
@@ -53,13 +53,14 @@ def apply_snapshot(status: UpdatedTable, ids: DataFrame, day: date) -> None:
     )
     merged = (
         held.unionByName(status.read().drop("is_published"))
-        .groupBy("unique_id")
+        .groupBy(short_id("unique_id").alias("unique_id"))
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("snapshots_seen").alias("snapshots_seen"),
             (F.max("last_seen") == day).alias("is_published"),
         )
+        .withColumn("unique_id", full_id("unique_id"))
     )
     status.update(merged, version=day.isoformat())
 

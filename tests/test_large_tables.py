@@ -27,6 +27,7 @@ JOBS = [
     "late_published_rows",
     "stale_row_price_bias",
     "respelt_duplicates",
+    "upsert_publication_status",
 ]
 # The odd tables count as large, their common values fit into a broadcast, and their ids do not.
 AS_IF_LARGE = {settings.LARGE_TABLE_ROWS: "900", settings.BROADCAST_BYTES: "40000"}

@@ -2,10 +2,12 @@
 
 import re
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
 from flatledger import settings
+from flatledger.history.publication import STATUS, apply_snapshot
 from flatledger.ingest.merging import main_table, merge, unseen_rows
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import staged_rows
@@ -14,7 +16,7 @@ from flatledger.models.suspicion import suspicious_sale_scores
 from flatledger.plans.cleaning import repaired_sales
 from flatledger.sources.counts import CountTable
 from flatledger.sources.inputs import read_archive, read_snapshot, read_town_lookup
-from flatledger.sources.tables import Store
+from flatledger.sources.tables import Store, no_rows
 from flatledger.sources.workspace import checkpointed
 from flatledger.warehouse.clean import clean_transactions
 from flatledger.warehouse.fact import DimensionKeys, fact_rows
@@ -107,3 +109,16 @@ def test_scored_sales_meet_their_address_in_one_shuffle(tight, register, shuffle
     scores = suspicious_sale_scores(tight, register)
     of_sales = [moved for moved in shuffles(scores) if "row_md5sum" in moved]
     assert sum("storey_quartiles" not in moved for moved in of_sales) == 1
+
+
+def test_the_status_is_updated_by_short_ids(spark, register, capsys):
+    updates = []
+    status = SimpleNamespace(
+        read=lambda: no_rows(spark, STATUS), update=lambda rows, version: updates.append(rows)
+    )
+    ids = checkpointed(staged_rows(read_snapshot(spark, register)).select("unique_id"))
+    apply_snapshot(status, ids, DAY)
+    updates[0].explain()
+    assert re.search(r"(?s)Exchange.*unhex", capsys.readouterr().out)
+    expected = [(*row, DAY, DAY, 1, True) for row in ids.collect()]
+    assert sorted(updates[0].collect()) == sorted(expected)
