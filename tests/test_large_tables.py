@@ -35,9 +35,11 @@ RUNNING_JOB = "spark.flatledger.test.job"
 
 
 @pytest.fixture(scope="module")
-def large_runs(spark, odd_data):
+def large_runs(spark, odd_data, request):
     """Each job's result to come, and the jobs that have sized their tasks by their rows."""
     sized = set()
+    tests = (test for test in request.session.items if "large_runs" in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
 
     def task_count(session, rows):
         sized.add(session.conf.get(RUNNING_JOB, None))
@@ -49,12 +51,15 @@ def large_runs(spark, odd_data):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         patch.setattr(copies, "task_count", task_count)
-        yield {name: pool.submit(run, name) for name in JOBS}, sized
+        yield {name: pool.submit(run, name) for name in names}, sized
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_large_register_is_dealt_out_and_gives_the_same_rows(large_runs, odd_data, name):
+def test_a_large_register_is_dealt_out_and_gives_the_same_rows(spark, large_runs, odd_data, name):
     results, sized = large_runs
-    expected = connect(odd_data).sql(equivalent_sql()[name]).to_arrow_table()
+    if statement := equivalent_sql().get(name):
+        expected = connect(odd_data).sql(statement).to_arrow_table()
+    else:
+        expected = all_jobs()[name](spark, odd_data).toArrow()
     assert_same_rows(results[name].result(), expected)
     assert name in sized

@@ -5,6 +5,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.history.publication import STATUS, apply_snapshot
@@ -76,11 +77,11 @@ def test_rows_reach_their_counts_in_one_shuffle(spark, huge, store, shuffles):
 def test_a_merge_of_many_new_rows_leaves_the_known_ones_behind(tight, register, tmp_path, capsys):
     store = Store.at(tight, str(tmp_path))
     staged = store.replace("staging", staged_rows(read_snapshot(tight, register)))
-    merge(main_table(store), staged.where("int(block) <= 200"), DAY)
+    merge(main_table(store), staged.where("int(block) <= 100"), DAY)
     unseen = unseen_rows(staged, main_table(store))
     unseen.explain()
     assert re.search(r"(?s)Exchange hashpartitioning\(unique_id.*bitmap", capsys.readouterr().out)
-    assert sorted(int(row.block) for row in unseen.collect()) == list(range(201, 401))
+    assert sorted(int(row.block) for row in unseen.collect()) == list(range(101, 401))
 
 
 def test_archived_hashes_travel_as_bytes(spark, register, capsys):
