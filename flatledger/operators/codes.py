@@ -15,11 +15,18 @@ from pyspark.sql.types import DateType, NumericType, StringType, StructField
 from flatledger import settings
 from flatledger.operators.joins import join_lookup
 from flatledger.operators.projection import computed_once
-from flatledger.sources.workspace import Measured, checkpointed, measured
+from flatledger.sources.workspace import BYTES_PER_FIELD, Measured, checkpointed, measured
 
-SAMPLED_ROWS = 20_000
+SAMPLED_SHARE = 0.025
+MIN_SAMPLED_ROWS, MAX_SAMPLED_ROWS = 20_000, 2_000_000
 MAX_VALUE_BYTES = 100
 BITS_PER_WORD = 63
+MAX_CODE_BITS = 18
+# Lists up to this length of code share one broadcast; a longer one would slow all their lookups.
+SHORT_CODE_BITS = 13
+# About what a value without a code adds to a shuffled row.
+UNLISTED_BITS = 128
+BYTES_PER_ENTRY = 3 * BYTES_PER_FIELD
 
 
 class Slot(NamedTuple):
@@ -40,24 +47,32 @@ class Codebook:
 
     slots: Mapping[str, Slot] = field(default_factory=dict)
     lists: DataFrame | None = None
-    entries: Measured | None = None
+    entries: Mapping[str, Measured] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, count: int | None = None) -> "Codebook":
-        """Learn from one pass over about ``count`` rows. A small table is left as it is."""
+        """Learn from one pass over about ``count`` rows. A small table is left as it is.
+
+        A larger table has more streets, so the sample and the lists grow with it, up to a bound.
+        """
         count = rows.count() if count is None else count
         kinds = StringType | NumericType | DateType
         fields = [column for column in rows.schema if isinstance(column.dataType, kinds)]
         if not fields or count <= settings.large_table_rows(rows.sparkSession):
             return cls()
-        sample = rows.sample(fraction=min(1.0, SAMPLED_ROWS / count), seed=0)
-        lists = checkpointed(sample.agg(*map(_listed_values, fields)))
-        sizes = lists.select(*(F.size(name).alias(name) for name in lists.columns)).first().asDict()
-        slots = _slots({name: size for name, size in sizes.items() if 0 < size < SAMPLED_ROWS / 2})
-        if not slots:
+        sampled = min(count, MAX_SAMPLED_ROWS, max(MIN_SAMPLED_ROWS, count * SAMPLED_SHARE))
+        ranked = checkpointed(_ranked(rows.sample(fraction=sampled / count, seed=0), fields))
+        lengths = _code_lengths(ranked, sampled)
+        if not lengths:
             return cls()
-        entries = measured(_entries(lists, list(slots)))
-        return cls(slots, lists, entries) if entries.fits_broadcast else cls()
+        lists = ranked.select(
+            *(F.slice(f"{name}.item", 1, 2**bits - 1).alias(name) for name, bits in lengths.items())
+        )
+        short = [name for name, bits in lengths.items() if bits <= SHORT_CODE_BITS]
+        entries = {}
+        for names in filter(None, [short, *([name] for name in lengths if name not in short)]):
+            entries |= dict.fromkeys(names, measured(_entries(lists, names)))
+        return cls(_slots(lengths), lists, entries)
 
     @property
     def words(self) -> list[str]:
@@ -73,7 +88,7 @@ class Codebook:
             is_listed = f"listed_text = string({name})"
             code = F.expr(f"IF({is_listed}, bigint(listed_at) + 1, 0)")
             matches = F.expr(f"listed_key = {_key(name, number)}")
-            joined = coded.join(self.entries.for_join(), matches, "left")
+            joined = coded.join(self.entries[name].for_join(), matches, "left")
             coded = (
                 computed_once(joined, **{word: F.col(word) + F.shiftleft(code, shift)})
                 .withColumn(name, F.expr(f"IF({is_listed}, NULL, {name})"))
@@ -110,16 +125,58 @@ def join_coded(
     return book.decoded(join_lookup(book.encoded(rows), lookup, keys, how, nulls_match, source))
 
 
-def _listed_values(column: StructField) -> Column:
+def _listable(column: StructField) -> Column:
     value = F.col(column.name)
     # 0.0 and -0.0 are equal but spelt differently, so neither may get a code.
     is_text = isinstance(column.dataType, StringType | DateType)
     suits = F.octet_length(value.cast("string")) <= MAX_VALUE_BYTES if is_text else value != 0
-    return F.collect_set(F.when(suits, value)).alias(column.name)
+    return F.when(suits, value).alias(column.name)
+
+
+def _ranked(sample: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """One row that has, for each column, the values that recur, the most frequent first."""
+    names = [column.name for column in fields]
+    items = {name: f"nvl2({name}, struct(times_seen, {name} AS item), NULL)" for name in names}
+    return (
+        sample.select(*map(_listable, fields))
+        .groupingSets([[name] for name in names], *names)
+        .agg(F.count("*").alias("times_seen"))
+        .where("times_seen > 1")
+        .selectExpr(*(f"sort_array(collect_list({items[name]}), false) {name}" for name in names))
+    )
+
+
+def _code_lengths(ranked: DataFrame, sampled: float) -> dict[str, int]:
+    """The bits for each column that make the rows shortest, as far as a broadcast holds the lists.
+
+    A further bit doubles a list, but every row pays for it.
+    """
+    figures = (
+        f"""transform(sequence(0, {MAX_CODE_BITS}), code_bits -> aggregate(
+                slice({name}, 1, shiftleft(1, code_bits) - 1), struct(0L AS repeats, 0L AS size),
+                (total, entry) -> struct(
+                    total.repeats + entry.times_seen - 1 AS repeats,
+                    total.size + {BYTES_PER_ENTRY} + octet_length(string(entry.item)) AS size)
+            )) AS {name}"""
+        for name in ranked.columns
+    )
+    by_bits = ranked.selectExpr(*figures).first().asDict()
+    lengths = {}
+    for name, lists in by_bits.items():
+        saved = [UNLISTED_BITS * held.repeats - bits * sampled for bits, held in enumerate(lists)]
+        lengths[name] = saved.index(max(saved))
+
+    def size(name: str) -> int:
+        return by_bits[name][lengths[name]].size
+
+    room = max(settings.broadcast_bytes(ranked.sparkSession), 0)
+    while sum(map(size, lengths)) > room:
+        lengths[max(lengths, key=size)] -= 1
+    return {name: bits for name, bits in lengths.items() if bits}
 
 
 def _key(value: str, column_number: int) -> str:
-    """A value's key among those of all columns, which thus share one broadcast."""
+    """A value's key among those of all columns, which can thus share one broadcast."""
     return f"hash({value}) + {column_number << 32}L"
 
 
@@ -128,7 +185,8 @@ def _entries(lists: DataFrame, names: Sequence[str]) -> DataFrame:
     numbered = ", ".join(
         f"""transform({name}, (item, nth) -> named_struct('listed_key', {_key("item", number)},
                 'listed_at', nth, 'listed_text', string(item)))"""
-        for number, name in enumerate(names)
+        for number, name in enumerate(lists.columns)
+        if name in names
     )
     return (
         lists.selectExpr(f"inline(concat({numbered}))")
@@ -138,10 +196,9 @@ def _entries(lists: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _slots(sizes: Mapping[str, int]) -> dict[str, Slot]:
+def _slots(lengths: Mapping[str, int]) -> dict[str, Slot]:
     slots, word, shift = {}, 0, 0
-    for name, size in sizes.items():
-        bits = size.bit_length()
+    for name, bits in lengths.items():
         if shift + bits > BITS_PER_WORD:
             word, shift = word + 1, 0
         slots[name] = Slot(f"codes_{word}", shift, bits)

@@ -88,3 +88,22 @@ def test_a_stored_hash_takes_little_more_than_its_sixteen_bytes(spark, store):
     store.replace("hashes", hashes)
     files = Path(store.current("hashes")).glob("*.parquet")
     assert 16 < sum(file.stat().st_size for file in files) / 20_000 < 22
+
+
+def test_the_many_streets_of_a_large_table_get_codes(spark):
+    rows = spark.range(3_000_000).selectExpr("'ROAD ' || id % 15000 AS street", "'ALDER' AS town")
+    book = Codebook.of(rows)
+    each_street = spark.range(15_000).selectExpr("'ROAD ' || id AS street", "'ALDER' AS town")
+    coded = book.encoded(each_street)
+    assert coded.where("street IS NOT NULL OR town IS NOT NULL").count() < 1000
+    assert book.decoded(coded).collect() == each_street.collect()
+
+
+def test_lists_beyond_a_broadcast_keep_their_most_frequent_values(large):
+    street = "IF(id % 2 = 0, 'OAK ROAD', 'ROAD ' || id % 4000) AS street"
+    rows = large.range(16_000).selectExpr(street, "'ALDER' AS town")
+    book = Codebook.of(rows)
+    coded = book.encoded(rows)
+    assert coded.where("street = 'OAK ROAD' OR town IS NOT NULL").isEmpty()
+    assert all(entries.fits_broadcast for entries in book.entries.values())
+    assert book.decoded(coded).collect() == rows.collect()
