@@ -15,8 +15,8 @@ from flatledger.operators.sparse_joins import split_by_keys
 from flatledger.schemas import MAIN
 from flatledger.sources.inputs import read_archive, read_snapshot
 from flatledger.sources.lock import single_run
-from flatledger.sources.tables import LoadedTable, Store
-from flatledger.sources.workspace import measured
+from flatledger.sources.tables import LoadedTable, Store, stored_meanwhile
+from flatledger.sources.workspace import checkpointed, measured
 
 log = logging.getLogger(__name__)
 
@@ -100,14 +100,18 @@ def backfill_snapshot_archive(
     archive = Snapshots.of(read_archive(spark, data_dir, checked=True))
     with single_run(spark, store.folder):
         load = next_load(main, max(archive.days, default=settings.run_day(spark)))
-        main.replace(as_main_rows(numbered_copies(archive.histories())), load)
-    return load_audit(archive)
+        with stored_meanwhile(archive.histories(), f"{main.path}.histories-") as histories:
+            main.replace(as_main_rows(numbered_copies(histories)), load)
+            return checkpointed(load_audit(archive, histories))
 
 
-def load_audit(snapshots: Snapshots) -> DataFrame:
-    """What loading each snapshot does. Many ``rows_dropped`` betray one that was cut short."""
+def load_audit(snapshots: Snapshots, histories: DataFrame | None = None) -> DataFrame:
+    """What loading each snapshot does. Many ``rows_dropped`` betray one that was cut short.
+
+    With the ``histories`` of their raw rows at hand, the snapshots are not grouped again.
+    """
     return (
-        snapshots.steps(snapshots.hash_histories())
+        snapshots.steps(snapshots.hash_histories(histories))
         .groupBy("snapshot_date")
         .agg(
             F.sum("copies").alias("rows_read"),

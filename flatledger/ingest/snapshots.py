@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger import settings
-from flatledger.functions.identity import row_hash
+from flatledger.functions.identity import may_share_hash, row_hash
 from flatledger.operators.copies import count_copies, per_distinct_row
+from flatledger.operators.projection import split_rows
+from flatledger.operators.skew import dealt_by
 from flatledger.schemas import RAW_COLUMNS
 from flatledger.sources.inputs import snapshot_days
 
@@ -28,6 +31,11 @@ class Snapshots:
         """All snapshots of an archive."""
         return cls(archive, snapshot_days(archive))
 
+    @cached_property
+    def count(self) -> int:
+        """The number of rows in all snapshots together."""
+        return self.rows.count()
+
     def followed_by(self, snapshot: DataFrame) -> "Snapshots":
         """The series with today's snapshot at its end, even if the archive reaches today."""
         days_after = (day + timedelta(days=1) for day in self.days)
@@ -62,8 +70,10 @@ class Snapshots:
         history = F.transform(self._day_list(), lambda day: F.zeroifnull(F.col("held")[day]))
         return by_day.groupBy(*keys).agg(held.alias("held")).select(*keys, history.alias("history"))
 
-    def hash_histories(self) -> DataFrame:
-        """The :meth:`histories` by ``row_md5sum``."""
+    def hash_histories(self, of_rows: DataFrame | None = None) -> DataFrame:
+        """The :meth:`histories` by ``row_md5sum``. Given those ``of_rows``, few rows must move."""
+        if of_rows is not None:
+            return self._summed_by_hash(of_rows)
         hashed = self.rows.select("snapshot_date", F.unhex(row_hash()).alias("digest"))
         histories = Snapshots(hashed, self.days).histories(["digest"])
         return histories.select(F.lower(F.hex("digest")).alias("row_md5sum"), "history")
@@ -84,6 +94,16 @@ class Snapshots:
             )
         )
 
+    def _summed_by_hash(self, histories: DataFrame) -> DataFrame:
+        shared, own = (
+            part.select(row_hash().alias("row_md5sum"), "history")
+            for part in split_rows(histories, may_share_hash())
+        )
+        total = f"""reduce(collect_list(history), array_repeat(0L, {len(self.days)}),
+                        (sums, copies) -> zip_with(sums, copies, (a, b) -> a + b)) AS history"""
+        by_hash = dealt_by(shared, ["row_md5sum"], self.count).groupBy("row_md5sum")
+        return own.unionByName(by_hash.agg(F.expr(total)))
+
     def _day_list(self) -> Column:
         literals = ", ".join(f"DATE'{day}'" for day in self.days)
         return F.expr(f"CAST(array({literals}) AS array<date>)")

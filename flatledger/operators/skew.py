@@ -62,6 +62,14 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(min(wanted, unsorted), ceil(wanted / MAX_TASK_GROWTH))
 
 
+def dealt_by(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Bring equal keys together, in tasks of bounded size if there are up to ``count`` rows."""
+    spark = rows.sparkSession
+    if count <= settings.large_table_rows(spark):
+        return rows.repartition(*keys)
+    return rows.repartition(task_count(spark, count), *keys)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all tasks, ahead of a step that makes many rows of each.
 

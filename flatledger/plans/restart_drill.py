@@ -47,7 +47,7 @@ class StopsWhileWriting(DailyRun):
 
 
 class _NeverPublished(LoadedTable):
-    def publish(self, written: str, load: str) -> None:
+    def publish(self, written: str, load: str, version: str | None = None) -> None:
         raise Stopped
 
 

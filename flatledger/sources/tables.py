@@ -1,6 +1,7 @@
 """Three ways to keep a Parquet table: replace it, add whole loads to it, or update it by key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
 from math import ceil
@@ -116,24 +117,22 @@ class LoadedTable:
         """Add a load and return its size. No rows, or a label already stored, change nothing."""
         if folders.exists(self.spark, self._folder(load)):
             return 0
-        written = Observation()
-        counted = rows.selectExpr(*self.columns).observe(written, F.count("*").alias("rows"))
-        with folders.temporary_path(self.spark, f"{self.path}.incoming-") as incoming:
-            _writer(counted).parquet(incoming)
-            size = written.get["rows"]
-            if size or load == EMPTY_LOAD:
-                self.publish(incoming, load)
-        return size
+        return self._write(rows, load, self.current())
 
-    def publish(self, written: str, load: str) -> None:
-        """Make a completely written folder part of the table."""
-        folders.move(self.spark, written, self._folder(load))
+    def publish(self, written: str, load: str, version: str | None = None) -> None:
+        """Make a completely written folder part of the table, or of its coming ``version``."""
+        folders.move(self.spark, written, folders.child(version or self.current(), f"load={load}"))
 
     def replace(self, rows: DataFrame, load: str) -> None:
         """Replace the whole table by a single load. A failure leaves the earlier loads."""
-        labelled = rows.select(*self.columns, F.lit(load).alias("load"))
-        writer = _writer(labelled).mode("overwrite").partitionBy("load")
-        Versions.at(self.spark, self.path).succeed(writer.parquet)
+
+        def write(folder: str) -> None:
+            # Only the emptying is partitioned: Spark would sort all rows by their one label.
+            nothing = no_rows(self.spark, {**self.columns, "load": "string"})
+            _writer(nothing).mode("overwrite").partitionBy("load").parquet(folder)
+            self._write(rows, load, folder)
+
+        Versions.at(self.spark, self.path).succeed(write)
 
     def withdraw(self, load: str) -> None:
         """Take a load out of the table. Its files are kept, under a name that readers skip."""
@@ -149,6 +148,16 @@ class LoadedTable:
             if load not in self.loads()
         }
 
+    def _write(self, rows: DataFrame, load: str, folder: str) -> int:
+        written = Observation()
+        counted = rows.selectExpr(*self.columns).observe(written, F.count("*").alias("rows"))
+        with folders.temporary_path(self.spark, f"{self.path}.incoming-") as incoming:
+            _writer(counted).parquet(incoming)
+            size = written.get["rows"]
+            if size or load == EMPTY_LOAD:
+                self.publish(incoming, load, folder)
+        return size
+
     def _folder(self, load: str) -> str:
         return folders.child(self.current(), f"load={load}")
 
@@ -199,6 +208,14 @@ def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
+@contextmanager
+def stored_meanwhile(rows: DataFrame, prefix: str) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for a block. As Parquet they take far less room than a checkpoint."""
+    with folders.temporary_path(rows.sparkSession, prefix) as path:
+        _writer(rows).parquet(path)
+        yield read_table(rows.sparkSession, path, dict(rows.dtypes))
+
+
 def in_date_order(rows: DataFrame, dates_from: DataFrame | None = None) -> DataFrame:
     """Sort by ``date``, so that each written file covers few months and filters skip the rest.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.history.publication import STATUS, apply_snapshot
-from flatledger.ingest.merging import main_table, merge, unseen_rows
+from flatledger.ingest.merging import load_audit, main_table, merge, unseen_rows
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import staged_rows
 from flatledger.market.flats import link_sales_to_flats
@@ -17,7 +17,7 @@ from flatledger.models.suspicion import suspicious_sale_scores
 from flatledger.plans.cleaning import repaired_sales
 from flatledger.sources.counts import CountTable
 from flatledger.sources.inputs import read_archive, read_snapshot, read_town_lookup
-from flatledger.sources.tables import Store, no_rows
+from flatledger.sources.tables import Store, no_rows, stored_meanwhile
 from flatledger.sources.workspace import checkpointed
 from flatledger.warehouse.clean import clean_transactions
 from flatledger.warehouse.fact import DimensionKeys, fact_rows
@@ -123,3 +123,11 @@ def test_the_status_is_updated_by_short_ids(spark, register, capsys):
     assert re.search(r"(?s)Exchange.*unhex", capsys.readouterr().out)
     expected = [(*row, DAY, DAY, 1, True) for row in ids.collect()]
     assert sorted(updates[0].collect()) == sorted(expected)
+
+
+def test_an_audit_of_known_histories_does_not_read_the_archive(spark, odd_data, store):
+    archive = Snapshots.of(read_archive(spark, odd_data))
+    with stored_meanwhile(archive.histories(), store.path("histories-")) as histories:
+        audit = load_audit(archive, histories)
+        assert not any("resale_archive" in file for file in audit.inputFiles())
+        assert_same_rows(audit.toArrow(), load_audit(archive).toArrow())
