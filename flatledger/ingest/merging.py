@@ -11,6 +11,7 @@ from flatledger.functions.identity import full_id, short_id
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import STAGING, as_main_rows, staged_rows
 from flatledger.operators.copies import numbered_copies
+from flatledger.operators.skew import dealt_by
 from flatledger.operators.sparse_joins import split_by_keys
 from flatledger.schemas import MAIN
 from flatledger.sources.inputs import read_archive, read_snapshot
@@ -30,19 +31,23 @@ def main_table(store: Store) -> LoadedTable:
 
 
 def unseen_rows(staged: DataFrame, main: LoadedTable) -> DataFrame:
-    """The staged rows whose id is not stored yet. ``staged`` is read twice.
+    """The staged rows whose id is not stored yet. ``staged`` is read three times.
 
-    Only ids are shuffled to find them; they are unique hashes, so the join has no hot key. On an
+    Only ids are shuffled to find them; they are unique hashes, so there is no hot key. On an
     ordinary day the new ones are few enough to broadcast, and the wide rows never move. Otherwise
     only the rows that may be new are shuffled. A small load moves few of the stored ids.
     """
     if not main.loads():
         return staged
     short = short_id("unique_id").alias("id")
-    ids, stored_ids = measured(staged.select(short)), main.read().select(short)
-    if ids.count < SMALL_LOAD_SHARE * stored_ids.count():
-        stored_ids, _ = split_by_keys(stored_ids, ids, "id")
-    unseen = ids.rows.join(stored_ids.hint("merge"), "id", "left_anti")
+    ids, stored_ids = staged.select(short), main.read().select(short)
+    count, stored_count = ids.count(), stored_ids.count()
+    if count < SMALL_LOAD_SHARE * stored_count:
+        few = measured(ids)
+        ids, (stored_ids, _) = few.rows, split_by_keys(stored_ids, few, "id")
+    both = ids.selectExpr("id", "true AS is_new").union(stored_ids.selectExpr("id", "false"))
+    by_id = dealt_by(both, ["id"], count + stored_count).groupBy("id")
+    unseen = by_id.agg(F.every("is_new").alias("is_new")).where("is_new")
     new_ids = measured(unseen.select(full_id("id").alias("unique_id")))
     if not new_ids.fits_broadcast:
         staged, _ = split_by_keys(staged, new_ids, "unique_id")
@@ -60,7 +65,14 @@ def merge(main: LoadedTable, staged: DataFrame, day: date) -> int:
 def merge_snapshots(main: LoadedTable, snapshots: Snapshots) -> int:
     """Merge a whole series in one pass, with the result of merging it day by day."""
     day = max(snapshots.days, default=settings.run_day(main.spark))
-    return merge(main, as_main_rows(numbered_copies(snapshots.histories())), day)
+
+    def merged(histories: DataFrame) -> int:
+        return merge(main, as_main_rows(numbered_copies(histories)), day)
+
+    if not main.loads():
+        return merged(snapshots.histories())
+    with stored_meanwhile(snapshots.histories(), f"{main.path}.histories-") as histories:
+        return merged(histories)
 
 
 def merge_snapshot_into_main(

@@ -3,12 +3,14 @@
 import re
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.history.publication import STATUS, apply_snapshot
+from flatledger.ingest import merging
 from flatledger.ingest.merging import load_audit, main_table, merge, unseen_rows
 from flatledger.ingest.snapshots import Snapshots
 from flatledger.ingest.staging import staged_rows
@@ -131,3 +133,21 @@ def test_an_audit_of_known_histories_does_not_read_the_archive(spark, odd_data,
         audit = load_audit(archive, histories)
         assert not any("resale_archive" in file for file in audit.inputFiles())
         assert_same_rows(audit.toArrow(), load_audit(archive).toArrow())
+
+
+def test_a_merge_keeps_no_copy_of_the_known_ids(spark, register, store, monkeypatch):
+    staged = store.replace("staging", staged_rows(read_snapshot(spark, register)))
+    merge(main_table(store), staged.where("int(block) > 3"), DAY)
+    kept = Mock(wraps=merging.measured)
+    monkeypatch.setattr(merging, "measured", kept)
+    assert merge(main_table(store), staged, DAY) == 3
+    assert [call.args[0].count() for call in kept.call_args_list] == [3]
+
+
+def test_a_series_is_grouped_before_it_meets_the_stored_rows(spark, register, store, monkeypatch):
+    merge(main_table(store), staged_rows(read_snapshot(spark, register).where("block = '1'")), DAY)
+    compared = Mock(wraps=unseen_rows)
+    monkeypatch.setattr(merging, "unseen_rows", compared)
+    archive = Snapshots.of(read_archive(spark, register))
+    assert merging.merge_snapshots(main_table(store), archive) == 399
+    assert not any("resale_archive" in file for file in compared.call_args.args[0].inputFiles())
