@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, W
 from pyspark.sql import functions as F
 
 from flatledger import settings
+from flatledger.operators.skew import task_count
 from flatledger.schemas import ddl
 from flatledger.sources import folders
 from flatledger.sources.inputs import read_table
@@ -223,6 +224,7 @@ def in_date_order(rows: DataFrame, dates_from: DataFrame | None = None) -> DataF
     if a cheaper table has the same dates. That gives each month a stretch of places and each task
     an equal share of all places, without computing the other columns twice, as sampling would.
     A busy month spans several tasks, and a row gets the same place when a lost task is run again.
+    A large table gets more tasks instead of larger ones, whose sort would spill.
     """
     spark = rows.sparkSession
     counts = sorted((rows if dates_from is None else dates_from).groupBy("date").count().collect())
@@ -230,6 +232,8 @@ def in_date_order(rows: DataFrame, dates_from: DataFrame | None = None) -> DataF
         return rows
     *starts, total = accumulate((count for _, count in counts), initial=0)
     tasks = min(settings.shuffle_partitions(spark), ceil(2 * total / settings.hot_key_rows(spark)))
+    if total > settings.large_table_rows(spark):
+        tasks = task_count(spark, total)
     stretches = ", ".join(
         f"DATE'{day}', struct({start}L AS start, {count}L AS count)"
         for (day, count), start in zip(counts, starts, strict=True)

@@ -1,6 +1,7 @@
 """What the wide and the long tables put through a shuffle, and how often."""
 
 import re
+from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -19,7 +20,7 @@ from flatledger.models.suspicion import suspicious_sale_scores
 from flatledger.plans.cleaning import repaired_sales
 from flatledger.sources.counts import CountTable
 from flatledger.sources.inputs import read_archive, read_snapshot, read_town_lookup
-from flatledger.sources.tables import Store, no_rows, stored_meanwhile
+from flatledger.sources.tables import Store, in_date_order, no_rows, stored_meanwhile
 from flatledger.sources.workspace import checkpointed
 from flatledger.warehouse.clean import clean_transactions
 from flatledger.warehouse.fact import DimensionKeys, fact_rows
@@ -37,6 +38,16 @@ def tight(spark):
     return session_with(spark, limits)
 
 
+@pytest.fixture
+def large(spark):
+    """A session in which a task should get 25 rows."""
+    return session_with(spark, {settings.LARGE_TABLE_ROWS: "50"})
+
+
+def largest_task(rows):
+    return max(Counter(rows.select(F.spark_partition_id()).collect()).values())
+
+
 @pytest.fixture(scope="module")
 def register(tmp_path_factory):
     sales = [sale(block=str(block)) for block in range(1, 401)]
@@ -151,3 +162,10 @@ def test_a_series_is_grouped_before_it_meets_the_stored_rows(spark, register, st
     archive = Snapshots.of(read_archive(spark, register))
     assert merging.merge_snapshots(main_table(store), archive) == 399
     assert not any("resale_archive" in file for file in compared.call_args.args[0].inputFiles())
+
+
+def test_a_large_table_is_sorted_by_tasks_of_bounded_size(large):
+    rows = large.range(1000).selectExpr("id", "make_date(2020, 1 + id % 12, 1) AS date")
+    ordered = in_date_order(rows)
+    assert largest_task(ordered) <= 50
+    assert [row.date for row in ordered.collect()] == sorted(row.date for row in rows.collect())
