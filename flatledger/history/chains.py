@@ -1,19 +1,22 @@
 """Link the versions of a corrected sale, which the main table holds as unrelated rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions.identity import may_share_hash, null_as_empty, row_hash
 from flatledger.operators.components import connected_components
 from flatledger.operators.copies import per_distinct_row
 from flatledger.operators.joins import join_lookup
+from flatledger.operators.projection import split_rows
+from flatledger.operators.skew import dealt_by, hot_key_test
 from flatledger.schemas import RAW_COLUMNS
 from flatledger.sources.inputs import read_archive
-from flatledger.sources.workspace import checkpointed
+from flatledger.sources.workspace import Measured, measured
 
 # A correction leaves these columns alone, and changes exactly one of the others.
 SALE = ("month", "town", "flat_type", "block", "street_name")
 CORRECTABLE = tuple(name for name in RAW_COLUMNS if name not in SALE)
+ALIKE = (*SALE, "unchanged")
 
 
 def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +26,7 @@ def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     differs from it in just one of storeys, area, design, lease start, lease left and price. A chain
     is named after its smallest hash.
     """
-    versions = checkpointed(_passing_versions(read_archive(spark, data_dir)))
+    versions = measured(_passing_versions(read_archive(spark, data_dir)))
     members = connected_components(_successions(versions)).rows.select("node.*", "component")
     chains = members.groupBy("component").agg(
         F.min("row_md5sum").alias("chain_id"), F.count("*").alias("chain_size")
@@ -36,14 +39,14 @@ def _passing_versions(archive: DataFrame) -> DataFrame:
 
     Nothing can precede or follow those, and they are nearly all.
     """
-    first_day, last_day = archive.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    seen = (F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"))
+    first_day, last_day, count = archive.agg(*seen, F.count("*")).first()
     is_passing = (F.col("first_seen") > F.lit(first_day)) | (F.col("last_seen") < F.lit(last_day))
     same_hash = Window.partitionBy("row_md5sum")
-    seen = (F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"))
+    distinct = per_distinct_row(archive.withColumns(null_as_empty()), *seen)
+    may_pass, _ = split_rows(distinct, is_passing | may_share_hash())
     return (
-        per_distinct_row(archive.withColumns(null_as_empty()), *seen)
-        .where(is_passing | may_share_hash())
-        .withColumn("row_md5sum", row_hash())
+        dealt_by(may_pass.withColumn("row_md5sum", row_hash()), ["row_md5sum"], count)
         .withColumns(
             {
                 "first_seen": F.min("first_seen").over(same_hash),
@@ -54,30 +57,52 @@ def _passing_versions(archive: DataFrame) -> DataFrame:
     )
 
 
-def _successions(versions: DataFrame) -> DataFrame:
+def _successions(versions: Measured) -> DataFrame:
     """Links that connect the same versions as all pairs of predecessor and successor would.
 
     Take the rows that agree in all but one column. Whichever follows any of them also follows
     the one that ended first, and whichever precedes any also precedes the one that began last.
     Those two are linked, so one link to the first is enough for each.
     """
+    is_hot = hot_key_test(versions, SALE)
+    ordinary = versions.rows if is_hot is None else versions.rows.where(~is_hot)
+    linked = _ends_in_place(dealt_by(ordinary, SALE, versions.count * len(CORRECTABLE)))
+    if is_hot is not None:
+        linked = linked.unionByName(_ends_by_join(versions.rows.where(is_hot)))
+    return linked.where("a.first_seen > b.last_seen OR a.last_seen < latest_start").select("a", "b")
+
+
+def _ends_in_place(versions: DataFrame) -> DataFrame:
+    """The candidates with their ends, where one task has all versions of a sale. No row moves."""
+    sale, alike = Window.partitionBy(*SALE), Window.partitionBy(*ALIKE)
+    one_follows = F.min("last_seen").over(sale) < F.max("first_seen").over(sale)
+    return (
+        _candidates(versions.withColumn("one_follows", one_follows).where("one_follows"))
+        .withColumns({name: end.over(alike) for name, end in _ends().items()})
+        .where("b.last_seen < latest_start")
+    )
+
+
+def _ends_by_join(versions: DataFrame) -> DataFrame:
+    """The candidates with their ends, for sales with too many versions for one task."""
+    candidates = _candidates(versions)
+    ends = candidates.groupBy(*ALIKE).agg(*(end.alias(name) for name, end in _ends().items()))
+    return join_lookup(candidates, ends.where("b.last_seen < latest_start"), ALIKE, "inner")
+
+
+def _candidates(versions: DataFrame) -> DataFrame:
+    """Each version as ``a``, once for each column that a correction may have changed."""
     all_but_one = ", ".join(
         f"array({', '.join('NULL' if name == changed else name for name in CORRECTABLE)})"
         for changed in CORRECTABLE
     )
-    alike = [*SALE, "unchanged"]
-    candidates = versions.selectExpr(
+    return versions.selectExpr(
         *SALE,
         f"explode(array({all_but_one})) AS unchanged",
         "struct(row_md5sum, first_seen, last_seen) AS a",
     )
-    ends = (
-        candidates.groupBy(*alike)
-        .agg(
-            F.min(F.struct("a.last_seen", "a"))["a"].alias("b"),
-            F.max("a.first_seen").alias("latest_start"),
-        )
-        .where("b.last_seen < latest_start")
-    )
-    linked = join_lookup(candidates, ends, alike, "inner")
-    return linked.where("a.first_seen > b.last_seen OR a.last_seen < latest_start").select("a", "b")
+
+
+def _ends() -> dict[str, Column]:
+    """Of like candidates, the one that ended first and the day on which the last began."""
+    return {"b": F.min_by("a", F.struct("a.last_seen", "a")), "latest_start": F.max("a.first_seen")}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatledger import settings
+from flatledger.history import chains
 from flatledger.history.publication import STATUS, apply_snapshot
 from flatledger.ingest import merging
 from flatledger.ingest.merging import load_audit, main_table, merge, unseen_rows
@@ -54,6 +55,15 @@ def register(tmp_path_factory):
     return write_data(tmp_path_factory.mktemp("register"), sales, archive={DAY: sales})
 
 
+@pytest.fixture(scope="module")
+def repriced(tmp_path_factory):
+    """Sales without a design. One price changes in the archive, and all others today."""
+    sales = [sale(block=str(block), flat_model=None) for block in range(200)]
+    today = [row | {"resale_price": "900000"} for row in sales]
+    archive = {date(2025, 6, 1): sales, DAY: [today[0], *sales[1:]]}
+    return write_data(tmp_path_factory.mktemp("repriced"), today, archive=archive)
+
+
 @pytest.fixture
 def shuffles(capsys):
     """Gives the set of columns that enters each shuffle of a query."""
@@ -169,3 +179,11 @@ def test_a_large_table_is_sorted_by_tasks_of_bounded_size(large):
     ordered = in_date_order(rows)
     assert largest_task(ordered) <= 50
     assert [row.date for row in ordered.collect()] == sorted(row.date for row in rows.collect())
+
+
+def test_versions_are_linked_in_one_shuffle(spark, repriced, shuffles, monkeypatch):
+    connected = Mock(wraps=chains.connected_components)
+    monkeypatch.setattr(chains, "connected_components", connected)
+    assert [row.chain_size for row in chains.correction_chains(spark, repriced).collect()] == [2, 2]
+    [moved] = shuffles(connected.call_args.args[0])
+    assert "unchanged" not in moved
