@@ -67,7 +67,7 @@ def merge_snapshots(main: LoadedTable, snapshots: Snapshots) -> int:
     day = max(snapshots.days, default=settings.run_day(main.spark))
 
     def merged(histories: DataFrame) -> int:
-        return merge(main, as_main_rows(numbered_copies(histories)), day)
+        return merge(main, as_main_rows(numbered_copies(histories, count=snapshots.count)), day)
 
     if not main.loads():
         return merged(snapshots.histories())
@@ -95,8 +95,9 @@ def merge_snapshot_into_main(
 def new_rows_since_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that today's merge would insert: a dry run, or a change feed for later jobs."""
     earlier = Snapshots.of(read_archive(spark, data_dir))
-    histories = earlier.followed_by(read_snapshot(spark, data_dir)).histories()
-    return as_main_rows(numbered_copies(histories, since=len(earlier.days)))
+    series = earlier.followed_by(read_snapshot(spark, data_dir))
+    numbered = numbered_copies(series.histories(), since=len(earlier.days), count=series.count)
+    return as_main_rows(numbered)
 
 
 def backfill_snapshot_archive(
@@ -113,7 +114,7 @@ def backfill_snapshot_archive(
     with single_run(spark, store.folder):
         load = next_load(main, max(archive.days, default=settings.run_day(spark)))
         with stored_meanwhile(archive.histories(), f"{main.path}.histories-") as histories:
-            main.replace(as_main_rows(numbered_copies(histories)), load)
+            main.replace(as_main_rows(numbered_copies(histories, count=archive.count)), load)
             return checkpointed(load_audit(archive, histories))
 
 

@@ -62,8 +62,8 @@ class Snapshots:
         """
         if len(self.days) <= MAX_COUNTERS_PER_ROW:
             counts = ", ".join(f"count_if(snapshot_date = DATE'{day}')" for day in self.days)
-            history = F.expr(f"CAST(array({counts}) AS array<bigint>)")
-            return per_distinct_row(self.rows, history.alias("history"), keys=keys)
+            history = F.expr(f"CAST(array({counts}) AS array<bigint>) AS history")
+            return per_distinct_row(self.rows, history, keys=keys, count=self.count)
 
         held = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "copies")))
         by_day = count_copies(self.rows.select(*keys, "snapshot_date"))

@@ -16,8 +16,9 @@ STAGING = "staging"
 
 def staged_rows(snapshot: DataFrame) -> DataFrame:
     """Every row of one snapshot with its id; equal rows are separate sales and all stay."""
-    histories = per_distinct_row(snapshot, F.array(F.count("*")).alias("history"))
-    return as_main_rows(numbered_copies(histories))
+    count = snapshot.count()
+    histories = per_distinct_row(snapshot, F.array(F.count("*")).alias("history"), count=count)
+    return as_main_rows(numbered_copies(histories, count=count))
 
 
 def as_main_rows(numbered: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from flatledger import settings
 from flatledger.functions.identity import may_share_hash, row_hash
 from flatledger.operators.codes import Codebook
 from flatledger.operators.projection import split_rows
-from flatledger.operators.skew import hot_key_test, spread, task_count
+from flatledger.operators.skew import dealt_by, hot_key_test, spread, task_count
 from flatledger.schemas import RAW_COLUMNS
 
 # The order in which different rows with one hash are numbered.
@@ -29,7 +29,10 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 
 def per_distinct_row(
-    rows: DataFrame, *aggregates: Column, keys: Sequence[str] = RAW_COLUMNS
+    rows: DataFrame,
+    *aggregates: Column,
+    keys: Sequence[str] = RAW_COLUMNS,
+    count: int | None = None,
 ) -> DataFrame:
     """``rows.groupBy(*keys).agg(*aggregates)``, for many keys whose values seldom repeat.
 
@@ -37,7 +40,7 @@ def per_distinct_row(
     saves little. A large table is instead dealt, as codes, to tasks of bounded size. Only its hot
     keys are grouped where they lie. ``rows`` is read more than once; no aggregate may use a key.
     """
-    spark, count = rows.sparkSession, rows.count()
+    spark, count = rows.sparkSession, rows.count() if count is None else count
     if count <= settings.large_table_rows(spark):
         return _grouped(_packed(rows, keys), aggregates)
 
@@ -52,23 +55,24 @@ def per_distinct_row(
     return groups.unionByName(_grouped(_packed(rows.where(is_hot), keys), aggregates))
 
 
-def numbered_copies(histories: DataFrame, since: int = 0) -> DataFrame:
+def numbered_copies(histories: DataFrame, since: int = 0, count: int = 0) -> DataFrame:
     """One raw row per ``row_md5sum`` and ``row_counter`` that any snapshot holds.
 
     ``histories`` has each distinct raw row with its ``history``, an array of its number of copies
     in each snapshot. The result equals loading the snapshots one after the other, less what the
-    first ``since`` of them hold, and takes a single pass.
+    first ``since`` of them hold, and takes a single pass. Given the ``count`` of rows in all
+    snapshots, tasks are of bounded size however many rows may share their hash.
     """
     is_long = F.array_max("history") > settings.hot_key_rows(histories.sparkSession)
     unusual, usual = split_rows(histories, may_share_hash() | is_long)
     numbered = _one_row_per_counter(_own_ranges(usual, since))
-    return numbered.unionByName(expand_counters(_shared_ranges(unusual, since)))
+    return numbered.unionByName(expand_counters(_shared_ranges(unusual, since, count)))
 
 
-def counter_ranges(histories: DataFrame) -> DataFrame:
+def counter_ranges(histories: DataFrame, count: int = 0) -> DataFrame:
     """:func:`numbered_copies` in short: raw rows with ``first_counter`` and ``last_counter``."""
     unusual, usual = split_rows(histories, may_share_hash())
-    return _own_ranges(usual, since=0).unionByName(_shared_ranges(unusual, since=0))
+    return _own_ranges(usual, since=0).unionByName(_shared_ranges(unusual, since=0, count=count))
 
 
 def unseen_ranges(counted: DataFrame, snapshot: str, arrival: Sequence[str]) -> DataFrame:
@@ -76,6 +80,7 @@ def unseen_ranges(counted: DataFrame, snapshot: str, arrival: Sequence[str]) ->
 
     Within each ``snapshot``, the copies of a ``row_md5sum`` are numbered from 1. Numbers that an
     earlier row in the order of ``arrival`` has reached are left out, as are rows that keep none.
+    Rows that were dealt by their hash are not shuffled again.
     """
     order = [*arrival, *COPY_ORDER]
     in_snapshot = Window.partitionBy("row_md5sum", snapshot).orderBy(*order)
@@ -83,8 +88,7 @@ def unseen_ranges(counted: DataFrame, snapshot: str, arrival: Sequence[str]) ->
     last = F.sum("copies").over(in_snapshot.rowsBetween(Window.unboundedPreceding, 0))
     reached = F.max("last_counter").over(in_hash.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        counted.repartition("row_md5sum")
-        .withColumn("last_counter", last)
+        counted.withColumn("last_counter", last)
         .withColumn("first_counter", F.greatest(F.expr("last_counter - copies"), reached) + 1)
         .where("first_counter <= last_counter")
     )
@@ -115,13 +119,14 @@ def _own_ranges(histories: DataFrame, since: int) -> DataFrame:
     return ranges.where("first_counter <= last_counter").selectExpr(*RANGE_COLUMNS)
 
 
-def _shared_ranges(histories: DataFrame, since: int) -> DataFrame:
+def _shared_ranges(histories: DataFrame, since: int, count: int) -> DataFrame:
     counted = (
         histories.withColumn("row_md5sum", row_hash())
         .selectExpr("*", "posexplode(history) AS (step, copies)")
         .where("copies > 0")
     )
-    ranges = unseen_ranges(counted, snapshot="step", arrival=["step"])
+    dealt = dealt_by(counted, ["row_md5sum"], count)
+    ranges = unseen_ranges(dealt, snapshot="step", arrival=["step"])
     return ranges.where(F.col("step") >= since).selectExpr(*RANGE_COLUMNS)
 
 

@@ -84,7 +84,7 @@ def _replacements(
     yield STAGING, staged_rows(latest), partial(store.replace, STAGING)
 
     load = next_load(main, run_day)
-    main_rows = as_main_rows(numbered_copies(histories))
+    main_rows = as_main_rows(numbered_copies(histories, count=snapshots.count))
     yield MAIN_TABLE, main_rows, partial(main.replace, load=load)
 
     storeys = dimensions.storey_dimension(read_storey_lookup(spark, data_dir))

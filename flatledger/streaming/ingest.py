@@ -158,7 +158,8 @@ def _filling(missing: Measured, batch: Snapshots) -> DataFrame:
         "first_counter": F.expr("stored + first_counter"),
         "last_counter": F.expr("least(stored + last_counter, held)"),
     }
-    ranges = counter_ranges(Snapshots(rows, batch.days).histories())
+    series = Snapshots(rows, batch.days)
+    ranges = counter_ranges(series.histories(), series.count)
     wanted = join_coded(ranges, missing, ["row_md5sum"], "inner", values_from=batch.rows)
     filling = wanted.withColumns(renumbered).where("first_counter <= last_counter")
     return as_main_rows(expand_counters(filling))

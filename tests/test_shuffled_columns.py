@@ -187,3 +187,9 @@ def test_versions_are_linked_in_one_shuffle(spark, repriced, shuffles, monkeypat
     assert [row.chain_size for row in chains.correction_chains(spark, repriced).collect()] == [2, 2]
     [moved] = shuffles(connected.call_args.args[0])
     assert "unchanged" not in moved
+
+
+def test_new_rows_with_a_missing_value_are_numbered_by_bounded_tasks(large, repriced):
+    new = merging.new_rows_since_last_load(large, repriced)
+    assert largest_task(new) <= 25
+    assert sorted(int(row.block) for row in new.collect()) == list(range(1, 200))
