@@ -1,5 +1,7 @@
 """Rows that were added, withdrawn, corrected or published late from one snapshot to the next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,17 +54,23 @@ def corrected_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     sale = [name for name in RAW_COLUMNS if name != "resale_price"]
     gain = F.col("copies") - F.col("previous_copies")
     old, new = (read_price(F.col(name)).cast("double") for name in ("old_price", "new_price"))
-    return (
-        archive.steps(archive.histories())
-        .where((F.col("step") > 0) & (gain != 0))
-        .groupBy("snapshot_date", *sale)
-        .agg(
-            F.max(F.when(gain < 0, F.col("resale_price"))).alias("old_price"),
-            F.max(F.when(gain > 0, F.col("resale_price"))).alias("new_price"),
-            ((F.sum(F.abs(gain)) == 2) & (F.sum(gain) == 0)).alias("is_one_for_one"),
+
+    def pairs(histories: DataFrame, same_sale: Sequence[str]) -> DataFrame:
+        return (
+            archive.steps(histories)
+            .where((F.col("step") > 0) & (gain != 0))
+            .groupBy("snapshot_date", *same_sale)
+            .agg(
+                F.max(F.when(gain < 0, F.col("resale_price"))).alias("old_price"),
+                F.max(F.when(gain > 0, F.col("resale_price"))).alias("new_price"),
+                ((F.sum(F.abs(gain)) == 2) & (F.sum(gain) == 0)).alias("is_one_for_one"),
+            )
+            .where("is_one_for_one")
         )
-        .where("is_one_for_one")
-        .drop("is_one_for_one")
+
+    return (
+        archive.histories(sale, detail=["resale_price"], then=pairs)
+        .select("snapshot_date", *sale, "old_price", "new_price")
         .withColumn("price_ratio", F.when((old > 0) & (new > 0), new / old))
     )
 

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.functions.identity import may_share_hash, row_hash
-from flatledger.operators.copies import count_copies, per_distinct_row
+from flatledger.operators.copies import Summary, count_copies, per_distinct_row
 from flatledger.operators.projection import split_rows
 from flatledger.operators.skew import dealt_by
 from flatledger.schemas import RAW_COLUMNS
@@ -55,20 +55,29 @@ class Snapshots:
         """The number of the snapshot of this date."""
         return (F.array_position(self._day_list(), day) - 1).cast("int")
 
-    def histories(self, keys: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    def histories(
+        self,
+        keys: Sequence[str] = RAW_COLUMNS,
+        detail: Sequence[str] = (),
+        then: Summary | None = None,
+    ) -> DataFrame:
         """One row per key with its ``history``: an array of its row count in each snapshot.
 
         Most rows recur in every snapshot, so all later work is done once instead of once a day.
+        ``detail`` and ``then`` are those of ``per_distinct_row``.
         """
+        grouped = partial(per_distinct_row, self.rows, keys=keys, count=self.count)
         if len(self.days) <= MAX_COUNTERS_PER_ROW:
             counts = ", ".join(f"count_if(snapshot_date = DATE'{day}')" for day in self.days)
             history = F.expr(f"CAST(array({counts}) AS array<bigint>) AS history")
-            return per_distinct_row(self.rows, history, keys=keys, count=self.count)
+            return grouped(history, detail=detail, then=then)
 
         held = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "copies")))
-        by_day = count_copies(self.rows.select(*keys, "snapshot_date"))
+        by_day = count_copies(self.rows.select(*keys, *detail, "snapshot_date"))
         history = F.transform(self._day_list(), lambda day: F.zeroifnull(F.col("held")[day]))
-        return by_day.groupBy(*keys).agg(held.alias("held")).select(*keys, history.alias("history"))
+        groups = by_day.groupBy(*keys, *detail).agg(held.alias("held"))
+        histories = groups.select(*keys, *detail, history.alias("history"))
+        return then(histories, keys) if then else histories
 
     def hash_histories(self, of_rows: DataFrame | None = None) -> DataFrame:
         """The :meth:`histories` by ``row_md5sum``. Given those ``of_rows``, few rows must move."""

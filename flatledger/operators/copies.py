@@ -4,7 +4,7 @@ The copies of a frequent row are counted before the shuffle and written out agai
 billion of them travel as one row per task. No window ever runs over the copies themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ COPY_ORDER = (*_LEADING, *(name for name in RAW_COLUMNS if name not in _LEADING)
 
 RANGE_COLUMNS = (*RAW_COLUMNS, "row_md5sum", "first_counter", "last_counter")
 
+# Sums groups up further. It is told the columns that stand for their keys, and must keep those.
+Summary = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``."""
@@ -33,26 +36,37 @@ def per_distinct_row(
     *aggregates: Column,
     keys: Sequence[str] = RAW_COLUMNS,
     count: int | None = None,
+    detail: Sequence[str] = (),
+    then: Summary | None = None,
 ) -> DataFrame:
     """``rows.groupBy(*keys).agg(*aggregates)``, for many keys whose values seldom repeat.
 
     Spark would first group each input split on its own, which holds or spills the whole split and
     saves little. A large table is instead dealt, as codes, to tasks of bounded size. Only its hot
     keys are grouped where they lie. ``rows`` is read more than once; no aggregate may use a key.
+
+    The columns in ``detail`` divide the groups further, but do not decide their task. All groups of
+    a key thus lie together, and ``then`` can sum them up without another shuffle.
     """
+
+    def grouped(packed: DataFrame) -> DataFrame:
+        groups = packed.groupBy("packed", *detail).agg(*aggregates)
+        groups = then(groups, ["packed"]) if then else groups
+        return groups.select("packed.*", *groups.drop("packed").columns)
+
     spark, count = rows.sparkSession, rows.count() if count is None else count
     if count <= settings.large_table_rows(spark):
-        return _grouped(_packed(rows, keys), aggregates)
+        return grouped(_packed(rows, keys))
 
     book = Codebook.of(rows.select(*keys), count)
     is_hot = hot_key_test(rows, keys, count)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
     coded = _packed(book.encoded(ordinary), [*keys, *book.words])
     dealt = coded.repartition(task_count(spark, count), "packed")
-    groups = book.decoded(_grouped(dealt, aggregates))
+    groups = book.decoded(grouped(dealt))
     if is_hot is None:
         return groups
-    return groups.unionByName(_grouped(_packed(rows.where(is_hot), keys), aggregates))
+    return groups.unionByName(grouped(_packed(rows.where(is_hot), keys)))
 
 
 def numbered_copies(histories: DataFrame, since: int = 0, count: int = 0) -> DataFrame:
@@ -106,11 +120,6 @@ def _packed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("packed", F.struct(*keys)).drop(*keys)
 
 
-def _grouped(packed: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    groups = packed.groupBy("packed").agg(*aggregates)
-    return groups.select("packed.*", *groups.columns[1:])
-
-
 def _own_ranges(histories: DataFrame, since: int) -> DataFrame:
     """A row that has its hash to itself takes the numbers up to its highest count."""
     known = F.coalesce(F.array_max(F.slice("history", 1, since)), F.lit(0))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.history import chains
+from flatledger.history.changes import corrected_prices
 from flatledger.history.publication import STATUS, apply_snapshot
 from flatledger.ingest import merging
 from flatledger.ingest.merging import load_audit, main_table, merge, unseen_rows
@@ -193,3 +194,9 @@ def test_new_rows_with_a_missing_value_are_numbered_by_bounded_tasks(large, repr
     new = merging.new_rows_since_last_load(large, repriced)
     assert largest_task(new) <= 25
     assert sorted(int(row.block) for row in new.collect()) == list(range(1, 200))
+
+
+def test_prices_are_paired_in_the_shuffle_that_counts_them(large, repriced, shuffles):
+    pairs = corrected_prices(large, repriced)
+    assert len(shuffles(pairs)) == 1
+    assert pairs.select("snapshot_date", "block", "price_ratio").collect() == [(DAY, "0", 2)]
