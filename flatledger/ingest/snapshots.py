@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.functions.identity import may_share_hash, row_hash
-from flatledger.operators.copies import Summary, count_copies, per_distinct_row
+from flatledger.operators.copies import Summary, per_distinct_row
 from flatledger.operators.projection import split_rows
 from flatledger.operators.skew import dealt_by
 from flatledger.schemas import RAW_COLUMNS
@@ -73,11 +73,15 @@ class Snapshots:
             return grouped(history, detail=detail, then=then)
 
         held = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "copies")))
-        by_day = count_copies(self.rows.select(*keys, *detail, "snapshot_date"))
         history = F.transform(self._day_list(), lambda day: F.zeroifnull(F.col("held")[day]))
-        groups = by_day.groupBy(*keys, *detail).agg(held.alias("held"))
-        histories = groups.select(*keys, *detail, history.alias("history"))
-        return then(histories, keys) if then else histories
+
+        def gathered(by_day: DataFrame, same_key: Sequence[str]) -> DataFrame:
+            groups = by_day.groupBy(*same_key, *detail).agg(held.alias("held"))
+            histories = groups.select(*same_key, *detail, history.alias("history"))
+            return then(histories, same_key) if then else histories
+
+        copies = F.count("*").alias("copies")
+        return grouped(copies, detail=[*detail, "snapshot_date"], then=gathered)
 
     def hash_histories(self, of_rows: DataFrame | None = None) -> DataFrame:
         """The :meth:`histories` by ``row_md5sum``. Given those ``of_rows``, few rows must move."""

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from flatledger import settings
 from flatledger.history import chains
-from flatledger.history.changes import corrected_prices
+from flatledger.history.changes import corrected_prices, late_published_rows
 from flatledger.history.publication import STATUS, apply_snapshot
 from flatledger.ingest import merging
 from flatledger.ingest.merging import load_audit, main_table, merge, unseen_rows
-from flatledger.ingest.snapshots import Snapshots
+from flatledger.ingest.snapshots import MAX_COUNTERS_PER_ROW, Snapshots
 from flatledger.ingest.staging import staged_rows
 from flatledger.market.flats import link_sales_to_flats
 from flatledger.models.suspicion import suspicious_sale_scores
@@ -200,3 +200,13 @@ def test_prices_are_paired_in_the_shuffle_that_counts_them(large, repriced, shuf
     pairs = corrected_prices(large, repriced)
     assert len(shuffles(pairs)) == 1
     assert pairs.select("snapshot_date", "block", "price_ratio").collect() == [(DAY, "0", 2)]
+
+
+def test_a_long_archive_is_grouped_by_bounded_tasks_in_one_shuffle(large, tmp_path, shuffles):
+    days = [date.fromordinal(739_000 + day) for day in range(MAX_COUNTERS_PER_ROW + 3)]
+    sales = [sale(block=str(block)) for block in range(len(days))]
+    data = write_data(tmp_path, archive={day: sales[: step + 1] for step, day in enumerate(days)})
+    histories = Snapshots.of(read_archive(large, data)).histories()
+    assert len(shuffles(histories)) == 1 and largest_task(histories) < len(sales) / 3
+    late = late_published_rows(large, data).select("snapshot_date", "new_rows")
+    assert sorted(late.collect()) == [(day, 1) for day in days[1:]]
