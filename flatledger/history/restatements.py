@@ -65,9 +65,9 @@ def stale_row_price_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     ``bias_factor`` is the average over all rows ever published, divided by that over today's.
     """
     snapshot = read_snapshot(spark, data_dir)
-    histories = Snapshots.of(read_archive(spark, data_dir)).followed_by(snapshot).histories()
+    series = Snapshots.of(read_archive(spark, data_dir)).followed_by(snapshot)
     # Pushed into only one branch of the ranges, the filter on months would double their shuffle.
-    ranges = computed_once(counter_ranges(histories), month=F.col("month"))
+    ranges = computed_once(counter_ranges(series.histories(), series.count), month=F.col("month"))
     stored_rows = F.expr("last_counter - first_counter + 1")
     main = (
         calendar_sales(ranges)

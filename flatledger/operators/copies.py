@@ -129,13 +129,13 @@ def _own_ranges(histories: DataFrame, since: int) -> DataFrame:
 
 
 def _shared_ranges(histories: DataFrame, since: int, count: int) -> DataFrame:
+    """A row moves to its hash once, with its whole history, and not once for each snapshot."""
     counted = (
-        histories.withColumn("row_md5sum", row_hash())
+        dealt_by(histories.withColumn("row_md5sum", row_hash()), ["row_md5sum"], count)
         .selectExpr("*", "posexplode(history) AS (step, copies)")
         .where("copies > 0")
     )
-    dealt = dealt_by(counted, ["row_md5sum"], count)
-    ranges = unseen_ranges(dealt, snapshot="step", arrival=["step"])
+    ranges = unseen_ranges(counted, snapshot="step", arrival=["step"])
     return ranges.where(F.col("step") >= since).selectExpr(*RANGE_COLUMNS)
 
 

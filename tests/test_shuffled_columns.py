@@ -13,6 +13,7 @@ from flatledger import settings
 from flatledger.history import chains
 from flatledger.history.changes import corrected_prices, late_published_rows
 from flatledger.history.publication import STATUS, apply_snapshot
+from flatledger.history.restatements import stale_row_price_bias
 from flatledger.ingest import merging
 from flatledger.ingest.merging import load_audit, main_table, merge, unseen_rows
 from flatledger.ingest.snapshots import MAX_COUNTERS_PER_ROW, Snapshots
@@ -210,3 +211,10 @@ def test_a_long_archive_is_grouped_by_bounded_tasks_in_one_shuffle(large, tmp_pa
     assert len(shuffles(histories)) == 1 and largest_task(histories) < len(sales) / 3
     late = late_published_rows(large, data).select("snapshot_date", "new_rows")
     assert sorted(late.collect()) == [(day, 1) for day in days[1:]]
+
+
+def test_rows_with_a_missing_value_move_once_for_all_snapshots(spark, repriced, shuffles):
+    bias = stale_row_price_bias(spark, repriced)
+    [by_hash] = [moved for moved in shuffles(bias) if "row_md5sum" in moved]
+    assert "history" in by_hash and "step" not in by_hash
+    assert bias.select("main_sales", "current_sales", "bias_factor").collect() == [(400, 200, 0.75)]
